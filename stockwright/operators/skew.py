@@ -1,0 +1,102 @@
+"""Joins and running totals that stay parallel when one key holds much of the data."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockwright.functions.columns import totals
+from stockwright.sources.workspace import materialize
+
+_SALTED_KEYS = 200
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str = "id"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
+
+    If the rows fit one task, or the lookup is within the session's broadcast threshold, this is a
+    plain join. Otherwise the rows of each hot key are dealt out over several tasks by the hash of
+    ``spread_by``, and the key's lookup rows are copied to each of them. The result is the same.
+    """
+    if how not in ("left", "inner", "right"):
+        raise ValueError(f"a lookup is a left, inner or right join, not {how!r}")
+    shares = {} if _needs_no_salt(rows, lookup) else _hot_key_shares(rows, keys)
+    if not shares:
+        return rows.join(lookup, list(keys), how)
+    entries = ", ".join(f"{key_hash}L, {count}L" for key_hash, count in shares.items())
+    share_count = f"coalesce(try_element_at(map({entries}), {_key_hash(keys)}), 1)"
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {share_count}) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0L, {share_count} - 1)) AS _salt")
+    joined = dealt.join(copied, [*keys, "_salt"], "left" if how == "left" else "inner").drop("_salt")
+    if how != "right":
+        return joined
+    unmatched = lookup.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def running_totals(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], **values: str
+) -> DataFrame:
+    """Add a running total per keyword, within ``group_by`` and along ``order_by``, which has no ties.
+
+    A window would sort each group in one task. Here the rows are cut into ranges of even size, each
+    range is summed on its own, and a group that spans ranges carries its earlier totals forward.
+    A total of ``"1"`` numbers the rows.
+    """
+    ranged = rows.repartitionByRange(*group_by, *order_by)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    keys = [*group_by, "_slice"]
+
+    earlier = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys)
+        .agg(*totals(**values))
+        .select(
+            *[F.col(key).alias(f"_carried_{key}") for key in keys],
+            *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in values],
+        )
+        .dropna(subset=[f"_carried_{name}" for name in values])
+    )
+    # Only the first group of a slice can have begun earlier, so `carried` has at most a row per slice.
+    same_slice = F.expr(" AND ".join(f"{key} <=> _carried_{key}" for key in keys))
+    joined = sliced.join(F.broadcast(carried), same_slice, "left")
+
+    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        name: F.expr(f"sum(coalesce({value}, 0))").over(so_far) + F.expr(f"coalesce(_carried_{name}, 0)")
+        for name, value in values.items()
+    }
+    return joined.withColumns(running).drop("_slice", *carried.columns)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _needs_no_salt(rows: DataFrame, lookup: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if sum(_bytes(scans.apply(i)) for i in range(scans.size())) <= settings.filesMaxPartitionBytes():
+        return True
+    return _bytes(lookup._jdf.queryExecution().optimizedPlan()) <= settings.autoBroadcastJoinThreshold()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For each key that outweighs a shuffle partition, by its hash: how many partitions it fills.
+
+    One pass with a frequent-items sketch. A key that the sketch misses is still joined, unsalted.
+    """
+    sketch = f"approx_top_k({_key_hash(keys)}, {_SALTED_KEYS})"
+    frequent, row_count = rows.selectExpr(sketch, "count(*)").collect()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = {key_hash: math.ceil(count * partitions / row_count) for key_hash, count in frequent}
+    return {key_hash: count for key_hash, count in shares.items() if count > 1}

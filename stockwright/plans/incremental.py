@@ -1,0 +1,196 @@
+"""Stored tables that are kept up load by load. A load that is offered twice is applied once."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockwright.functions.columns import named, totals
+from stockwright.operators.measures import keyed
+from stockwright.operators.skew import lookup_join
+from stockwright.sources.by_month import append_months, replace_months, stored_months
+from stockwright.sources.extract import read_extract
+from stockwright.sources.schemas import SCHEMAS
+from stockwright.sources.store import TableStore
+from stockwright.sources.tables import Source, open_tables
+from stockwright.sources.workspace import materialize, output_folder
+
+log = logging.getLogger(__name__)
+
+
+class DailyDemand:
+    """Lines, quantity and amount per day and SKU. A load rewrites only the months that it touches."""
+
+    TABLE = "daily_demand"
+    SCHEMA = """
+        sales_date DATE, sku_no STRING, line_count BIGINT, sales_qty BIGINT,
+        sales_amount DECIMAL(28,2), first_load INT, last_load INT"""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = TableStore(spark, root)
+
+    def merge(self, load_no: int, lines: DataFrame) -> bool:
+        """Add sales lines of any dates to the table; False if this load was merged before."""
+        if self.store.has_load(f"sales-{load_no}"):
+            return False
+        load = self.store.begin(f"sales-{load_no}")
+        key = ("sales_date", "sku_no")
+        new = (
+            keyed(lines, *key)
+            .groupBy(*key)
+            .agg(*named(line_count="count(*)"), *totals("sales_qty", "sales_amount"))
+            .withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
+        )
+        merged = (
+            new.unionByName(stored_months(load, self.TABLE, new, "sales_date"))
+            .groupBy(*key)
+            .agg(
+                *totals("line_count", "sales_qty"),
+                *named(
+                    sales_amount="CAST(sum(sales_amount) AS DECIMAL(28,2))",
+                    first_load="min(first_load)",
+                    last_load="max(last_load)",
+                ),
+            )
+        )
+        replace_months(load, self.TABLE, merged, "sales_date")
+        load.commit()
+        return True
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished load."""
+        return self.store.read(self.TABLE, self.SCHEMA)
+
+
+class SkuDimension:
+    """One live row per SKU, from master rows that replace or delete each other in order of ``id``.
+
+    A deleted SKU stays as a marked row, so that an older change which arrives late cannot revive it.
+    """
+
+    TABLE = "sku_dimension"
+    QUARANTINE = "sku_quarantine"
+    SCHEMA = """
+        sku_no STRING, id BIGINT, sku_name STRING, spu_no STRING, brand_name STRING,
+        supplier_name STRING, category_name STRING, purchase_price DECIMAL(18,2), currency STRING,
+        deleted BOOLEAN, versions BIGINT"""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = TableStore(spark, root)
+
+    def apply(self, load_id: str, changes: DataFrame) -> bool:
+        """Insert, update and delete by the given master rows; False if this load was applied before."""
+        if self.store.has_load(load_id):
+            return False
+        load = self.store.begin(load_id)
+        stored = self.store.read(self.TABLE, self.SCHEMA)
+        marked = keyed(changes, "sku_no").selectExpr("*", "(delete_flag <> 0) IS TRUE AS deleted", "1L AS versions")
+        state = ", ".join(name for name in stored.columns if name not in ("sku_no", "versions"))
+        current = (
+            stored.union(marked.select(*stored.columns))
+            .groupBy("sku_no")
+            .agg(*named(latest=f"max_by(struct({state}), id)"), *totals("versions"))
+            .selectExpr("sku_no", "latest.*", "versions")
+        )
+        load.replace(self.TABLE, current)
+        load.append(self.QUARANTINE, changes.where("sku_no IS NULL"))
+        load.commit()
+        return True
+
+    def read(self) -> DataFrame:
+        """The live SKUs, each with the number of master rows that it has had."""
+        return self.store.read(self.TABLE, self.SCHEMA).where("NOT deleted").drop("deleted")
+
+    def quarantine(self) -> DataFrame:
+        """The master rows that name no SKU."""
+        return self.store.read(self.QUARANTINE, SCHEMAS["sku_info"])
+
+
+class SalesArchive:
+    """Typed sales lines by month, loaded from database extracts, with unusable lines set aside."""
+
+    TABLE = "sales"
+    QUARANTINE = "sales_quarantine"
+
+    _OUTCOME = """
+        CASE
+            WHEN misshapen_line IS NOT NULL THEN 'bad_line'
+            WHEN map_contains_key(unreadable, 'sales_qty') THEN 'bad_number'
+            WHEN size(unreadable) > 0 THEN 'bad_field'
+            WHEN sales_date IS NULL THEN 'no_date'
+            WHEN sku_no IS NULL THEN 'no_sku'
+            ELSE 'loaded'
+        END"""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = TableStore(spark, root)
+
+    def load_extract(self, path: str) -> bool:
+        """Load the extract at ``path``, parsing its text once; False if that path was loaded before."""
+        if self.store.has_load(path):
+            return False
+        load = self.store.begin(path)
+        parsed = read_extract(self.store.spark, path, SCHEMAS["sales_info"])
+        lines = materialize(parsed.selectExpr("*", f"{self._OUTCOME} AS outcome"))
+        usable = lines.where("outcome = 'loaded'").drop("outcome", "unreadable", "misshapen_line")
+        append_months(load, self.TABLE, usable, "sales_date")
+        load.append(self.QUARANTINE, lines.where("outcome <> 'loaded'"))
+        load.commit()
+        return True
+
+    def read(self) -> DataFrame:
+        """The loaded lines."""
+        return self.store.read(self.TABLE, SCHEMAS["sales_info"])
+
+    def quarantine(self) -> DataFrame:
+        """The other lines, with the reason as ``outcome`` and the text that could not be read."""
+        return self.store.read(self.QUARANTINE, f"{SCHEMAS['sales_info']}, outcome STRING")
+
+    def tally(self) -> DataFrame:
+        """What is stored, per outcome and month, to reconcile with the source database."""
+        loaded = self.read().withColumn("outcome", F.lit("loaded"))
+        return (
+            loaded.unionByName(self.quarantine(), allowMissingColumns=True)
+            .groupBy("outcome", *named(month="trunc(sales_date, 'month')"))
+            .agg(
+                *named(line_count="count(*)", sku_count="count(DISTINCT sku_no)"),
+                *totals("sales_qty", "sales_amount"),
+            )
+        )
+
+
+def daily_demand_merge(
+    spark: SparkSession, source: Source, table_dir: str | None = None, cuts: Sequence[int] = (30, 7)
+) -> DataFrame:
+    """Build the daily demand table from the sales history, in loads by the time at which lines synced.
+
+    ``cuts`` are the days before the last sync at which one load ends and the next begins. The last
+    load is offered twice, as by a scheduler that missed its answer. Later loads go to ``DailyDemand``.
+    """
+    sales = open_tables(spark, source).sales
+    demand = DailyDemand(spark, output_folder(spark, table_dir, "demand"))
+    last_sync = F.lit(sales.selectExpr("string(max(synced_at))").collect()[0][0]).cast("timestamp_ntz")
+    ends = [last_sync - F.make_dt_interval(F.lit(days)) for days in (*sorted(cuts, reverse=True), 0)]
+    synced = F.col("synced_at")
+    spans = [synced.isNull() | (synced <= ends[0])]
+    spans += [(synced > start) & (synced <= end) for start, end in pairwise(ends)]
+    loads = list(enumerate(spans, start=1))
+    for load_no, span in [*loads, loads[-1]]:
+        merged = demand.merge(load_no, sales.where(span))
+        log.info("daily demand load %d: %s", load_no, "merged" if merged else "already merged")
+    return demand.read()
+
+
+def sku_master_upsert(spark: SparkSession, source: Source, table_dir: str | None = None) -> DataFrame:
+    """Build the SKU dimension from the master: each SKU's first entry, then all its later changes."""
+    skus = open_tables(spark, source).skus
+    dimension = SkuDimension(spark, output_folder(spark, table_dir, "skus"))
+    first_ids = keyed(skus, "sku_no").groupBy("sku_no").agg(*named(first_id="min(id)"))
+    marked = lookup_join(skus, first_ids, ["sku_no"])
+    dimension.apply("first-entries", marked.where("id = first_id").select(*skus.columns))
+    dimension.apply("later-changes", marked.where("NOT id <=> first_id").select(*skus.columns))
+    return dimension.read()

@@ -1,0 +1,37 @@
+"""Stored tables with a partition per month, in which a load touches only the months that it has."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stockwright.sources.store import Load
+
+_PARTITION = "year_month"
+
+
+def month_key(column: str) -> str:
+    """The partition of a date or timestamp: yyyy-MM, or 'undated'."""
+    return f"coalesce(substring_index(string(date({column})), '-', 2), 'undated')"
+
+
+def stored_months(load: Load, table: str, like: DataFrame, dated_by: str) -> DataFrame:
+    """The table's rows in those months that occur in ``like``, a frame with the table's columns."""
+    if load.store.schema(table) is None:
+        return like.limit(0)
+    months = {row[0] for row in like.selectExpr(month_key(dated_by)).distinct().collect()}
+    return load.store.read(table, like.schema, months)
+
+
+def append_months(load: Load, table: str, rows: DataFrame, dated_by: str) -> None:
+    """Add rows to the partitions of their months."""
+    load.append(table, _partitioned(rows, dated_by), _PARTITION)
+
+
+def replace_months(load: Load, table: str, rows: DataFrame, dated_by: str) -> None:
+    """Replace every month that occurs in ``rows``."""
+    load.replace(table, _partitioned(rows, dated_by), _PARTITION)
+
+
+def _partitioned(rows: DataFrame, dated_by: str) -> DataFrame:
+    # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+    return rows.selectExpr("*", f"{month_key(dated_by)} AS {_PARTITION}").hint("rebalance", _PARTITION)

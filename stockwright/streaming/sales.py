@@ -1,0 +1,195 @@
+"""Jobs on arriving sales lines.
+
+Lines come in weeks late and copies of them months apart, and all of them must count. So no job sets
+a watermark. What has to be remembered line by line lies in Parquet tables by month, of which a batch
+reads only the months that it can match; Spark's own state holds nothing that grows with the lines.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockwright.functions.arithmetic import ratio
+from stockwright.functions.columns import named, totals
+from stockwright.functions.dates import day, month_start, trailing_days
+from stockwright.operators.masters import SALES_GROUP, STORE_KEY, store_groups
+from stockwright.operators.measures import ORDER_LINE_KEY, keyed
+from stockwright.params import DEFAULTS, PlanParams
+from stockwright.plans.run import PlanningRun
+from stockwright.sources.by_month import append_months, replace_months, stored_months
+from stockwright.sources.store import Load, TableStore
+from stockwright.sources.tables import empty_frame, open_tables
+from stockwright.sources.workspace import materialize, output_folder
+from stockwright.streaming.runner import arriving, drain_into
+
+GROUP_SALES_TABLE = "daily_group_sales"
+DISTINCT_LINES_TABLE = "distinct_sales"
+NO_ORDER_TABLE = "sales_without_order"
+ALERTS_TABLE = "cover_alerts"
+PAIRS_TABLE = "sales_profit_pairs"
+
+_LINE_CONTENT = (
+    "platform_order_no",
+    "sales_date",
+    "sku_no",
+    "marketplace",
+    "store_name",
+    "country",
+    "currency",
+    "sales_qty",
+    "sales_amount",
+)
+_WINDOW_TABLE = "window_demand"
+_SEEN_SALES = "seen_sales"
+_SEEN_PROFIT = "seen_profit"
+
+
+def stream_daily_group_sales(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep lines, units sold and units returned per sales group and day current."""
+    store = TableStore(spark, output_folder(spark, state_dir, "group-sales"))
+    key = ["sales_group", "sales_date"]
+    running = (
+        keyed(arriving(spark, data_dir, "sales_info", files_per_batch), "sales_date")
+        .join(store_groups(open_tables(spark, data_dir).stores), list(STORE_KEY), "left")
+        .groupBy(*named(sales_group=SALES_GROUP), "sales_date")
+        .agg(
+            *named(line_count="count(*)"),
+            *totals(sold_qty="greatest(sales_qty, 0)", returned_qty="greatest(-sales_qty, 0)"),
+        )
+    )
+
+    def upsert(batch: DataFrame, load: Load) -> None:
+        changed = materialize(batch)
+        unchanged = stored_months(load, GROUP_SALES_TABLE, changed, "sales_date").join(changed, key, "left_anti")
+        replace_months(load, GROUP_SALES_TABLE, unchanged.unionByName(changed), "sales_date")
+
+    drain_into(running, store, upsert, mode="update")
+    return store.read(GROUP_SALES_TABLE, running.schema)
+
+
+def stream_sales_dedup(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Store each distinct order line once. Lines without an order number go to a quarantine."""
+    store = TableStore(spark, output_folder(spark, state_dir, "distinct-sales"))
+    lines = arriving(spark, data_dir, "sales_info", files_per_batch)
+
+    def keep_unseen(batch: DataFrame, load: Load) -> None:
+        contents = keyed(batch, "platform_order_no").select(*_LINE_CONTENT)
+        seen = stored_months(load, DISTINCT_LINES_TABLE, contents, "sales_date")
+        # As one struct, lines compare null to null, and the copies in a batch merge before the shuffle.
+        fresh, known = (rows.selectExpr("struct(*) AS line") for rows in (contents.distinct(), seen))
+        unseen = fresh.join(known, "line", "left_anti").select("line.*")
+        append_months(load, DISTINCT_LINES_TABLE, unseen, "sales_date")
+        load.append(NO_ORDER_TABLE, batch.where("platform_order_no IS NULL"))
+
+    drain_into(lines, store, keep_unseen)
+    return store.read(DISTINCT_LINES_TABLE, lines.select(*_LINE_CONTENT).schema)
+
+
+def stream_cover_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    params: PlanParams = DEFAULTS,
+) -> DataFrame:
+    """Keep a table of the SKUs that are out of stock, or will be before an order could arrive.
+
+    Only the daily sums inside the lookback window are remembered, as the window never moves back.
+    """
+    store = TableStore(spark, output_folder(spark, state_dir, "cover-alerts"))
+    run = PlanningRun(spark, data_dir, params)
+    lines = run.in_market(arriving(spark, data_dir, "sales_info", files_per_batch))
+    dated = keyed(lines, "sales_date").select("sku_no", "sales_date", "sales_qty")
+
+    def refresh(batch: DataFrame, load: Load) -> None:
+        known = store.read(_WINDOW_TABLE, dated.schema).unionByName(batch)
+        as_of = known.selectExpr("max(sales_date)").collect()[0][0]
+        if as_of is None:
+            return
+        in_window = known.where(trailing_days("sales_date", as_of, params.lookback_days))
+        load.replace(_WINDOW_TABLE, in_window.groupBy("sku_no", "sales_date").agg(*totals("sales_qty")))
+        load.replace(ALERTS_TABLE, _alerts(run, load.written_rows(_WINDOW_TABLE), as_of))
+
+    drain_into(dated, store, refresh)
+    return store.read(ALERTS_TABLE, _alerts(run, empty_frame(spark, dated.schema), date.today()).schema)
+
+
+def stream_sales_profit_match(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    max_lag_days: int = 30,
+) -> DataFrame:
+    """Pair sales lines and profit rows of one order and SKU that synced at most ``max_lag_days`` apart.
+
+    A pair is written by the batch in which its later half arrives, whichever half that is.
+    """
+    store = TableStore(spark, output_folder(spark, state_dir, "sales-profit"))
+    sales, profit = (
+        keyed(arriving(spark, data_dir, table, files_per_batch), *ORDER_LINE_KEY, "synced_at")
+        for table in ("sales_info", "profit_info")
+    )
+    sales = sales.selectExpr(*ORDER_LINE_KEY, "id AS sales_id", "synced_at AS sold_at", "sales_date", "sales_qty")
+    profit = profit.selectExpr(*ORDER_LINE_KEY, "id AS profit_id", "synced_at AS settled_at", "marketplace_profit")
+
+    def match(batch: DataFrame, load: Load) -> None:
+        append_months(load, _SEEN_SALES, keyed(batch, "sales_id").select(*sales.columns), "sold_at")
+        append_months(load, _SEEN_PROFIT, keyed(batch, "profit_id").select(*profit.columns), "settled_at")
+        near_profit = _months_near(load.written_partitions(_SEEN_PROFIT), max_lag_days)
+        near_sales = _months_near(load.written_partitions(_SEEN_SALES), max_lag_days)
+        old_sales = store.read(_SEEN_SALES, sales.schema, near_profit)
+        old_profit = store.read(_SEEN_PROFIT, profit.schema, near_sales)
+        new_sales, new_profit = load.written_rows(_SEEN_SALES), load.written_rows(_SEEN_PROFIT)
+        pairs = _pairs(new_sales, new_profit.union(old_profit), max_lag_days)
+        load.append(PAIRS_TABLE, pairs.union(_pairs(old_sales, new_profit, max_lag_days)))
+
+    drain_into(sales.unionByName(profit, allowMissingColumns=True), store, match)
+    return store.read(PAIRS_TABLE, _pairs(sales, profit, max_lag_days).schema)
+
+
+def _alerts(run: PlanningRun, window: DataFrame, as_of: date) -> DataFrame:
+    position = f"stock_position_qty * {run.params.lookback_days}"
+    selling = keyed(window, "sku_no").groupBy("sku_no").agg(*totals("sales_qty")).where("sales_qty > 0")
+    return (
+        run.with_measures(selling, run.stock, run.terms)
+        .where(f"saleable_qty <= 0 OR {position} < sales_qty * lead_time_days")
+        .selectExpr(
+            "sku_no",
+            f"{day(as_of)} AS as_of_date",
+            "if(saleable_qty <= 0, 'stockout', 'critical_before_lead_time') AS alert",
+            "sales_qty",
+            "stock_position_qty",
+            "lead_time_days",
+            f"{ratio(position, 'sales_qty')} AS coverage_days",
+        )
+    )
+
+
+def _pairs(sales: DataFrame, profit: DataFrame, max_lag_days: int) -> DataFrame:
+    return (
+        sales.join(profit, list(ORDER_LINE_KEY))
+        .where(f"abs(settled_at - sold_at) <= make_dt_interval({max_lag_days:d})")
+        .selectExpr(
+            "sales_id",
+            "profit_id",
+            "sku_no",
+            "sales_date",
+            "sales_qty",
+            "marketplace_profit",
+            "bigint(settled_at - sold_at) AS lag_seconds",
+        )
+    )
+
+
+def _months_near(months: list[str], days: int) -> set[str]:
+    """The month partitions that can hold a moment within ``days`` of a moment in ``months``."""
+    reach = days // 28 + 1
+    starts = [date.fromisoformat(f"{month}-01") for month in months]
+    return {month_start(start, offset).isoformat()[:7] for start in starts for offset in range(-reach, reach + 1)}
