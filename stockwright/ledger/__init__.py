@@ -1,5 +1,6 @@
 """The forecast ledger: a lasting history of forecasts, stored batch by batch."""
 
 from stockwright.ledger.ledger import ForecastLedger, Receipt, UploadRefused
+from stockwright.ledger.uploads import Sheets
 
-__all__ = ["ForecastLedger", "Receipt", "UploadRefused"]
+__all__ = ["ForecastLedger", "Receipt", "Sheets", "UploadRefused"]

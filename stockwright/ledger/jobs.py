@@ -17,7 +17,7 @@ from stockwright.functions.dates import day, month_start
 from stockwright.functions.text import year_month
 from stockwright.ledger.layout import standard_columns
 from stockwright.ledger.ledger import LATEST_VIEW, ForecastLedger, newest_first
-from stockwright.ledger.uploads import ACCEPTED, check_uploads
+from stockwright.ledger.uploads import ACCEPTED, Sheets, check_uploads
 from stockwright.operators.masters import with_sales_group
 from stockwright.operators.measures import keyed
 from stockwright.plans.run import PlanningRun
@@ -38,7 +38,7 @@ def updated_ledger(
     """The ledger after every upload in the source tables has been offered to it."""
     tables = open_tables(spark, source)
     ledger = ForecastLedger(spark, output_folder(spark, ledger_dir, "ledger"))
-    ledger.load(tables.uploads, tables.sheet_rows, replace_all=replace_all)
+    ledger.load(tables.uploads, Sheets(tables.sheet_rows), replace_all=replace_all)
     log.info("forecast ledger: %s", ledger.store.folder.uri)
     return ledger
 
@@ -46,7 +46,7 @@ def updated_ledger(
 def forecast_upload_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each workbook's batch id, number of detail rows and first fault, without storing anything."""
     tables = open_tables(spark, source)
-    checked = check_uploads(tables.uploads, tables.sheet_rows)
+    checked = check_uploads(tables.uploads, Sheets(tables.sheet_rows))
     return checked.select("upload_id", "ingested_at", "forecast_type", "batch_id", "detail_rows", "fault")
 
 
@@ -103,7 +103,7 @@ def forecast_ledger_restart(spark: SparkSession, source: Source, ledger_dir: str
     """
     tables = open_tables(spark, source)
     root = output_folder(spark, ledger_dir, "ledger")
-    _load_and_break_off(ForecastLedger(spark, root), tables.uploads, tables.sheet_rows)
+    _load_and_break_off(ForecastLedger(spark, root), tables.uploads, Sheets(tables.sheet_rows))
     visible = standard_columns(ForecastLedger(spark, root).detail())
     at_stop = materialize(visible.groupBy("batch_id").agg(*named(rows_at_stop="count(*)")))
     return (
@@ -166,10 +166,10 @@ def forecast_accuracy(spark: SparkSession, source: Source, ledger_dir: str | Non
     )
 
 
-def _load_and_break_off(ledger: ForecastLedger, uploads: DataFrame, sheet_rows: DataFrame) -> None:
+def _load_and_break_off(ledger: ForecastLedger, uploads: DataFrame, sheets: Sheets) -> None:
     pending = uploads.join(ledger.journal(), "upload_id", "left_anti")
-    accepted = ledger.judge(pending, sheet_rows).verdicts.where(ACCEPTED)
+    accepted = ledger.judge(pending, sheets).verdicts.where(ACCEPTED)
     place = F.struct("submitted_at", "upload_id")
     last_accepted = accepted.agg(F.max(place)).scalar()
-    ledger.load(pending.where(place < last_accepted), sheet_rows)
-    ledger.write_detail(ledger.judge(pending.where(place == last_accepted), sheet_rows))
+    ledger.load(pending.where(place < last_accepted), sheets)
+    ledger.write_detail(ledger.judge(pending.where(place == last_accepted), sheets))

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from stockwright.functions.columns import named, quoted
 from stockwright.labels import LINEAGE_LABELS, SHEET_LABELS
-from stockwright.ledger.uploads import NUMBER_HEADERS, cell
+from stockwright.ledger.uploads import NUMBER_HEADERS, Sheets
 
 BATCH_FOLDER = "batch_folder"
 LINEAGE_SCHEMA = StructType(
@@ -48,13 +48,13 @@ def widened(schema: StructType | None, accepted: DataFrame) -> StructType | None
     return StructType(fields)
 
 
-def detail_columns(schema: StructType) -> list[Column]:
+def detail_columns(schema: StructType, sheets: Sheets) -> list[Column]:
     """The stored columns of a detail row that has its upload's description beside it."""
     lineage = {label: F.col(name) for name, label in LINEAGE_LABELS.items()}
     columns = []
     for field in schema:
         header = field.metadata["header"]
-        value = lineage[header] if header in lineage else cell(header).cast(field.dataType)
+        value = lineage[header] if header in lineage else sheets.cell(header).cast(field.dataType)
         columns.append(value.alias(field.name, metadata=field.metadata))
     return columns
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from stockwright.functions.columns import named, quoted, totals
 from stockwright.labels import DETAIL_SHEET, REGISTRY_LABELS, SALES_FORECAST
 from stockwright.ledger import layout
-from stockwright.ledger.uploads import ACCEPTED, check_uploads, detail_rows, judge_uploads
+from stockwright.ledger.uploads import ACCEPTED, BLANK_CELLS, NUMBER_HEADERS, Sheets, check_uploads, judge_uploads
 from stockwright.operators.skew import running_totals
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.workspace import materialize
@@ -62,8 +61,7 @@ class Offer:
     """Uploads that have been judged against one state of the ledger, and the load that will store them."""
 
     verdicts: DataFrame
-    sheet_rows: DataFrame
-    sheet: str
+    sheets: Sheets
     load: Load
 
 
@@ -96,10 +94,12 @@ class ForecastLedger:
         replace: bool = False,
         sheet: str = DETAIL_SHEET,
         submitted_at: datetime | None = None,
+        verbatim: bool = False,
     ) -> Receipt:
         """Store a frame, whose column names are the headers, as one batch; or raise ``UploadRefused``.
 
-        Without a ``batch_id``, one is made from the type and the time.
+        Without a ``batch_id``, one is made from the type and the time. ``verbatim`` is for computed
+        rows, in which an empty text or the word NaN is a value and not a spreadsheet's blank.
         """
         upload_id = F.lit(uuid4().int >> 65).cast("bigint").alias("upload_id")
         upload = self.spark.range(1, numPartitions=1).select(
@@ -111,17 +111,14 @@ class ForecastLedger:
             F.lit(source_file).alias("source_file"),
             F.lit(rows.columns).cast("array<string>").alias("headers"),
         )
-        places = [f"cell_{place}" for place in range(len(rows.columns))]
-        cells = F.array(*[F.col(place).cast("string") for place in places]).alias("cells")
-        sheet_rows = rows.toDF(*places).select(upload_id, F.lit(sheet).alias("sheet_name"), cells)
-        typed = [field.name.strip() for field in rows.schema if isinstance(field.dataType, NumericType)]
-        return self.load_upload(upload, sheet_rows, sheet, typed)
-
-    def load_upload(
-        self, upload: DataFrame, sheet_rows: DataFrame, sheet: str = DETAIL_SHEET, typed: Collection[str] = ()
-    ) -> Receipt:
+        sheet_rows = _as_cells(rows).select(upload_id, F.lit(sheet).alias("sheet_name"), "cells")
+        numeric = {field.name.strip() for field in rows.schema if isinstance(field.dataType, NumericType)}
+        to_check = tuple(header for header in NUMBER_HEADERS if header not in numeric)
+        return self.load_upload(upload, Sheets(sheet_rows, sheet, () if verbatim else BLANK_CELLS, to_check))
+
+    def load_upload(self, upload: DataFrame, sheets: Sheets) -> Receipt:
         """Store a single upload, or raise ``UploadRefused``."""
-        offer = self.judge(upload, sheet_rows, sheet, typed)
+        offer = self.judge(upload, sheets)
         (verdict,) = offer.verdicts.select("batch_id", "status", "inserted_rows").take(2)
         if verdict.status in _REASONS:
             raise UploadRefused(verdict.batch_id, verdict.status)
@@ -130,9 +127,7 @@ class ForecastLedger:
         held = self.batches().agg(*totals("row_count"), *named(batches="count(*)")).collect()[0]
         return Receipt(*verdict, *held)
 
-    def load(
-        self, uploads: DataFrame, sheet_rows: DataFrame, sheet: str = DETAIL_SHEET, replace_all: bool = False
-    ) -> None:
+    def load(self, uploads: DataFrame, sheets: Sheets, replace_all: bool = False) -> None:
         """Load a queue of uploads as if one by one, in order of ``submitted_at`` and ``upload_id``.
 
         Every upload gets a journal entry, refused ones with their reason, and is skipped when it is
@@ -142,29 +137,27 @@ class ForecastLedger:
             pending = uploads.withColumn("replace_batch", F.lit(True))
         else:
             pending = uploads.join(self.journal(), "upload_id", "left_anti")
-        offer = self.judge(pending, sheet_rows, sheet)
+        offer = self.judge(pending, sheets)
         if offer.verdicts.isEmpty():
             self.create_view()
         else:
             self.write_detail(offer)
             self.register(offer)
 
-    def judge(
-        self, uploads: DataFrame, sheet_rows: DataFrame, sheet: str = DETAIL_SHEET, typed: Collection[str] = ()
-    ) -> Offer:
+    def judge(self, uploads: DataFrame, sheets: Sheets) -> Offer:
         """Decide what becomes of each upload. This changes nothing, so it also serves as a dry run."""
         load = self.store.begin()
-        verdicts = judge_uploads(check_uploads(uploads, sheet_rows, sheet, typed), self.batches())
-        return Offer(materialize(verdicts.withColumn("source_sheet", F.lit(sheet))), sheet_rows, sheet, load)
+        verdicts = judge_uploads(check_uploads(uploads, sheets), self.batches())
+        return Offer(materialize(verdicts.withColumn("source_sheet", F.lit(sheets.name))), sheets, load)
 
     def write_detail(self, offer: Offer) -> None:
         """Write the rows of each batch's final version, in one pass and without a shuffle of its own."""
         schema = layout.widened(self.store.schema(self.detail_table), offer.verdicts.where(ACCEPTED))
         if schema is None:
             return
-        rows = detail_rows(offer.verdicts.where("is_final"), offer.sheet_rows, offer.sheet)
+        rows = offer.sheets.detail_rows(offer.verdicts.where("is_final"))
         folder = F.expr(layout.batch_folder("batch_id")).alias(layout.BATCH_FOLDER)
-        stored = rows.select(*layout.detail_columns(schema), folder)
+        stored = rows.select(*layout.detail_columns(schema, offer.sheets), folder)
         offer.load.replace(self.detail_table, stored, partition_by=layout.BATCH_FOLDER)
 
     def register(self, offer: Offer) -> None:
@@ -249,3 +242,13 @@ class ForecastLedger:
 def newest_first(batches: DataFrame) -> DataFrame:
     """Batches from the latest to the earliest."""
     return batches.orderBy(F.desc("ingested_at"), F.desc("batch_id"))
+
+
+def _as_cells(rows: DataFrame) -> DataFrame:
+    """Each row as an array of text, by position, as headers may repeat. A number's text is exact."""
+    places = [f"cell_{place}" for place in range(len(rows.columns))]
+    texts = [
+        f"string(nanvl({place}, NULL))" if isinstance(field.dataType, (DoubleType, FloatType)) else f"string({place})"
+        for place, field in zip(places, rows.schema)
+    ]
+    return rows.toDF(*places).selectExpr(f"array({', '.join(texts)}) AS cells")

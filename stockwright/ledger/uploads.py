@@ -6,7 +6,7 @@ An upload is a row of ``forecast_uploads``, with its header row; its cells lie i
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,44 @@ NUMBER_HEADERS = (SHEET_LABELS["forecast_qty"], SHEET_LABELS["order_qty"])
 ACCEPTED = "status IN ('loaded', 'replaced')"
 
 # How spreadsheet tools write a cell that has no value.
-_BLANK_CELLS = ("", "NaN", "NaT")
+BLANK_CELLS = ("", "NaN", "NaT")
 
 _SAME_BATCH = "PARTITION BY batch_id ORDER BY submitted_at, upload_id"
 _EARLIER = f"OVER ({_SAME_BATCH} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _ALL = f"OVER ({_SAME_BATCH} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
+@dataclass(frozen=True)
+class Sheets:
+    """The rows of uploaded workbooks, and how to read them.
+
+    Attributes:
+        rows: ``upload_id``, ``sheet_name`` and ``cells``, an array of text.
+        name: The sheet that holds the forecast.
+        blanks: The texts that stand for no value.
+        checked_headers: The headers under which every value must be a plain number.
+    """
+
+    rows: DataFrame
+    name: str = DETAIL_SHEET
+    blanks: tuple[str, ...] = BLANK_CELLS
+    checked_headers: tuple[str, ...] = NUMBER_HEADERS
+
+    def detail_rows(self, described: DataFrame) -> DataFrame:
+        """The rows of each upload's forecast sheet that hold a value under a header, beside the upload."""
+        candidates = self.rows.where(F.col("sheet_name") == self.name).select("upload_id", "cells")
+        joined = lookup_join(candidates, described, ["upload_id"], "inner", spread_by="cells")
+        return joined.where(F.exists(F.expr("slice(cells, 1, size(headers))"), self._has_value))
+
+    def cell(self, header: str) -> Column:
+        """A detail row's text under a header; null if it is blank or the sheet lacks the header."""
+        text = F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
+        return F.when(self._has_value(text), text)
+
+    def _has_value(self, text: Column) -> Column:
+        return ~text.isin(*self.blanks) if self.blanks else text.isNotNull()
+
+
 def describe_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads with their ``ingested_at``, type, batch id and trimmed headers settled."""
     forecast_type = f"coalesce(forecast_type, '{SALES_FORECAST}')"
@@ -45,35 +76,13 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def detail_rows(described: DataFrame, sheet_rows: DataFrame, sheet: str = DETAIL_SHEET) -> DataFrame:
-    """The rows of each upload's detail sheet that hold a value under some header, beside the upload."""
-    has_value = f"value -> value NOT IN {_BLANK_CELLS}"
-    candidates = sheet_rows.where(F.col("sheet_name") == sheet).select("upload_id", "cells")
-    joined = lookup_join(candidates, described, ["upload_id"], "inner", spread_by="cells")
-    return joined.where(f"exists(slice(cells, 1, size(headers)), {has_value})")
-
-
-def cell(header: str) -> Column:
-    """A detail row's text under a header; null if it is blank or the sheet lacks the header."""
-    text = F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
-    return F.when(~text.isin(*_BLANK_CELLS), text)
-
-
-def check_uploads(
-    uploads: DataFrame,
-    sheet_rows: DataFrame,
-    sheet: str = DETAIL_SHEET,
-    typed_headers: Collection[str] = (),
-) -> DataFrame:
-    """Each upload, described, with its number of ``detail_rows`` and its first ``fault``, if any.
-
-    Cells under ``typed_headers`` were numbers before they became text, and are not checked again.
-    """
+def check_uploads(uploads: DataFrame, sheets: Sheets) -> DataFrame:
+    """Each upload, described, with its number of ``detail_rows`` and its first ``fault``, if any."""
     described = describe_uploads(uploads)
-    quantities = [cell(header) for header in NUMBER_HEADERS if header not in typed_headers]
+    quantities = F.array(*map(sheets.cell, sheets.checked_headers)).cast("array<string>")
     findings = (
-        detail_rows(described.select("upload_id", "headers"), sheet_rows, sheet)
-        .select("upload_id", F.array(*quantities).cast("array<string>").alias("quantities"))
+        sheets.detail_rows(described.select("upload_id", "headers"))
+        .select("upload_id", quantities.alias("quantities"))
         .groupBy("upload_id")
         .agg(
             *named(

@@ -86,7 +86,7 @@ def monthly_plan_publish(
     plan = materialize(build_plan(run).select(*GROUP_KEY, "month", "forecast_qty", "order_qty"))
     latest, total_batches = spark.table(LATEST_VIEW).limit(0), 0
     try:
-        receipt = ledger.load_sheet(as_planner_sheet(plan), PLAN_NAME, submitted_at=published_at)
+        receipt = ledger.load_sheet(as_planner_sheet(plan), PLAN_NAME, submitted_at=published_at, verbatim=True)
         latest, total_batches = spark.table(LATEST_VIEW), receipt.total_batches
     except UploadRefused as refusal:
         log.warning("%s", refusal)
@@ -138,7 +138,7 @@ def deliver(plan: DataFrame, folder: str, name: str, ledger_dir: str | None) ->
     path = write_for_planners(plan, folder, name)
     ledger = ForecastLedger(plan.sparkSession, ledger_dir or f"{folder}/{LEDGER_NAME}")
     try:
-        receipt = ledger.load_sheet(as_planner_sheet(plan), source_file=path)
+        receipt = ledger.load_sheet(as_planner_sheet(plan), source_file=path, verbatim=True)
     except UploadRefused as refusal:
         if refusal.status != "empty":
             raise

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.ledger.ledger import ForecastLedger, newest_first
+from stockwright.ledger.uploads import Sheets
 from stockwright.sources.tables import open_tables
 from stockwright.sources.workspace import output_folder
 from stockwright.streaming.runner import arriving, drain
@@ -21,7 +22,7 @@ def stream_forecast_ledger(
     ledger = ForecastLedger(spark, output_folder(spark, state_dir, "ledger"))
 
     def load(uploads: DataFrame, _batch_no: int) -> None:
-        ledger.load(uploads.dropDuplicates(["upload_id"]), open_tables(spark, data_dir).sheet_rows)
+        ledger.load(uploads.dropDuplicates(["upload_id"]), Sheets(open_tables(spark, data_dir).sheet_rows))
 
     drain(arriving(spark, data_dir, "forecast_uploads", files_per_batch), ledger.store, load)
     latest_id = newest_first(ledger.batches()).select("batch_id").limit(1).scalar()
