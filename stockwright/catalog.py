@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("plans", "ledger", "learning", "streaming")
+_PACKAGES = ("plans", "ledger", "loads", "learning", "streaming")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

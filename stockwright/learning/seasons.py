@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     count = profiles.count()
     if count == 0:
         return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
     # Seeding draws by position, so a rerun agrees only if every SKU has the same place again.
-    in_fixed_places = profiles.repartition(math.ceil(count / _SKUS_PER_TASK), "sku_no").sortWithinPartitions("sku_no")
-    k_means = KMeans(k=clusters, seed=_SEED, featuresCol="profile", predictionCol="cluster")
-    return k_means.fit(in_fixed_places).transform(profiles)
+    in_fixed_places = points.repartition(math.ceil(count / _SKUS_PER_TASK), "sku_no").sortWithinPartitions("sku_no")
+    k_means = KMeans(k=clusters, seed=_SEED, predictionCol="cluster")
+    return k_means.fit(in_fixed_places).transform(points)
