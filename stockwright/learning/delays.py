@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stockwright.functions.columns import named
 from stockwright.functions.dates import day
 from stockwright.operators.inbound import with_eta
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import sku_attributes
-from stockwright.operators.skew import lookup_join
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize
 

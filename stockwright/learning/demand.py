@@ -10,9 +10,9 @@ from stockwright.functions.columns import named, total, totals
 from stockwright.functions.dates import day, days_in_month, month_start, trailing_days, trailing_months
 from stockwright.learning.regression import fit_median
 from stockwright.operators import promotions
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import with_category
 from stockwright.operators.measures import keyed
-from stockwright.operators.skew import lookup_join
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source

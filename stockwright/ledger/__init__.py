@@ -1,6 +1,7 @@
 """The forecast ledger: a lasting history of forecasts, stored batch by batch."""
 
+from stockwright.ledger.intake import BatchOptions
 from stockwright.ledger.ledger import ForecastLedger, Receipt, UploadRefused
 from stockwright.ledger.uploads import Sheets
 
-__all__ = ["ForecastLedger", "Receipt", "Sheets", "UploadRefused"]
+__all__ = ["BatchOptions", "ForecastLedger", "Receipt", "Sheets", "UploadRefused"]

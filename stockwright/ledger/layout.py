@@ -6,7 +6,7 @@ named after its header, unless Spark, which ignores case, could not tell that fr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
@@ -48,15 +48,18 @@ def widened(schema: StructType | None, accepted: DataFrame) -> StructType | None
     return StructType(fields)
 
 
-def detail_columns(schema: StructType, sheets: Sheets) -> list[Column]:
-    """The stored columns of a detail row that has its upload's description beside it."""
-    lineage = {label: F.col(name) for name, label in LINEAGE_LABELS.items()}
-    columns = []
-    for field in schema:
-        header = field.metadata["header"]
-        value = lineage[header] if header in lineage else sheets.cell(header).cast(field.dataType)
-        columns.append(value.alias(field.name, metadata=field.metadata))
-    return columns
+def stored_rows(uploads: DataFrame, sheets: Sheets, schema: StructType) -> DataFrame:
+    """The detail rows of the uploads in the columns of ``schema``, followed by their ``BATCH_FOLDER``."""
+    lineage = {label: name for name, label in LINEAGE_LABELS.items()}
+    headers = [field.metadata["header"] for field in schema]
+    cells = {f"cell_{place}": header for place, header in enumerate(headers) if header not in lineage}
+    sources = {**lineage, **{header: name for name, header in cells.items()}}
+    rows = sheets.detail_rows(uploads.withColumn(BATCH_FOLDER, F.expr(batch_folder("batch_id"))), cells)
+    columns = [
+        F.col(sources[header]).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for header, field in zip(headers, schema)
+    ]
+    return rows.select(*columns, BATCH_FOLDER)
 
 
 def standard_columns(detail: DataFrame) -> DataFrame:

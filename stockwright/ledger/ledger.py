@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from stockwright.functions.columns import named, quoted, totals
-from stockwright.labels import DETAIL_SHEET, REGISTRY_LABELS, SALES_FORECAST
-from stockwright.ledger import layout
-from stockwright.ledger.uploads import ACCEPTED, BLANK_CELLS, NUMBER_HEADERS, Sheets, check_uploads, judge_uploads
-from stockwright.operators.skew import running_totals
+from stockwright.labels import REGISTRY_LABELS
+from stockwright.ledger import intake, layout
+from stockwright.ledger.intake import NEW_BATCH, BatchOptions
+from stockwright.ledger.uploads import ACCEPTED, Sheets, check_uploads, judge_uploads
+from stockwright.operators.ranking import running_totals
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.workspace import materialize
 
@@ -86,46 +84,18 @@ class ForecastLedger:
         self.journal_table = f"{batch_table}_journal"
 
     def load_sheet(
-        self,
-        rows: DataFrame,
-        source_file: str,
-        forecast_type: str = SALES_FORECAST,
-        batch_id: str | None = None,
-        replace: bool = False,
-        sheet: str = DETAIL_SHEET,
-        submitted_at: datetime | None = None,
-        verbatim: bool = False,
+        self, rows: DataFrame, source_file: str, options: BatchOptions = NEW_BATCH, verbatim: bool = False
     ) -> Receipt:
         """Store a frame, whose column names are the headers, as one batch; or raise ``UploadRefused``.
 
-        Without a ``batch_id``, one is made from the type and the time. ``verbatim`` is for computed
-        rows, in which an empty text or the word NaN is a value and not a spreadsheet's blank.
+        ``verbatim`` is for computed rows, in which an empty text or the word NaN is a value and not a
+        spreadsheet's blank.
         """
-        upload_id = F.lit(uuid4().int >> 65).cast("bigint").alias("upload_id")
-        upload = self.spark.range(1, numPartitions=1).select(
-            upload_id,
-            F.lit((submitted_at or datetime.now()).isoformat()).cast("timestamp_ntz").alias("submitted_at"),
-            F.lit(forecast_type).cast("string").alias("forecast_type"),
-            F.lit(batch_id).cast("string").alias("batch_id"),
-            F.lit(replace).alias("replace_batch"),
-            F.lit(source_file).alias("source_file"),
-            F.lit(rows.columns).cast("array<string>").alias("headers"),
-        )
-        sheet_rows = _as_cells(rows).select(upload_id, F.lit(sheet).alias("sheet_name"), "cells")
-        numeric = {field.name.strip() for field in rows.schema if isinstance(field.dataType, NumericType)}
-        to_check = tuple(header for header in NUMBER_HEADERS if header not in numeric)
-        return self.load_upload(upload, Sheets(sheet_rows, sheet, () if verbatim else BLANK_CELLS, to_check))
+        return self._load_one(*intake.from_frame(rows, source_file, options, verbatim))
 
-    def load_upload(self, upload: DataFrame, sheets: Sheets) -> Receipt:
-        """Store a single upload, or raise ``UploadRefused``."""
-        offer = self.judge(upload, sheets)
-        (verdict,) = offer.verdicts.select("batch_id", "status", "inserted_rows").take(2)
-        if verdict.status in _REASONS:
-            raise UploadRefused(verdict.batch_id, verdict.status)
-        self.write_detail(offer)
-        self.register(offer)
-        held = self.batches().agg(*totals("row_count"), *named(batches="count(*)")).collect()[0]
-        return Receipt(*verdict, *held)
+    def load_workbook(self, path: str, options: BatchOptions = NEW_BATCH) -> Receipt:
+        """Store the forecast sheet of an .xlsx file as one batch; or raise ``UploadRefused``."""
+        return self._load_one(*intake.from_workbooks(self.spark, path, options))
 
     def load(self, uploads: DataFrame, sheets: Sheets, replace_all: bool = False) -> None:
         """Load a queue of uploads as if one by one, in order of ``submitted_at`` and ``upload_id``.
@@ -155,10 +125,8 @@ class ForecastLedger:
         schema = layout.widened(self.store.schema(self.detail_table), offer.verdicts.where(ACCEPTED))
         if schema is None:
             return
-        rows = offer.sheets.detail_rows(offer.verdicts.where("is_final"))
-        folder = F.expr(layout.batch_folder("batch_id")).alias(layout.BATCH_FOLDER)
-        stored = rows.select(*layout.detail_columns(schema, offer.sheets), folder)
-        offer.load.replace(self.detail_table, stored, partition_by=layout.BATCH_FOLDER)
+        rows = layout.stored_rows(offer.verdicts.where("is_final"), offer.sheets, schema)
+        offer.load.replace(self.detail_table, rows, partition_by=layout.BATCH_FOLDER)
 
     def register(self, offer: Offer) -> None:
         """Write the registry and the journal, make the whole load visible, and renew the latest view."""
@@ -238,17 +206,20 @@ class ForecastLedger:
         described = self.batches().join(origins, "batch_id", "left").join(stored, "batch_id", "left")
         return described.fillna(0, ["stored_rows", "forecast_qty"])
 
+    def _load_one(self, upload: DataFrame, sheets: Sheets) -> Receipt:
+        offer = self.judge(upload, sheets)
+        verdicts = offer.verdicts.select("batch_id", "status", "inserted_rows").take(2)
+        if len(verdicts) != 1:
+            raise ValueError("a batch comes from exactly one workbook")
+        batch_id, status, inserted_rows = verdicts[0]
+        if status in _REASONS:
+            raise UploadRefused(batch_id, status)
+        self.write_detail(offer)
+        self.register(offer)
+        held = self.batches().agg(*totals("row_count"), *named(batches="count(*)")).first()
+        return Receipt(batch_id, status, inserted_rows, *held)
+
 
 def newest_first(batches: DataFrame) -> DataFrame:
     """Batches from the latest to the earliest."""
     return batches.orderBy(F.desc("ingested_at"), F.desc("batch_id"))
-
-
-def _as_cells(rows: DataFrame) -> DataFrame:
-    """Each row as an array of text, by position, as headers may repeat. A number's text is exact."""
-    places = [f"cell_{place}" for place in range(len(rows.columns))]
-    texts = [
-        f"string(nanvl({place}, NULL))" if isinstance(field.dataType, (DoubleType, FloatType)) else f"string({place})"
-        for place, field in zip(places, rows.schema)
-    ]
-    return rows.toDF(*places).selectExpr(f"array({', '.join(texts)}) AS cells")

@@ -6,16 +6,17 @@ An upload is a row of ``forecast_uploads``, with its header row; its cells lie i
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named
 from stockwright.functions.dates import compact_stamp, whole_seconds
 from stockwright.functions.text import is_plain_number, slug, trimmed
 from stockwright.labels import DETAIL_SHEET, LINEAGE_LABELS, SALES_FORECAST, SHEET_LABELS
-from stockwright.operators.skew import lookup_join
+from stockwright.operators.joins import lookup_join
 
 NUMBER_HEADERS = (SHEET_LABELS["forecast_qty"], SHEET_LABELS["order_qty"])
 ACCEPTED = "status IN ('loaded', 'replaced')"
@@ -35,28 +36,37 @@ class Sheets:
     Attributes:
         rows: ``upload_id``, ``sheet_name`` and ``cells``, an array of text.
         name: The sheet that holds the forecast.
-        blanks: The texts that stand for no value.
+        verbatim: Whether every text is a value, even one that a spreadsheet writes for a blank.
         checked_headers: The headers under which every value must be a plain number.
     """
 
     rows: DataFrame
     name: str = DETAIL_SHEET
-    blanks: tuple[str, ...] = BLANK_CELLS
+    verbatim: bool = False
     checked_headers: tuple[str, ...] = NUMBER_HEADERS
 
-    def detail_rows(self, described: DataFrame) -> DataFrame:
-        """The rows of each upload's forecast sheet that hold a value under a header, beside the upload."""
-        candidates = self.rows.where(F.col("sheet_name") == self.name).select("upload_id", "cells")
-        joined = lookup_join(candidates, described, ["upload_id"], "inner", spread_by="cells")
-        return joined.where(F.exists(F.expr("slice(cells, 1, size(headers))"), self._has_value))
-
-    def cell(self, header: str) -> Column:
-        """A detail row's text under a header; null if it is blank or the sheet lacks the header."""
-        text = F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
-        return F.when(self._has_value(text), text)
+    def detail_rows(self, described: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
+        """The rows of each upload's forecast sheet that hold a value under a header, beside the upload.
 
-    def _has_value(self, text: Column) -> Column:
-        return ~text.isin(*self.blanks) if self.blanks else text.isNotNull()
+        ``wanted`` maps new columns to the headers whose text they get: null if the cell is blank or the
+        sheet lacks the header. A header's place is looked up once per upload, not once per row.
+        """
+        places = {name: (F.array_position("headers", header) - 1).cast("int") for name, header in wanted.items()}
+        located = described.withColumns({**places, "width": F.size("headers")}).drop("headers").where("width > 0")
+        candidates = self.rows.where(F.col("sheet_name") == self.name).select("upload_id", "cells")
+        blanks = "(string(NULL))" if self.verbatim else BLANK_CELLS
+
+        def text_at(place: str) -> str:
+            return f"if(get(cells, {place}) IN {blanks}, NULL, get(cells, {place}))"
+
+        # The first cell nearly always settles it, and spares the look at all of them.
+        any_text = f"coalesce({text_at('0')}, array_max(array_except(slice(cells, 1, width), array{blanks})))"
+        return (
+            lookup_join(candidates, located, ["upload_id"], "inner", spread_by="cells")
+            .where(f"{any_text} IS NOT NULL")
+            .withColumns({name: F.expr(text_at(name)) for name in wanted})
+            .drop("cells", "width")
+        )
 
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:
@@ -79,17 +89,12 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
 def check_uploads(uploads: DataFrame, sheets: Sheets) -> DataFrame:
     """Each upload, described, with its number of ``detail_rows`` and its first ``fault``, if any."""
     described = describe_uploads(uploads)
-    quantities = F.array(*map(sheets.cell, sheets.checked_headers)).cast("array<string>")
+    quantities = {f"quantity_{place}": header for place, header in enumerate(sheets.checked_headers)}
+    is_bad = " OR ".join(["false", *(f"NOT {is_plain_number(name)}" for name in quantities)])
     findings = (
-        sheets.detail_rows(described.select("upload_id", "headers"))
-        .select("upload_id", quantities.alias("quantities"))
+        sheets.detail_rows(described.select("upload_id", "headers"), quantities)
         .groupBy("upload_id")
-        .agg(
-            *named(
-                found_rows="count(*)",
-                bad_value=f"bool_or(exists(quantities, text -> NOT {is_plain_number('text')}))",
-            )
-        )
+        .agg(*named(found_rows="count(*)", bad_value=f"bool_or({is_bad})"))
     )
     unusable = ("", *LINEAGE_LABELS.values())
     fault = f"""

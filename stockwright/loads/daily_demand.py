@@ -32,9 +32,9 @@ class DailyDemand:
 
     def merge(self, load_no: int, lines: DataFrame) -> bool:
         """Add sales lines of any dates to the table; False if this load was merged before."""
-        if self.store.has_load(f"sales-{load_no}"):
-            return False
         load = self.store.begin(f"sales-{load_no}")
+        if load.is_repeat:
+            return False
         key = ("sales_date", "sku_no")
         new = (
             keyed(lines, *key)
@@ -64,7 +64,7 @@ class DailyDemand:
 
 
 def daily_demand_merge(
-    spark: SparkSession, source: Source, table_dir: str | None = None, cuts: Sequence[int] = (30, 7)
+    spark: SparkSession, source: Source, state_dir: str | None = None, cuts: Sequence[int] = (30, 7)
 ) -> DataFrame:
     """Build the daily demand table from the sales history, in loads by the time at which lines synced.
 
@@ -72,7 +72,7 @@ def daily_demand_merge(
     load is offered twice, as by a scheduler that missed its answer. Later loads go to ``DailyDemand``.
     """
     sales = open_tables(spark, source).sales
-    demand = DailyDemand(spark, output_folder(spark, table_dir, "demand"))
+    demand = DailyDemand(spark, output_folder(spark, state_dir, "demand"))
     last_sync = F.lit(sales.selectExpr("string(max(synced_at))").collect()[0][0]).cast("timestamp_ntz")
     ends = [last_sync - F.make_dt_interval(F.lit(days)) for days in (*sorted(cuts, reverse=True), 0)]
     synced = F.col("synced_at")

@@ -22,8 +22,8 @@ class SalesArchive:
     _OUTCOME = """
         CASE
             WHEN misshapen_line IS NOT NULL THEN 'bad_line'
-            WHEN map_contains_key(unreadable, 'sales_qty') THEN 'bad_number'
-            WHEN size(unreadable) > 0 THEN 'bad_field'
+            WHEN unreadable.sales_qty IS NOT NULL THEN 'bad_number'
+            WHEN unreadable IS NOT NULL THEN 'bad_field'
             WHEN sales_date IS NULL THEN 'no_date'
             WHEN sku_no IS NULL THEN 'no_sku'
             ELSE 'loaded'
@@ -34,9 +34,9 @@ class SalesArchive:
 
     def load_extract(self, path: str) -> bool:
         """Load the extract at ``path``, parsing its text once; False if that path was loaded before."""
-        if self.store.has_load(path):
-            return False
         load = self.store.begin(path)
+        if load.is_repeat:
+            return False
         parsed = read_extract(self.store.spark, path, SCHEMAS["sales_info"])
         lines = materialize(parsed.selectExpr("*", f"{self._OUTCOME} AS outcome"))
         usable = lines.where("outcome = 'loaded'").drop("outcome", "unreadable", "misshapen_line")

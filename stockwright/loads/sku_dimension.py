@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import named, totals
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import keyed
-from stockwright.operators.skew import lookup_join
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.store import TableStore
 from stockwright.sources.tables import Source, open_tables
@@ -31,9 +31,9 @@ class SkuDimension:
 
     def apply(self, load_id: str, changes: DataFrame) -> bool:
         """Insert, update and delete by the given master rows; False if this load was applied before."""
-        if self.store.has_load(load_id):
-            return False
         load = self.store.begin(load_id)
+        if load.is_repeat:
+            return False
         stored = self.store.read(self.TABLE, self.SCHEMA)
         marked = keyed(changes, "sku_no").selectExpr("*", "(delete_flag <> 0) IS TRUE AS deleted", "1L AS versions")
         state = ", ".join(name for name in stored.columns if name not in ("sku_no", "versions"))
@@ -57,10 +57,10 @@ class SkuDimension:
         return self.store.read(self.QUARANTINE, SCHEMAS["sku_info"])
 
 
-def sku_master_upsert(spark: SparkSession, source: Source, table_dir: str | None = None) -> DataFrame:
+def sku_master_upsert(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
     """Build the SKU dimension from the master: each SKU's first entry, then all its later changes."""
     skus = open_tables(spark, source).skus
-    dimension = SkuDimension(spark, output_folder(spark, table_dir, "skus"))
+    dimension = SkuDimension(spark, output_folder(spark, state_dir, "skus"))
     first_ids = keyed(skus, "sku_no").groupBy("sku_no").agg(*named(first_id="min(id)"))
     marked = lookup_join(skus, first_ids, ["sku_no"])
     dimension.apply("first-entries", marked.where("id = first_id").select(*skus.columns))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import total, totals
-from stockwright.operators.skew import lookup_join, running_totals
+from stockwright.operators.joins import lookup_join
+from stockwright.operators.ranking import running_totals
 from stockwright.sources.workspace import materialize
 
 # Trial prices of cash, as multiples of the mean return of all lots.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stockwright.functions.columns import named
-from stockwright.operators.skew import lookup_join
+from stockwright.operators.joins import lookup_join
 from stockwright.sources.workspace import materialize
 
 

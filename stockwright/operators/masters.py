@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions.columns import named
 from stockwright.functions.text import normalised_code
-from stockwright.operators.skew import lookup_join
+from stockwright.operators.joins import lookup_join
 
 STORE_KEY = ("store_name", "marketplace", "country")
-SALES_GROUP = "coalesce(bu_group, 'UNASSIGNED')"
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], by: str = "id") -> DataFrame:
@@ -49,12 +48,7 @@ def sku_spellings(skus: DataFrame) -> DataFrame:
     return coded.agg(*named(likely_sku_no="min(sku_no)"))
 
 
-def store_groups(stores: DataFrame) -> DataFrame:
-    """The ``bu_group`` of each store's most recently entered master row."""
-    return latest_rows(stores, STORE_KEY, ["bu_group"])
-
-
-def with_sales_group(lines: DataFrame, stores: DataFrame, spread_by: str = "id") -> DataFrame:
-    """Add to each sales line the ``sales_group`` that runs its store, or 'UNASSIGNED'."""
-    joined = lookup_join(lines, store_groups(stores), STORE_KEY, spread_by=spread_by)
-    return joined.selectExpr("* EXCEPT (bu_group)", f"{SALES_GROUP} AS sales_group")
+def with_sales_group(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add to each sales line the ``sales_group`` of its store's latest master row, or 'UNASSIGNED'."""
+    joined = lookup_join(lines, latest_rows(stores, STORE_KEY, ["bu_group"]), STORE_KEY)
+    return joined.selectExpr("* EXCEPT (bu_group)", "coalesce(bu_group, 'UNASSIGNED') AS sales_group")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import largest_positive, largest_setting, named, totals
 from stockwright.functions.dates import day
-from stockwright.operators.skew import lookup_join
+from stockwright.operators.joins import lookup_join
 
 ORDER_LINE_KEY = ("platform_order_no", "sku_no")
 WAREHOUSE_KEY = ("sku_no", "physical_warehouse_name")

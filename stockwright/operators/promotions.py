@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockwright.functions.columns import named, totals
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import keyed
 from stockwright.operators.monthly import per_month
-from stockwright.operators.skew import lookup_join
 
 START = "promotion_start_date"
 END = "promotion_end_date"

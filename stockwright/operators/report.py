@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import rounded_ratio
 from stockwright.functions.columns import named, totals
 from stockwright.functions.text import table_cell
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import PROFIT_RATES
 from stockwright.operators.policy import URGENCY
-from stockwright.operators.skew import lookup_join
 from stockwright.params import ReportOptions, SkuTable
 
 # The report's columns, in the order in which planners' spreadsheets expect them.
@@ -26,6 +28,12 @@ REPORT_COLUMNS = """
     avg_gross_profit_rate avg_marketplace_profit_rate warehouse_count warehouses
 """.split()
 
+# What the summary reads of them. None of these needs the profit table.
+SUMMARY_COLUMNS = """
+    as_of_date sku_no sku_name supplier_name priority daily_sales sales_qty coverage_days
+    supplier_moq recommended_qty aged_365_qty
+""".split()
+
 _NAME_WIDTH = 48
 _SUPPLIER_WIDTH = 32
 
@@ -41,10 +49,16 @@ def report_order() -> list[Column]:
     ]
 
 
-def report_rows(assessed: DataFrame, skus: DataFrame, lookback_days: int, options: ReportOptions) -> DataFrame:
+def report_rows(
+    assessed: DataFrame,
+    skus: DataFrame,
+    lookback_days: int,
+    options: ReportOptions,
+    columns: Sequence[str] = REPORT_COLUMNS,
+) -> DataFrame:
     """The report's rows, unsorted: one per master row of each chosen SKU, or one if it has none.
 
-    They carry ``master_id`` beside ``REPORT_COLUMNS``, for ``report_order``.
+    They carry ``master_id`` beside ``columns``, for ``report_order``.
     """
     masters = skus.where("sku_no IS NOT NULL").selectExpr(
         "sku_no",
@@ -64,7 +78,7 @@ def report_rows(assessed: DataFrame, skus: DataFrame, lookback_days: int, option
         **{f"avg_{rate}": rounded_ratio(f"{rate}_sum", f"{rate}_count", 2) for rate in PROFIT_RATES},
     }
     joined = lookup_join(masters, _chosen(assessed, options), ["sku_no"], "right", spread_by="master_id")
-    rows = joined.selectExpr(*[f"{shown.get(name, name)} AS {name}" for name in REPORT_COLUMNS], "master_id")
+    rows = joined.selectExpr(*[f"{shown.get(name, name)} AS {name}" for name in columns], "master_id")
     return rows.orderBy(*report_order()).limit(options.limit) if options.limit else rows
 
 

@@ -54,7 +54,7 @@ def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def freshness(tables: Tables) -> DataFrame:
-    """One row per dated table, also for an empty one."""
+    """One row per dated table, also for an empty one, from one pass over its date column."""
     spans = [
         tables.read(name).selectExpr(
             f"'{name}' AS source",
@@ -65,8 +65,13 @@ def freshness(tables: Tables) -> DataFrame:
         )
         for name, dated in _DATE_OF.items()
     ]
-    latest_sale = F.lit(tables.sales_dates.last).cast("date")
-    return reduce(DataFrame.union, spans).withColumn("lag_days", F.datediff(latest_sale, "latest_date"))
+    latest_sale = "max(if(source = 'sales_info', latest_date, NULL))"
+    return (
+        reduce(DataFrame.union, spans)
+        .selectExpr(f"{latest_sale} AS latest_sale", "collect_list(struct(*)) AS six_spans")
+        .selectExpr("latest_sale", "inline(six_spans)")
+        .selectExpr("* EXCEPT (latest_sale)", "datediff(latest_sale, latest_date) AS lag_days")
+    )
 
 
 def join_cardinality_audit(spark: SparkSession, source: Source, links: tuple[Link, ...] = LINKS) -> DataFrame:

@@ -12,10 +12,10 @@ from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day, days_in_month, month_start
 from stockwright.operators import demand, monthly, promotions
 from stockwright.operators.inbound import OPEN_SHIPMENT, with_eta
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import with_category, with_sales_group
 from stockwright.operators.measures import keyed
 from stockwright.operators.promotions import END, START, VALID
-from stockwright.operators.skew import lookup_join
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.monthly import GROUP_KEY
 from stockwright.plans.run import PlanningRun

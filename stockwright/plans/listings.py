@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.columns import named, totals
 from stockwright.functions.text import normalised_code
 from stockwright.operators.components import connected_components
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import known_skus, sku_spellings
 from stockwright.operators.measures import keyed
-from stockwright.operators.skew import lookup_join
 from stockwright.sources.sinks import write_csv
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize, output_folder

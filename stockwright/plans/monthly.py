@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.columns import named, totals
 from stockwright.functions.text import json_string_member
 from stockwright.labels import as_planner_sheet
+from stockwright.ledger.intake import BatchOptions
 from stockwright.ledger.jobs import updated_ledger
 from stockwright.ledger.layout import standard_columns
 from stockwright.ledger.ledger import LATEST_VIEW, ForecastLedger, Receipt, UploadRefused
@@ -86,7 +87,8 @@ def monthly_plan_publish(
     plan = materialize(build_plan(run).select(*GROUP_KEY, "month", "forecast_qty", "order_qty"))
     latest, total_batches = spark.table(LATEST_VIEW).limit(0), 0
     try:
-        receipt = ledger.load_sheet(as_planner_sheet(plan), PLAN_NAME, submitted_at=published_at, verbatim=True)
+        options = BatchOptions(submitted_at=published_at)
+        receipt = ledger.load_sheet(as_planner_sheet(plan), PLAN_NAME, options, verbatim=True)
         latest, total_batches = spark.table(LATEST_VIEW), receipt.total_batches
     except UploadRefused as refusal:
         log.warning("%s", refusal)

@@ -8,9 +8,9 @@ from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named
 from stockwright.functions.dates import day
 from stockwright.operators import promotions
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import known_skus
 from stockwright.operators.promotions import END, LENGTH, START, VALID
-from stockwright.operators.skew import lookup_join
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source

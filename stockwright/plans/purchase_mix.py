@@ -12,8 +12,8 @@ from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
 from stockwright.operators import measures, monthly, promotions
 from stockwright.operators.allocation import choose_packs
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import keyed
-from stockwright.operators.skew import lookup_join
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.purchasing import supplier_capacities, with_sourcing
 from stockwright.plans.run import PlanningRun

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from stockwright.functions.arithmetic import ceil_div, down_to_multiple, up_to_multiple
 from stockwright.functions.columns import largest_positive, named, totals
 from stockwright.functions.dates import date_array, day, days_in_month
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import sku_attributes
 from stockwright.operators.measures import keyed
 from stockwright.operators.policy import URGENCY
+from stockwright.operators.ranking import running_totals
 from stockwright.operators.review import ACTION
-from stockwright.operators.skew import lookup_join, running_totals
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.sinks import write_csv

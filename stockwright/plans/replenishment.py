@@ -98,11 +98,13 @@ def replenishment_report_backdated(
 def replenishment_report_sku_list(
     spark: SparkSession, source: Source, output_dir: str | None = None, limit: int = 100
 ) -> DataFrame:
-    """The most urgent report rows among the SKUs that have a promotion plan, numbered from 1."""
+    """The ``limit`` most urgent report rows among the SKUs that have a promotion plan, numbered from 1."""
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit!r}")
     tables = open_tables(spark, source)
     options = ReportOptions(SkuTable("the SKUs in sku_promotion_info", tables.promotions), limit=limit)
     written = run_report(spark, tables, output_dir, options=options)
-    return report.most_urgent(written.unsorted, written.row_count).select("position", *report.REPORT_COLUMNS)
+    return report.most_urgent(written.unsorted, limit).select("position", *report.REPORT_COLUMNS)
 
 
 def sku_replenishment(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
@@ -206,8 +208,8 @@ def _in_report_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*report.report_order()).drop("master_id")
 
 
-def _unwritten_report(
-    spark: SparkSession, source: Source, params: PlanParams, options: ReportOptions
-) -> DataFrame:
+def _unwritten_report(spark: SparkSession, source: Source, params: PlanParams, options: ReportOptions) -> DataFrame:
     run = PlanningRun(spark, source, params)
-    return report.report_rows(run.assessed, run.tables.skus, params.lookback_days, options)
+    return report.report_rows(
+        run.recommendations, run.tables.skus, params.lookback_days, options, report.SUMMARY_COLUMNS
+    )

@@ -9,9 +9,9 @@ from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
 from stockwright.operators import measures
 from stockwright.operators.inbound import NOT_CANCELLED, dated_arrivals
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import sku_attributes
 from stockwright.operators.measures import AGED_QUANTITIES, WAREHOUSE_KEY, keyed
-from stockwright.operators.skew import lookup_join
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source, open_tables

@@ -15,9 +15,9 @@ from stockwright.functions.arithmetic import ceil_div, ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
 from stockwright.functions.text import normalised_code
 from stockwright.operators import measures
+from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import latest_rows
 from stockwright.operators.measures import WAREHOUSE_KEY, keyed
-from stockwright.operators.skew import lookup_join
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source

@@ -19,7 +19,11 @@ _MISSHAPEN = "misshapen_line"
 
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write rows as extract files into a new folder."""
-    fields = [_escaped(F.col(quoted(name)).cast("string")).alias(name) for name in rows.columns]
+    fields = []
+    for field in rows.schema:
+        value = F.col(quoted(field.name))
+        text = _escaped(value) if isinstance(field.dataType, StringType) else value.cast("string")
+        fields.append(text.alias(field.name))
     rows.select(*fields).write.csv(
         path,
         sep="\t",
@@ -35,8 +39,9 @@ def write_extract(rows: DataFrame, path: str) -> None:
 def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read extract files with the declared columns and types. A wrong header fails; no line does.
 
-    Two columns are added: ``unreadable`` maps each field that is not of its type, and so is null, to
-    its text; ``misshapen_line`` holds the whole line if it has too few or too many fields.
+    Two columns are added. The struct ``unreadable`` holds the text of each field that is not of its
+    type, and so is null; it is null itself if there is none. ``misshapen_line`` holds the whole line
+    if it has too few or too many fields.
     """
     declared = StructType.fromDDL(schema)
     as_text = ", ".join(f"{quoted(name)} STRING" for name in [*declared.names, _MISSHAPEN])
@@ -51,24 +56,23 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
         else:
             value = text.try_cast(field.dataType)
             values.append(value.alias(field.name))
-            failures += [F.lit(field.name), F.when(value.isNull(), text)]
-    found = F.create_map(*failures).cast("map<string,string>")
-    unreadable = F.map_filter(found, lambda _, text: text.isNotNull())
+            failures.append(F.when(value.isNull(), text).alias(field.name))
+    unreadable = F.when(F.coalesce(*failures, F.lit(None)).isNotNull(), F.struct(*failures))
     return lines.select(*values, unreadable.alias("unreadable"), _MISSHAPEN)
 
 
 def _escaped(text: Column) -> Column:
-    for plain, escape in {"\\": "\\\\", **_ESCAPES}.items():
-        text = F.replace(text, F.lit(plain), F.lit(escape))
-    return text
+    return _replaced(text, {"\\": "\\\\", **_ESCAPES})
 
 
 def _unescaped(text: Column) -> Column:
-    def restore(piece: Column) -> Column:
-        for plain, escape in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(escape), F.lit(plain))
-        return piece
-
-    # Splitting at escaped backslashes first keeps them from starting another escape.
-    restored = F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
+    # An escaped backslash is parked as %b meanwhile, so that it cannot start another escape.
+    plain = {escape: character for character, escape in _ESCAPES.items()}
+    restored = _replaced(text, {"%": "%p", "\\\\": "%b", **plain, "%b": "\\", "%p": "%"})
     return F.when(text.contains("\\"), restored).otherwise(text)
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

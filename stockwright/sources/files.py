@@ -25,11 +25,13 @@ class Folder:
 
     def names_in(self, name: str) -> list[str]:
         """The entries of a subfolder, sorted; none if it is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+        entries = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def count_in(self, name: str) -> int:
-        """The number of entries in a subfolder."""
-        return len(self._entries(name))
+    def last_number_in(self, name: str) -> int:
+        """The highest number among a subfolder's numbered entries, or 0."""
+        stems = (entry.partition(".")[0] for entry in self.names_in(name))
+        return max((int(stem) for stem in stems if stem.isdecimal()), default=0)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,12 +49,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name in one step; fail if the name is taken."""
-        target = self._locate(name)
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name in one step; fail if that name is taken."""
+        target = self._locate(new_name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._locate(draft), target):
-            raise FileExistsError(self.path(name))
+        if self._fs.exists(target) or not self._fs.rename(self._locate(name), target):
+            raise FileExistsError(self.path(new_name))
 
     def make_scratch(self) -> str:
         """Make a new, empty subfolder that goes away when the application ends, and return its URI."""
@@ -64,6 +66,3 @@ class Folder:
 
     def _locate(self, name: str):
         return self._new_path(self.path(name))
-
-    def _entries(self, name: str):
-        return self._fs.listStatus(self._locate(name)) if self.exists(name) else []

@@ -1,10 +1,16 @@
-"""Deliverables. Each has a fixed name inside a job's output folder, and a rerun writes it anew."""
+"""Deliverables. Each has a fixed name inside a job's output folder, and a rerun replaces it.
+
+The edition that a rerun replaces is not deleted: it is kept in the output folder's ``_earlier``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from pyspark.sql import DataFrame
+from stockwright.sources.files import Folder
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -12,23 +18,28 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
 
     Sorted rows stay sorted: the files, taken in name order, follow on from each other.
     """
-    path = f"{folder}/{name}"
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    writer = rows.write.format("csv").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return path
+    return _deliver(writer, Folder(rows.sparkSession, folder), name)
 
 
 def write_parquet(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Write a Parquet table and return its path. Large partitions are shared between tasks."""
-    path = f"{folder}/{name}"
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return path
+    writer = rows.write.format("parquet").partitionBy(*partition_by)
+    return _deliver(writer, Folder(rows.sparkSession, folder), name)
+
+
+def _deliver(writer: DataFrameWriter, folder: Folder, name: str) -> str:
+    if folder.exists(name):
+        # The new edition is written in full first, so a rerun that fails leaves the last one in place.
+        draft = f"_drafts/{name}-{uuid4().hex}"
+        writer.save(folder.path(draft))
+        earlier = f"_earlier/{name}"
+        folder.rename(name, f"{earlier}/{folder.last_number_in(earlier) + 1:06d}")
+        folder.rename(draft, name)
+    else:
+        writer.save(folder.path(name))
+    return folder.path(name)

@@ -1,8 +1,8 @@
 """Parquet tables that change together, one load at a time.
 
-A load writes its rows to new folders and then publishes one small file that lists the folders now
-making up each table. Readers follow the newest such file, so they see all of a load or nothing of
-it, and a load that dies half-way is simply run again. Nothing is ever overwritten or deleted.
+A load writes its rows to new folders and then publishes one small file, the manifest, that lists the
+folders now making up each table. Readers follow the newest manifest, so they see all of a load or
+nothing of it, and a load that dies half-way is simply run again. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from stockwright.sources.files import Folder
 from stockwright.sources.tables import empty_frame
 
-_COMMITS = "_commits"
+_MANIFESTS = "_manifests"
 _UNPARTITIONED = ""
 
 
@@ -26,10 +26,6 @@ class ConcurrentLoad(RuntimeError):
     """Another writer committed while this load was running; nothing of this load is visible."""
 
 
-def _commit_name(version: int) -> str:
-    return f"{_COMMITS}/{version:010d}.json"
-
-
 class TableStore:
     """The committed state of a folder of tables. Every call reads it anew."""
 
@@ -37,24 +33,18 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load of this id has been committed."""
-        return load_id in self._state()["loads"]
-
     def schema(self, table: str) -> StructType | None:
         """The table's columns in order, or None if it does not exist yet."""
-        entry = self._state()["tables"].get(table)
+        entry = self._manifest()["tables"].get(table)
         return entry and StructType.fromJson(entry["schema"])
 
-    def read(
-        self, table: str, if_missing: StructType | str, partitions: Collection[str] | None = None
-    ) -> DataFrame:
+    def read(self, table: str, if_missing: StructType | str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions.
 
         A table that does not exist yet is empty and has the schema ``if_missing``. Files written
         before a column was added read as null there.
         """
-        entry = self._state()["tables"].get(table)
+        entry = self._manifest()["tables"].get(table)
         if entry is None:
             return empty_frame(self.spark, if_missing)
         wanted = [names for key, names in entry["partitions"].items() if partitions is None or key in partitions]
@@ -62,7 +52,7 @@ class TableStore:
 
     def begin(self, load_id: str | None = None) -> Load:
         """Start a load. Give it an id if it must be recognised when it is offered again."""
-        return Load(self, self._state(), load_id)
+        return Load(self, self._manifest(), load_id)
 
     def obsolete_paths(self) -> list[str]:
         """Folders that no reader follows any more: replaced rows, and loads that never committed.
@@ -70,7 +60,7 @@ class TableStore:
         They are listed for the site's retention job, which should run while no load does.
         """
         obsolete = []
-        for table, entry in self._state()["tables"].items():
+        for table, entry in self._manifest()["tables"].items():
             live = {name for names in entry["partitions"].values() for name in names}
             live_writes = {name.split("/")[1] for name in live}
             for write in self.folder.names_in(table):
@@ -81,11 +71,11 @@ class TableStore:
                     obsolete += sorted(set(_partition_folders(self.folder, name).values()) - live)
         return [self.folder.path(name) for name in obsolete]
 
-    def _state(self) -> dict:
-        version = self.folder.count_in(_COMMITS)
+    def _manifest(self) -> dict:
+        version = self.folder.last_number_in(_MANIFESTS)
         if version == 0:
             return {"version": 0, "loads": [], "tables": {}}
-        return json.loads(self.folder.read_text(_commit_name(version)))
+        return json.loads(self.folder.read_text(_manifest_name(version)))
 
 
 class Load:
@@ -93,13 +83,18 @@ class Load:
 
     ``partition_by`` names a column of short, plain text that picks a row's folder. It is not part
     of the table's schema.
+
+    Attributes:
+        version: The number that this load will have among the store's loads.
+        is_repeat: Whether a load of the same id has been committed, so that this one should be dropped.
     """
 
-    def __init__(self, store: TableStore, state: dict, load_id: str | None):
+    def __init__(self, store: TableStore, manifest: dict, load_id: str | None):
         self.store = store
-        self.version = state["version"] + 1
-        self._loads = state["loads"] + ([] if load_id is None else [load_id])
-        self._tables = state["tables"]
+        self.version = manifest["version"] + 1
+        self.is_repeat = load_id in manifest["loads"]
+        self._loads = manifest["loads"] + ([] if load_id is None else [load_id])
+        self._tables = manifest["tables"]
         self._written: dict[str, dict[str, str]] = {}
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -125,10 +120,10 @@ class Load:
         """Make all changes visible at once."""
         folder = self.store.folder
         draft = f"_drafts/{uuid4().hex}.json"
-        state = {"version": self.version, "loads": self._loads, "tables": self._tables}
-        folder.write_text(draft, json.dumps(state, ensure_ascii=False))
+        manifest = {"version": self.version, "loads": self._loads, "tables": self._tables}
+        folder.write_text(draft, json.dumps(manifest, ensure_ascii=False))
         try:
-            folder.publish(draft, _commit_name(self.version))
+            folder.rename(draft, _manifest_name(self.version))
         except FileExistsError as error:
             raise ConcurrentLoad(f"{folder.uri} changed during this load; run it again") from error
 
@@ -142,6 +137,10 @@ class Load:
         return entry["partitions"]
 
 
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
 def _scan(store: TableStore, entry: dict, names: Iterable[str]) -> DataFrame:
     schema = StructType.fromJson(entry["schema"])
     paths = [store.folder.path(name) for name in names]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cached_property
 from os import PathLike
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwright.sources.schemas import SCHEMAS
 
@@ -48,6 +50,35 @@ class Tables:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
         return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, prefix: str = "") -> Tables:
+        """Tables or views of the session's catalog, named ``<prefix><table>``, such as ``erp.sales_info``."""
+        return cls(lambda name: _as_declared(spark.table(prefix + name), name))
+
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        prefix: str = "",
+        connections: int = 16,
+    ) -> Tables:
+        """Database tables named ``<prefix><table>``, each read in ``connections`` ranges of its row number.
+
+        ``properties`` go to the JDBC driver; user and password belong there. Filters reach the database.
+        """
+        settings = dict(properties or {})
+
+        def read(name: str) -> DataFrame:
+            number = StructType.fromDDL(SCHEMAS[name]).names[0]
+            bounds = f"(SELECT min({number}) AS low, max({number}) AS high FROM {prefix}{name}) bounds"
+            low, high = (int(bound or 0) for bound in spark.read.jdbc(url, bounds, properties=settings).first())
+            rows = spark.read.jdbc(url, prefix + name, number, low, high, connections, properties=settings)
+            return _as_declared(rows, name)
+
+        return cls(read)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
         """Tables given as frames under their table names; those left out are empty."""
@@ -69,6 +100,15 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else Tables.from_parquet(spark, source)
 
 
-def empty_frame(spark: SparkSession, schema) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows. The optimizer knows that it is empty and drops the work that hangs on it."""
-    return spark.read.schema(schema).parquet().limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in fields]
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Those of the declared columns that a table has, with their declared types."""
+    present = {name.lower() for name in rows.columns}
+    fields = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in present]
+    return rows.select(*[rows[field.name].cast(field.dataType).alias(field.name) for field in fields])

@@ -43,12 +43,11 @@ def drain_into(
     """Make each batch one load of the store. A batch that is replayed after a stop is recognised."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        load_id = f"batch-{batch_no}"
-        if store.has_load(load_id):
+        load = store.begin(f"batch-{batch_no}")
+        if load.is_repeat:
             # The stream's own state moves on only if its rows are read.
             batch.write.format("noop").mode("append").save()
             return
-        load = store.begin(load_id)
         apply(batch, load)
         load.commit()
 

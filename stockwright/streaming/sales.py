@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day, month_start, trailing_days
-from stockwright.operators.masters import SALES_GROUP, STORE_KEY, store_groups
+from stockwright.operators.joins import pair_join
+from stockwright.operators.masters import with_sales_group
 from stockwright.operators.measures import ORDER_LINE_KEY, keyed
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
-from stockwright.sources.by_month import append_months, replace_months, stored_months
+from stockwright.sources.by_month import append_months, month_key, replace_months, stored_months
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.tables import empty_frame, open_tables
 from stockwright.sources.workspace import materialize, output_folder
@@ -42,8 +43,7 @@ _LINE_CONTENT = (
     "sales_amount",
 )
 _WINDOW_TABLE = "window_demand"
-_SEEN_SALES = "seen_sales"
-_SEEN_PROFIT = "seen_profit"
+_SEEN_TABLE = "seen_halves"
 
 
 def stream_daily_group_sales(
@@ -52,10 +52,10 @@ def stream_daily_group_sales(
     """Keep lines, units sold and units returned per sales group and day current."""
     store = TableStore(spark, output_folder(spark, state_dir, "group-sales"))
     key = ["sales_group", "sales_date"]
+    lines = keyed(arriving(spark, data_dir, "sales_info", files_per_batch), "sales_date")
     running = (
-        keyed(arriving(spark, data_dir, "sales_info", files_per_batch), "sales_date")
-        .join(store_groups(open_tables(spark, data_dir).stores), list(STORE_KEY), "left")
-        .groupBy(*named(sales_group=SALES_GROUP), "sales_date")
+        with_sales_group(lines, open_tables(spark, data_dir).stores)
+        .groupBy(*key)
         .agg(
             *named(line_count="count(*)"),
             *totals(sold_qty="greatest(sales_qty, 0)", returned_qty="greatest(-sales_qty, 0)"),
@@ -85,7 +85,8 @@ def stream_sales_dedup(
         fresh, known = (rows.selectExpr("struct(*) AS line") for rows in (contents.distinct(), seen))
         unseen = fresh.join(known, "line", "left_anti").select("line.*")
         append_months(load, DISTINCT_LINES_TABLE, unseen, "sales_date")
-        load.append(NO_ORDER_TABLE, batch.where("platform_order_no IS NULL"))
+        without_order = batch.where("platform_order_no IS NULL").distinct()
+        load.append(NO_ORDER_TABLE, without_order.join(store.read(NO_ORDER_TABLE, lines.schema), "id", "left_anti"))
 
     drain_into(lines, store, keep_unseen)
     return store.read(DISTINCT_LINES_TABLE, lines.select(*_LINE_CONTENT).schema)
@@ -139,19 +140,24 @@ def stream_sales_profit_match(
     sales = sales.selectExpr(*ORDER_LINE_KEY, "id AS sales_id", "synced_at AS sold_at", "sales_date", "sales_qty")
     profit = profit.selectExpr(*ORDER_LINE_KEY, "id AS profit_id", "synced_at AS settled_at", "marketplace_profit")
 
+    halves = sales.unionByName(profit, allowMissingColumns=True)
+
+    def pairs(sales_from: DataFrame, profit_from: DataFrame) -> DataFrame:
+        lines = keyed(sales_from, "sales_id").select(*sales.columns)
+        return _pairs(lines, keyed(profit_from, "profit_id").select(*profit.columns), max_lag_days)
+
     def match(batch: DataFrame, load: Load) -> None:
-        append_months(load, _SEEN_SALES, keyed(batch, "sales_id").select(*sales.columns), "sold_at")
-        append_months(load, _SEEN_PROFIT, keyed(batch, "profit_id").select(*profit.columns), "settled_at")
-        near_profit = _months_near(load.written_partitions(_SEEN_PROFIT), max_lag_days)
-        near_sales = _months_near(load.written_partitions(_SEEN_SALES), max_lag_days)
-        old_sales = store.read(_SEEN_SALES, sales.schema, near_profit)
-        old_profit = store.read(_SEEN_PROFIT, profit.schema, near_sales)
-        new_sales, new_profit = load.written_rows(_SEEN_SALES), load.written_rows(_SEEN_PROFIT)
-        pairs = _pairs(new_sales, new_profit.union(old_profit), max_lag_days)
-        load.append(PAIRS_TABLE, pairs.union(_pairs(old_sales, new_profit, max_lag_days)))
+        # Files arrive roughly in order of syncing, so each holds few months and needs no shuffle.
+        by_month = batch.selectExpr("*", f"{month_key('coalesce(sold_at, settled_at)')} AS sync_month")
+        load.append(_SEEN_TABLE, by_month, partition_by="sync_month")
+        new = load.written_rows(_SEEN_TABLE)
+        old = store.read(_SEEN_TABLE, halves.schema, _months_near(load.written_partitions(_SEEN_TABLE), max_lag_days))
+        found = pairs(new, new) if old.isEmpty() else pairs(new, new.union(old)).union(pairs(old, new))
+        load.append(PAIRS_TABLE, found)
 
-    drain_into(sales.unionByName(profit, allowMissingColumns=True), store, match)
-    return store.read(PAIRS_TABLE, _pairs(sales, profit, max_lag_days).schema)
+    drain_into(halves, store, match)
+    nothing = empty_frame(spark, halves.schema)
+    return store.read(PAIRS_TABLE, pairs(nothing, nothing).schema)
 
 
 def _alerts(run: PlanningRun, window: DataFrame, as_of: date) -> DataFrame:
@@ -174,7 +180,7 @@ def _alerts(run: PlanningRun, window: DataFrame, as_of: date) -> DataFrame:
 
 def _pairs(sales: DataFrame, profit: DataFrame, max_lag_days: int) -> DataFrame:
     return (
-        sales.join(profit, list(ORDER_LINE_KEY))
+        pair_join(sales, profit, ORDER_LINE_KEY, "sales_id", "profit_id")
         .where(f"abs(settled_at - sold_at) <= make_dt_interval({max_lag_days:d})")
         .selectExpr(
             "sales_id",
