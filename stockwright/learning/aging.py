@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
-from stockwright.learning.regression import linear_expression
-from stockwright.operators.measures import WAREHOUSE_KEY, daily_sales, keyed
-from stockwright.sources.tables import Source, Tables, open_tables
+from stockwright.learning.regression import fit_probability
+from stockwright.operators.measures import WAREHOUSE_KEY, keyed
+from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize
 
-_MATURING = "greatest(0, up_90_qty + age_61_90_qty)"
+_AGE_SHARES = {
+    "fresh_share": "age_0_30_qty",
+    "over_60_share": "age_61_90_qty + up_90_qty",
+    "over_90_share": "up_90_qty",
+}
+# Shares are clamped, as the buckets of a snapshot do not always add up to its stock.
 _FEATURES = {
-    "stock": "ln(inventory_qty)",
-    "maturing": f"log1p({_MATURING})",
-    "has_maturing": f"double({_MATURING} > 0)",
-    "has_over_90": "double(up_90_qty > 0)",
-    "outflow": "log1p(outflow_qty)",
-    "left_over": f"log1p(greatest(0, {_MATURING} - outflow_qty))",
+    "log_stock": "ln(inventory_qty)",
+    **{name: f"least(greatest(({qty}) / inventory_qty, 0), 1)" for name, qty in _AGE_SHARES.items()},
 }
 
 
@@ -30,50 +29,26 @@ def learned_aging_risk(spark: SparkSession, source: Source, horizon_days: int =
     """The chance that a warehouse's stock of a SKU, none of it over 120 days old, will soon have some.
 
     Scores the snapshot ``horizon_days`` before the latest, so that the outcome stands beside the
-    risk. The logistic regression sees only outcomes that were known on that day.
+    risk. The model sees only outcomes that were known on that day. It goes by the size and the age
+    profile of the stock, which already reflects how fast it sells, so the sales are not read.
     """
-    tables = open_tables(spark, source)
-    dated = keyed(tables.aging, *WAREHOUSE_KEY)
-    last = dated.selectExpr("max(snapshot_date)").collect()[0][0] or date.today()
+    snapshots = keyed(open_tables(spark, source).aging, *WAREHOUSE_KEY, "snapshot_date")
+    last = snapshots.selectExpr("max(snapshot_date)").first()[0] or date.today()
     cutoff = f"date_sub({day(last)}, {horizon_days:d})"
-    cases = materialize(_cases(tables, cutoff, horizon_days))
-    known = cases.where(f"became_aged IS NOT NULL AND snapshot_date <= date_sub({cutoff}, {horizon_days})")
-    scored = cases.where(f"snapshot_date = {cutoff}")
-    return scored.selectExpr(*WAREHOUSE_KEY, "became_aged", f"{_fit_risk(known)} AS risk")
+    cases = materialize(_cases(snapshots, horizon_days).where(f"snapshot_date <= {cutoff}"))
+    known = cases.where(f"became_aged IS NOT NULL AND date_add(snapshot_date, {horizon_days}) <= {cutoff}")
+    risk = fit_probability(known, list(_FEATURES), "became_aged")
+    return cases.where(f"snapshot_date = {cutoff}").selectExpr(*WAREHOUSE_KEY, "became_aged", f"{risk} AS risk")
 
 
-def _cases(tables: Tables, cutoff: str, horizon_days: int) -> DataFrame:
-    """Fresh stock at each snapshot, its outcome, and its share of what the SKU has lately sold."""
-    snapshots = (
-        keyed(tables.aging, *WAREHOUSE_KEY, "snapshot_date")
-        .groupBy(*WAREHOUSE_KEY, "snapshot_date")
-        .agg(*totals("inventory_qty", "up_90_qty", "up_120_qty", "age_61_90_qty"))
-    )
-    sales = daily_sales(tables.sales.where(f"sales_date <= {cutoff}")).withColumnRenamed("sales_date", "snapshot_date")
-    of_sku = "PARTITION BY sku_no ORDER BY day_number"
-    of_pair = f"PARTITION BY {', '.join(WAREHOUSE_KEY)} ORDER BY day_number"
+def _cases(snapshots: DataFrame, horizon_days: int) -> DataFrame:
+    """Fresh stock at each snapshot, with its features and, if there is a snapshot then, its outcome."""
+    of_pair = f"PARTITION BY {', '.join(WAREHOUSE_KEY)} ORDER BY unix_date(snapshot_date)"
     later = f"RANGE BETWEEN {horizon_days} FOLLOWING AND {horizon_days} FOLLOWING"
     return (
-        snapshots.unionByName(sales, allowMissingColumns=True)
-        .selectExpr("*", "unix_date(snapshot_date) AS day_number")
-        .selectExpr(
-            "*",
-            f"sum(day_qty) OVER ({of_sku} RANGE {horizon_days - 1} PRECEDING) AS sku_sales",
-            f"sum(greatest(inventory_qty, 0)) OVER ({of_sku} RANGE CURRENT ROW) AS sku_stock",
-        )
-        .where("physical_warehouse_name IS NOT NULL")
+        snapshots.groupBy(*WAREHOUSE_KEY, "snapshot_date")
+        .agg(*totals("inventory_qty", "age_0_30_qty", "age_61_90_qty", "up_90_qty", "up_120_qty"))
         .selectExpr("*", f"max(up_120_qty > 0) OVER ({of_pair} {later}) AS became_aged")
-        .where(f"inventory_qty > 0 AND up_120_qty = 0 AND snapshot_date <= {cutoff}")
-        .selectExpr("*", "greatest(0, sku_sales) / sku_stock * inventory_qty AS outflow_qty")
+        .where("inventory_qty > 0 AND up_120_qty = 0")
         .select(*WAREHOUSE_KEY, "snapshot_date", "became_aged", *named(**_FEATURES))
     )
-
-
-def _fit_risk(known: DataFrame) -> str:
-    count, aged = known.selectExpr("count(*)", "count_if(became_aged)").collect()[0]
-    if aged in (0, count):
-        return f"{(aged + 1) / (count + 2)}D"
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    labelled = assembler.transform(known.selectExpr("*", "double(became_aged) AS label"))
-    model = LogisticRegression(regParam=0.005, maxIter=25).fit(labelled)
-    return f"1 / (1 + exp(-{linear_expression(list(_FEATURES), model.coefficients, model.intercept)}))"

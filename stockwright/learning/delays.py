@@ -32,7 +32,7 @@ def learned_shipment_delay(spark: SparkSession, source: Source, held_out_days: i
     Suppliers are too many to be features, so each one's habit is its mean error, drawn toward zero.
     """
     tables = open_tables(spark, source)
-    last = tables.shipments.selectExpr("max(shipping_date)").collect()[0][0] or date.today()
+    last = tables.shipments.selectExpr("max(shipping_date)").first()[0] or date.today()
     cutoff = f"date_sub({day(last)}, {held_out_days - 1:d})"
     promised = "datediff(eta, shipping_date)"
     is_promised = f"({promised} BETWEEN 0 AND {_LONGEST_PROMISE_DAYS}) IS TRUE"
@@ -56,7 +56,7 @@ def learned_shipment_delay(spark: SparkSession, source: Source, held_out_days: i
     cases = materialize(lookup_join(described.where("is_past OR is_recent"), suppliers, ["sku_no"]))
 
     past = cases.where("is_past").selectExpr("count(*)", "coalesce(avg(delay_days), 0)", "stddev_pop(delay_days)")
-    count, mean, spread = past.collect()[0]
+    count, mean, spread = past.first()
     if spread:
         hashed = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features")
         # MLlib divides the penalty by the label's spread and weighs it against the mean, not the sum.

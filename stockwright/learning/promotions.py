@@ -44,5 +44,8 @@ def learned_promotion_demand(
     return cases.where(f"{START} >= {cutoff}").select(
         "id",
         "sku_no",
-        *named(actual_qty=f"if({END} <= {day(run.as_of)}, promo_qty, NULL)", predicted_qty=f"greatest(0D, {prediction})"),
+        *named(
+            actual_qty=f"if({END} <= {day(run.as_of)}, promo_qty, NULL)",
+            predicted_qty=f"greatest(0D, {prediction})",
+        ),
     )

@@ -1,39 +1,50 @@
-"""Linear models that aim for the smallest absolute error."""
+"""Linear models, fitted with MLlib and returned as SQL, so that scoring is an ordinary column.
+
+Each pass of a fit is one scan, and only sums of products of the features leave the executors.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-_PASSES = 3
-_RIDGE = 1e-4
+_MEDIAN_PASSES = 3
+_LOGISTIC_PASSES = 6
 
 
 def fit_median(cases: DataFrame, features: Sequence[str], label: str, guess: str) -> str:
-    """Fit ``label`` to the ``features`` columns and return the prediction as an expression over them.
+    """A prediction of ``label`` from the ``features`` columns that aims for the smallest absolute error.
 
     Sales are lumpy, and least squares would chase the bulk orders. Reweighting each case by its last
     error turns it into a median regression. ``guess``, a rough prediction that is never negative,
-    sets the first weights, and is the answer if there are too few cases to learn from. Each pass is
-    one scan, and only sums of products of the features leave the executors.
+    sets the first weights, and is the answer if the cases are too few or too alike to learn from.
     """
-    if cases.count() <= len(features):
+    count, varies = cases.selectExpr("count(*)", f"min({label}) < max({label})").first()
+    if count <= len(features) or not varies:
         return guess
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE)
+    regression = GeneralizedLinearRegression(weightCol="weight", regParam=1e-4)
     weight = f"1 / ({guess} + 2)"
-    for _ in range(_PASSES):
-        weighted = cases.selectExpr(*features, f"double({label}) AS label", f"double({weight}) AS weight")
-        model = regression.fit(assembler.transform(weighted))
-        prediction = linear_expression(features, model.coefficients, model.intercept)
+    for _ in range(_MEDIAN_PASSES):
+        prediction = _fitted(regression, cases.selectExpr("*", f"double({weight}) AS weight"), features, label)
         weight = f"1 / greatest(abs({label} - {prediction}), 1)"
     return prediction
 
 
-def linear_expression(features: Sequence[str], coefficients, intercept: float) -> str:
-    """A fitted model as SQL. Six decimals drop the noise that the order of summation leaves behind."""
-    terms = [f"{coefficient:.6f}D * {name}" for name, coefficient in zip(features, coefficients.toArray())]
-    return f"({' + '.join(terms)} + {intercept:.6f}D)"
+def fit_probability(cases: DataFrame, features: Sequence[str], label: str) -> str:
+    """The chance of a boolean ``label`` by logistic regression; a smoothed share if it never varies."""
+    count, hits = cases.selectExpr("count(*)", f"count_if({label})").first()
+    if hits in (0, count):
+        return f"{(hits + 1) / (count + 2)}D"
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=_LOGISTIC_PASSES)
+    return f"1 / (1 + exp(-{_fitted(regression, cases, features, label)}))"
+
+
+def _fitted(regression: GeneralizedLinearRegression, cases: DataFrame, features: Sequence[str], label: str) -> str:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = regression.fit(assembler.transform(cases.selectExpr("*", f"double({label}) AS label")))
+    # Six decimals drop the noise that the order of summation leaves behind, so reruns agree.
+    terms = [f"{weight:.6f}D * {name}" for name, weight in zip(features, model.coefficients.toArray())]
+    return f"({' + '.join(terms)} + {model.intercept:.6f}D)"

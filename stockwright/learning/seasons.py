@@ -30,7 +30,10 @@ def seasonal_profile_clusters(
     """
     run = PlanningRun(spark, source, params)
     months = [month_start(run.as_of, offset) for offset in range(-12, 0)]
-    sold = {f"qty_{place}": f"greatest(0, sum(if(month = {day(month)}, sales_qty, 0)))" for place, month in enumerate(months)}
+    sold = {
+        f"qty_{place}": f"greatest(0, sum(if(month = {day(month)}, sales_qty, 0)))"
+        for place, month in enumerate(months)
+    }
     each_month = ", ".join(sold)
     profiles = materialize(
         keyed(run.sales, "sku_no")

@@ -73,7 +73,7 @@ def daily_demand_merge(
     """
     sales = open_tables(spark, source).sales
     demand = DailyDemand(spark, output_folder(spark, state_dir, "demand"))
-    last_sync = F.lit(sales.selectExpr("string(max(synced_at))").collect()[0][0]).cast("timestamp_ntz")
+    last_sync = F.lit(sales.selectExpr("string(max(synced_at))").first()[0]).cast("timestamp_ntz")
     ends = [last_sync - F.make_dt_interval(F.lit(days)) for days in (*sorted(cuts, reverse=True), 0)]
     synced = F.col("synced_at")
     spans = [synced.isNull() | (synced <= ends[0])]

@@ -46,7 +46,7 @@ def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None) -> tuple[Da
 
     chosen = _buy(lots.selectExpr("*", "0L AS taken"), trials.where(F.col("price") == price), cash_limit)
     for _ in range(_TOP_UPS):
-        cash = cash_limit - chosen.selectExpr(total("taken * pack_cost")).collect()[0][0]
+        cash = cash_limit - chosen.selectExpr(total("taken * pack_cost")).first()[0]
         remaining = _still_possible(chosen, cash)
         if remaining.isEmpty():
             break
@@ -55,7 +55,7 @@ def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None) -> tuple[Da
 
 
 def _choices_by_price(lots: DataFrame) -> DataFrame:
-    mean_return = lots.selectExpr("sum(packs * pack_profit) / double(sum(packs * pack_cost))").collect()[0][0] or 1.0
+    mean_return = lots.selectExpr("sum(packs * pack_profit) / double(sum(packs * pack_cost))").first()[0] or 1.0
     prices = F.lit([float(f"{multiple * mean_return:.4g}") for multiple in _TRIAL_PRICES])
     priced = lots.withColumn("price", F.explode(prices)).selectExpr(
         "*", "(pack_profit - price * double(pack_cost)) / pack_qty AS gain"

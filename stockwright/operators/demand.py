@@ -42,21 +42,15 @@ def season_index(lines: DataFrame, skus: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def capped_demand(lines: DataFrame, in_window: str) -> DataFrame:
-    """Per SKU with a sale in the window: the largest normal line, and the window's sales cut to it.
+def line_caps(lines: DataFrame) -> DataFrame:
+    """Per SKU, ``cap_qty``: the largest order line that is still normal for it."""
+    return _capped_histogram(lines).groupBy("sku_no").agg(*named(cap_qty="max(cap_qty)"))
 
-    The cap lies six median deviations above the median of all the SKU's positive lines. One pass
-    over the lines yields a histogram of quantities, and everything else is read from that.
-    """
-    histogram = (
-        keyed(lines, "sku_no", "sales_qty")
-        .groupBy("sku_no", *named(qty="sales_qty"))
-        .agg(*named(sales="count_if(sales_qty > 0)", recent=f"count_if({in_window})"))
-    )
-    centred = with_quantiles(histogram, ["sku_no"], "qty", "sales", median_qty=MEDIAN)
-    spread = with_quantiles(centred, ["sku_no"], "abs(qty - median_qty)", "sales", deviation=MEDIAN)
+
+def capped_demand(lines: DataFrame, in_window: str) -> DataFrame:
+    """Per SKU with a sale in the window: the largest normal line, and the window's sales cut to it."""
     return (
-        spread.selectExpr("*", f"median_qty + {_ABNORMAL_DEVIATIONS} * greatest(deviation, 1) AS cap_qty")
+        _capped_histogram(lines, recent=f"count_if({in_window})")
         .where("recent > 0")
         .groupBy("sku_no", "median_qty", "cap_qty")
         .agg(
@@ -96,3 +90,18 @@ def stockout_days(aging: DataFrame, last: date, days: int) -> DataFrame:
             f"step = 0 AND (was_stocked OR holds_from = {first}) AS starts_spell",
         )
     )
+
+
+def _capped_histogram(lines: DataFrame, **counts: str) -> DataFrame:
+    """A row per SKU and line quantity, with the SKU's cap: six median deviations above its median sale.
+
+    One pass over the lines yields the histogram, and both medians are read from that.
+    """
+    histogram = (
+        keyed(lines, "sku_no", "sales_qty")
+        .groupBy("sku_no", *named(qty="sales_qty"))
+        .agg(*named(sales="count_if(sales_qty > 0)", **counts))
+    )
+    centred = with_quantiles(histogram, ["sku_no"], "qty", "sales", median_qty=MEDIAN)
+    spread = with_quantiles(centred, ["sku_no"], "abs(qty - median_qty)", "sales", deviation=MEDIAN)
+    return spread.selectExpr("*", f"median_qty + {_ABNORMAL_DEVIATIONS} * greatest(deviation, 1) AS cap_qty")

@@ -1,14 +1,18 @@
-"""Goods on their way: what counts as open, and when it is due."""
+"""Goods on their way: what counts as open, when it is due, and how late it has been."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stockwright.functions.columns import named, totals
 from stockwright.functions.text import typed_date
+from stockwright.operators.masters import sku_attributes
+from stockwright.operators.measures import keyed
 
 NOT_CANCELLED = "(shipping_status IS NULL OR shipping_status <> 'CANCELLED')"
 OPEN_SHIPMENT = f"(warehouse_date IS NULL AND {NOT_CANCELLED})"
 OPEN_PURCHASE = "po_status = 'OPEN'"
+PURCHASE_LATENESS = "datediff(actual_delivery_date, expected_delivery_date)"
 
 
 def with_eta(shipments: DataFrame) -> DataFrame:
@@ -21,3 +25,21 @@ def dated_arrivals(shipments: DataFrame, purchases: DataFrame) -> DataFrame:
     shipped = with_eta(shipments.where(OPEN_SHIPMENT)).selectExpr("sku_no", "eta", "shipping_qty")
     ordered = purchases.where(OPEN_PURCHASE).select("sku_no", "expected_delivery_date", "purchase_qty")
     return shipped.union(ordered).toDF("sku_no", "due_date", "qty").where("due_date IS NOT NULL")
+
+
+def shipping_delays(shipments: DataFrame, skus: DataFrame, *keys: str) -> DataFrame:
+    """A histogram: shipment ``lines`` per ``delay_days``, supplier of the SKU master, and further keys."""
+    return (
+        keyed(shipments, "delay_days")
+        .groupBy("sku_no", *keys, "delay_days")
+        .agg(*named(lines="count(*)"))
+        .join(sku_attributes(skus, "supplier_name"), "sku_no", "left")
+        .groupBy("supplier_name", *keys, "delay_days")
+        .agg(*totals("lines"))
+    )
+
+
+def production_delays(purchases: DataFrame) -> DataFrame:
+    """A histogram: delivered purchase ``lines`` per supplier and ``delay_days``."""
+    delivered = keyed(purchases.selectExpr("supplier_name", f"{PURCHASE_LATENESS} AS delay_days"), "delay_days")
+    return delivered.groupBy("supplier_name", "delay_days").agg(*named(lines="count(*)"))

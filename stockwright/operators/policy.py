@@ -20,6 +20,8 @@ PRIORITIES = (
 )
 URGENCY = f"array_position(array{PRIORITIES}, priority)"
 MOQ_DRIVEN = "(raw_replenishment_qty > 0 AND recommended_qty >= 2 * raw_replenishment_qty)"
+# The columns that ``recommend`` adds.
+RECOMMENDATION = ("demand_days", "raw_replenishment_qty", "coverage_days", "recommended_qty", "priority")
 
 _ZERO_IF_ABSENT = (
     "sales_qty",

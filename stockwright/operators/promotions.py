@@ -1,6 +1,6 @@
 """Promotions as spans of days.
 
-Nothing here joins a span to the days or the other spans inside it. Each SKU gets a timeline of
+Nothing here joins a span to the sales or the other spans inside it. Each SKU gets a timeline of
 running totals with at most one row per day, and a span's figure is the difference of two lookups.
 """
 
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockwright.functions.columns import named, totals
+from stockwright.functions.dates import day
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import keyed
 from stockwright.operators.monthly import per_month
@@ -26,18 +27,18 @@ _THROUGH = f"OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
 _BEFORE = f"OVER ({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def monthly_demand(promotions: DataFrame, months: Sequence[date]) -> DataFrame:
+def monthly_demand(promotions: DataFrame, months: Sequence[date], since: date | None = None) -> DataFrame:
     """Planned units per SKU and month, spread evenly over each promotion's days.
 
-    A month's promoted days are the bits of one number, so overlaps merge in the same aggregate.
+    Days before ``since`` are left out. A month's promoted days are the bits of one number, so overlaps
+    merge in the same aggregate.
     """
-    touching = per_month(promotions.where(VALID), months).where(f"{START} <= last_day(month) AND {END} >= month")
+    opening = day(since or months[0])
+    first, last = f"greatest({START}, month, {opening})", f"least({END}, last_day(month))"
     return (
-        touching.selectExpr(
-            "*",
-            f"dayofmonth(greatest({START}, month)) AS first_day",
-            f"dayofmonth(least({END}, last_day(month))) + 1 AS day_after",
-        )
+        per_month(promotions.where(f"{VALID} AND {END} >= {opening}"), months)
+        .where(f"{first} <= {last}")
+        .selectExpr("*", f"dayofmonth({first}) AS first_day", f"dayofmonth({last}) + 1 AS day_after")
         .groupBy("sku_no", "month")
         .agg(
             *named(promotion_count="count(*)"),
@@ -47,6 +48,17 @@ def monthly_demand(promotions: DataFrame, months: Sequence[date]) -> DataFrame:
     )
 
 
+def promoted_days(promotions: DataFrame, last: date, days: int) -> DataFrame:
+    """``sku_no`` and ``sales_date`` for each promotion's days among the ``days`` up to ``last``."""
+    spans = promotions.where(VALID).selectExpr(
+        "sku_no",
+        f"greatest({START}, date_sub({day(last)}, {days - 1})) AS first_day",
+        f"least({END}, {day(last)}) AS final_day",
+    )
+    touching = spans.where("first_day <= final_day")
+    return touching.selectExpr("sku_no", "explode(sequence(first_day, final_day)) AS sales_date")
+
+
 def overlap_counts(promotions: DataFrame) -> DataFrame:
     """Per valid promotion's ``id``, how many others of its SKU share a day with it.
 
@@ -96,7 +108,7 @@ def promotion_sales(promotions: DataFrame, lines: DataFrame, **baselines: int) -
 
 
 def _marks(promotions: DataFrame, days: Mapping[str, str]) -> DataFrame:
-    pairs = ", ".join(f"'{mark}', {day}" for mark, day in days.items())
+    pairs = ", ".join(f"'{mark}', {dated}" for mark, dated in days.items())
     return promotions.where(VALID).selectExpr("id", "sku_no", f"stack({len(days)}, {pairs}) AS (mark, day)")
 
 

@@ -7,40 +7,49 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.functions.arithmetic import up_to_multiple
+from stockwright.functions.arithmetic import ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
-from stockwright.functions.dates import day, days_in_month, month_start
+from stockwright.functions.dates import day, days_in_month, month_start, trailing_days
 from stockwright.operators import demand, monthly, promotions
 from stockwright.operators.inbound import OPEN_SHIPMENT, with_eta
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import with_category, with_sales_group
 from stockwright.operators.measures import keyed
-from stockwright.operators.promotions import END, START, VALID
+from stockwright.operators.monthly import GROUP_KEY
 from stockwright.params import DEFAULTS, PlanParams
-from stockwright.plans.monthly import GROUP_KEY
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
-# With fewer undisturbed days than this share of the lookback, all its days are used after all.
+# A daily rate needs undisturbed days that come to this share of the lookback.
 _MIN_NORMAL_SHARE = 0.25
+# How many lookbacks of history are searched for them, if the last one has too few.
+_HISTORY_LOOKBACKS = 3
 _SEASON_LIMITS = (0.25, 4.0)
 _LOST_AFTER_DAYS = 30
 
 
 def corrected_monthly_plan(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
-    """Orders per sales group, SKU and month, with five corrections to the plain plan.
+    """Orders per sales group, SKU and month, with six corrections to the plain plan.
 
     * Abnormally large order lines are cut to the SKU's cap.
     * The daily rate is taken over the days on which the SKU was neither promoted nor out of stock.
-    * ``season_factor`` moves that rate from the lookback's season to each month's.
+      ``demand_basis`` says which: those of the 'lookback'; if it has too few, those of a longer
+      'history'; failing that too, 'all_days' of that history.
+    * ``season_factor`` moves that rate from the season in which it was measured to each month's.
     * Planned promotion units are added, shared among the groups by their rates.
     * Shipments held at customs or a month overdue do not count as supply.
+    * Safety stock shrinks by the share of the SKU's stock that is over 120 days old, and a SKU with
+      year-old stock gets none. ``held_back_qty`` is what this has saved in orders so far.
 
-    The rest of the current month uses up stock too. While a group's share of the SKU's year-old stock
-    is not yet sold, it orders no safety stock; ``held_back_qty`` is what this has put off so far.
+    The rest of the current month uses up stock too.
     """
     run = PlanningRun(spark, source, params)
+    return _orders(_forecast(run, materialize(_groups(run))), run)
+
+
+def _groups(run: PlanningRun) -> DataFrame:
+    """Per group and SKU that sells: its corrected rate, its share of the trusted supply, and the terms."""
     supplied = run.with_measures(_normal_rates(run), run.stock, run.terms, run.aging, _doubtful_supply(run))
     trusted = supplied.selectExpr(
         "*",
@@ -48,54 +57,62 @@ def corrected_monthly_plan(spark: SparkSession, source: Source, params: PlanPara
         "normal_qty / sum(normal_qty) OVER (PARTITION BY sku_no) AS share",
     )
     split = monthly.share_out(trusted, "supply_qty", "normal_qty", "sales_group", "allocated_qty")
-    groups = materialize(
-        with_category(split, run.tables.skus).selectExpr(
-            *GROUP_KEY,
-            "category_name",
-            "corrected_daily_sales",
-            "share",
-            "allocated_qty",
-            "aged_365_qty * share AS aged_qty",
-            "safety_days",
-            "lead_time_days",
-            "supplier_moq",
-        )
+    aged_share = f"least(greatest({ratio('aged_120_qty', 'inventory_qty')}, 0), 1)"
+    return with_category(split, run.tables.skus).selectExpr(
+        *GROUP_KEY,
+        "category_name",
+        "demand_basis",
+        "corrected_daily_sales",
+        "share",
+        "allocated_qty",
+        f"if(aged_365_qty > 0 AND inventory_qty > 0, 1, {aged_share}) AS aged_share",
+        "safety_days",
+        "lead_time_days",
+        "supplier_moq",
     )
-    return _orders(_forecast(run, groups), run)
 
 
 def _normal_rates(run: PlanningRun) -> DataFrame:
-    """Per group and SKU that sells: ``normal_qty`` on the undisturbed days, and its daily rate."""
-    days = run.params.lookback_days
-    disturbed = _disturbed_days(run)
+    """Per group and SKU that sells: ``normal_qty`` on the days of its basis, and its daily rate."""
+    lookback, history = _period_lengths(run)
+    enough = lookback * _MIN_NORMAL_SHARE
+    disturbed = materialize(
+        promotions.promoted_days(run.tables.promotions, run.as_of, history)
+        .union(demand.stockout_days(run.tables.aging, run.as_of, history).select("sku_no", "sales_date"))
+        .distinct()
+    )
+    counts = disturbed.groupBy("sku_no").agg(*named(recent=f"count_if({run.in_lookback})", overall="count(*)"))
+    basis = f"""
+        CASE
+            WHEN {lookback} - recent >= {enough} THEN struct('lookback' AS demand_basis, {lookback} - recent AS days)
+            WHEN {history} - overall >= {enough} THEN struct('history' AS demand_basis, {history} - overall AS days)
+            ELSE struct('all_days' AS demand_basis, {history}L AS days)
+        END"""
     per_sku = (
-        demand.capped_demand(run.sales, run.in_lookback)
-        .join(disturbed.groupBy("sku_no").agg(*named(disturbed_days="count(*)")), "sku_no", "left")
-        .selectExpr("sku_no", "cap_qty", f"{days} - coalesce(disturbed_days, 0) AS normal_days")
+        demand.line_caps(run.sales)
+        .join(counts, "sku_no", "left")
+        .fillna(0, ["recent", "overall"])
+        .selectExpr("sku_no", "cap_qty", f"inline(array({basis}))")
     )
-    too_few = f"normal_days < {days * _MIN_NORMAL_SHARE}"
+    lines = keyed(run.sales, "sku_no", "sales_qty").where(trailing_days("sales_date", run.as_of, history))
     return (
-        with_sales_group(keyed(run.recent_sales, "sku_no", "sales_qty"), run.tables.stores)
+        with_sales_group(lines, run.tables.stores)
         .groupBy(*GROUP_KEY, "sales_date", "sales_qty")
         .agg(*named(lines="count(*)"))
         .join(disturbed.selectExpr("*", "true AS disturbed"), ["sku_no", "sales_date"], "left")
+        .groupBy(*GROUP_KEY, "sales_qty", *named(is_normal="disturbed IS NULL", is_recent=run.in_lookback))
+        .agg(*totals("lines"))
         .join(per_sku, "sku_no")
-        .where(f"disturbed IS NULL OR {too_few}")
-        .groupBy(*GROUP_KEY, *named(days=f"if({too_few}, {days}, normal_days)"))
+        .where("demand_basis = 'all_days' OR is_normal AND (is_recent OR demand_basis = 'history')")
+        .groupBy(*GROUP_KEY, "demand_basis", "days")
         .agg(*totals(normal_qty="lines * least(sales_qty, cap_qty)"))
         .where("normal_qty > 0")
-        .selectExpr(*GROUP_KEY, "normal_qty", "normal_qty / days AS corrected_daily_sales")
+        .selectExpr("* EXCEPT (days)", "normal_qty / days AS corrected_daily_sales")
     )
 
 
-def _disturbed_days(run: PlanningRun) -> DataFrame:
-    first, last = f"date_sub({day(run.as_of)}, {run.params.lookback_days - 1})", day(run.as_of)
-    promoted = (
-        run.tables.promotions.where(f"{VALID} AND {START} <= {last} AND {END} >= {first}")
-        .selectExpr("sku_no", f"explode(sequence(greatest({START}, {first}), least({END}, {last}))) AS sales_date")
-    )
-    out = demand.stockout_days(run.tables.aging, run.as_of, run.params.lookback_days)
-    return promoted.union(out.select("sku_no", "sales_date")).distinct()
+def _period_lengths(run: PlanningRun) -> tuple[int, int]:
+    return run.params.lookback_days, run.params.lookback_days * _HISTORY_LOOKBACKS
 
 
 def _doubtful_supply(run: PlanningRun) -> DataFrame:
@@ -105,40 +122,45 @@ def _doubtful_supply(run: PlanningRun) -> DataFrame:
     return doubtful.groupBy("sku_no").agg(*totals(doubtful_qty="shipping_qty"))
 
 
-def _season_factors(run: PlanningRun) -> DataFrame:
-    """Per category, twelve ``season_factors``: each month's index over that of the lookback's days."""
-    days = run.params.lookback_days
-    lookback = Counter((run.as_of - timedelta(days=back)).month for back in range(days))
+def _seasons(run: PlanningRun) -> DataFrame:
+    """Per category, its twelve ``season_indexes``, and their means over the lookback and the history."""
     low, high = _SEASON_LIMITS
 
-    def index(month: int) -> str:
-        return f"least(greatest(coalesce(max(if(month_of_year = {month}, season_index, NULL)), 1), {low}), {high})"
+    def mean_over(days: int) -> str:
+        months = Counter((run.as_of - timedelta(days=back)).month for back in range(days))
+        weights = ", ".join(f"{month}, {count}" for month, count in months.items())
+        return f"sum(season_index * try_element_at(map({weights}), month_of_year)) / {days}"
 
-    usual = " + ".join(f"index_{month} * {count}" for month, count in lookback.items())
-    factors = ", ".join(f"index_{month} * {days} / ({usual})" for month in range(1, 13))
+    lookback, history = _period_lengths(run)
     return (
         demand.season_index(run.sales, run.tables.skus, run.as_of)
+        .selectExpr("* EXCEPT (season_index)", f"least(greatest(season_index, {low}), {high}) AS season_index")
         .groupBy("category_name")
-        .agg(*named(**{f"index_{month}": index(month) for month in range(1, 13)}, all_year="min(sales_qty) > 0"))
+        .agg(
+            *named(
+                season_indexes="map_from_entries(collect_list(struct(month_of_year, season_index)))",
+                lookback_index=mean_over(lookback),
+                history_index=mean_over(history),
+                all_year="min(sales_qty) > 0",
+            )
+        )
         # A category that has not sold in every month is too young or too thin to have a season.
         .where("all_year")
-        .selectExpr("category_name", f"array({factors}) AS season_factors")
     )
 
 
 def _forecast(run: PlanningRun, groups: DataFrame) -> DataFrame:
     """A row per planning month, after one for the rest of the current month."""
-    seasonal = lookup_join(groups, _season_factors(run), ["category_name"], spread_by="sku_no")
-    planned = promotions.monthly_demand(run.tables.promotions, run.months).select("sku_no", "month", "planned_qty")
+    months = [month_start(run.as_of), *run.months]
+    seasonal = lookup_join(groups, _seasons(run), ["category_name"], spread_by="sku_no")
+    planned = promotions.monthly_demand(run.tables.promotions, months, since=run.as_of + timedelta(days=1))
+    measured_index = "if(demand_basis = 'lookback', lookback_index, history_index)"
     days = f"least({days_in_month('month')}, datediff(last_day(month), {day(run.as_of)}))"
     return (
-        monthly.per_month(seasonal, [month_start(run.as_of), *run.months])
+        monthly.per_month(seasonal, months)
+        .selectExpr("*", f"coalesce(season_indexes[month(month)] / {measured_index}, 1) AS season_factor")
         .join(planned, ["sku_no", "month"], "left")
-        .selectExpr(
-            "*",
-            "coalesce(season_factors[month(month) - 1], 1) AS season_factor",
-            "greatest(0, planned_qty) * share AS promo_qty",
-        )
+        .selectExpr("*", "greatest(0, planned_qty) * share AS promo_qty")
         .selectExpr("*", f"corrected_daily_sales * season_factor * {days} + promo_qty AS forecast_qty")
     )
 
@@ -159,12 +181,13 @@ def _orders(forecast: DataFrame, run: PlanningRun) -> DataFrame:
     ).selectExpr(
         "*",
         f"{ordered_for('sold_by_then + safety_qty')} AS unrestrained_qty",
-        f"{ordered_for('sold_by_then + if(sold_by_then < aged_qty, 0, safety_qty)')} AS cumulative_order_qty",
+        f"{ordered_for('sold_by_then + safety_qty * (1 - aged_share)')} AS cumulative_order_qty",
     )
     orders = cumulative.selectExpr("*", f"cumulative_order_qty - lag(cumulative_order_qty) {by_month} AS order_qty")
     return monthly.with_order_date(orders.where(is_planned)).selectExpr(
         *GROUP_KEY,
         "month",
+        "demand_basis",
         "corrected_daily_sales",
         "season_factor",
         "promo_qty",

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
-from stockwright.operators.inbound import OPEN_PURCHASE, OPEN_SHIPMENT, with_eta
-from stockwright.operators.masters import sku_attributes
+from stockwright.operators.inbound import OPEN_PURCHASE, OPEN_SHIPMENT, PURCHASE_LATENESS, shipping_delays, with_eta
 from stockwright.operators.measures import keyed
 from stockwright.operators.quantiles import MEDIAN, with_quantiles
 from stockwright.params import DEFAULTS, PlanParams
@@ -65,7 +64,7 @@ def supplier_lead_time_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Each supplier's mean production cycle, and how late and how unevenly it delivers."""
     return (
         keyed(open_tables(spark, source).purchases, "supplier_name")
-        .selectExpr("*", "datediff(actual_delivery_date, expected_delivery_date) AS late_days")
+        .selectExpr("*", f"{PURCHASE_LATENESS} AS late_days")
         .groupBy("supplier_name")
         .agg(
             *named(
@@ -86,14 +85,7 @@ def logistics_delay_percentiles(spark: SparkSession, source: Source) -> DataFram
     """The exact median and 90th percentile of shipping delay per supplier and shipping method."""
     tables = open_tables(spark, source)
     route = ["supplier_name", "shipping_method"]
-    histogram = (
-        keyed(tables.shipments, "delay_days")
-        .groupBy("sku_no", "shipping_method", "delay_days")
-        .agg(*named(lines="count(*)"))
-        .join(sku_attributes(tables.skus, "supplier_name"), "sku_no", "left")
-        .groupBy(*route, "delay_days")
-        .agg(*totals("lines"))
-    )
+    histogram = shipping_delays(tables.shipments, tables.skus, "shipping_method")
     return (
         with_quantiles(histogram, route, "delay_days", "lines", p50=MEDIAN, p90=Fraction(9, 10))
         .groupBy(*route)

@@ -16,6 +16,7 @@ from stockwright.ledger.layout import standard_columns
 from stockwright.ledger.ledger import LATEST_VIEW, ForecastLedger, Receipt, UploadRefused
 from stockwright.operators import measures, monthly
 from stockwright.operators.masters import sku_attributes, with_sales_group
+from stockwright.operators.monthly import GROUP_KEY
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.sinks import write_csv
@@ -24,7 +25,6 @@ from stockwright.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
-GROUP_KEY = ("sales_group", "sku_no")
 PLAN_NAME = "monthly_plan"
 FORECAST_NAME = "monthly_forecast"
 LEDGER_NAME = "forecast_ledger"
@@ -82,7 +82,7 @@ def monthly_plan_publish(
     run = PlanningRun(spark, source, params)
     ledger = updated_ledger(spark, run.tables, ledger_dir)
     if published_at is None:
-        last_upload = run.tables.uploads.selectExpr("max(submitted_at)").collect()[0][0]
+        last_upload = run.tables.uploads.selectExpr("max(submitted_at)").first()[0]
         published_at = last_upload and last_upload + timedelta(hours=1)
     plan = materialize(build_plan(run).select(*GROUP_KEY, "month", "forecast_qty", "order_qty"))
     latest, total_batches = spark.table(LATEST_VIEW).limit(0), 0

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from stockwright.functions.arithmetic import ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
-from stockwright.operators import measures, monthly, promotions
+from stockwright.operators import monthly, promotions
 from stockwright.operators.allocation import choose_packs
 from stockwright.operators.joins import lookup_join
-from stockwright.operators.measures import keyed
+from stockwright.operators.masters import with_sourcing
+from stockwright.operators.measures import keyed, supplier_capacities
 from stockwright.params import DEFAULTS, PlanParams
-from stockwright.plans.purchasing import supplier_capacities, with_sourcing
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
@@ -59,7 +59,7 @@ def purchase_mix_optimisation(
 
 def _economics(run: PlanningRun) -> DataFrame:
     """Each selling SKU's supplier, pack, unit cost, unit margin, and lead time with its usual delay."""
-    profit = measures.window_profit(run.paired_profit, count_once=True).select("sku_no", "marketplace_profit")
+    profit = run.single_profit.select("sku_no", "marketplace_profit")
     delays = keyed(run.tables.shipments, "sku_no").groupBy("sku_no").agg(*named(delay="ceil(avg(delay_days))"))
     paid = ratio("nullif(greatest(historical_purchase_amount, 0), 0)", "historical_purchase_qty")
     valued = ratio("nullif(greatest(inventory_amount, 0), 0)", "inventory_qty")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import ceil_div, down_to_multiple, up_to_multiple
-from stockwright.functions.columns import largest_positive, named, totals
+from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import date_array, day, days_in_month
 from stockwright.operators.joins import lookup_join
-from stockwright.operators.masters import sku_attributes
-from stockwright.operators.measures import keyed
+from stockwright.operators.masters import with_sourcing
+from stockwright.operators.measures import keyed, supplier_capacities
 from stockwright.operators.policy import URGENCY
 from stockwright.operators.ranking import running_totals
 from stockwright.operators.review import ACTION
@@ -27,19 +27,6 @@ log = logging.getLogger(__name__)
 _ORDER_COST = "CAST(recommended_qty * purchase_price AS DECIMAL(38,2))"
 
 
-def with_sourcing(rows: DataFrame, skus: DataFrame) -> DataFrame:
-    """Add the master's price and currency. Its supplier, if it names one, beats that of past orders."""
-    master = sku_attributes(skus, "supplier_name", "purchase_price", "currency")
-    joined = rows.join(master.withColumnRenamed("supplier_name", "master_supplier"), "sku_no", "left")
-    return joined.withColumn("supplier_name", F.coalesce("master_supplier", "supplier_name"))
-
-
-def supplier_capacities(purchases: DataFrame) -> DataFrame:
-    """Each supplier's ``capacity`` in units a month: the largest that any of its orders states."""
-    suppliers = keyed(purchases, "supplier_name").groupBy("supplier_name")
-    return suppliers.agg(*named(capacity=largest_positive("production_capacity")))
-
-
 def capacity_constrained_ranking(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
     """Each supplier's recommended orders, ranked by urgency and profit, and which fit its capacity."""
     run = PlanningRun(spark, source, params)

@@ -32,7 +32,7 @@ def render_summary(rows: DataFrame, run: PlanningRun, options: ReportOptions) ->
         report.key_figures(rows)
         .withColumn("mix", _in_position_order(report.priority_mix(rows)))
         .withColumn("actions", _in_position_order(report.top_actions(rows, options.top)))
-        .collect()[0]
+        .first()
     )
     params = run.params
     facts = {

@@ -89,7 +89,7 @@ class Tables:
     @cached_property
     def sales_dates(self) -> DateSpan:
         """The span of the sales history, found in one pass over one column."""
-        return DateSpan(*self.sales.selectExpr("min(sales_date)", "max(sales_date)").collect()[0])
+        return DateSpan(*self.sales.selectExpr("min(sales_date)", "max(sales_date)").first())
 
 
 Source = Tables | str | PathLike

@@ -110,7 +110,7 @@ def stream_cover_alerts(
 
     def refresh(batch: DataFrame, load: Load) -> None:
         known = store.read(_WINDOW_TABLE, dated.schema).unionByName(batch)
-        as_of = known.selectExpr("max(sales_date)").collect()[0][0]
+        as_of = known.selectExpr("max(sales_date)").first()[0]
         if as_of is None:
             return
         in_window = known.where(trailing_days("sales_date", as_of, params.lookback_days))

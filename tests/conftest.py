@@ -1,6 +1,6 @@
-from __future__ import annotations
+"""One Spark session for all tests, and the sets of source tables that they share."""
 
-from contextlib import contextmanager
+from __future__ import annotations
 
 import pytest
 
@@ -10,15 +10,17 @@ from tests.support import sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -27,6 +29,11 @@ def sample() -> str:
     return sample_data("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    return sample_data("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
@@ -43,19 +50,22 @@ def make_tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
-@pytest.fixture(scope="session")
-def configured(spark):
-    """Changes session settings for the length of a ``with`` block."""
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
 
-    @contextmanager
-    def change(settings: dict[str, str]):
-        before = {key: spark.conf.get(key) for key in settings}
+    def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
 
-    return change
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Makes small tables take the paths of large ones: nothing is broadcast, and no partitions merge."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 import re
+from contextlib import redirect_stdout
 from datetime import date, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,6 +44,17 @@ def days_ago(days: int) -> date:
     return TODAY - timedelta(days=days)
 
 
+def sale(sku_no: str | None, qty: int | None, ago: int = 0, **more) -> dict:
+    """A sales line dated ``ago`` days before ``TODAY``."""
+    return {"sku_no": sku_no, "sales_qty": qty, "sales_date": days_ago(ago), **more}
+
+
+def promotion(sku_no: str | None, start_ago: int, end_ago: int, planned: int | None = None) -> dict:
+    """A promotion plan whose dates are counted back from ``TODAY``; negative numbers lie ahead."""
+    dates = {"promotion_start_date": days_ago(start_ago), "promotion_end_date": days_ago(end_ago)}
+    return {"sku_no": sku_no, "plan_discount_count": planned, **dates}
+
+
 def arrow_table(table: str, rows: list[dict], first_id: int = 1) -> pa.Table:
     """Rows of a source table. Columns left out are null, and ids count up."""
     fields = re.findall(r"(\w+) ([A-Z_<>]+(?:\(\d+,\d+\))?)", SCHEMAS[table])
@@ -78,6 +92,34 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query on the source tables in a folder."""
+    with database(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def read_csv(path: Path | str) -> tuple[list[str], list[list[str]]]:
+    """The header and the rows of a folder of CSV files, taken in name order."""
+    header, rows = None, []
+    for part in sorted(Path(path).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            header, *body = csv.reader(lines)
+        rows += body
+    return header, rows
+
+
+def files_under(folder: Path | str) -> dict[Path, bytes]:
+    """The content of every file in a folder, to show that nothing there has changed."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def by_key(frame: DataFrame, *key: str) -> dict:
     """A result's rows under their key, which must be unique."""
     rows = frame.collect()
