@@ -18,6 +18,7 @@ from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
 _SKUS_PER_TASK = 250_000
+_FEWEST_TASKS = 8
 _SEED = 7
 
 
@@ -62,11 +63,12 @@ def seasonal_profile_clusters(
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
+    count, differ = profiles.selectExpr("count(*)", "min(profile) < max(profile)").first()
+    if not differ:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # Seeding draws by position, so a rerun agrees only if every SKU has the same place again.
-    in_fixed_places = points.repartition(math.ceil(count / _SKUS_PER_TASK), "sku_no").sortWithinPartitions("sku_no")
+    tasks = max(_FEWEST_TASKS, math.ceil(count / _SKUS_PER_TASK))
+    in_fixed_places = points.repartition(tasks, "sku_no").sortWithinPartitions("sku_no")
     k_means = KMeans(k=clusters, seed=_SEED, predictionCol="cluster")
     return k_means.fit(in_fixed_places).transform(points)
