@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 
 def day(value: date) -> str:
@@ -11,6 +11,11 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
+def moment(value: datetime) -> str:
+    """A literal of a zoneless timestamp."""
+    return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+
+
 def trailing_days(column: str, last: date, days: int) -> str:
     """Whether a date lies in the ``days`` days that end on ``last``, both ends included."""
     return f"({column} >= date_sub({day(last)}, {days - 1}) AND {column} <= {day(last)})"

@@ -1 +1 @@
-"""Models trained with MLlib and judged on data that they have not seen."""
+"""Models trained with MLlib and scored on data that they have not seen."""

@@ -20,7 +20,7 @@ from stockwright.sources.workspace import materialize
 _HASHED_FEATURES = 512
 # A route or a supplier gets half its own effect once it has this many shipments.
 _PRIOR_SHIPMENTS = 5
-# A supplier's habit is judged with freak delays cut to this many days.
+# A supplier's habit is measured with freak delays cut to this many days.
 _FREAK_DAYS = 6
 _LONGEST_PROMISE_DAYS = 120
 

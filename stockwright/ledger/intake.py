@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from stockwright.functions.dates import moment
 from stockwright.labels import DETAIL_SHEET, SALES_FORECAST
 from stockwright.ledger.uploads import NUMBER_HEADERS, Sheets
 from stockwright.sources.workbooks import read_workbooks
@@ -67,7 +68,7 @@ def _as_uploads(headers: DataFrame, body: DataFrame, options: BatchOptions) -> t
     upload_id = F.xxhash64("source_file", F.lit(uuid4().hex)).alias("upload_id")
     uploads = headers.select(
         upload_id,
-        F.lit((options.submitted_at or datetime.now()).isoformat()).cast("timestamp_ntz").alias("submitted_at"),
+        F.expr(moment(options.submitted_at or datetime.now())).alias("submitted_at"),
         F.lit(options.forecast_type).cast("string").alias("forecast_type"),
         F.lit(options.batch_id).cast("string").alias("batch_id"),
         F.lit(options.replace).alias("replace_batch"),

@@ -167,9 +167,9 @@ def forecast_accuracy(spark: SparkSession, source: Source, ledger_dir: str | Non
 
 
 def _load_and_break_off(ledger: ForecastLedger, uploads: DataFrame, sheets: Sheets) -> None:
-    pending = uploads.join(ledger.journal(), "upload_id", "left_anti")
-    accepted = ledger.judge(pending, sheets).verdicts.where(ACCEPTED)
+    pending = ledger.pending(uploads)
+    accepted = ledger.decide(pending, sheets).decisions.where(ACCEPTED)
     place = F.struct("submitted_at", "upload_id")
     last_accepted = accepted.agg(F.max(place)).scalar()
     ledger.load(pending.where(place < last_accepted), sheets)
-    ledger.write_detail(ledger.judge(pending.where(place == last_accepted), sheets))
+    ledger.write_detail(ledger.decide(pending.where(place == last_accepted), sheets))

@@ -11,7 +11,7 @@ from stockwright.functions.columns import named, quoted, totals
 from stockwright.labels import REGISTRY_LABELS
 from stockwright.ledger import intake, layout
 from stockwright.ledger.intake import NEW_BATCH, BatchOptions
-from stockwright.ledger.uploads import ACCEPTED, Sheets, check_uploads, judge_uploads
+from stockwright.ledger.uploads import ACCEPTED, Sheets, check_uploads, decide_uploads
 from stockwright.operators.ranking import running_totals
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.workspace import materialize
@@ -56,9 +56,9 @@ class Receipt:
 
 @dataclass(frozen=True)
 class Offer:
-    """Uploads that have been judged against one state of the ledger, and the load that will store them."""
+    """Uploads that have been decided against one state of the ledger, and the load that will store them."""
 
-    verdicts: DataFrame
+    decisions: DataFrame
     sheets: Sheets
     load: Load
 
@@ -66,7 +66,7 @@ class Offer:
 class ForecastLedger:
     """A detail table with a folder per batch, a registry of batches, and a journal of all uploads.
 
-    Loading has three steps: ``judge``, ``write_detail`` and ``register``. Readers see no change until
+    Loading has three steps: ``decide``, ``write_detail`` and ``register``. Readers see no change until
     the last one ends, so a load can be stopped anywhere and started again.
     """
 
@@ -103,40 +103,42 @@ class ForecastLedger:
         Every upload gets a journal entry, refused ones with their reason, and is skipped when it is
         offered again. ``replace_all`` instead reloads all of them, each replacing its batch.
         """
-        if replace_all:
-            pending = uploads.withColumn("replace_batch", F.lit(True))
-        else:
-            pending = uploads.join(self.journal(), "upload_id", "left_anti")
-        offer = self.judge(pending, sheets)
-        if offer.verdicts.isEmpty():
+        queue = uploads.withColumn("replace_batch", F.lit(True)) if replace_all else self.pending(uploads)
+        first_id, last_id = queue.selectExpr("min(upload_id)", "max(upload_id)").first()
+        if first_id is None:
             self.create_view()
         else:
+            offer = self.decide(queue, sheets.between(first_id, last_id))
             self.write_detail(offer)
             self.register(offer)
 
-    def judge(self, uploads: DataFrame, sheets: Sheets) -> Offer:
+    def pending(self, uploads: DataFrame) -> DataFrame:
+        """The uploads that the journal does not know yet."""
+        return uploads.join(self.journal(), "upload_id", "left_anti")
+
+    def decide(self, uploads: DataFrame, sheets: Sheets) -> Offer:
         """Decide what becomes of each upload. This changes nothing, so it also serves as a dry run."""
         load = self.store.begin()
-        verdicts = judge_uploads(check_uploads(uploads, sheets), self.batches())
-        return Offer(materialize(verdicts.withColumn("source_sheet", F.lit(sheets.name))), sheets, load)
+        decisions = decide_uploads(check_uploads(uploads, sheets), self.batches())
+        return Offer(materialize(decisions.withColumn("source_sheet", F.lit(sheets.name))), sheets, load)
 
     def write_detail(self, offer: Offer) -> None:
         """Write the rows of each batch's final version, in one pass and without a shuffle of its own."""
-        schema = layout.widened(self.store.schema(self.detail_table), offer.verdicts.where(ACCEPTED))
+        schema = layout.widened(self.store.schema(self.detail_table), offer.decisions.where(ACCEPTED))
         if schema is None:
             return
-        rows = layout.stored_rows(offer.verdicts.where("is_final"), offer.sheets, schema)
+        rows = layout.stored_rows(offer.decisions.where("is_final"), offer.sheets, schema)
         offer.load.replace(self.detail_table, rows, partition_by=layout.BATCH_FOLDER)
 
     def register(self, offer: Offer) -> None:
         """Write the registry and the journal, make the whole load visible, and renew the latest view."""
-        entries = offer.verdicts.where("is_final").withColumns(
+        entries = offer.decisions.where("is_final").withColumns(
             {"row_count": F.col("detail_rows"), "remark": F.lit(_REMARK)}
         )
         untouched = self.batches().join(entries, "batch_id", "left_anti")
         registry = untouched.unionByName(entries.select(*REGISTRY_LABELS))
         offer.load.replace(self.batch_table, registry.toDF(*REGISTRY_LABELS.values()))
-        numbered = offer.verdicts.withColumn("load_no", F.lit(offer.load.version))
+        numbered = offer.decisions.withColumn("load_no", F.lit(offer.load.version))
         offer.load.append(self.journal_table, numbered.select(*self.journal().columns))
         offer.load.commit()
         self.create_view()
@@ -207,11 +209,11 @@ class ForecastLedger:
         return described.fillna(0, ["stored_rows", "forecast_qty"])
 
     def _load_one(self, upload: DataFrame, sheets: Sheets) -> Receipt:
-        offer = self.judge(upload, sheets)
-        verdicts = offer.verdicts.select("batch_id", "status", "inserted_rows").take(2)
-        if len(verdicts) != 1:
+        offer = self.decide(upload, sheets)
+        decisions = offer.decisions.select("batch_id", "status", "inserted_rows").take(2)
+        if len(decisions) != 1:
             raise ValueError("a batch comes from exactly one workbook")
-        batch_id, status, inserted_rows = verdicts[0]
+        batch_id, status, inserted_rows = decisions[0]
         if status in _REASONS:
             raise UploadRefused(batch_id, status)
         self.write_detail(offer)

@@ -5,7 +5,7 @@ WITH offered AS (
     FROM forecast_uploads
 ),
 brought AS (
-    SELECT header, upload_id, turn, place FROM offered JOIN judged_uploads USING (upload_id)
+    SELECT header, upload_id, turn, place FROM offered JOIN decided_uploads USING (upload_id)
     WHERE accepted
     QUALIFY turn = min(turn) OVER (PARTITION BY header)
 )

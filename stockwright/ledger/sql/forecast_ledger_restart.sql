@@ -5,7 +5,7 @@ FROM stored_uploads
 JOIN upload_forecasts USING (upload_id)
 LEFT JOIN (
     SELECT batch_id, arg_max(detail_rows, turn) AS seen_rows
-    FROM judged_uploads
+    FROM decided_uploads
     WHERE accepted AND turn < (SELECT max(turn) FROM stored_uploads)
     GROUP BY batch_id
 ) USING (batch_id)

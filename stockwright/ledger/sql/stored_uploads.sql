@@ -1,2 +1,2 @@
--- uses: judged_uploads
-SELECT * FROM judged_uploads WHERE accepted QUALIFY turn = max(turn) OVER (PARTITION BY batch_id)
+-- uses: decided_uploads
+SELECT * FROM decided_uploads WHERE accepted QUALIFY turn = max(turn) OVER (PARTITION BY batch_id)

@@ -1,4 +1,4 @@
-"""Cleaning, checking and judging forecast uploads, any number of them at once.
+"""Cleaning, checking and deciding on forecast uploads, any number of them at once.
 
 An upload is a row of ``forecast_uploads``, with its header row; its cells lie in
 ``forecast_sheet_rows``. Cells are always found by header, never by position.
@@ -7,7 +7,7 @@ An upload is a row of ``forecast_uploads``, with its header row; its cells lie i
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,10 @@ class Sheets:
     verbatim: bool = False
     checked_headers: tuple[str, ...] = NUMBER_HEADERS
 
+    def between(self, first_upload_id: int, last_upload_id: int) -> Sheets:
+        """Only the rows of a range of uploads. The range reaches the scan, which a join's keys would not."""
+        return replace(self, rows=self.rows.where(F.col("upload_id").between(first_upload_id, last_upload_id)))
+
     def detail_rows(self, described: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
         """The rows of each upload's forecast sheet that hold a value under a header, beside the upload.
 
@@ -109,7 +113,7 @@ def check_uploads(uploads: DataFrame, sheets: Sheets) -> DataFrame:
     )
 
 
-def judge_uploads(checked: DataFrame, batches: DataFrame) -> DataFrame:
+def decide_uploads(checked: DataFrame, batches: DataFrame) -> DataFrame:
     """What loading the uploads one after another into a ledger holding ``batches`` would do.
 
     Only uploads of one batch id affect each other, so a window per id replaces the loop. Adds

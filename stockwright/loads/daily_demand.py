@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from itertools import pairwise
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named, totals
+from stockwright.functions.dates import moment
 from stockwright.operators.measures import keyed
 from stockwright.sources.by_month import replace_months, stored_months
 from stockwright.sources.store import TableStore
@@ -18,9 +18,15 @@ from stockwright.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+_NEVER_SYNCED = datetime(1970, 1, 1)
+
 
 class DailyDemand:
-    """Lines, quantity and amount per day and SKU. A load rewrites only the months that it touches."""
+    """Lines, quantity and amount per day and SKU, with the first and last load that added to them.
+
+    The table remembers the sync time up to which it is complete. A load reads only the lines synced
+    since then, and rewrites only the months in which they were sold.
+    """
 
     TABLE = "daily_demand"
     SCHEMA = """
@@ -30,25 +36,30 @@ class DailyDemand:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def merge(self, load_no: int, lines: DataFrame) -> bool:
-        """Add sales lines of any dates to the table; False if this load was merged before."""
-        load = self.store.begin(f"sales-{load_no}")
-        if load.is_repeat:
+    def merge(self, sales: DataFrame, synced_through: datetime) -> bool:
+        """Bring the table up to a sync time; False if it is already there.
+
+        Lines without a sync time belong to the first load.
+        """
+        load = self.store.begin(synced_through.isoformat())
+        is_new = f"synced_at <= {moment(synced_through)}"
+        if load.previous_id is None:
+            is_new += " OR synced_at IS NULL"
+        elif (complete_through := datetime.fromisoformat(load.previous_id)) < synced_through:
+            is_new += f" AND synced_at > {moment(complete_through)}"
+        else:
             return False
+
         key = ("sales_date", "sku_no")
-        new = (
-            keyed(lines, *key)
-            .groupBy(*key)
-            .agg(*named(line_count="count(*)"), *totals("sales_qty", "sales_amount"))
-            .withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
-        )
+        lines = keyed(sales.where(is_new), *key).select(*key, "sales_qty", "sales_amount")
+        new = lines.selectExpr("*", "1L AS line_count", f"{load.version} AS first_load", f"{load.version} AS last_load")
         merged = (
             new.unionByName(stored_months(load, self.TABLE, new, "sales_date"))
             .groupBy(*key)
             .agg(
                 *totals("line_count", "sales_qty"),
                 *named(
-                    sales_amount="CAST(sum(sales_amount) AS DECIMAL(28,2))",
+                    sales_amount="CAST(coalesce(sum(sales_amount), 0) AS DECIMAL(28,2))",
                     first_load="min(first_load)",
                     last_load="max(last_load)",
                 ),
@@ -64,22 +75,17 @@ class DailyDemand:
 
 
 def daily_demand_merge(
-    spark: SparkSession, source: Source, state_dir: str | None = None, cuts: Sequence[int] = (30, 7)
+    spark: SparkSession, source: Source, state_dir: str | None = None, cuts: Sequence[int] = (30, 7, 0)
 ) -> DataFrame:
-    """Build the daily demand table from the sales history, in loads by the time at which lines synced.
+    """Merge all sales that synced since the last run into the daily demand table, and return the table.
 
-    ``cuts`` are the days before the last sync at which one load ends and the next begins. The last
-    load is offered twice, as by a scheduler that missed its answer. Later loads go to ``DailyDemand``.
+    The backlog goes in as one load per cut, in days before the last sync, so that a failure loses
+    little work. The last load is then offered again: only a table that has recorded it turns it down.
     """
     sales = open_tables(spark, source).sales
     demand = DailyDemand(spark, output_folder(spark, state_dir, "demand"))
-    last_sync = F.lit(sales.selectExpr("string(max(synced_at))").first()[0]).cast("timestamp_ntz")
-    ends = [last_sync - F.make_dt_interval(F.lit(days)) for days in (*sorted(cuts, reverse=True), 0)]
-    synced = F.col("synced_at")
-    spans = [synced.isNull() | (synced <= ends[0])]
-    spans += [(synced > start) & (synced <= end) for start, end in pairwise(ends)]
-    loads = list(enumerate(spans, start=1))
-    for load_no, span in [*loads, loads[-1]]:
-        merged = demand.merge(load_no, sales.where(span))
-        log.info("daily demand load %d: %s", load_no, "merged" if merged else "already merged")
+    last_sync = sales.selectExpr("max(synced_at)").first()[0] or _NEVER_SYNCED
+    ends = sorted(last_sync - timedelta(days=days) for days in cuts)
+    for end in [*ends, ends[-1]]:
+        log.info("sales synced through %s: %s", end, "merged" if demand.merge(sales, end) else "already merged")
     return demand.read()

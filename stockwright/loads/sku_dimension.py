@@ -16,7 +16,7 @@ from stockwright.sources.workspace import output_folder
 class SkuDimension:
     """One live row per SKU, from master rows that replace or delete each other in order of ``id``.
 
-    A deleted SKU stays as a marked row, so that an older change which arrives late cannot revive it.
+    A deleted SKU stays as a marked row, so that an older change which is offered again cannot revive it.
     """
 
     TABLE = "sku_dimension"
@@ -29,24 +29,25 @@ class SkuDimension:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def apply(self, load_id: str, changes: DataFrame) -> bool:
-        """Insert, update and delete by the given master rows; False if this load was applied before."""
-        load = self.store.begin(load_id)
-        if load.is_repeat:
-            return False
+    def apply(self, changes: DataFrame) -> None:
+        """Insert, update and delete by master rows. One that is no newer than its SKU's stored row is skipped."""
+        load = self.store.begin()
         stored = self.store.read(self.TABLE, self.SCHEMA)
-        marked = keyed(changes, "sku_no").selectExpr("*", "(delete_flag <> 0) IS TRUE AS deleted", "1L AS versions")
+        newer = (
+            lookup_join(keyed(changes, "sku_no"), stored.selectExpr("sku_no", "id AS stored_id"), ["sku_no"])
+            .where("stored_id IS NULL OR id > stored_id")
+            .selectExpr("*", "(delete_flag <> 0) IS TRUE AS deleted", "1L AS versions")
+        )
         state = ", ".join(name for name in stored.columns if name not in ("sku_no", "versions"))
         current = (
-            stored.union(marked.select(*stored.columns))
+            stored.union(newer.select(*stored.columns))
             .groupBy("sku_no")
             .agg(*named(latest=f"max_by(struct({state}), id)"), *totals("versions"))
             .selectExpr("sku_no", "latest.*", "versions")
         )
         load.replace(self.TABLE, current)
-        load.append(self.QUARANTINE, changes.where("sku_no IS NULL"))
+        load.append(self.QUARANTINE, changes.where("sku_no IS NULL").join(self.quarantine(), "id", "left_anti"))
         load.commit()
-        return True
 
     def read(self) -> DataFrame:
         """The live SKUs, each with the number of master rows that it has had."""
@@ -58,11 +59,11 @@ class SkuDimension:
 
 
 def sku_master_upsert(spark: SparkSession, source: Source, state_dir: str | None = None) -> DataFrame:
-    """Build the SKU dimension from the master: each SKU's first entry, then all its later changes."""
+    """Bring the SKU dimension up to date with the master: first entries in one load, all changes in another."""
     skus = open_tables(spark, source).skus
     dimension = SkuDimension(spark, output_folder(spark, state_dir, "skus"))
     first_ids = keyed(skus, "sku_no").groupBy("sku_no").agg(*named(first_id="min(id)"))
     marked = lookup_join(skus, first_ids, ["sku_no"])
-    dimension.apply("first-entries", marked.where("id = first_id").select(*skus.columns))
-    dimension.apply("later-changes", marked.where("NOT id <=> first_id").select(*skus.columns))
+    for part in ("id = first_id", "NOT id <=> first_id"):
+        dimension.apply(marked.where(part).select(*skus.columns))
     return dimension.read()

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from stockwright.sources.sizes import is_broadcast, is_small
 
 _SALTED_KEYS = 200
-_STREAM_SHARES = 32
 
 
 def lookup_join(
@@ -58,10 +57,7 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """An expression for how many shuffle partitions a row's key would fill; None if no key outgrows one.
 
     One pass with a frequent-items sketch. A key that the sketch misses is still joined, unsalted.
-    A stream cannot be counted ahead, so all of its keys are taken to be hot.
     """
-    if rows.isStreaming:
-        return f"{_STREAM_SHARES}L"
     key_hash = f"xxhash64({', '.join(keys)})"
     frequent, row_count = rows.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

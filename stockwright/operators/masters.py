@@ -56,7 +56,7 @@ def sku_spellings(skus: DataFrame) -> DataFrame:
     return coded.agg(*named(likely_sku_no="min(sku_no)"))
 
 
-def with_sales_group(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def with_sales_group(lines: DataFrame, stores: DataFrame, spread_by: str = "id") -> DataFrame:
     """Add to each sales line the ``sales_group`` of its store's latest master row, or 'UNASSIGNED'."""
-    joined = lookup_join(lines, latest_rows(stores, STORE_KEY, ["bu_group"]), STORE_KEY)
+    joined = lookup_join(lines, latest_rows(stores, STORE_KEY, ["bu_group"]), STORE_KEY, spread_by=spread_by)
     return joined.selectExpr("* EXCEPT (bu_group)", "coalesce(bu_group, 'UNASSIGNED') AS sales_group")

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files that a frame reads are together within the session's broadcast threshold."""
-    if rows.isStreaming:
-        return False
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_bytes(scans.apply(place)) for place in range(scans.size())) <= _broadcast_threshold(rows)
 

@@ -87,12 +87,14 @@ class Load:
     Attributes:
         version: The number that this load will have among the store's loads.
         is_repeat: Whether a load of the same id has been committed, so that this one should be dropped.
+        previous_id: The id of the last committed load that had one.
     """
 
     def __init__(self, store: TableStore, manifest: dict, load_id: str | None):
         self.store = store
         self.version = manifest["version"] + 1
         self.is_repeat = load_id in manifest["loads"]
+        self.previous_id = manifest["loads"][-1] if manifest["loads"] else None
         self._loads = manifest["loads"] + ([] if load_id is None else [load_id])
         self._tables = manifest["tables"]
         self._written: dict[str, dict[str, str]] = {}

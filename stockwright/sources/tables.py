@@ -66,7 +66,7 @@ class Tables:
     ) -> Tables:
         """Database tables named ``<prefix><table>``, each read in ``connections`` ranges of its row number.
 
-        ``properties`` go to the JDBC driver; user and password belong there. Filters reach the database.
+        ``properties`` are those of the connection, such as user and password. Filters reach the database.
         """
         settings = dict(properties or {})
 

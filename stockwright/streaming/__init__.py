@@ -2,4 +2,8 @@
 
 Each job watches ``<data_dir>/<table>.parquet``, works off what has arrived since its last run, and
 returns its stored table. Run it again with the same ``state_dir`` to go on from there.
+
+Rows come in weeks late and copies of them months apart, and all of them must count. So no job sets a
+watermark, and without one Spark's own state could only grow. What must be remembered lies in Parquet
+tables instead, of which a batch reads only the part that it can affect.
 """

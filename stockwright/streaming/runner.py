@@ -20,13 +20,10 @@ def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def drain(
-    stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand over all that has arrived, batch by batch. Progress is kept beside the store's tables."""
     query = (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(mode)
         .option("checkpointLocation", store.folder.path("_progress"))
         .trigger(availableNow=True)
         .start()
@@ -37,18 +34,13 @@ def drain(
         query.stop()
 
 
-def drain_into(
-    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, Load], None], mode: str = "append"
-) -> None:
+def drain_into(stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, Load], None]) -> None:
     """Make each batch one load of the store. A batch that is replayed after a stop is recognised."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         load = store.begin(f"batch-{batch_no}")
-        if load.is_repeat:
-            # The stream's own state moves on only if its rows are read.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(batch, load)
-        load.commit()
-
-    drain(stream, store, handle, mode)
+        if not load.is_repeat:
+            apply(batch, load)
+            load.commit()
+
+    drain(stream, store, handle)

@@ -90,7 +90,7 @@ def test_computed_numbers_come_back_exactly(spark, tmp_path):
 
 def test_a_half_written_replacement_is_invisible_and_cannot_overtake_a_later_load(spark, ledger, sheet, tmp_path):
     replacement = intake.from_frame(sheet(["SKU", "late"], ["X", "x"]), "x", on_day(9, "first", replace=True), False)
-    stopped = ledger.judge(*replacement)
+    stopped = ledger.decide(*replacement)
     ledger.write_detail(stopped)
 
     reader = ForecastLedger(spark, tmp_path)

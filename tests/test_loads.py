@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from stockwright.definitions import definition
-from stockwright.loads.daily_demand import DailyDemand
+from stockwright.loads.daily_demand import daily_demand_merge
 from stockwright.loads.sales_archive import SalesArchive
 from stockwright.loads.sku_dimension import SkuDimension, sku_master_upsert
 from stockwright.sources.store import ConcurrentLoad, TableStore
-from tests.support import TODAY, arrow_table, assert_matches_sql, assert_same_rows, days_ago, query, sale
+from tests.messy_tables import messy_tables
+from tests.support import TODAY, add_file, arrow_table, assert_matches_sql, assert_same_rows, days_ago, query, sale
 
 
 def ids(store: TableStore, table: str) -> list[int]:
@@ -46,19 +48,18 @@ def test_replaced_and_abandoned_folders_are_listed_as_obsolete(spark, tmp_path):
     assert "load-000001" in replaced and replaced.endswith("parity=0") and "load-000003" in abandoned
 
 
-def test_a_late_line_rewrites_only_its_month_and_counts_once(spark, tmp_path):
-    def lines(*rows):
-        return spark.createDataFrame(arrow_table("sales_info", rows))
+def test_a_late_line_rewrites_only_its_month_and_counts_once(spark, make_tables, tmp_path):
+    monday, tuesday = datetime(2026, 3, 23), datetime(2026, 3, 24)
+    folder = make_tables(sales_info=[sale("A", 1, synced_at=monday), sale("A", 2, 100), sale(None, 4)])
+    before = set(daily_demand_merge(spark, folder, tmp_path, cuts=[0]).inputFiles())
+    late = [sale("A", None, 100, sales_amount="0.10", synced_at=tuesday), sale("B", 8, 100, synced_at=tuesday)]
+    add_file(folder, "sales_info", arrow_table("sales_info", late, first_id=4))
+    for _ in range(2):
+        demand = daily_demand_merge(spark, folder, tmp_path)
 
-    demand = DailyDemand(spark, tmp_path)
-    demand.merge(1, lines(sale("A", 1), sale("A", 2, 100), sale(None, 4)))
-    before = set(demand.read().inputFiles())
-    late = lines(sale("A", None, 100, sales_amount="0.10"), sale("B", 8, 100))
-
-    assert [demand.merge(2, late), DailyDemand(spark, tmp_path).merge(2, late)] == [True, False]
-    assert before & set(demand.read().inputFiles()) == {file for file in before if "2026-03" in file}
+    assert before & set(demand.inputFiles()) == {file for file in before if "2026-03" in file}
     assert_same_rows(
-        demand.read().collect(),
+        demand.collect(),
         [
             (TODAY, "A", 1, 1, 0, 1, 1),
             (days_ago(100), "A", 2, 2, Decimal("0.10"), 1, 2),
@@ -72,19 +73,23 @@ def test_only_a_newer_change_revives_a_deleted_sku(spark, tmp_path):
 
     def live_after(change_id: int, **change) -> list[tuple]:
         rows = arrow_table("sku_info", [dict(change, sku_no="A")], first_id=change_id)
-        dimension.apply(str(change_id), spark.createDataFrame(rows))
+        dimension.apply(spark.createDataFrame(rows))
         return [(row.sku_name, row.versions) for row in dimension.read().collect()]
 
     assert live_after(1, sku_name="first") == [("first", 1)]
     assert live_after(5, delete_flag=1) == []
     assert live_after(3, sku_name="stale") == []
-    assert live_after(7) == [(None, 4)]
+    assert live_after(7) == [(None, 3)]
+
 
+def test_a_rerun_of_the_upsert_adds_new_master_rows_and_doubles_nothing(spark, make_tables, tmp_path):
+    rows = messy_tables(seed=1)["sku_info"]
+    folder = make_tables(sku_info=rows[:40])
+    sku_master_upsert(spark, folder, tmp_path)
+    add_file(folder, "sku_info", arrow_table("sku_info", rows[40:], first_id=41))
 
-def test_a_rerun_of_the_upsert_doubles_neither_versions_nor_quarantine(spark, messy, tmp_path):
-    sku_master_upsert(spark, messy, tmp_path)
-    assert_matches_sql(sku_master_upsert(spark, messy, tmp_path), definition("sku_master_upsert"), messy)
-    unnamed = query(messy, "FROM sku_info WHERE sku_no IS NULL")
+    assert_matches_sql(sku_master_upsert(spark, folder, tmp_path), definition("sku_master_upsert"), folder)
+    unnamed = query(folder, "FROM sku_info WHERE sku_no IS NULL")
     assert unnamed
     assert_same_rows(SkuDimension(spark, tmp_path).quarantine().collect(), unnamed)
 

@@ -11,17 +11,20 @@ from stockwright.definitions import definition
 from stockwright.ledger import ForecastLedger
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.store import Load, TableStore
-from stockwright.streaming import sales
 from stockwright.streaming.aging import stream_latest_aging
+from stockwright.streaming.alerts import stream_cover_alerts
+from stockwright.streaming.dedup import NO_ORDER_TABLE, stream_sales_dedup
+from stockwright.streaming.group_sales import stream_daily_group_sales
+from stockwright.streaming.matching import stream_sales_profit_match
 from stockwright.streaming.uploads import stream_forecast_ledger
 from tests.messy_tables import messy_tables
 from tests.support import add_file, arrow_table, assert_matches_sql, assert_same_rows, query, sale
 
 STREAMED_TABLES = {
-    sales.stream_daily_group_sales: ["sales_info"],
-    sales.stream_cover_alerts: ["sales_info"],
-    sales.stream_sales_dedup: ["sales_info"],
-    sales.stream_sales_profit_match: ["sales_info", "profit_info"],
+    stream_daily_group_sales: ["sales_info"],
+    stream_cover_alerts: ["sales_info"],
+    stream_sales_dedup: ["sales_info"],
+    stream_sales_profit_match: ["sales_info", "profit_info"],
     stream_latest_aging: ["inventory_aging_snapshot_info"],
     stream_forecast_ledger: ["forecast_uploads"],
 }
@@ -75,28 +78,28 @@ def test_feeding_the_same_lines_twice_changes_nothing(spark, make_tables, tmp_pa
     lines = messy_tables(seed=2)["sales_info"]
     folder = make_tables(sales_info=lines)
     add_file(folder, "sales_info", arrow_table("sales_info", lines))
-    kept = sales.stream_sales_dedup(spark, folder, tmp_path, files_per_batch=1)
+    kept = stream_sales_dedup(spark, folder, tmp_path, files_per_batch=1)
 
     assert_matches_sql(kept, definition("stream_sales_dedup"), folder)
     assert_same_rows(
-        TableStore(spark, tmp_path).read(sales.NO_ORDER_TABLE, SCHEMAS["sales_info"]).collect(),
+        TableStore(spark, tmp_path).read(NO_ORDER_TABLE, SCHEMAS["sales_info"]).collect(),
         query(folder, "SELECT DISTINCT * FROM sales_info WHERE platform_order_no IS NULL"),
     )
 
 
 def test_an_alert_disappears_when_its_sales_leave_the_window(spark, make_tables, tmp_path):
     folder = make_tables(sales_info=[sale("A", 5, 60)], sku_inventory_info=[dict(sku_no="B", saleable_qty=99)])
-    assert [row.alert for row in sales.stream_cover_alerts(spark, folder, tmp_path).collect()] == ["stockout"]
+    assert [row.alert for row in stream_cover_alerts(spark, folder, tmp_path).collect()] == ["stockout"]
     add_file(folder, "sales_info", arrow_table("sales_info", [sale("B", 1)], first_id=2))
-    assert sales.stream_cover_alerts(spark, folder, tmp_path).isEmpty()
+    assert stream_cover_alerts(spark, folder, tmp_path).isEmpty()
 
 
 def test_uploads_delivered_again_are_skipped_and_refusals_keep_their_reason(spark, make_tables, tmp_path):
     tables = messy_tables(seed=3)
     folder = make_tables(**tables)
-    verdicts = query(folder, f"SELECT upload_id, status FROM ({definition('forecast_ledger_load')})")
+    decisions = query(folder, f"SELECT upload_id, status FROM ({definition('forecast_ledger_load')})")
     batches = stream_forecast_ledger(spark, folder, tmp_path).collect()
     add_file(folder, "forecast_uploads", arrow_table("forecast_uploads", 2 * tables["forecast_uploads"]))
 
     assert_same_rows(stream_forecast_ledger(spark, folder, tmp_path).collect(), batches)
-    assert_same_rows(ForecastLedger(spark, tmp_path).journal().select("upload_id", "status").collect(), verdicts)
+    assert_same_rows(ForecastLedger(spark, tmp_path).journal().select("upload_id", "status").collect(), decisions)
