@@ -63,12 +63,13 @@ def seasonal_profile_clusters(
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    count, differ = profiles.selectExpr("count(*)", "min(profile) < max(profile)").first()
-    if not differ:
+    count = profiles.count()
+    if count == 0:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # Seeding draws by position, so a rerun agrees only if every SKU has the same place again.
     tasks = max(_FEWEST_TASKS, math.ceil(count / _SKUS_PER_TASK))
     in_fixed_places = points.repartition(tasks, "sku_no").sortWithinPartitions("sku_no")
-    k_means = KMeans(k=clusters, seed=_SEED, predictionCol="cluster")
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster")
     return k_means.fit(in_fixed_places).transform(points)

@@ -11,9 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stockwright.sources.sizes import is_broadcast, is_small
+from stockwright.sources.sizes import is_broadcast, is_small, scanned_bytes
 
-_SALTED_KEYS = 200
+_SALTED_KEYS = 1000
+# Hot keys are looked for in about this many bytes of a table, but in no smaller a part of it than this.
+_PROBED_BYTES = 1 << 20
+_LEAST_PROBED_SHARE = 0.001
 
 
 def lookup_join(
@@ -56,10 +59,11 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: s
 def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """An expression for how many shuffle partitions a row's key would fill; None if no key outgrows one.
 
-    One pass with a frequent-items sketch. A key that the sketch misses is still joined, unsalted.
+    An estimate, which only steers where rows go. A key that it misses is still joined in full, unsalted.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    frequent, row_count = rows.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
+    probed = rows.sample(max(_PROBED_BYTES / max(scanned_bytes(rows), _PROBED_BYTES), _LEAST_PROBED_SHARE), seed=0)
+    frequent, row_count = probed.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = {key: math.ceil(count * partitions / row_count) for key, count in frequent}
     hot = ", ".join(f"{key}L, {share}L" for key, share in shares.items() if share > 1)

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Where the smaller side of a join proves to fit, hash it instead of sorting the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs share most of their generated code, which outgrows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column costs more than building the plan itself.

@@ -8,10 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that a frame reads are together within the session's broadcast threshold."""
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the files that a frame reads."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(scans.apply(place)) for place in range(scans.size())) <= _broadcast_threshold(rows)
+    return sum(_bytes(scans.apply(place)) for place in range(scans.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a frame reads is within the session's broadcast threshold."""
+    return scanned_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def is_broadcast(rows: DataFrame) -> bool:

@@ -170,3 +170,10 @@ def test_clusters_are_tighter_than_one_and_distances_are_to_their_means(spark, l
     assert [row.distance for row in found.values()] == pytest.approx(distances)
     assert distances.sum() < 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
     assert_same_rows(seasonal_profile_clusters(spark, large_sample).collect(), found.values())
+
+
+def test_fewer_shapes_than_clusters_get_one_each(spark, make_tables):
+    tables = make_tables(sales_info=[sale("A", 60, 40), sale("B", 600, 40), sale("C", 60, 200), sale("new", 60)])
+    found = by_key(seasonal_profile_clusters(spark, tables), "sku_no")
+    assert found["A"].cluster == found["B"].cluster != found["C"].cluster
+    assert [row.distance for row in found.values()] == [0, 0, 0]
