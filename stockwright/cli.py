@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import os
 import sys
 from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Sequence
@@ -16,8 +17,10 @@ from stockwright.ledger import BatchOptions, ForecastLedger
 from stockwright.params import PlanParams, ReportOptions
 from stockwright.plans.replenishment import run_report
 from stockwright.session import build_session
+from stockwright.sources.tables import Source, Tables
 
 _FOLDERS = ("output_dir", "ledger_dir", "state_dir")
+_LOGIN_VARIABLES = {"user": "STOCKWRIGHT_DB_USER", "password": "STOCKWRIGHT_DB_PASSWORD"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(given: dict) -> None:
     params, options = _settings(PlanParams, given), _settings(ReportOptions, given)
-    written = run_report(build_session(), given["tables"], given["output_dir"], params, options)
+    written = run_report(build_session(), _source(given), given["output_dir"], params, options)
     _print_facts({"report": written.csv_path, "summary": written.summary_path, "rows": written.row_count})
 
 
@@ -53,7 +56,7 @@ def _run(given: dict) -> None:
             chosen[name] = _settings(kind, given)
     if unused := chosen.keys() - inspect.signature(job).parameters.keys():
         raise ValueError(f"{given['job']} takes no {' and no '.join(sorted(unused))}")
-    result = job(build_session(), given["tables"], **chosen)
+    result = job(build_session(), _source(given), **chosen)
     if "save" in given:
         result.write.parquet(given["save"])
     else:
@@ -64,6 +67,16 @@ def _list_jobs(_given: dict) -> None:
     _print_facts({name: inspect.getdoc(job).partition("\n")[0] for name, job in jobs().items()})
 
 
+def _source(given: dict) -> Source:
+    tables, prefix = given["tables"], given.get("table_prefix", "")
+    if tables == "catalog":
+        return Tables.from_catalog(build_session(), prefix)
+    if tables.startswith("jdbc:"):
+        login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+        return Tables.from_jdbc(build_session(), tables, login, prefix)
+    return tables
+
+
 def _settings(kind: type, given: dict):
     return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
 
@@ -83,7 +96,7 @@ def _parser() -> ArgumentParser:
         return command
 
     report = add_command("report", _report, "write the replenishment report and its summary")
-    report.add_argument("tables", help="folder of the source tables")
+    _add_source(report)
     report.add_argument("output_dir", help="folder for the CSV files and the summary")
     _add_planning_options(report)
 
@@ -99,7 +112,7 @@ def _parser() -> ArgumentParser:
 
     run = add_command("run", _run, "run any job and show or save its result")
     run.add_argument("job", choices=jobs(), metavar="job", help="see the command 'jobs'")
-    run.add_argument("tables", help="folder of the source tables")
+    _add_source(run)
     run.add_argument("--save", help="write the result as Parquet to this new folder")
     run.add_argument("--output-dir", help="for a job that writes deliverables")
     run.add_argument("--ledger-dir", help="for a job that uses the forecast ledger")
@@ -110,6 +123,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_source(command: ArgumentParser) -> None:
+    login = " and ".join(_LOGIN_VARIABLES.values())
+    command.add_argument("tables", help=f"a folder of Parquet tables, 'catalog', or a JDBC URL to open with {login}")
+    command.add_argument("--table-prefix", help="what precedes the table names in the catalog or database")
+
+
 def _add_planning_options(command: ArgumentParser) -> None:
     params = command.add_argument_group("params: how demand is measured and covered")
     params.add_argument("--as-of-date", help="planning date as an ISO date; by default the latest sale's")

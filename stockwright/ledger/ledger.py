@@ -25,7 +25,7 @@ _REGISTRY_SCHEMA = ", ".join(
 )
 _JOURNAL_SCHEMA = """
     load_no INT, submitted_at TIMESTAMP_NTZ, upload_id BIGINT, batch_id STRING, source_file STRING,
-    status STRING, inserted_rows BIGINT, removed_rows BIGINT"""
+    status STRING, reason STRING, inserted_rows BIGINT, removed_rows BIGINT"""
 _REASONS = {
     "empty": "the sheet has no detail rows",
     "bad_header": "a header is empty, repeated or named like a lineage column",
@@ -138,7 +138,10 @@ class ForecastLedger:
         untouched = self.batches().join(entries, "batch_id", "left_anti")
         registry = untouched.unionByName(entries.select(*REGISTRY_LABELS))
         offer.load.replace(self.batch_table, registry.toDF(*REGISTRY_LABELS.values()))
-        numbered = offer.decisions.withColumn("load_no", F.lit(offer.load.version))
+        reasons = F.map_from_arrays(F.lit(list(_REASONS)), F.lit(list(_REASONS.values())))
+        numbered = offer.decisions.withColumns(
+            {"load_no": F.lit(offer.load.version), "reason": F.try_element_at(reasons, "status")}
+        )
         offer.load.append(self.journal_table, numbered.select(*self.journal().columns))
         offer.load.commit()
         self.create_view()
@@ -171,7 +174,7 @@ class ForecastLedger:
         return self.store.read(self.detail_table, layout.LINEAGE_SCHEMA, [row[0] for row in newest[back:]])
 
     def journal(self) -> DataFrame:
-        """One row per upload and load, with its ``status``: accepted, or the reason why not."""
+        """One row per upload and load, with its ``status`` and, if it was refused, the ``reason`` in words."""
         return self.store.read(self.journal_table, _JOURNAL_SCHEMA)
 
     def receipts(self) -> DataFrame:

@@ -41,7 +41,7 @@ class SalesArchive:
         lines = materialize(parsed.selectExpr("*", f"{self._OUTCOME} AS outcome"))
         usable = lines.where("outcome = 'loaded'").drop("outcome", "unreadable", "misshapen_line")
         append_months(load, self.TABLE, usable, "sales_date")
-        load.append(self.QUARANTINE, lines.where("outcome <> 'loaded'"))
+        load.append(self.QUARANTINE, lines.where("outcome <> 'loaded'").hint("rebalance"))
         load.commit()
         return True
 

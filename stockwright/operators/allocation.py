@@ -7,18 +7,20 @@ This is a knapsack problem with two kinds of constraint, solved in three steps:
 2. Of the choice at the highest price that still spends the limit, the best returns are kept.
 3. What capacity and cash are left is offered to the remaining packs, best return first.
 
-The result always keeps every constraint. It is a heuristic: it nears the optimum as packs get small
-against the limits. Every ranking is a distributed running total, so a pool may be of any size.
+The result always keeps every constraint. It is a heuristic that nears the optimum as packs get small
+against the limits, and it says how near: every trial price yields a bound that no choice can beat (the
+Lagrangian dual). Every ranking is a distributed running total, so a pool may be of any size.
 """
 
 from __future__ import annotations
 
 from decimal import ROUND_DOWN, Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import total, totals
+from stockwright.functions.columns import totals
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.ranking import running_totals
 from stockwright.sources.workspace import materialize
@@ -26,11 +28,21 @@ from stockwright.sources.workspace import materialize
 # Trial prices of cash, as multiples of the mean return of all lots.
 _TRIAL_PRICES = (0, 0.4, 0.7, 1, 1.3, 1.7, 2.5)
 _TOP_UPS = 2
+# The share of the bound at which a further top-up is not worth its pass.
+_CLOSE_ENOUGH = 0.995
 _CENT = Decimal("0.01")
 
 
-def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None) -> tuple[DataFrame, Decimal]:
-    """Add to each lot the number of packs ``taken``, and return the cash limit that was kept.
+class Choice(NamedTuple):
+    """The lots with their number of packs ``taken``, the cash limit kept, and the most that any choice could earn."""
+
+    lots: DataFrame
+    cash_limit: Decimal
+    profit_bound: float
+
+
+def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None) -> Choice:
+    """Decide how many packs of each lot to take.
 
     A lot has a unique, sortable ``lot``; a ``pool`` with its ``capacity`` in units, null for none; and
     up to ``packs`` equal packs of ``pack_qty`` units, each with a positive ``pack_cost`` and
@@ -38,20 +50,23 @@ def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None) -> tuple[Da
     """
     lots = materialize(lots.selectExpr("*", "pack_profit / double(pack_cost) AS payback"))
     trials = materialize(_choices_by_price(lots))
-    spend_at = dict(trials.groupBy("price").agg(*totals(spend="wanted * pack_cost")).collect())
+    outcomes = trials.groupBy("price").agg(*totals(spend="wanted * pack_cost", gain="fitting_qty * gain")).collect()
     if cash_limit is None:
-        cash_limit = spend_at.get(0.0, 0) / Decimal(2)
+        cash_limit = sum(trial.spend for trial in outcomes if trial.price == 0) / Decimal(2)
     cash_limit = Decimal(cash_limit).quantize(_CENT, ROUND_DOWN)
-    price = max((price for price, spend in spend_at.items() if spend >= cash_limit), default=0.0)
+    price = max((trial.price for trial in outcomes if trial.spend >= cash_limit), default=0.0)
+    profit_bound = min((trial.gain + trial.price * float(cash_limit) for trial in outcomes), default=0.0)
 
     chosen = _buy(lots.selectExpr("*", "0L AS taken"), trials.where(F.col("price") == price), cash_limit)
     for _ in range(_TOP_UPS):
-        cash = cash_limit - chosen.selectExpr(total("taken * pack_cost")).first()[0]
-        remaining = _still_possible(chosen, cash)
+        spent, earned = chosen.agg(*totals(spent="taken * pack_cost", earned="taken * pack_profit")).first()
+        if earned >= profit_bound * _CLOSE_ENOUGH:
+            break
+        remaining = _still_possible(chosen, cash_limit - spent)
         if remaining.isEmpty():
             break
-        chosen = _buy(chosen, _within_capacity(remaining, ["pool"], "payback"), cash)
-    return chosen.drop("payback"), cash_limit
+        chosen = _buy(chosen, _within_capacity(remaining, ["pool"], "payback"), cash_limit - spent)
+    return Choice(chosen.drop("payback"), cash_limit, profit_bound)
 
 
 def _choices_by_price(lots: DataFrame) -> DataFrame:
@@ -64,10 +79,13 @@ def _choices_by_price(lots: DataFrame) -> DataFrame:
 
 
 def _within_capacity(lots: DataFrame, pool: list[str], merit: str) -> DataFrame:
-    """The lots of which some packs, ``wanted``, fit their pool when it is filled in order of merit."""
+    """Fill each pool in order of merit: ``fitting_qty`` units of a lot find room, or ``wanted`` whole packs."""
     ranked = running_totals(lots, pool, [F.desc(merit), "lot"], units="packs * pack_qty")
-    fitting = "(capacity - units + packs * pack_qty) div pack_qty"
-    return ranked.selectExpr("* EXCEPT (units)", f"least(packs, {fitting}) AS wanted").where("wanted > 0")
+    return (
+        ranked.selectExpr("* EXCEPT (units)", "packs * pack_qty - greatest(0, units - capacity) AS fitting_qty")
+        .where("fitting_qty > 0")
+        .selectExpr("*", "fitting_qty div pack_qty AS wanted")
+    )
 
 
 def _buy(chosen: DataFrame, candidates: DataFrame, cash: Decimal) -> DataFrame:

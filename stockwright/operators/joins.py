@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from stockwright.sources.sizes import is_broadcast, is_small, scanned_bytes
 
 _SALTED_KEYS = 1000
-# Hot keys are looked for in about this many bytes of a table, but in no smaller a part of it than this.
-_PROBED_BYTES = 1 << 20
-_LEAST_PROBED_SHARE = 0.001
+# Enough rows to notice a key that fills a shuffle partition, however large the table is.
+_PROBED_BYTES_PER_PARTITION = 64 * 1024
 
 
 def lookup_join(
@@ -62,9 +61,9 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> str | None:
     An estimate, which only steers where rows go. A key that it misses is still joined in full, unsalted.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    probed = rows.sample(max(_PROBED_BYTES / max(scanned_bytes(rows), _PROBED_BYTES), _LEAST_PROBED_SHARE), seed=0)
-    frequent, row_count = probed.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probed = rows.sample(min(1.0, partitions * _PROBED_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)), seed=0)
+    frequent, row_count = probed.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
     shares = {key: math.ceil(count * partitions / row_count) for key, count in frequent}
     hot = ", ".join(f"{key}L, {share}L" for key, share in shares.items() if share > 1)
     return f"coalesce(try_element_at(map({hot}), {key_hash}), 1)" if hot else None

@@ -20,6 +20,7 @@ ORDER_LINE_KEY = ("platform_order_no", "sku_no")
 WAREHOUSE_KEY = ("sku_no", "physical_warehouse_name")
 AGED_QUANTITIES = {"aged_90_qty": "up_90_qty", "aged_120_qty": "up_120_qty", "aged_365_qty": "up_365_qty"}
 PROFIT_AMOUNTS = ("net_sales_amount", "gross_profit_amount", "marketplace_profit")
+FEES = ("advertising_fee", "commission_fee", "fulfillment_fee", "other_fee", "warehouse_fee")
 PROFIT_RATES = ("gross_profit_rate", "marketplace_profit_rate")
 
 
@@ -168,6 +169,11 @@ def paired_profit(profit: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup_join(keyed(profit, *ORDER_LINE_KEY), line_counts, ORDER_LINE_KEY, "inner")
 
 
+def profit_and_costs(paired: DataFrame) -> DataFrame:
+    """Profit, cost of goods and fees per SKU, with every profit row counted once."""
+    return paired.groupBy("sku_no").agg(*totals(*PROFIT_AMOUNTS, *FEES, purchase_cost="purchase_cost_price"))
+
+
 def window_profit(paired: DataFrame, count_once: bool = False) -> DataFrame:
     """Profit and mean margins per SKU. A rate of 0 was not computed and stays out of the mean.
 

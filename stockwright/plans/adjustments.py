@@ -80,8 +80,7 @@ def strategic_sku_classes(spark: SparkSession, source: Source, params: PlanParam
     The tables mark no SKU as strategic, so this tells which ones are worth protecting when supply is
     short or the margin thin. The SKU that crosses a line still belongs to the class above it.
     """
-    run = PlanningRun(spark, source, params)
-    earners = materialize(run.single_profit.where("net_sales_amount > 0").drop("gross_profit_amount"))
+    earners = materialize(_earners(PlanningRun(spark, source, params)))
     ranked = running_totals(
         earners, [], [F.desc("net_sales_amount"), "sku_no"], sales_rank="1", so_far="net_sales_amount"
     )
@@ -103,7 +102,7 @@ def weak_margin_reorders(
 ) -> DataFrame:
     """Recommended SKUs that make no loss, but earn less than the share ``below`` of their category's margin."""
     run = PlanningRun(spark, source, params)
-    earners = materialize(with_category(run.single_profit.where("net_sales_amount > 0"), run.tables.skus))
+    earners = materialize(with_category(_earners(run), run.tables.skus))
     usual = earners.groupBy("category_name").agg(
         *named(category_margin=ratio("sum(marketplace_profit)", "sum(net_sales_amount)"))
     )
@@ -117,6 +116,10 @@ def weak_margin_reorders(
     )
 
 
+def _earners(run: PlanningRun) -> DataFrame:
+    return run.earnings.where("net_sales_amount > 0").select("sku_no", "net_sales_amount", "marketplace_profit")
+
+
 def _as_standard(recommended: DataFrame) -> DataFrame:
     """Set a recommendation aside under other names, so that the rule can be applied to the rows again."""
     renamed = recommended.withColumnsRenamed({"recommended_qty": "standard_qty", "priority": "standard_priority"})

@@ -1,4 +1,7 @@
-"""Figures over the whole sales history from mergeable sketches: one scan each, and no shuffle of lines."""
+"""Figures over the whole sales history from mergeable sketches: one scan each, and no shuffle of lines.
+
+Sketches skip empty text, which is a value here like any other, so every text gets a '#' put before it.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,8 @@ from stockwright.sources.tables import Source, open_tables
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+# Sketches are merged per lane of scan tasks first, so that no one task merges all of a large market's.
+_LANE = "spark_partition_id() % 256"
 
 
 def approx_order_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,12 +27,11 @@ def approx_order_counts(spark: SparkSession, source: Source) -> DataFrame:
     The lines are sketched once, per month; the totals are unions of those sketches.
     """
     counted = {"order_count": "platform_order_no", "sku_count": "sku_no"}
-    # The sketch skips empty text, which is a value here like any other; the prefix keeps it.
     sketches = {name: f"theta_sketch_agg('#' || {column}, {_SKETCH_BITS})" for name, column in counted.items()}
     estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in counted}
     months = (
         keyed(open_tables(spark, source).sales, "marketplace", "sales_date")
-        .groupBy("marketplace", *named(month="trunc(sales_date, 'month')"))
+        .groupBy("marketplace", *named(month="trunc(sales_date, 'month')", lane=_LANE))
         .agg(*named(line_count="count(*)", **sketches))
     )
     levels = "stack(3, marketplace, month, marketplace, NULL, NULL, NULL) AS (marketplace, month)"
@@ -73,12 +77,15 @@ def approx_best_sellers(spark: SparkSession, source: Source, share: float = 0.00
     counts are off by less than a quarter of ``share``, which is the margin that the cut leaves.
     """
     cut = 0.75 * share
-    sketch = f"approx_top_k('#' || sku_no, {math.ceil(2 / share)}, {math.ceil(20 / share)})"
+    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         keyed(open_tables(spark, source).sales, "marketplace", "sku_no")
         .where("sales_qty > 0")
+        .groupBy("marketplace", *named(lane=_LANE))
+        .agg(*named(market_lines="count(*)", sketch=f"approx_top_k_accumulate('#' || sku_no, {tracked})"))
         .groupBy("marketplace")
-        .agg(*named(market_lines="count(*)", frequent=sketch))
+        .agg(*totals("market_lines"), *named(frequent=frequent))
         .selectExpr("marketplace", "market_lines", "inline(frequent) AS (item, line_estimate)")
         .where(f"line_estimate >= {cut}D * market_lines")
         .selectExpr("marketplace", "substring(item, 2) AS sku_no", "market_lines", "line_estimate")

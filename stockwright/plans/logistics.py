@@ -31,7 +31,7 @@ def shipment_eta_validation(spark: SparkSession, source: Source, output_dir: str
             ELSE 'ok'
         END"""
     checked = with_eta(open_tables(spark, source).shipments).selectExpr("*", f"{status} AS status")
-    unreadable = checked.where("status = 'invalid'").drop("eta")
+    unreadable = checked.where("status = 'invalid'").drop("eta").hint("rebalance")
     path = write_parquet(unreadable, output_folder(spark, output_dir, "shipments"), "eta_quarantine")
     log.info("shipments with an unreadable estimate: %s", path)
     return checked.select("id", "eat_date", "eta", "status")

@@ -30,13 +30,14 @@ def purchase_mix_optimisation(
     cost no more than ``cash_limit``, in the reporting currency; by default half of what capacity
     alone would allow. A unit earns the SKU's recent margin if it sells within the planned months.
     Demand that comes before an order can arrive is lost. SKUs without a positive margin or a known
-    cost, and those with aged overstock, are listed but not bought.
+    cost, and those with aged overstock, are listed but not bought. No other choice among these orders
+    could earn more in all than ``profit_bound``.
     """
     run = PlanningRun(spark, source, params)
     needs = materialize(_monthly_needs(run))
     limited = lookup_join(needs, supplier_capacities(run.tables.purchases), ["supplier_name"], spread_by="sku_no")
-    chosen, cash_limit = choose_packs(_lots(limited), cash_limit)
-    bought = chosen.groupBy("lot.sku_no", "lot.month").agg(
+    choice = choose_packs(_lots(limited), cash_limit)
+    bought = choice.lots.groupBy("lot.sku_no", "lot.month").agg(
         *totals(order_qty="taken * pack_qty", expected_profit="taken * pack_profit")
     )
     orders = limited.join(bought, ["sku_no", "month"], "left").fillna(0, ["order_qty", "expected_profit"])
@@ -53,16 +54,25 @@ def purchase_mix_optimisation(
         *named(order_cost="CAST(coalesce(order_qty * unit_cost, 0) AS DECIMAL(38,2))"),
         "expected_profit",
         "order_by_date",
-        F.lit(cash_limit).cast("decimal(38,2)").alias("cash_limit"),
+        F.lit(choice.cash_limit).cast("decimal(38,2)").alias("cash_limit"),
+        F.lit(round(choice.profit_bound, 2)).alias("profit_bound"),
     )
 
 
 def _economics(run: PlanningRun) -> DataFrame:
-    """Each selling SKU's supplier, pack, unit cost, unit margin, and lead time with its usual delay."""
-    profit = run.single_profit.select("sku_no", "marketplace_profit")
+    """Each selling SKU's supplier, pack, unit cost, unit margin, and lead time with its usual delay.
+
+    The master's prices are in many currencies. So a unit costs what was paid for it, else what its stock
+    is valued at, else what was booked for it when it sold: all three are in the reporting currency.
+    """
+    profit = run.earnings.select("sku_no", "marketplace_profit", "purchase_cost")
     delays = keyed(run.tables.shipments, "sku_no").groupBy("sku_no").agg(*named(delay="ceil(avg(delay_days))"))
-    paid = ratio("nullif(greatest(historical_purchase_amount, 0), 0)", "historical_purchase_qty")
-    valued = ratio("nullif(greatest(inventory_amount, 0), 0)", "inventory_qty")
+    costs = {
+        "historical_purchase_amount": "historical_purchase_qty",
+        "inventory_amount": "inventory_qty",
+        "purchase_cost": "sales_qty",
+    }
+    unit_costs = ", ".join(ratio(f"if({amount} > 0, {amount}, NULL)", units) for amount, units in costs.items())
     selling = run.recommendations.where("sales_qty > 0").join(profit, "sku_no", "left").join(delays, "sku_no", "left")
     return with_sourcing(selling, run.tables.skus).selectExpr(
         "sku_no",
@@ -71,7 +81,7 @@ def _economics(run: PlanningRun) -> DataFrame:
         "sales_qty",
         "stock_position_qty",
         "greatest(supplier_moq, 1) AS pack_qty",
-        f"try_cast(coalesce({paid}, {valued}) AS DECIMAL(18,2)) AS unit_cost",
+        f"try_cast(coalesce({unit_costs}) AS DECIMAL(18,2)) AS unit_cost",
         f"{ratio('marketplace_profit', 'sales_qty')} AS unit_margin",
         "greatest(0, lead_time_days) + greatest(0, delay) AS lead_time_days",
     )

@@ -14,8 +14,7 @@ from stockwright.operators import measures, policy, report
 from stockwright.params import DEFAULTS, PlanParams, ReportOptions, SkuTable
 from stockwright.plans.run import PlanningRun
 from stockwright.plans.summary_page import render_summary
-from stockwright.sources.files import Folder
-from stockwright.sources.sinks import write_csv, write_parquet
+from stockwright.sources.sinks import write_csv, write_parquet, write_text
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize, output_folder
 
@@ -58,10 +57,9 @@ def write_report(run: PlanningRun, assessed: DataFrame, folder: str, options: Re
     rows = materialize(report.report_rows(assessed, run.tables.skus, run.params.lookback_days, options))
     csv_path = write_csv(_in_report_order(rows), folder, REPORT_NAME)
     summary, row_count = render_summary(rows, run, options)
-    files = Folder(run.spark, folder)
-    files.write_text(SUMMARY_NAME, summary)
-    log.info("report of %d rows: %s, summary: %s", row_count, csv_path, files.path(SUMMARY_NAME))
-    return WrittenReport(csv_path, files.path(SUMMARY_NAME), row_count, rows)
+    summary_path = write_text(run.spark, summary, folder, SUMMARY_NAME)
+    log.info("report of %d rows: %s, summary: %s", row_count, csv_path, summary_path)
+    return WrittenReport(csv_path, summary_path, row_count, rows)
 
 
 def replenishment_report(

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named, totals
 from stockwright.operators import review
-from stockwright.operators.measures import keyed
+from stockwright.operators.measures import FEES, keyed
 from stockwright.operators.policy import MOQ_DRIVEN
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 
-_FEES = ("advertising_fee", "commission_fee", "fulfillment_fee", "other_fee", "warehouse_fee")
-
 
 def review_exception_flags(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
     """One row per SKU and exception: no demand, doubtful stock, aged stock, a loss or an inflated order."""
@@ -109,13 +107,10 @@ def loss_making_reorders(spark: SparkSession, source: Source, params: PlanParams
     Every profit row counts once here, however many sales lines it pairs with.
     """
     run = PlanningRun(spark, source, params)
-    losses = (
-        run.paired_profit.groupBy("sku_no")
-        .agg(*totals("net_sales_amount", "marketplace_profit", *_FEES, purchase_cost="purchase_cost_price"))
-        .where("marketplace_profit < 0")
-        .selectExpr("*", f"greatest({', '.join(_FEES)}) AS largest_fee_amount")
+    losses = run.earnings.where("marketplace_profit < 0").selectExpr(
+        "*", f"greatest({', '.join(FEES)}) AS largest_fee_amount"
     )
-    first_equal = " ".join(f"WHEN {fee} THEN '{fee}'" for fee in _FEES)
+    first_equal = " ".join(f"WHEN {fee} THEN '{fee}'" for fee in FEES)
     orders = run.recommendations.where("recommended_qty > 0").select("sku_no", "recommended_qty")
     return orders.join(losses, "sku_no").selectExpr(
         "sku_no",

@@ -107,9 +107,9 @@ class PlanningRun:
         return measures.window_profit(self.paired_profit, self.params.count_profit_once)
 
     @cached_property
-    def single_profit(self) -> DataFrame:
-        """Recent profit amounts per SKU with every row counted once, for decisions that spend money."""
-        return measures.window_profit(self.paired_profit, count_once=True).select("sku_no", *measures.PROFIT_AMOUNTS)
+    def earnings(self) -> DataFrame:
+        """Recent profit and costs per SKU without double counting, for decisions that spend money."""
+        return measures.profit_and_costs(self.paired_profit)
 
     def with_measures(self, rows: DataFrame, *per_sku: DataFrame) -> DataFrame:
         """``rows`` with per-SKU measures joined on and this run's defaults filled in."""

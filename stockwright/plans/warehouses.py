@@ -2,7 +2,8 @@
 
 Sales name a country, not a warehouse. A warehouse serves the country whose code starts its name, as
 in 'DE-Nord', in even parts with the SKU's other warehouses there. What is sold where the SKU has no
-warehouse is spread over those that serve a country or, failing that, over all of them.
+warehouse is spread over those that serve a country or, failing that, over all of them. Stock whose
+warehouse is not named, and demand for a SKU that has none, go under 'UNASSIGNED'; nothing moves from there.
 
 Every window here runs over the warehouses of one SKU.
 """
@@ -87,6 +88,7 @@ def _balanced(run: PlanningRun) -> DataFrame:
     aged = measures.latest_warehouse_aging(run.snapshots).select(*WAREHOUSE_KEY, "aged_90_qty")
     stock = measures.stock_position(run.tables.inventory.fillna(_NO_WAREHOUSE, [_NAME]), WAREHOUSE_KEY)
     sites = _with_demand(stock.join(aged, list(WAREHOUSE_KEY), "left"), _country_demand(run))
+    movable = f"if({_NAME} = '{_NO_WAREHOUSE}', 0, saleable_qty)"
     senders = f"OVER (PARTITION BY sku_no ORDER BY aged_90_qty DESC, surplus_qty DESC, {_NAME})"
     receivers = f"OVER (PARTITION BY sku_no ORDER BY {ratio('stock_position_qty', 'sales_qty')}, {_NAME})"
     return (
@@ -96,7 +98,7 @@ def _balanced(run: PlanningRun) -> DataFrame:
         .selectExpr(
             "*",
             "if(sales_qty > 0, greatest(0, target_stock_qty - stock_position_qty), 0) AS need_qty",
-            "greatest(0, least(saleable_qty, stock_position_qty - target_stock_qty)) AS surplus_qty",
+            f"greatest(0, least({movable}, stock_position_qty - target_stock_qty)) AS surplus_qty",
         )
         .selectExpr(
             "*",

@@ -5,10 +5,10 @@ The edition that a rerun replaces is not deleted: it is kept in the output folde
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stockwright.sources.files import Folder
 
@@ -21,7 +21,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     writer = rows.write.format("csv").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return _deliver(writer, Folder(rows.sparkSession, folder), name)
+    return _save(writer, Folder(rows.sparkSession, folder), name)
 
 
 def write_parquet(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
@@ -29,17 +29,27 @@ def write_parquet(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.format("parquet").partitionBy(*partition_by)
-    return _deliver(writer, Folder(rows.sparkSession, folder), name)
+    return _save(writer, Folder(rows.sparkSession, folder), name)
 
 
-def _deliver(writer: DataFrameWriter, folder: Folder, name: str) -> str:
+def write_text(spark: SparkSession, text: str, folder: str, name: str) -> str:
+    """Write one small UTF-8 file and return its path."""
+    files = Folder(spark, folder)
+    return _deliver(lambda target: files.write_text(target, text), files, name)
+
+
+def _save(writer: DataFrameWriter, folder: Folder, name: str) -> str:
+    return _deliver(lambda target: writer.save(folder.path(target)), folder, name)
+
+
+def _deliver(write_as: Callable[[str], None], folder: Folder, name: str) -> str:
     if folder.exists(name):
         # The new edition is written in full first, so a rerun that fails leaves the last one in place.
         draft = f"_drafts/{name}-{uuid4().hex}"
-        writer.save(folder.path(draft))
+        write_as(draft)
         earlier = f"_earlier/{name}"
         folder.rename(name, f"{earlier}/{folder.last_number_in(earlier) + 1:06d}")
         folder.rename(draft, name)
     else:
-        writer.save(folder.path(name))
+        write_as(name)
     return folder.path(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from stockwright.sources.store import Load, TableStore
 
 def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of its files, with the declared schema."""
+    if not isinstance(data_dir, (str, PathLike)):
+        raise ValueError("a stream follows arriving files, so it needs a folder of Parquet tables")
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -42,6 +42,8 @@ def test_a_batch_id_is_stored_again_only_as_a_replacement(tmp_path, capsys):
         (["report", "unread", "unwritten", "--top", "0"], "top must be"),
         (["run", "aging_trend", "unread", "--months", "3"], "aging_trend takes no params"),
         (["run", "aging_trend", "missing"], "does not exist"),
+        (["run", "sku_stock_position", "catalog", "--table-prefix", "no_"], "no_sku_inventory_info"),
+        (["run", "stream_sales_dedup", "catalog"], "needs a folder"),
     ],
 )
 def test_refused_input_is_reported_without_a_trace(arguments, complaint, capsys):

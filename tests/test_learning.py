@@ -14,7 +14,8 @@ from stockwright.learning.delays import learned_shipment_delay
 from stockwright.learning.demand import learned_demand_forecast
 from stockwright.learning.promotions import learned_promotion_demand
 from stockwright.learning.seasons import seasonal_profile_clusters
-from tests.support import assert_matches_sql, assert_same_rows, by_key, days_ago, promotion, query, sale
+from tests.planted_tables import planted_tables
+from tests.support import assert_matches_sql, assert_same_rows, by_key, days_ago, promotion, query, sale, write_tables
 
 MONTHLY_UNITS = """
     SELECT sku_no, date_trunc('month', sales_date)::DATE AS month, greatest(0, sum(sales_qty))::BIGINT AS qty
@@ -84,6 +85,14 @@ def error_ratio(rows, truth: str, prediction: str, baseline: str) -> float:
     return errors[0] / errors[1]
 
 
+@pytest.fixture(scope="module", params=["planted", "sample"])
+def history(request, large_sample, tmp_path_factory) -> str:
+    """Tables from which there is something to learn."""
+    if request.param == "sample":
+        return large_sample
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture
 def monotonous(make_tables) -> str:
     """Tables in which there is next to nothing to tell apart."""
@@ -114,53 +123,53 @@ def test_every_case_gets_a_usable_prediction(spark, request, job, tables):
         assert all(math.isfinite(row[name]) and low <= row[name] <= high for name, (low, high) in learned.items())
 
 
-def test_demand_beats_the_flat_rate_without_seeing_the_held_out_months(spark, large_sample):
-    forecast = learned_demand_forecast(spark, large_sample)
+def test_demand_beats_the_flat_rate_without_seeing_the_held_out_months(spark, history):
+    forecast = learned_demand_forecast(spark, history)
     assert error_ratio(forecast, "actual_qty", "predicted_qty", "baseline_qty") < 0.9
 
-    changed = altered(spark, large_sample, "sales_info", sales_qty="if(sales_date < '2025-12-01', sales_qty, 99)")
+    changed = altered(spark, history, "sales_info", sales_qty="if(sales_date < '2025-12-01', sales_qty, 99)")
     again = learned_demand_forecast(spark, changed)
     assert_same_rows(again.drop("actual_qty").collect(), forecast.drop("actual_qty").collect())
 
 
-def test_delay_beats_the_mean_without_seeing_recent_arrivals(spark, sample):
-    predicted = learned_shipment_delay(spark, sample)
+def test_delay_beats_the_mean_without_seeing_recent_arrivals(spark, history):
+    predicted = learned_shipment_delay(spark, history)
     assert error_ratio(predicted, "delay_days", "predicted_days", "baseline_days") < 0.7
 
-    ((cutoff,),) = query(sample, "SELECT max(shipping_date) - 179 FROM shipping_order_info")
+    ((cutoff,),) = query(history, "SELECT max(shipping_date) - 179 FROM shipping_order_info")
     later_delays = f"if(warehouse_date < '{cutoff}', delay_days, 99)"
-    changed = altered(spark, sample, "shipping_order_info", delay_days=later_delays)
+    changed = altered(spark, history, "shipping_order_info", delay_days=later_delays)
     again = learned_shipment_delay(spark, changed)
     assert_same_rows(again.drop("delay_days").collect(), predicted.drop("delay_days").collect())
 
 
-def test_promotion_demand_beats_the_plan_without_seeing_later_sales(spark, large_sample):
-    plans = Tables.from_parquet(spark, large_sample).promotions
-    predicted = learned_promotion_demand(spark, large_sample).join(plans, "id")
+def test_promotion_demand_beats_the_plan_without_seeing_later_sales(spark, history):
+    plans = Tables.from_parquet(spark, history).promotions
+    predicted = learned_promotion_demand(spark, history).join(plans, "id")
     assert error_ratio(predicted, "actual_qty", "predicted_qty", "coalesce(plan_discount_count, 0)") < 0.85
 
-    changed = altered(spark, large_sample, "sales_info", sales_qty="if(sales_date < '2025-12-01', sales_qty, 99)")
+    changed = altered(spark, history, "sales_info", sales_qty="if(sales_date < '2025-12-01', sales_qty, 99)")
     again = learned_promotion_demand(spark, changed).join(plans, "id")
     started = [rows.where("promotion_start_date <= '2025-12-01'") for rows in (predicted, again)]
     assert_same_rows(*(rows.select("id", "predicted_qty").collect() for rows in started))
 
 
-def test_aging_risk_ranks_the_stock_that_aged_higher_without_seeing_it_age(spark, large_sample):
-    scored = learned_aging_risk(spark, large_sample)
+def test_aging_risk_ranks_the_stock_that_aged_higher_without_seeing_it_age(spark, history):
+    scored = learned_aging_risk(spark, history)
     rows = scored.collect()
     aged, fresh = (np.array([row.risk for row in rows if row.became_aged is outcome]) for outcome in (True, False))
     assert (np.sign(aged[:, None] - fresh).mean() + 1) / 2 > 0.75
 
     later_aged = "if(snapshot_date > '2026-01-22', 9, up_120_qty)"
-    changed = altered(spark, large_sample, "inventory_aging_snapshot_info", up_120_qty=later_aged)
+    changed = altered(spark, history, "inventory_aging_snapshot_info", up_120_qty=later_aged)
     again = learned_aging_risk(spark, changed)
     assert_same_rows(again.drop("became_aged").collect(), scored.drop("became_aged").collect())
 
 
-def test_clusters_are_tighter_than_one_and_distances_are_to_their_means(spark, large_sample):
-    found = by_key(seasonal_profile_clusters(spark, large_sample), "sku_no")
+def test_clusters_are_tighter_than_one_and_distances_are_to_their_means(spark, history):
+    found = by_key(seasonal_profile_clusters(spark, history), "sku_no")
     profiles = {sku_no: np.zeros(12) for sku_no in found}
-    for sku_no, month, qty in query(large_sample, MONTHLY_UNITS):
+    for sku_no, month, qty in query(history, MONTHLY_UNITS):
         if sku_no in found:
             profiles[sku_no][month.month - 1] = qty / found[sku_no].year_qty
     points, clusters = np.array(list(profiles.values())), np.array([row.cluster for row in found.values()])
@@ -169,7 +178,7 @@ def test_clusters_are_tighter_than_one_and_distances_are_to_their_means(spark, l
 
     assert [row.distance for row in found.values()] == pytest.approx(distances)
     assert distances.sum() < 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
-    assert_same_rows(seasonal_profile_clusters(spark, large_sample).collect(), found.values())
+    assert_same_rows(seasonal_profile_clusters(spark, history).collect(), found.values())
 
 
 def test_fewer_shapes_than_clusters_get_one_each(spark, make_tables):

@@ -40,14 +40,15 @@ def test_the_choice_is_feasible_and_near_the_optimum(spark, cash):
         pool, qty = rng.choice([0, 0, 0, 0, *range(10)]), rng.choice([1, 1, 2, 5, 10])
         cost, profit = Decimal(qty * rng.randint(1, 20)), qty * rng.uniform(0.5, 8)
         rows.append((number, pool, capacities[pool], rng.randint(1, 6), qty, cost, profit))
-    chosen, _ = choose_packs(spark.createDataFrame(rows, LOTS), Decimal(cash))
-    lots = chosen.collect()
+    choice = choose_packs(spark.createDataFrame(rows, LOTS), Decimal(cash))
+    lots = choice.lots.collect()
 
     assert len(lots) == len(rows) and all(0 <= lot.taken <= lot.packs for lot in lots)
     assert sum(lot.taken * lot.pack_cost for lot in lots) <= cash
     for pool, capacity in enumerate(capacities):
         assert sum(lot.taken * lot.pack_qty for lot in lots if lot.pool == pool) <= capacity
     assert sum(lot.taken * lot.pack_profit for lot in lots) >= 0.97 * best_profit(lots, cash)
+    assert choice.profit_bound >= best_profit(lots, cash)
 
 
 def test_shared_capacity_goes_to_the_better_margin(spark, make_tables):
@@ -66,6 +67,15 @@ def test_shared_capacity_goes_to_the_better_margin(spark, make_tables):
     }
 
 
+def test_a_sku_that_is_neither_stocked_nor_ordered_costs_what_its_sales_booked(spark, make_tables):
+    tables = make_tables(
+        sales_info=[sale("A", 60, platform_order_no="O1")],
+        profit_info=[dict(sku_no="A", platform_order_no="O1", marketplace_profit=60, purchase_cost_price=150)],
+    )
+    (order,) = purchase_mix_optimisation(spark, tables, PlanParams(months=1), cash_limit=Decimal(11)).collect()
+    assert (order.unit_cost, order.wanted_qty, order.order_qty) == (Decimal("2.50"), 13, 4)
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_orders_keep_minimums_capacities_and_the_cash_limit(spark, request, tables):
     orders = by_key(purchase_mix_optimisation(spark, request.getfixturevalue(tables)), "sku_no", "month").values()

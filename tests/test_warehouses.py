@@ -45,7 +45,7 @@ def test_a_case_worked_out_by_hand(spark, make_tables):
 def moves_one_by_one(sites: list, aged: dict) -> dict[tuple, int]:
     """The transfers of one SKU: the most aged surplus goes to the least covered need, until either runs out."""
     beyond_target = {site: site.stock_position_qty - site.target_stock_qty for site in sites}
-    spare = {site: min(site.saleable_qty, beyond_target[site]) for site in sites}
+    spare = {site: min(site.saleable_qty, beyond_target[site]) for site in sites if site[1] != "UNASSIGNED"}
     need = {site: -beyond_target[site] for site in sites if site.sales_qty > 0}
     moves = {}
     for sender in sorted(spare, key=lambda site: (-aged.get(site[:2], 0), -spare[site], site[1])):
