@@ -6,7 +6,7 @@ import pytest
 
 from stockwright import build_session
 from tests.messy_tables import messy_tables
-from tests.support import sample_data, write_tables
+from tests.support import AS_IF_LARGE, sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -69,5 +69,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small tables take the paths of large ones: nothing is broadcast, and no partitions merge."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)

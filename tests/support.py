@@ -21,6 +21,9 @@ from stockwright.sources.schemas import SCHEMAS
 
 TODAY = date(2026, 3, 18)
 
+# Small tables take the paths of large ones if nothing is broadcast and no partitions merge.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
