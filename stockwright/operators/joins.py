@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from stockwright.sources.sizes import is_broadcast, is_small, scanned_bytes
 
 _SALTED_KEYS = 1000
+# Pieces land in partitions at random, so they are cut smaller than one.
+_PIECES_PER_PARTITION = 4
 # Enough rows to notice a key that fills a shuffle partition, however large the table is.
 _PROBED_BYTES_PER_PARTITION = 64 * 1024
 
@@ -31,10 +34,10 @@ def lookup_join(
         raise ValueError(f"a lookup is a left, inner or right join, not {how!r}")
     # The side whose unmatched rows are kept is never broadcast, however small it is.
     is_harmless = is_small(rows) or (how != "right" and is_broadcast(lookup))
-    shares = None if is_harmless else _hot_key_shares(rows, keys)
-    if not shares:
+    pieces = None if is_harmless else _hot_key_pieces(rows, keys)
+    if not pieces:
         return rows.join(lookup, list(keys), how)
-    dealt, copied = _salted(rows, lookup, shares, spread_by, "_salt")
+    dealt, copied = _salted(rows, lookup, pieces, spread_by, "_salt")
     joined = dealt.join(copied, [*keys, "_salt"], "left" if how == "left" else "inner").drop("_salt")
     if how != "right":
         return joined
@@ -44,19 +47,19 @@ def lookup_join(
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """An inner join in which either side may have hot keys. A key hot in both gets a grid of tasks."""
-    left_shares, right_shares = (None if is_small(side) else _hot_key_shares(side, keys) for side in (left, right))
+    left_pieces, right_pieces = (None if is_small(side) else _hot_key_pieces(side, keys) for side in (left, right))
     salts = []
-    if left_shares:
+    if left_pieces:
         salts.append("_left_salt")
-        left, right = _salted(left, right, left_shares, left_id, salts[-1])
-    if right_shares:
+        left, right = _salted(left, right, left_pieces, left_id, salts[-1])
+    if right_pieces:
         salts.append("_right_salt")
-        right, left = _salted(right, left, right_shares, right_id, salts[-1])
+        right, left = _salted(right, left, right_pieces, right_id, salts[-1])
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """An expression for how many shuffle partitions a row's key would fill; None if no key outgrows one.
+def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """An expression for the number of pieces into which a row's key is cut; None if no key needs cutting.
 
     An estimate, which only steers where rows go. A key that it misses is still joined in full, unsalted.
     """
@@ -64,16 +67,19 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> str | None:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows.sample(min(1.0, partitions * _PROBED_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)), seed=0)
     frequent, row_count = probed.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
-    shares = {key: math.ceil(count * partitions / row_count) for key, count in frequent}
-    hot = ", ".join(f"{key}L, {share}L" for key, share in shares.items() if share > 1)
-    return f"coalesce(try_element_at(map({hot}), {key_hash}), 1)" if hot else None
+    piece = max(1.0, row_count / (partitions * _PIECES_PER_PARTITION))
+    hot = {f"{key}L": f"{math.ceil(count / piece)}L" for key, count in frequent if count > piece}
+    if not hot:
+        return None
+    # A map is searched entry by entry, while IN is hashed and settles most rows.
+    return f"if({key_hash} IN ({', '.join(hot)}), map({', '.join(chain(*hot.items()))})[{key_hash}], 1)"
 
 
 def _salted(
-    rows: DataFrame, partners: DataFrame, shares: str, spread_by: str, salt: str
+    rows: DataFrame, partners: DataFrame, pieces: str, spread_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Each row with one of its key's salts, and each partner once for every one of them."""
     return (
-        rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shares}) AS {salt}"),
-        partners.selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS {salt}"),
+        rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {pieces}) AS {salt}"),
+        partners.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS {salt}"),
     )

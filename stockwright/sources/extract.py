@@ -48,9 +48,11 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     lines = spark.read.schema(as_text).csv(
         path, sep="\t", header=True, quote="", enforceSchema=False, columnNameOfCorruptRecord=_MISSHAPEN
     )
+    columns = {name: F.col(quoted(name)) for name in declared.names}
+    # A step of its own: inlined wherever a text is used, it makes the generated code too long to compile.
+    texts = lines.withColumns({name: _text(raw) for name, raw in columns.items()})
     values, failures = [], []
-    for field in declared:
-        text = F.nullif(F.coalesce(F.col(quoted(field.name)), F.lit("")), F.lit(_NULL))
+    for field, text in zip(declared, columns.values()):
         if isinstance(field.dataType, StringType):
             values.append(_unescaped(text).alias(field.name))
         else:
@@ -58,7 +60,12 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
             values.append(value.alias(field.name))
             failures.append(F.when(value.isNull(), text).alias(field.name))
     unreadable = F.when(F.coalesce(*failures, F.lit(None)).isNotNull(), F.struct(*failures))
-    return lines.select(*values, unreadable.alias("unreadable"), _MISSHAPEN)
+    return texts.select(*values, unreadable.alias("unreadable"), _MISSHAPEN)
+
+
+def _text(raw: Column) -> Column:
+    """A field's text. The CSV reader takes an empty field for null, whereas here only the word is."""
+    return F.when(raw.isNull(), "").when(raw != _NULL, raw)
 
 
 def _escaped(text: Column) -> Column:
