@@ -33,7 +33,7 @@ def learned_promotion_demand(
     # A figure that the planner left out is taken from the other, or as if sales were to double.
     planned = "greatest(0, coalesce(plan_discount_count, normal_qty + estimated_increment, 2 * normal_qty))"
     cases = materialize(
-        plans.join(promotion_sales(plans, run.sales, baseline=_BASELINE_DAYS), "id")
+        plans.join(promotion_sales(plans, run.sales, run.as_of, _BASELINE_DAYS), "id")
         .select("*", *named(normal_qty=normal))
         .select("*", *named(planned_qty=planned))
         .select("*", *named(hoped_extra_qty="greatest(0, coalesce(estimated_increment, planned_qty / 2))"))

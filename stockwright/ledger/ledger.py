@@ -103,12 +103,13 @@ class ForecastLedger:
         Every upload gets a journal entry, refused ones with their reason, and is skipped when it is
         offered again. ``replace_all`` instead reloads all of them, each replacing its batch.
         """
+        load = self.store.begin()
         queue = uploads.withColumn("replace_batch", F.lit(True)) if replace_all else self.pending(uploads)
         first_id, last_id = queue.selectExpr("min(upload_id)", "max(upload_id)").first()
         if first_id is None:
             self.create_view()
         else:
-            offer = self.decide(queue, sheets.between(first_id, last_id))
+            offer = self._offer(queue, sheets.between(first_id, last_id), load)
             self.write_detail(offer)
             self.register(offer)
 
@@ -118,9 +119,7 @@ class ForecastLedger:
 
     def decide(self, uploads: DataFrame, sheets: Sheets) -> Offer:
         """Decide what becomes of each upload. This changes nothing, so it also serves as a dry run."""
-        load = self.store.begin()
-        decisions = decide_uploads(check_uploads(uploads, sheets), self.batches())
-        return Offer(materialize(decisions.withColumn("source_sheet", F.lit(sheets.name))), sheets, load)
+        return self._offer(uploads, sheets, self.store.begin())
 
     def write_detail(self, offer: Offer) -> None:
         """Write the rows of each batch's final version, in one pass and without a shuffle of its own."""
@@ -211,6 +210,11 @@ class ForecastLedger:
         described = self.batches().join(origins, "batch_id", "left").join(stored, "batch_id", "left")
         return described.fillna(0, ["stored_rows", "forecast_qty"])
 
+    def _offer(self, uploads: DataFrame, sheets: Sheets, load: Load) -> Offer:
+        """``load`` must have begun before the ledger was read, so that a change since then fails its commit."""
+        decisions = decide_uploads(check_uploads(uploads, sheets), self.batches())
+        return Offer(materialize(decisions.withColumn("source_sheet", F.lit(sheets.name))), sheets, load)
+
     def _load_one(self, upload: DataFrame, sheets: Sheets) -> Receipt:
         offer = self.decide(upload, sheets)
         decisions = offer.decisions.select("batch_id", "status", "inserted_rows").take(2)

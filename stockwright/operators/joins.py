@@ -47,7 +47,9 @@ def lookup_join(
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """An inner join in which either side may have hot keys. A key hot in both gets a grid of tasks."""
-    left_pieces, right_pieces = (None if is_small(side) else _hot_key_pieces(side, keys) for side in (left, right))
+    if is_broadcast(left) or is_broadcast(right):
+        return left.join(right, list(keys))
+    left_pieces, right_pieces = _hot_key_pieces(left, keys), _hot_key_pieces(right, keys)
     salts = []
     if left_pieces:
         salts.append("_left_salt")

@@ -74,14 +74,15 @@ def overlap_counts(promotions: DataFrame) -> DataFrame:
     return lookup_join(marks, timeline, ["sku_no", "day"], "inner").groupBy("id").agg(*named(overlap_count=overlaps))
 
 
-def promotion_sales(promotions: DataFrame, lines: DataFrame, **baselines: int) -> DataFrame:
-    """Per valid promotion's ``id``, the ``promo_qty`` that its SKU sold on its days.
+def promotion_sales(promotions: DataFrame, lines: DataFrame, as_of: date, days_before: int) -> DataFrame:
+    """Per valid promotion's ``id``, the ``promo_qty`` that its SKU sold on its days, and a baseline.
 
-    Each keyword names a number of days before the start. Of these, ``<name>_days`` counts the ones on
-    which the SKU was not promoted, and ``<name>_qty`` is what it sold on them.
+    Of the ``days_before`` its start, ``baseline_days`` counts those on which the SKU was not promoted,
+    and ``baseline_qty`` is what it sold on them. For a promotion still to come they end on ``as_of``.
     """
-    openings = {name: f"date_sub({START}, {days})" for name, days in baselines.items()}
-    marks = _marks(promotions, {"start": START, "after": f"date_add({END}, 1)", **openings})
+    closing = f"least({START}, date_add({day(as_of)}, 1))"
+    baseline = {"opening": f"date_sub({closing}, {days_before})", "closing": closing}
+    marks = _marks(promotions, {"start": START, "after": f"date_add({END}, 1)", **baseline})
     events = marks.selectExpr("sku_no", "day", "0L AS qty", "int(mark = 'start') - int(mark = 'after') AS opened")
     sales = keyed(lines, "sku_no", "sales_date").selectExpr("sku_no", "sales_date", "sales_qty", "0")
     timeline = (
@@ -100,10 +101,11 @@ def promotion_sales(promotions: DataFrame, lines: DataFrame, **baselines: int) -
             f"sum(if(is_normal, days, 0)) {_BEFORE} AS normal_days",
         )
     )
-    figures = {"promo_qty": f"{_at('after', 'sold')} - {_at('start', 'sold')}"}
-    for name in baselines:
-        figures[f"{name}_days"] = f"int({_at('start', 'normal_days')} - {_at(name, 'normal_days')})"
-        figures[f"{name}_qty"] = f"{_at('start', 'normal_qty')} - {_at(name, 'normal_qty')}"
+    figures = {
+        "promo_qty": f"{_at('after', 'sold')} - {_at('start', 'sold')}",
+        "baseline_days": f"int({_at('closing', 'normal_days')} - {_at('opening', 'normal_days')})",
+        "baseline_qty": f"{_at('closing', 'normal_qty')} - {_at('opening', 'normal_qty')}",
+    }
     return lookup_join(marks, timeline, ["sku_no", "day"], "inner").groupBy("id").agg(*named(**figures))
 
 

@@ -55,7 +55,7 @@ def promotion_measured_uplift(spark: SparkSession, source: Source, params: PlanP
     """What each finished promotion sold, against the SKU's unpromoted days in the lookback before it."""
     run = PlanningRun(spark, source, params)
     plans = run.tables.promotions
-    sold = promotions.promotion_sales(plans, run.sales, baseline=params.lookback_days)
+    sold = promotions.promotion_sales(plans, run.sales, run.as_of, params.lookback_days)
     return (
         plans.where(f"{END} <= {day(run.as_of)}")
         .join(sold, "id")

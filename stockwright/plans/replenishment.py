@@ -180,6 +180,8 @@ def replenishment_lookback_scenarios(
 
     The sales of the longest window are read once for all scenarios.
     """
+    if min(lookbacks, default=0) < 1:
+        raise ValueError(f"lookbacks must be one or more lengths of at least 1 day, not {lookbacks!r}")
     run = PlanningRun(spark, source, params)
     in_window = {days: trailing_days("sales_date", run.as_of, days) for days in lookbacks}
     demand = (

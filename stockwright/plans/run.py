@@ -46,8 +46,11 @@ class PlanningRun:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The chosen market's sales lines of all dates."""
-        return self.in_market(self.tables.sales)
+        """The chosen market's whole sales history, but for lines dated after the planning date."""
+        lines = self.in_market(self.tables.sales)
+        if self.params.as_of_date is None:
+            return lines
+        return lines.where(f"sales_date IS NULL OR sales_date <= {day(self.as_of)}")
 
     @cached_property
     def recent_sales(self) -> DataFrame:

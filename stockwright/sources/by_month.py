@@ -14,6 +14,13 @@ def month_key(column: str) -> str:
     return f"coalesce(substring_index(string(date({column})), '-', 2), 'undated')"
 
 
+def shifted_month(key: str, offset: int) -> str:
+    """The partition that lies ``offset`` months from a dated one."""
+    year, _, month = key.rpartition("-")
+    years, months = divmod(int(year) * 12 + int(month) - 1 + offset, 12)
+    return f"{years:04d}-{months + 1:02d}"
+
+
 def stored_months(load: Load, table: str, like: DataFrame, dated_by: str) -> DataFrame:
     """The table's rows in those months that occur in ``like``, a frame with the table's columns."""
     if load.store.schema(table) is None:

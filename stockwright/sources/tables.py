@@ -102,9 +102,8 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows. The optimizer knows that it is empty and drops the work that hangs on it."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    row = F.lit(None).cast(f"STRUCT<{schema}>" if isinstance(schema, str) else schema)
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
 
 def _as_declared(rows: DataFrame, table: str) -> DataFrame:

@@ -33,6 +33,8 @@ def stream_cover_alerts(
 
     Only the daily sums inside the lookback window are remembered, as the window never moves back.
     """
+    if params.as_of_date:
+        raise ValueError("alerts follow the latest sale, so they take no as_of_date")
     store = TableStore(spark, output_folder(spark, state_dir, "cover-alerts"))
     run = PlanningRun(spark, data_dir, params)
     lines = run.in_market(arriving(spark, data_dir, "sales_info", files_per_batch))

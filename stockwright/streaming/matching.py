@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.functions.dates import month_start
 from stockwright.operators.joins import pair_join
 from stockwright.operators.measures import ORDER_LINE_KEY, keyed
-from stockwright.sources.by_month import month_key
+from stockwright.sources.by_month import month_key, shifted_month
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.tables import empty_frame
 from stockwright.sources.workspace import output_folder
@@ -77,5 +74,4 @@ def _pairs(sales: DataFrame, profit: DataFrame, max_lag_days: int) -> DataFrame:
 def _months_near(months: list[str], days: int) -> set[str]:
     """The month partitions that can hold a moment within ``days`` of a moment in ``months``."""
     reach = days // 28 + 1
-    starts = [date.fromisoformat(f"{month}-01") for month in months]
-    return {month_start(start, offset).isoformat()[:7] for start in starts for offset in range(-reach, reach + 1)}
+    return {shifted_month(month, offset) for month in months for offset in range(-reach, reach + 1)}

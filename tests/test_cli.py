@@ -44,6 +44,7 @@ def test_a_batch_id_is_stored_again_only_as_a_replacement(tmp_path, capsys):
         (["run", "aging_trend", "missing"], "does not exist"),
         (["run", "sku_stock_position", "catalog", "--table-prefix", "no_"], "no_sku_inventory_info"),
         (["run", "stream_sales_dedup", "catalog"], "needs a folder"),
+        (["run", "stream_cover_alerts", "unread", "--as-of-date", "2026-01-01"], "no as_of_date"),
     ],
 )
 def test_refused_input_is_reported_without_a_trace(arguments, complaint, capsys):
