@@ -15,6 +15,7 @@ from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
 _BASELINE_DAYS = 90
+_FEWEST_NORMAL_DAYS = 7
 _FEATURES = ("normal_qty", "planned_qty", "hoped_extra_qty")
 
 
@@ -24,12 +25,14 @@ def learned_promotion_demand(
     """Predict the units of recent and future promotions, from those that ended before the held-out days.
 
     The model weighs the planner's two figures against what the SKU sold on its unpromoted days
-    before the start. ``actual_qty`` is null while a promotion has not ended.
+    before the start. A SKU that has next to no such days is expected to go on selling as it has.
+    ``actual_qty`` is null while a promotion has not ended.
     """
     run = PlanningRun(spark, source, params)
     plans = run.tables.promotions
     cutoff = f"date_sub({day(run.as_of)}, {held_out_days - 1:d})"
     normal = f"greatest(0, {ratio(f'baseline_qty * {LENGTH}', 'baseline_days')})"
+    ongoing = f"if(baseline_days < {_FEWEST_NORMAL_DAYS}, earlier_qty * {LENGTH} / {_BASELINE_DAYS}, NULL)"
     # A figure that the planner left out is taken from the other, or as if sales were to double.
     planned = "greatest(0, coalesce(plan_discount_count, normal_qty + estimated_increment, 2 * normal_qty))"
     cases = materialize(
@@ -37,15 +40,15 @@ def learned_promotion_demand(
         .select("*", *named(normal_qty=normal))
         .select("*", *named(planned_qty=planned))
         .select("*", *named(hoped_extra_qty="greatest(0, coalesce(estimated_increment, planned_qty / 2))"))
-        .select("id", "sku_no", START, END, "promo_qty", *_FEATURES)
+        .select("id", "sku_no", START, END, "promo_qty", *_FEATURES, *named(ongoing_qty=ongoing))
     )
-    finished = cases.where(f"{END} < {cutoff}")
+    finished = cases.where(f"{END} < {cutoff} AND ongoing_qty IS NULL")
     prediction = fit_median(finished, _FEATURES, "promo_qty", guess="((normal_qty + planned_qty) / 2)")
     return cases.where(f"{START} >= {cutoff}").select(
         "id",
         "sku_no",
         *named(
             actual_qty=f"if({END} <= {day(run.as_of)}, promo_qty, NULL)",
-            predicted_qty=f"greatest(0D, {prediction})",
+            predicted_qty=f"greatest(0D, coalesce(ongoing_qty, {prediction}))",
         ),
     )

@@ -11,6 +11,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
+from stockwright.functions.columns import named, totals
+from stockwright.sources.workspace import materialize
+
 _MEDIAN_PASSES = 3
 _LOGISTIC_PASSES = 6
 
@@ -35,11 +38,17 @@ def fit_median(cases: DataFrame, features: Sequence[str], label: str, guess: str
 
 def fit_probability(cases: DataFrame, features: Sequence[str], label: str) -> str:
     """The chance of a boolean ``label`` by logistic regression; a smoothed share if it never varies."""
-    count, hits = cases.selectExpr("count(*)", f"count_if({label})").first()
+    # Equal cases become one weighted row, which spares every pass most of its work.
+    kinds = materialize(cases.groupBy(*features, label).agg(*named(copies="count(*)")))
+    count, hits = kinds.agg(*totals(count="copies", hits=f"if({label}, copies, 0)")).first()
     if hits in (0, count):
         return f"{(hits + 1) / (count + 2)}D"
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=_LOGISTIC_PASSES)
-    return f"1 / (1 + exp(-{_fitted(regression, cases, features, label)}))"
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.01, maxIter=_LOGISTIC_PASSES
+    )
+    # Shares, not counts: MLlib takes its first guess from the weights, and diverges if they are large.
+    weighted = kinds.selectExpr("*", f"copies / {count} AS weight")
+    return f"1 / (1 + exp(-{_fitted(regression, weighted, features, label)}))"
 
 
 def _fitted(regression: GeneralizedLinearRegression, cases: DataFrame, features: Sequence[str], label: str) -> str:

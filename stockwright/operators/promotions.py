@@ -77,8 +77,8 @@ def overlap_counts(promotions: DataFrame) -> DataFrame:
 def promotion_sales(promotions: DataFrame, lines: DataFrame, as_of: date, days_before: int) -> DataFrame:
     """Per valid promotion's ``id``, the ``promo_qty`` that its SKU sold on its days, and a baseline.
 
-    Of the ``days_before`` its start, ``baseline_days`` counts those on which the SKU was not promoted,
-    and ``baseline_qty`` is what it sold on them. For a promotion still to come they end on ``as_of``.
+    ``earlier_qty`` is what the SKU sold in the ``days_before`` the start; for a promotion still to come
+    these end on ``as_of``. ``baseline_days`` and ``baseline_qty`` count only the unpromoted ones of them.
     """
     closing = f"least({START}, date_add({day(as_of)}, 1))"
     baseline = {"opening": f"date_sub({closing}, {days_before})", "closing": closing}
@@ -103,6 +103,7 @@ def promotion_sales(promotions: DataFrame, lines: DataFrame, as_of: date, days_b
     )
     figures = {
         "promo_qty": f"{_at('after', 'sold')} - {_at('start', 'sold')}",
+        "earlier_qty": f"{_at('closing', 'sold')} - {_at('opening', 'sold')}",
         "baseline_days": f"int({_at('closing', 'normal_days')} - {_at('opening', 'normal_days')})",
         "baseline_qty": f"{_at('closing', 'normal_qty')} - {_at('opening', 'normal_qty')}",
     }

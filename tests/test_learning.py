@@ -13,6 +13,7 @@ from stockwright.learning.aging import learned_aging_risk
 from stockwright.learning.delays import learned_shipment_delay
 from stockwright.learning.demand import learned_demand_forecast
 from stockwright.learning.promotions import learned_promotion_demand
+from stockwright.learning.regression import fit_probability
 from stockwright.learning.seasons import seasonal_profile_clusters
 from tests.planted_tables import planted_tables
 from tests.support import assert_matches_sql, assert_same_rows, by_key, days_ago, promotion, query, sale, write_tables
@@ -154,6 +155,14 @@ def test_promotion_demand_beats_the_plan_without_seeing_later_sales(spark, histo
     assert_same_rows(*(rows.select("id", "predicted_qty").collect() for rows in started))
 
 
+def test_a_sku_that_is_always_promoted_goes_on_as_it_has(spark, make_tables):
+    tables = make_tables(
+        sales_info=[sale("A", 50, ago) for ago in range(400)],
+        sku_promotion_info=[promotion("A", 400, 0, planned=1), promotion("A", -1, -10, planned=1)],
+    )
+    assert [row.predicted_qty for row in learned_promotion_demand(spark, tables).collect()] == [500]
+
+
 def test_aging_risk_ranks_the_stock_that_aged_higher_without_seeing_it_age(spark, history):
     scored = learned_aging_risk(spark, history)
     rows = scored.collect()
@@ -186,3 +195,14 @@ def test_fewer_shapes_than_clusters_get_one_each(spark, make_tables):
     found = by_key(seasonal_profile_clusters(spark, tables), "sku_no")
     assert found["A"].cluster == found["B"].cluster != found["C"].cluster
     assert [row.distance for row in found.values()] == [0, 0, 0]
+
+
+def test_a_probability_does_not_depend_on_how_often_all_cases_repeat(spark):
+    def fitted(copies: int) -> list[float]:
+        cases = spark.range(100 * copies).selectExpr("id % 10 AS x", "id div 10 % 10 < id % 10 div 2 AS hit")
+        chance = fit_probability(cases, ["x"], "hit")
+        return [row[0] for row in spark.range(10).toDF("x").selectExpr(chance).collect()]
+
+    once = fitted(1)
+    assert once[0] < 0.1 and once[9] > 0.35
+    assert fitted(100_000) == pytest.approx(once, abs=1e-4)
