@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from stockwright.catalog import jobs
 from stockwright.ledger import BatchOptions, ForecastLedger
+from stockwright.loads.sales_archive import SalesArchive
 from stockwright.params import PlanParams, ReportOptions
 from stockwright.plans.replenishment import run_report
 from stockwright.session import build_session
@@ -48,6 +49,13 @@ def _store_forecast(given: dict) -> None:
     _print_facts(asdict(ledger.load_workbook(given["workbook"], _settings(BatchOptions, given))))
 
 
+def _load_extract(given: dict) -> None:
+    archive = SalesArchive(build_session(), given["state_dir"])
+    is_new = archive.load_extract(given["extract"])
+    lines = {"stored lines": archive.read().count(), "lines set aside": archive.quarantine().count()}
+    _print_facts({"extract": "loaded" if is_new else "loaded before", **lines})
+
+
 def _run(given: dict) -> None:
     job = jobs()[given["job"]]
     chosen = {name: given[name] for name in _FOLDERS if name in given}
@@ -110,6 +118,10 @@ def _parser() -> ArgumentParser:
     store.add_argument("--detail-table", help="another name for the table of forecast rows")
     store.add_argument("--batch-table", help="another name for the registry of batches")
 
+    load = add_command("load-extract", _load_extract, "add a tab-separated extract of sales to a table by month")
+    load.add_argument("extract", help="a file or a folder of files, each with a header line")
+    load.add_argument("state_dir", help="folder of the table and its quarantine; made if missing")
+
     run = add_command("run", _run, "run any job and show or save its result")
     run.add_argument("job", choices=jobs(), metavar="job", help="see the command 'jobs'")
     _add_source(run)

@@ -1,9 +1,12 @@
 """What each job returns, stated a second time as plain DuckDB SQL.
 
 The statements lie in the ``sql`` folder beside the jobs. They are written for clarity, with the
-naive joins that the jobs avoid, and the tests hold every job to its statement. A statement may read
-the results of others, which it names in a first line of the form ``-- uses: one, another``. An entry
-``other as one`` puts a statement in the place of another, which is how variants change the settings.
+naive joins that the jobs avoid, and the tests hold every job to the statement of its name. For a job
+that estimates or learns, a statement of another name gives the exact figures to measure it against.
+
+A statement may read the results of others, which it names in a first line of the form
+``-- uses: one, another``. An entry ``other as one`` puts a statement in the place of another, which is
+how variants change the settings.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ def stream_forecast_ledger(
     """Load arriving uploads into the ledger at ``state_dir`` and return its batches.
 
     The ledger's journal keeps every refusal with its reason, and makes a second delivery harmless.
+    Uploads that arrive together load in order of submission; one that arrives later also loads later.
     """
     ledger = ForecastLedger(spark, output_folder(spark, state_dir, "ledger"))
 

@@ -6,7 +6,8 @@ import pytest
 
 from stockwright.catalog import jobs
 from stockwright.cli import main
-from tests.support import read_csv, sale
+from stockwright.sources.extract import write_extract
+from tests.support import arrow_table, read_csv, sale
 from tests.workbooks import write_workbook
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -35,6 +36,12 @@ def test_a_batch_id_is_stored_again_only_as_a_replacement(tmp_path, capsys):
     assert printed.out.endswith("status: replaced\ninserted_rows: 3\ntotal_detail_rows: 3\ntotal_batches: 1\n")
 
 
+def test_an_extract_is_loaded_once(spark, tmp_path, capsys):
+    write_extract(spark.createDataFrame(arrow_table("sales_info", [sale("A", 1), sale(None, 1)])), f"{tmp_path}/in")
+    assert [main(["load-extract", f"{tmp_path}/in", f"{tmp_path}/archive"]) for _ in range(2)] == [0, 0]
+    assert capsys.readouterr().out.endswith("extract: loaded before\nstored lines: 1\nlines set aside: 1\n")
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from stockwright import Tables
+from stockwright.definitions import definition
 from stockwright.plans.estimates import approx_best_sellers, approx_order_counts, approx_order_size_quantiles
 from tests.support import by_key, query
 
@@ -17,12 +18,7 @@ def tables(request) -> str:
 
 
 def test_distinct_orders_and_skus(spark, tables):
-    exact = query(
-        tables,
-        """SELECT marketplace, month, count(*), count(DISTINCT platform_order_no), count(DISTINCT sku_no)
-           FROM (SELECT *, date_trunc('month', sales_date)::DATE AS month FROM sales_info)
-           WHERE marketplace IS NOT NULL AND month IS NOT NULL GROUP BY ROLLUP (marketplace, month)""",
-    )
+    exact = query(tables, definition("exact_order_counts"))
     found = by_key(approx_order_counts(spark, tables), "marketplace", "month")
     assert found.keys() == {row[:2] for row in exact}
     for marketplace, month, lines, orders, skus in exact:
@@ -39,11 +35,7 @@ def test_repeated_lines_change_no_estimate(spark, large_sample):
 
 
 def test_order_size_quantiles(spark, tables):
-    exact = query(
-        tables,
-        """SELECT marketplace, currency, list(sales_amount ORDER BY sales_amount) FROM sales_info
-           WHERE sales_qty > 0 AND sales_amount IS NOT NULL GROUP BY ALL""",
-    )
+    exact = query(tables, definition("sorted_order_sizes"))
     found = by_key(approx_order_size_quantiles(spark, tables), "marketplace", "currency")
     assert found.keys() == {row[:2] for row in exact}
     for marketplace, currency, amounts in exact:
@@ -56,11 +48,7 @@ def test_order_size_quantiles(spark, tables):
 
 
 def test_best_sellers(spark, tables):
-    exact = query(
-        tables,
-        """SELECT marketplace, sku_no, count(*), sum(count(*)) OVER (PARTITION BY marketplace) FROM sales_info
-           WHERE sales_qty > 0 AND marketplace IS NOT NULL AND sku_no IS NOT NULL GROUP BY marketplace, sku_no""",
-    )
+    exact = query(tables, definition("market_line_counts"))
     found = by_key(approx_best_sellers(spark, tables), "marketplace", "sku_no")
     assert found.keys() <= {row[:2] for row in exact}
     for marketplace, sku_no, lines, market_lines in exact:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright import Tables
+from stockwright.definitions import definition
 from stockwright.learning.aging import learned_aging_risk
 from stockwright.learning.delays import learned_shipment_delay
 from stockwright.learning.demand import learned_demand_forecast
@@ -18,59 +19,13 @@ from stockwright.learning.seasons import seasonal_profile_clusters
 from tests.planted_tables import planted_tables
 from tests.support import assert_matches_sql, assert_same_rows, by_key, days_ago, promotion, query, sale, write_tables
 
-MONTHLY_UNITS = """
-    SELECT sku_no, date_trunc('month', sales_date)::DATE AS month, greatest(0, sum(sales_qty))::BIGINT AS qty
-    FROM sales_info
-    WHERE sku_no IS NOT NULL
-      AND date_diff('month', sales_date, (SELECT max(sales_date) FROM sales_info)) BETWEEN 1 AND 12
-    GROUP BY ALL"""
-
-# Per job: its learned columns with their bounds, and a statement of all its other columns.
+# Per job: its learned columns with their bounds, and the statement of all its other columns.
 MODELS = {
-    learned_demand_forecast: (
-        {"predicted_qty": (0, math.inf)},
-        """WITH lines AS (
-               SELECT *, (date_trunc('month', max(sales_date) OVER ()) - INTERVAL 3 MONTH)::DATE AS cut FROM sales_info)
-           SELECT sku_no, month,
-                  ifnull(sum(sales_qty) FILTER (date_trunc('month', sales_date) = month), 0)::BIGINT AS actual_qty,
-                  greatest(0, sum(sales_qty) FILTER (cut - sales_date BETWEEN 1 AND 60)) * day(last_day(month)) / 60
-                      AS baseline_qty
-           FROM (SELECT *, (cut + to_months(unnest([0, 1, 2])))::DATE AS month FROM lines WHERE sku_no IS NOT NULL)
-           GROUP BY sku_no, month HAVING bool_or(cut - sales_date BETWEEN 1 AND 365)""",
-    ),
-    learned_shipment_delay: (
-        {"predicted_days": (-math.inf, math.inf)},
-        """WITH lines AS (SELECT *, max(shipping_date) OVER () - 179 AS cut FROM shipping_order_info)
-           SELECT id, delay_days,
-                  (SELECT ifnull(avg(delay_days), 0) FROM lines WHERE shipping_date < cut AND warehouse_date < cut)
-                      AS baseline_days
-           FROM lines WHERE shipping_date >= cut""",
-    ),
-    learned_promotion_demand: (
-        {"predicted_qty": (0, math.inf)},
-        """SELECT id, sku_no, if(promotion_end_date <= today, (
-                      SELECT ifnull(sum(sales_qty), 0)::BIGINT FROM sales_info
-                      WHERE sku_no = plan.sku_no AND sales_date BETWEEN promotion_start_date AND promotion_end_date
-                  ), NULL) AS actual_qty
-           FROM (SELECT *, (SELECT max(sales_date) FROM sales_info) AS today FROM sku_promotion_info) plan
-           WHERE sku_no IS NOT NULL AND promotion_start_date BETWEEN today - 179 AND promotion_end_date""",
-    ),
-    learned_aging_risk: (
-        {"risk": (0, 1)},
-        """WITH pairs AS (
-               SELECT sku_no, physical_warehouse_name, snapshot_date, sum(inventory_qty) AS stock,
-                      ifnull(sum(up_120_qty), 0) AS aged, max(snapshot_date) OVER () - snapshot_date AS age
-               FROM inventory_aging_snapshot_info WHERE sku_no IS NOT NULL AND physical_warehouse_name IS NOT NULL
-               GROUP BY 1, 2, 3)
-           SELECT sku_no, physical_warehouse_name, later.aged > 0 AS became_aged
-           FROM (FROM pairs WHERE age = 56 AND stock > 0 AND aged = 0)
-           LEFT JOIN (FROM pairs WHERE age = 0) later USING (sku_no, physical_warehouse_name)""",
-    ),
-    seasonal_profile_clusters: (
-        {"cluster": (0, 3), "distance": (0, 2)},
-        f"""SELECT sku_no, sum(qty)::BIGINT AS year_qty, first(month ORDER BY qty DESC, month) AS peak_month
-            FROM ({MONTHLY_UNITS}) GROUP BY sku_no HAVING year_qty >= 60""",
-    ),
+    learned_demand_forecast: ({"predicted_qty": (0, math.inf)}, "held_out_demand"),
+    learned_shipment_delay: ({"predicted_days": (-math.inf, math.inf)}, "held_out_shipments"),
+    learned_promotion_demand: ({"predicted_qty": (0, math.inf)}, "held_out_promotions"),
+    learned_aging_risk: ({"risk": (0, 1)}, "held_out_fresh_stock"),
+    seasonal_profile_clusters: ({"cluster": (0, 3), "distance": (0, 2)}, "yearly_peaks"),
 }
 
 
@@ -119,7 +74,7 @@ def test_every_case_gets_a_usable_prediction(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
     learned, statement = MODELS[job]
     result = job(spark, folder)
-    assert_matches_sql(result.drop(*learned), statement, folder)
+    assert_matches_sql(result.drop(*learned), definition(statement), folder)
     for row in result.collect():
         assert all(math.isfinite(row[name]) and low <= row[name] <= high for name, (low, high) in learned.items())
 
@@ -178,7 +133,7 @@ def test_aging_risk_ranks_the_stock_that_aged_higher_without_seeing_it_age(spark
 def test_clusters_are_tighter_than_one_and_distances_are_to_their_means(spark, history):
     found = by_key(seasonal_profile_clusters(spark, history), "sku_no")
     profiles = {sku_no: np.zeros(12) for sku_no in found}
-    for sku_no, month, qty in query(history, MONTHLY_UNITS):
+    for sku_no, month, qty in query(history, definition("last_twelve_months")):
         if sku_no in found:
             profiles[sku_no][month.month - 1] = qty / found[sku_no].year_qty
     points, clusters = np.array(list(profiles.values())), np.array([row.cluster for row in found.values()])

@@ -45,36 +45,38 @@ def test_a_case_worked_out_by_hand(spark, make_tables):
 def moves_one_by_one(sites: list, aged: dict) -> dict[tuple, int]:
     """The transfers of one SKU: the most aged surplus goes to the least covered need, until either runs out."""
     beyond_target = {site: site.stock_position_qty - site.target_stock_qty for site in sites}
-    spare = {site: min(site.saleable_qty, beyond_target[site]) for site in sites if site[1] != "UNASSIGNED"}
+    spare = {site: min(site.saleable_qty, beyond_target[site]) for site in sites if site.name != "UNASSIGNED"}
     need = {site: -beyond_target[site] for site in sites if site.sales_qty > 0}
     moves = {}
-    for sender in sorted(spare, key=lambda site: (-aged.get(site[:2], 0), -spare[site], site[1])):
-        for receiver in sorted(need, key=lambda site: (site.stock_position_qty / site.sales_qty, site[1])):
+    for sender in sorted(spare, key=lambda site: (-aged.get((site.sku_no, site.name), 0), -spare[site], site.name)):
+        for receiver in sorted(need, key=lambda site: (site.stock_position_qty / site.sales_qty, site.name)):
             if (qty := min(spare[sender], need[receiver])) > 0:
                 spare[sender] -= qty
                 need[receiver] -= qty
-                moves[sender.sku_no, sender[1], receiver[1]] = qty
+                moves[sender.name, receiver.name] = qty
     return moves
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 def test_the_plan_equals_moving_stock_one_transfer_at_a_time(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    aged = {row[:2]: row[5] for row in query(folder, definition("stream_latest_aging"))}
+    latest_aging = f"SELECT sku_no, physical_warehouse_name, aged_90_qty FROM ({definition('stream_latest_aging')})"
+    aged = {(sku_no, name): qty for sku_no, name, qty in query(folder, latest_aging)}
     minimums = dict(query(folder, "SELECT sku_no, greatest(max(supplier_moq), 1) FROM purchase_order_info GROUP BY 1"))
     sold = dict(query(folder, f"SELECT sku_no, sales_qty FROM ({definition('sku_sales_velocity')})"))
     sites_of, moves = defaultdict(list), {}
-    for site in by_key(warehouse_replenishment_plan(spark, folder), *KEY).values():
+    plan = warehouse_replenishment_plan(spark, folder).withColumnRenamed("physical_warehouse_name", "name")
+    for site in by_key(plan, "sku_no", "name").values():
         sites_of[site.sku_no].append(site)
 
     for sku_no, sites in sites_of.items():
         sent, received = Counter(), Counter()
-        for move, qty in moves_one_by_one(sites, aged).items():
-            moves[move] = qty
-            sent[move[1]] += qty
-            received[move[2]] += qty
+        for (sender, receiver), qty in moves_one_by_one(sites, aged).items():
+            moves[sku_no, sender, receiver] = qty
+            sent[sender] += qty
+            received[receiver] += qty
         lacks = {
-            site: max(0, site.target_stock_qty - site.stock_position_qty - received[site[1]]) * (site.sales_qty > 0)
+            site: max(0, site.target_stock_qty - site.stock_position_qty - received[site.name]) * (site.sales_qty > 0)
             for site in sites
         }
         pack = minimums.get(sku_no, 1)
@@ -82,7 +84,7 @@ def test_the_plan_equals_moving_stock_one_transfer_at_a_time(spark, request, tab
         assert sum(site.purchase_qty for site in sites) == math.ceil(sum(lacks.values()) / pack) * pack
         for site in sites:
             assert site.target_stock_qty == math.ceil(site.sales_qty * site.demand_days / 60)
-            assert (site.transfer_out_qty, site.transfer_in_qty) == (sent[site[1]], received[site[1]])
+            assert (site.transfer_out_qty, site.transfer_in_qty) == (sent[site.name], received[site.name])
             assert site.purchase_qty >= lacks[site]
 
     assert {row[:3]: row.transfer_qty for row in warehouse_transfer_list(spark, folder).collect()} == moves
