@@ -7,6 +7,7 @@ job builds a new ledger inside the session's shared folder.
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,19 @@ _COLUMNS_SCHEMA = "column_name STRING, position INT, first_upload_id BIGINT, kin
 _SAME_WITHIN = 1e-6
 
 
+def open_ledger(spark: SparkSession, ledger_dir: str | None, otherwise: str | None = None) -> ForecastLedger:
+    """The ledger that the caller named, or else the job's own, whose view leaves the usual name alone."""
+    if ledger_dir:
+        return ForecastLedger(spark, ledger_dir)
+    return ForecastLedger(spark, output_folder(spark, otherwise, "ledger"), view_name=f"{LATEST_VIEW}_{uuid4().hex}")
+
+
 def updated_ledger(
     spark: SparkSession, source: Source, ledger_dir: str | None = None, replace_all: bool = False
 ) -> ForecastLedger:
     """The ledger after every upload in the source tables has been offered to it."""
     tables = open_tables(spark, source)
-    ledger = ForecastLedger(spark, output_folder(spark, ledger_dir, "ledger"))
+    ledger = open_ledger(spark, ledger_dir)
     ledger.load(tables.uploads, Sheets(tables.sheet_rows), replace_all=replace_all)
     log.info("forecast ledger: %s", ledger.store.folder.uri)
     return ledger
@@ -67,8 +75,7 @@ def forecast_ledger_history(spark: SparkSession, source: Source, ledger_dir: str
 
 def forecast_latest_detail(spark: SparkSession, source: Source, ledger_dir: str | None = None) -> DataFrame:
     """The rows of the most recently stored forecast, read through the latest-batch view."""
-    updated_ledger(spark, source, ledger_dir)
-    return standard_columns(spark.table(LATEST_VIEW))
+    return standard_columns(spark.table(updated_ledger(spark, source, ledger_dir).view_name))
 
 
 def forecast_ledger_columns(spark: SparkSession, source: Source, ledger_dir: str | None = None) -> DataFrame:
@@ -102,13 +109,14 @@ def forecast_ledger_restart(spark: SparkSession, source: Source, ledger_dir: str
     Returns the final batches, each with the ``rows_at_stop`` that a reader saw during the break.
     """
     tables = open_tables(spark, source)
-    root = output_folder(spark, ledger_dir, "ledger")
-    _load_and_break_off(ForecastLedger(spark, root), tables.uploads, Sheets(tables.sheet_rows))
-    visible = standard_columns(ForecastLedger(spark, root).detail())
-    at_stop = materialize(visible.groupBy("batch_id").agg(*named(rows_at_stop="count(*)")))
+    sheets, root = Sheets(tables.sheet_rows), output_folder(spark, ledger_dir, "ledger")
+    # The three share nothing but the stored files.
+    stopped, reader, restarted = (open_ledger(spark, ledger_dir, root) for _ in range(3))
+    _load_and_break_off(stopped, tables.uploads, sheets)
+    at_stop = materialize(standard_columns(reader.detail()).groupBy("batch_id").agg(*named(rows_at_stop="count(*)")))
+    restarted.load(tables.uploads, sheets)
     return (
-        updated_ledger(spark, tables, root)
-        .inventory()
+        restarted.inventory()
         .join(at_stop, "batch_id", "left")
         .select("batch_id", "ingested_at", "row_count", "stored_rows", "forecast_qty", "rows_at_stop")
         .fillna(0, ["rows_at_stop"])

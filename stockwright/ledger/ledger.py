@@ -76,12 +76,14 @@ class ForecastLedger:
         root: str,
         detail_table: str = "sales_forecast_detail",
         batch_table: str = "sales_forecast_batch",
+        view_name: str = LATEST_VIEW,
     ):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.detail_table = detail_table
         self.batch_table = batch_table
         self.journal_table = f"{batch_table}_journal"
+        self.view_name = view_name
 
     def load_sheet(
         self, rows: DataFrame, source_file: str, options: BatchOptions = NEW_BATCH, verbatim: bool = False
@@ -146,8 +148,8 @@ class ForecastLedger:
         self.create_view()
 
     def create_view(self) -> None:
-        """Offer the latest batch to this session's SQL as ``latest_sales_forecast_detail``."""
-        self.latest().createOrReplaceTempView(LATEST_VIEW)
+        """Offer the latest batch to this session's SQL under ``view_name``. Every load does this."""
+        self.latest().createOrReplaceTempView(self.view_name)
 
     def registry(self) -> DataFrame:
         """One row per batch, under the stored Chinese names."""

@@ -11,9 +11,9 @@ from stockwright.functions.columns import named, totals
 from stockwright.functions.text import json_string_member
 from stockwright.labels import as_planner_sheet
 from stockwright.ledger.intake import BatchOptions
-from stockwright.ledger.jobs import updated_ledger
+from stockwright.ledger.jobs import open_ledger, updated_ledger
 from stockwright.ledger.layout import standard_columns
-from stockwright.ledger.ledger import LATEST_VIEW, ForecastLedger, Receipt, UploadRefused
+from stockwright.ledger.ledger import Receipt, UploadRefused
 from stockwright.operators import measures, monthly
 from stockwright.operators.masters import sku_attributes, with_sales_group
 from stockwright.operators.monthly import GROUP_KEY
@@ -85,11 +85,11 @@ def monthly_plan_publish(
         last_upload = run.tables.uploads.selectExpr("max(submitted_at)").first()[0]
         published_at = last_upload and last_upload + timedelta(hours=1)
     plan = materialize(build_plan(run).select(*GROUP_KEY, "month", "forecast_qty", "order_qty"))
-    latest, total_batches = spark.table(LATEST_VIEW).limit(0), 0
+    latest, total_batches = spark.table(ledger.view_name).limit(0), 0
     try:
         options = BatchOptions(submitted_at=published_at)
         receipt = ledger.load_sheet(as_planner_sheet(plan), PLAN_NAME, options, verbatim=True)
-        latest, total_batches = spark.table(LATEST_VIEW), receipt.total_batches
+        latest, total_batches = spark.table(ledger.view_name), receipt.total_batches
     except UploadRefused as refusal:
         log.warning("%s", refusal)
     return standard_columns(latest).selectExpr(
@@ -138,7 +138,7 @@ def write_for_planners(plan: DataFrame, folder: str, name: str) -> str:
 def deliver(plan: DataFrame, folder: str, name: str, ledger_dir: str | None) -> Receipt | None:
     """Write a plan or forecast and keep it as a new ledger batch. An empty one is written, not kept."""
     path = write_for_planners(plan, folder, name)
-    ledger = ForecastLedger(plan.sparkSession, ledger_dir or f"{folder}/{LEDGER_NAME}")
+    ledger = open_ledger(plan.sparkSession, ledger_dir, otherwise=f"{folder}/{LEDGER_NAME}")
     try:
         receipt = ledger.load_sheet(as_planner_sheet(plan), source_file=path, verbatim=True)
     except UploadRefused as refusal:

@@ -54,6 +54,11 @@ def test_new_columns_are_added_as_text_and_matched_by_name(spark, ledger, sheet)
     assert [row.SKU for row in spark.sql(f"SELECT SKU FROM {LATEST_VIEW}").collect()] == ["C"]
 
 
+def test_a_job_on_a_ledger_of_its_own_leaves_the_usual_view_alone(spark, ledger, empty):
+    assert jobs.forecast_latest_detail(spark, empty).isEmpty()
+    assert spark.table(LATEST_VIEW).count() == ledger.latest().count() == 2
+
+
 def test_a_refused_sheet_changes_nothing(ledger, sheet, tmp_path):
     stored = files_under(tmp_path)
     for status, batch_id, rows in [
