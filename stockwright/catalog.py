@@ -27,6 +27,6 @@ def _is_job(function: Callable) -> bool:
     return (
         not function.__name__.startswith("_")
         and list(signature.parameters)[:2] in (["spark", "source"], ["spark", "data_dir"])
-        and signature.return_annotation == "DataFrame"
+        and signature.return_annotation in (DataFrame, "DataFrame")
         and all(option.default is not option.empty for option in list(signature.parameters.values())[2:])
     )

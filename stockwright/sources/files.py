@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether the folder holds a plain file of that name."""
+        return self._fs.isFile(self._locate(name))
+
     def names_in(self, name: str) -> list[str]:
         """The entries of a subfolder, sorted; none if it is missing."""
         entries = self._fs.listStatus(self._locate(name)) if self.exists(name) else []

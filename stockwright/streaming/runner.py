@@ -7,6 +7,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.sources.files import Folder
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.store import Load, TableStore
 
@@ -15,12 +16,13 @@ def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
     """A source table as a stream of its files, with the declared schema."""
     if not isinstance(data_dir, (str, PathLike)):
         raise ValueError("a stream follows arriving files, so it needs a folder of Parquet tables")
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default a file whose own time stamp is a week behind the newest would be passed over.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A pattern, because a plain path must be a folder while a table may be a single file. By default
-    # a file whose own time stamp is a week behind the newest would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}.parquet}}")
+    folder, name = Folder(spark, data_dir), f"{table}.parquet"
+    # A stream's path must be a folder or a pattern, so a table that is one file is named by a pattern.
+    return reader.parquet(folder.path(f"{{{name}}}" if folder.is_file(name) else name))
 
 
 def drain(stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], None]) -> None:

@@ -10,7 +10,8 @@ from stockwright import PlanParams, ReportOptions, Tables
 from stockwright.plans.measures import sku_sales_velocity, sku_window_profit
 from stockwright.plans.replenishment import replenishment_summary, sku_replenishment
 from stockwright.plans.review import moq_inflation
-from tests.support import assert_same_rows, physical_plan
+from stockwright.streaming.dedup import stream_sales_dedup
+from tests.support import assert_same_rows, physical_plan, sale
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -26,6 +27,18 @@ def test_the_window_and_the_market_reach_the_scan(spark, sample):
     assert "synced_at" not in plan
 
 
+def test_sales_in_a_folder_per_day_are_pruned_and_can_be_streamed(spark, make_tables, tmp_path):
+    lines = [sale("A", qty, ago, platform_order_no="O1") for qty, ago in [(1, 0), (10, 59), (100, 60)]]
+    sales = Tables.from_parquet(spark, make_tables(sales_info=[*lines, dict(platform_order_no="undated")])).sales
+    sales.write.parquet(f"{tmp_path}/sales_info.parquet", partitionBy="sales_date")
+
+    velocity = sku_sales_velocity(spark, tmp_path)
+    assert re.search(r"PartitionFilters: .*sales_date#\d+ >= 2026-01-18", physical_plan(velocity))
+    assert velocity.first().sales_qty == 11
+    streamed = stream_sales_dedup(spark, tmp_path)
+    assert_same_rows(streamed.collect(), sales.select(*streamed.columns).collect())
+
+
 def test_a_sku_list_reaches_every_scan(spark, sample):
     plan = physical_plan(replenishment_summary(spark, sample, options=ReportOptions(skus=["A", "B"])))
     filters = re.findall(r"PushedFilters: .*", plan)
