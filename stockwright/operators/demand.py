@@ -66,29 +66,20 @@ def capped_demand(lines: DataFrame, in_window: str) -> DataFrame:
     )
 
 
-def stockout_days(aging: DataFrame, last: date, days: int) -> DataFrame:
-    """The days, of the ``days`` up to ``last``, on which a SKU's latest snapshot showed no stock.
+def stockout_spells(aging: DataFrame, last: date) -> DataFrame:
+    """``sku_no``, ``first_day`` and ``final_day`` of each unbroken run of days without stock, up to ``last``.
 
-    One row per ``sku_no`` and ``sales_date``; ``starts_spell`` marks the first of a run of such days.
+    A spell begins with a snapshot that shows no stock, and lasts until the next one that shows some.
     """
-    first = f"date_sub({day(last)}, {days - 1})"
     in_order = "OVER (PARTITION BY sku_no ORDER BY snapshot_date)"
     return (
         snapshot_totals(aging.where(f"snapshot_date <= {day(last)}"))
-        .selectExpr(
-            "sku_no",
-            "inventory_qty",
-            f"greatest(snapshot_date, {first}) AS holds_from",
-            f"coalesce(date_sub(lead(snapshot_date) {in_order}, 1), {day(last)}) AS holds_to",
-            f"coalesce(lag(inventory_qty) {in_order} > 0, true) AS was_stocked",
-        )
-        .where("inventory_qty <= 0 AND holds_from <= holds_to")
-        .selectExpr("*", "explode(sequence(0, datediff(holds_to, holds_from))) AS step")
-        .selectExpr(
-            "sku_no",
-            "date_add(holds_from, step) AS sales_date",
-            f"step = 0 AND (was_stocked OR holds_from = {first}) AS starts_spell",
-        )
+        .selectExpr("sku_no", "snapshot_date", "inventory_qty <= 0 AS is_out")
+        .selectExpr("*", f"is_out <> lag(is_out, 1, false) {in_order} AS is_change")
+        .where("is_change")
+        .selectExpr("*", f"coalesce(date_sub(lead(snapshot_date) {in_order}, 1), {day(last)}) AS final_day")
+        .where("is_out")
+        .selectExpr("sku_no", "snapshot_date AS first_day", "final_day")
     )
 
 

@@ -48,15 +48,9 @@ def monthly_demand(promotions: DataFrame, months: Sequence[date], since: date |
     )
 
 
-def promoted_days(promotions: DataFrame, last: date, days: int) -> DataFrame:
-    """``sku_no`` and ``sales_date`` for each promotion's days among the ``days`` up to ``last``."""
-    spans = promotions.where(VALID).selectExpr(
-        "sku_no",
-        f"greatest({START}, date_sub({day(last)}, {days - 1})) AS first_day",
-        f"least({END}, {day(last)}) AS final_day",
-    )
-    touching = spans.where("first_day <= final_day")
-    return touching.selectExpr("sku_no", "explode(sequence(first_day, final_day)) AS sales_date")
+def promoted_spans(promotions: DataFrame) -> DataFrame:
+    """``sku_no``, ``first_day`` and ``final_day`` of each valid promotion."""
+    return promotions.where(VALID).selectExpr("sku_no", f"{START} AS first_day", f"{END} AS final_day")
 
 
 def overlap_counts(promotions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.arithmetic import ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day, days_in_month, month_start, trailing_days
-from stockwright.operators import demand, monthly, promotions
+from stockwright.operators import day_sets, demand, monthly, promotions
 from stockwright.operators.inbound import OPEN_SHIPMENT, with_eta
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import with_category, with_sales_group
@@ -76,12 +76,11 @@ def _normal_rates(run: PlanningRun) -> DataFrame:
     """Per group and SKU that sells: ``normal_qty`` on the days of its basis, and its daily rate."""
     lookback, history = _period_lengths(run)
     enough = lookback * _MIN_NORMAL_SHARE
-    disturbed = materialize(
-        promotions.promoted_days(run.tables.promotions, run.as_of, history)
-        .union(demand.stockout_days(run.tables.aging, run.as_of, history).select("sku_no", "sales_date"))
-        .distinct()
+    spans = promotions.promoted_spans(run.tables.promotions).union(demand.stockout_spells(run.tables.aging, run.as_of))
+    disturbed = day_sets.from_spans(spans, run.as_of, history)
+    counts = disturbed.groupBy("sku_no").agg(
+        *named(recent=day_sets.count_within(lookback), overall=day_sets.count_within(history))
     )
-    counts = disturbed.groupBy("sku_no").agg(*named(recent=f"count_if({run.in_lookback})", overall="count(*)"))
     basis = f"""
         CASE
             WHEN {lookback} - recent >= {enough} THEN struct('lookback' AS demand_basis, {lookback} - recent AS days)
@@ -94,13 +93,15 @@ def _normal_rates(run: PlanningRun) -> DataFrame:
         .fillna(0, ["recent", "overall"])
         .selectExpr("sku_no", "cap_qty", f"inline(array({basis}))")
     )
+    is_normal = f"NOT {day_sets.contains('sales_date', run.as_of)}"
     lines = keyed(run.sales, "sku_no", "sales_qty").where(trailing_days("sales_date", run.as_of, history))
     return (
         with_sales_group(lines, run.tables.stores)
         .groupBy(*GROUP_KEY, "sales_date", "sales_qty")
         .agg(*named(lines="count(*)"))
-        .join(disturbed.selectExpr("*", "true AS disturbed"), ["sku_no", "sales_date"], "left")
-        .groupBy(*GROUP_KEY, "sales_qty", *named(is_normal="disturbed IS NULL", is_recent=run.in_lookback))
+        .selectExpr("*", f"{day_sets.block_of('sales_date', run.as_of)} AS block")
+        .join(disturbed, ["sku_no", "block"], "left")
+        .groupBy(*GROUP_KEY, "sales_qty", *named(is_normal=is_normal, is_recent=run.in_lookback))
         .agg(*totals("lines"))
         .join(per_sku, "sku_no")
         .where("demand_basis = 'all_days' OR is_normal AND (is_recent OR demand_basis = 'history')")

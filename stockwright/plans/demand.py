@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named, totals
-from stockwright.functions.dates import trailing_days
-from stockwright.operators import demand, smoothing
-from stockwright.operators.measures import daily_sales, keyed
+from stockwright.functions.dates import day, trailing_days
+from stockwright.operators import day_sets, demand, smoothing
+from stockwright.operators.measures import daily_sales
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
+from stockwright.sources.workspace import materialize
 
 
 def seasonal_demand_index(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
@@ -32,19 +33,23 @@ def stockout_lost_sales(
 ) -> DataFrame:
     """What each SKU would have sold while it was out of stock, at the rate of its other days."""
     run = PlanningRun(spark, source, params)
-    sold = keyed(run.sales, "sku_no").where(trailing_days("sales_date", run.as_of, period_days))
+    last = run.as_of
+    all_spells = demand.stockout_spells(run.tables.aging, last)
+    spells = materialize(all_spells.where(trailing_days("final_day", last, period_days)))
+    length = f"least(datediff({day(last)}, first_day) + 1, {period_days}) - datediff({day(last)}, final_day)"
+    outages = spells.groupBy("sku_no").agg(*named(out_days=f"int(sum({length}))", spells="int(count(*))"))
+    in_stock = (
+        daily_sales(run.sales.where(trailing_days("sales_date", last, period_days)))
+        .selectExpr("*", f"{day_sets.block_of('sales_date', last)} AS block")
+        .join(day_sets.from_spans(spells, last, period_days), ["sku_no", "block"], "left")
+        .where(f"NOT {day_sets.contains('sales_date', last)}")
+        .groupBy("sku_no")
+        .agg(*totals(qty="day_qty"))
+    )
     lost = ratio("greatest(0, in_stock_qty) * out_days", f"{period_days} - out_days")
     return (
-        demand.stockout_days(run.tables.aging, run.as_of, period_days)
-        .unionByName(sold.select("sku_no", "sales_date", "sales_qty"), allowMissingColumns=True)
-        .groupBy("sku_no", "sales_date")
-        .agg(*named(starts_spell="max(starts_spell)"), *totals("sales_qty"))
-        .groupBy("sku_no")
-        .agg(
-            *named(out_days="int(count(starts_spell))", spells="int(count_if(starts_spell))"),
-            *totals(in_stock_qty="if(starts_spell IS NULL, sales_qty, 0)"),
-        )
-        .where("out_days > 0")
+        outages.join(in_stock, "sku_no", "left")
+        .selectExpr("* EXCEPT (qty)", "coalesce(qty, 0) AS in_stock_qty")
         .selectExpr("*", f"{lost} AS lost_qty")
     )
 

@@ -10,11 +10,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.operators import day_sets
 from stockwright.operators.components import connected_components
 from stockwright.operators.joins import lookup_join, pair_join
 from stockwright.operators.quantiles import with_quantiles
 from stockwright.operators.ranking import running_totals
-from tests.support import assert_same_rows, physical_plan
+from tests.support import TODAY, assert_same_rows, days_ago, physical_plan
 
 
 def skewed(spark, count: int, name: str = "id"):
@@ -84,6 +85,20 @@ def test_quantiles_of_a_histogram_are_those_of_its_rows(spark):
     }
 
 
+def test_day_sets_hold_exactly_the_days_of_their_spans(spark):
+    rng, ages = random.Random(6), [-9, 0, 1, 62, 63, 64, 65, 127, 128, 149, 150, 400]
+    spans = [(f"S{rng.randrange(40)}", *sorted(rng.choices(ages, k=2))) for _ in range(60)]
+    expected = {(sku, age) for sku, newest, oldest in spans for age in range(150) if newest <= age <= oldest}
+    dated = [(sku, days_ago(oldest), days_ago(newest)) for sku, newest, oldest in spans]
+    sets = day_sets.from_spans(spark.createDataFrame(dated, ["sku_no", "first_day", "final_day"]), TODAY, 150)
+
+    days = spark.createDataFrame([(age, days_ago(age)) for age in range(200)], ["age", "day"])
+    found = days.selectExpr("*", f"{day_sets.block_of('day', TODAY)} AS block").join(sets, "block")
+    assert set(found.where(day_sets.contains("day", TODAY)).select("sku_no", "age").collect()) == expected
+    counts = sets.groupBy("sku_no").agg(F.expr(day_sets.count_within(70)))
+    assert Counter(dict(counts.collect())) == Counter(sku for sku, age in expected if age < 70)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(3)
     chain = rng.sample(range(200), 200)
