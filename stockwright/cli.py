@@ -20,7 +20,7 @@ from stockwright.plans.replenishment import run_report
 from stockwright.session import build_session
 from stockwright.sources.tables import Source, Tables
 
-_FOLDERS = ("output_dir", "ledger_dir", "state_dir")
+_JOB_ARGUMENTS = ("output_dir", "ledger_dir", "state_dir", "cash_limit")
 _LOGIN_VARIABLES = {"user": "STOCKWRIGHT_DB_USER", "password": "STOCKWRIGHT_DB_PASSWORD"}
 
 
@@ -58,7 +58,7 @@ def _load_extract(given: dict) -> None:
 
 def _run(given: dict) -> None:
     job = jobs()[given["job"]]
-    chosen = {name: given[name] for name in _FOLDERS if name in given}
+    chosen = {name: given[name] for name in _JOB_ARGUMENTS if name in given}
     for name, kind in (("params", PlanParams), ("options", ReportOptions)):
         if any(field.name in given for field in fields(kind)):
             chosen[name] = _settings(kind, given)
@@ -129,6 +129,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--output-dir", help="for a job that writes deliverables")
     run.add_argument("--ledger-dir", help="for a job that uses the forecast ledger")
     run.add_argument("--state-dir", help="for a stream or a load that goes on from its last run")
+    run.add_argument("--cash-limit", type=int, help="for the purchase mix, in the reporting currency")
     _add_planning_options(run)
 
     add_command("jobs", _list_jobs, "list the jobs")

@@ -33,6 +33,8 @@ def purchase_mix_optimisation(
     cost, and those with aged overstock, are listed but not bought. No other choice among these orders
     could earn more in all than ``profit_bound``.
     """
+    if cash_limit is not None and cash_limit < 0:
+        raise ValueError(f"cash_limit must be 0 or more, not {cash_limit}")
     run = PlanningRun(spark, source, params)
     needs = materialize(_monthly_needs(run))
     limited = lookup_join(needs, supplier_capacities(run.tables.purchases), ["supplier_name"], spread_by="sku_no")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +48,13 @@ def capacity_constrained_ranking(spark: SparkSession, source: Source, params: Pl
     )
 
 
-def cash_constrained_ranking(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
-    """The priced orders of each currency, ranked by urgency and profit, and which half the cost covers."""
+def cash_constrained_ranking(
+    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, budgets: Mapping[str, Decimal] | None = None
+) -> DataFrame:
+    """The priced orders of each currency, ranked by urgency and profit, and which of them its budget covers.
+
+    A currency that has no entry in ``budgets`` may spend half of what all its orders cost.
+    """
     run = PlanningRun(spark, source, params)
     is_priced = "purchase_price > 0 AND currency IS NOT NULL"
     orders = _ranking_input(run, is_priced, "currency", f"{_ORDER_COST} AS order_cost")
@@ -55,14 +62,11 @@ def cash_constrained_ranking(spark: SparkSession, source: Source, params: PlanPa
         orders, ["currency"], _most_deserving_first(), spend_rank="1", cumulative_cost="order_cost"
     )
     full_costs = orders.groupBy("currency").agg(*totals(full_cost="order_cost"))
-    return lookup_join(ranked, full_costs, ["currency"], "inner", spread_by="sku_no").selectExpr(
-        "sku_no",
-        "currency",
-        "spend_rank",
-        "recommended_qty",
-        "order_cost",
-        "cumulative_cost",
-        "cumulative_cost <= full_cost - cumulative_cost AS funded",
+    funded = F.expr("cumulative_cost <= full_cost - cumulative_cost")
+    for currency, budget in (budgets or {}).items():
+        funded = F.when(F.col("currency") == currency, F.col("cumulative_cost") <= budget).otherwise(funded)
+    return lookup_join(ranked, full_costs, ["currency"], "inner", spread_by="sku_no").select(
+        "sku_no", "currency", "spend_rank", "recommended_qty", "order_cost", "cumulative_cost", funded.alias("funded")
     )
 
 

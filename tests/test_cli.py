@@ -52,6 +52,7 @@ def test_an_extract_is_loaded_once(spark, tmp_path, capsys):
         (["run", "sku_stock_position", "catalog", "--table-prefix", "no_"], "no_sku_inventory_info"),
         (["run", "stream_sales_dedup", "catalog"], "needs a folder"),
         (["run", "stream_cover_alerts", "unread", "--as-of-date", "2026-01-01"], "no as_of_date"),
+        (["run", "purchase_mix_optimisation", "unread", "--cash-limit", "-5"], "cash_limit must be"),
     ],
 )
 def test_refused_input_is_reported_without_a_trace(arguments, complaint, capsys):

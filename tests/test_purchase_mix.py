@@ -1,4 +1,4 @@
-"""The purchase mix keeps every constraint, and earns close to the most that is possible."""
+"""Buying under limits: every constraint is kept, and the mix earns close to the most that is possible."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ import pytest
 from stockwright import PlanParams
 from stockwright.operators.allocation import choose_packs
 from stockwright.plans.purchase_mix import purchase_mix_optimisation
+from stockwright.plans.purchasing import cash_constrained_ranking
 from tests.support import by_key, sale
 
 LOTS = "lot INT, pool INT, capacity BIGINT, packs BIGINT, pack_qty BIGINT, pack_cost DECIMAL(28,2), pack_profit DOUBLE"
@@ -89,5 +90,12 @@ def test_orders_keep_minimums_capacities_and_the_cash_limit(spark, request, tabl
     assert cash_limit * Decimal("0.9") < sum(order.order_cost for order in orders) <= cash_limit
 
 
+def test_a_currency_without_a_budget_may_spend_half(spark, make_tables):
+    skus = [dict(sku_no=f"{coin}{rank}", currency=coin, purchase_price=1) for coin in ("EUR", "USD") for rank in "1234"]
+    tables = make_tables(sku_info=skus, sales_info=[sale(sku["sku_no"], 60) for sku in skus])
+    ranking = cash_constrained_ranking(spark, tables, budgets={"EUR": Decimal(3 * 89)})
+    assert {row.sku_no for row in ranking.collect() if row.funded} == {"EUR1", "EUR2", "EUR3", "USD1", "USD2"}
+
+
 def test_empty_tables_give_no_orders(spark, empty):
     assert purchase_mix_optimisation(spark, empty).isEmpty()
