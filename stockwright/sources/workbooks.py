@@ -7,6 +7,7 @@ about a million rows, and hands its cells back as text. All checks on them are l
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -16,6 +17,7 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _ROWS = pa.schema([("source_file", pa.string()), ("is_header", pa.bool_()), ("cells", pa.list_(pa.string()))])
@@ -40,6 +42,8 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str) -> DataFrame:
                 while chunk := list(islice(rows, _ROWS_PER_BATCH)):
                     yield pa.record_batch([[file] * len(chunk), [False] * len(chunk), chunk], schema=_ROWS)
 
+    # This module's code travels with the tasks, so that the executors need not have the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(rows_of, "source_file STRING, is_header BOOLEAN, cells ARRAY<STRING>")
 
