@@ -19,6 +19,10 @@ class Folder:
         """The URI of something inside the folder."""
         return f"{self.uri}/{name}"
 
+    def full_uri(self, name: str) -> str:
+        """The URI of something inside the folder with its scheme, escaped, for readers other than Spark."""
+        return self._fs.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._locate(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,14 @@ _SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all see one disk, gets a temporary folder if none is named.
+    Only a local session, whose tasks all see one disk, may name none. Its settings are left as they are.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
-    return context.getCheckpointDir()
+    return _local_stand_in()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -31,6 +31,11 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen).rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one. It lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).make_scratch()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that several steps read.
 
@@ -38,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     column, and the planner learns its true size. It lasts as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).make_scratch()}/rows"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_stand_in() -> str:
+    return tempfile.mkdtemp(prefix="stockwright-")
