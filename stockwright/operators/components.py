@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions.columns import named
 from stockwright.operators.joins import lookup_join
-from stockwright.sources.workspace import materialize
+from stockwright.sources.workspace import leaves_only_its_result, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("one", "other").where("one <> other")
     edges = materialize(pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
-    while not _is_star_forest(edges):
+    return edges if _is_star_forest(edges) else _contracted(edges)
+
+
+@leaves_only_its_result
+def _contracted(edges: DataFrame) -> DataFrame:
+    while True:
         edges = materialize(_small_star(_large_star(edges)))
-    return edges
+        if _is_star_forest(edges):
+            return edges
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:

@@ -64,13 +64,20 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._locate(name), target):
             raise FileExistsError(self.path(new_name))
 
-    def make_scratch(self) -> str:
-        """Make a new, empty subfolder that goes away when the application ends, and return its URI."""
-        name = f"scratch-{uuid4().hex}"
-        made_here = self._locate(name)
-        self._fs.mkdirs(made_here)
-        self._fs.deleteOnExit(made_here)
-        return self.path(name)
-
     def _locate(self, name: str):
         return self._new_path(self.path(name))
+
+
+class ScratchFolder(Folder):
+    """A new, empty subfolder that goes away when it is discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self._made_here = self._new_path(self.uri)
+        self._fs.mkdirs(self._made_here)
+        self._fs.deleteOnExit(self._made_here)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._made_here, True)
+        self._fs.cancelDeleteOnExit(self._made_here)

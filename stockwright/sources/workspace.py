@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.sources.files import Folder
+from stockwright.sources.files import ScratchFolder
 
 _SETTING = "spark.checkpoint.dir"
+_MADE_IN_BLOCK: ContextVar[list[ScratchFolder]] = ContextVar("scratch folders of the innermost block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,20 +36,49 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_scratch()
+    """A new, empty folder inside the shared one. It lasts as long as the application, or an ``own_scratch`` block."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _MADE_IN_BLOCK.get([]).append(folder)
+    return folder.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that several steps read.
 
     A written table cuts the lineage as a checkpoint does. Unlike a checkpoint it is read column by
-    column, and the planner learns its true size. It lasts as long as the application.
+    column, and the planner learns its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def own_scratch() -> Iterator[None]:
+    """A block whose scratch tables are removed when it ends. No frame that reads them may be used after it."""
+    made: list[ScratchFolder] = []
+    outside = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(outside)
+        for folder in made:
+            folder.discard()
+
+
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes an operator on a frame store its result, and remove the scratch tables of its steps."""
+
+    @wraps(operator)
+    def tidy(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with own_scratch():
+            return _written(operator(rows, *arguments, **options), folder)
+
+    return tidy
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @cache
