@@ -11,11 +11,13 @@ from __future__ import annotations
 from itertools import count, pairwise
 
 import numpy as np
+import pandas as pd
 
-from stockwright.llm.arrays import Ragged, bounds_of, changes, mix
+from stockwright.llm.arrays import Ragged, bounds_of, changes, mix, run_bounds
 from stockwright.llm.texts import Words, lower_ascii, shingles
 
 _ATTEMPTS_AT_ONCE = 16
+_SHINGLES_AT_ONCE = 512
 
 
 def shingle_sets(texts: Ragged, size: int) -> Ragged:
@@ -60,3 +62,24 @@ def overlaps(sets: Ragged, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     members = np.split(sets.values, sets.bounds[1:-1])
     sizes = [len(np.intersect1d(members[one], members[other], assume_unique=True)) for one, other in zip(ones, others)]
     return np.array(sizes, np.int64)
+
+
+def overlaps_across(sets: Ragged, groups: np.ndarray) -> np.ndarray:
+    """A matrix of the sets' intersection sizes that is exact for sets of different groups, and too low otherwise.
+
+    Only the shingles that several groups hold take part, as columns of zeros and ones that are multiplied out.
+    """
+    (members, distinct), owners = pd.factorize(sets.values), sets.owners
+    some_group, is_contested = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    some_group[members] = groups[owners]
+    is_contested[members[some_group[members] != groups[owners]]] = True
+    entries = (np.cumsum(is_contested)[members] * len(sets) + owners)[is_contested[members]]
+    columns, owners = np.divmod(np.sort(entries), len(sets))
+
+    sizes = np.zeros((len(sets), len(sets)), np.int64)
+    for first, end in pairwise(run_bounds(columns // _SHINGLES_AT_ONCE)):
+        holders, rows = np.unique(owners[first:end], return_inverse=True)
+        held = np.zeros((len(holders), _SHINGLES_AT_ONCE), np.float32)
+        held[rows, columns[first:end] % _SHINGLES_AT_ONCE] = 1
+        sizes[np.ix_(holders, holders)] += (held @ held.T).astype(np.int64)
+    return sizes

@@ -3,10 +3,11 @@
 Documents with the same set are one from the start. The others fall into a bucket for each band of their
 signature. A bucket is never expanded into pairs: its members are compared with its centre only, as a star.
 
-Two members may match each other and not the centre. So a bucket stays open as long as its other members
-belong to different groups, and gets new centres. Members of one group are not compared, no pair is compared
-twice, and a document that shares too little with other groups, such as one common passage, leaves its
-crowded buckets at once. Nothing is capped: any two similar documents that share a bucket end in one group.
+Two members may match each other and not the centre, so a bucket is still open if its other members then belong
+to different groups. The open buckets around one group form a neighbourhood, which is settled exactly in tiles
+of bounded size that report groups, not pairs. Members of that group are not compared again, and a document that
+shares too little with others, such as one common passage, leaves a crowded neighbourhood beforehand. Nothing
+is capped: any two similar documents that share a bucket end in one group.
 """
 
 from __future__ import annotations
@@ -17,19 +18,21 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named
 from stockwright.llm.arrays import Ragged
-from stockwright.llm.components import component_roots
-from stockwright.llm.minhash import band_buckets, overlaps, shingle_sets
+from stockwright.llm.components import component_roots, unite
+from stockwright.llm.minhash import band_buckets, overlaps, overlaps_across, shingle_sets
 from stockwright.llm.texts import Columns, column, map_texts, pieces
 from stockwright.operators.joins import lookup_join
-from stockwright.sources.workspace import materialize
+from stockwright.sources.workspace import leaves_only_its_result, materialize
 
-# A bucket that stays open gets this many times as many centres as it had before.
-_MORE_CENTRES = 16
+# Up to this many ids, some 100 MB, are broadcast to pick their texts. More are joined by a shuffle.
+_BROADCAST_IDS = 4_000_000
+# A tile holds two cells. A document weighs its shingles and this many more, which bounds their number too.
+_DOCUMENT_WEIGHT = 512
 
 
 @dataclass(frozen=True)
@@ -50,16 +53,26 @@ class Similarity:
         if min(self.min_percent, self.shingle, self.bands, self.rows) < 1 or self.min_percent > 100:
             raise ValueError(f"all settings must be positive, and min_percent at most 100: {self}")
 
+    def holds(self, overlap, both_sizes):
+        """Whether two sets with that overlap and those added sizes are similar, for arrays and columns alike."""
+        return 100 * overlap >= self.min_percent * (both_sizes - overlap)
 
+
+@leaves_only_its_result
 def group_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    cell_shingles: int = 1 << 19,
 ) -> DataFrame:
     """For each integer id: ``n_shingles``, the smallest id of its group as ``component_id``, and ``kept``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is
     one shingle; a null or blank text has none and stays alone. Long texts count in full. Rows without an id are
     left out. Rows that share an id are one document, for which the text with the most shingles stands. Other
-    columns are ignored, and an empty frame gives an empty result.
+    columns are ignored, and an empty frame gives an empty result. ``cell_shingles`` bounds what a task holds.
     """
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
@@ -67,10 +80,14 @@ def group_near_duplicates(
     documents = materialize(_with_originals(sketches))
 
     originals = documents.where("doc_id = original AND n_shingles > 0").select("doc_id", "text_hash")
-    members = _shared_buckets(sketches.join(originals, ["doc_id", "text_hash"], "left_semi"))
-    compared = materialize(originals.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    texts = texts.join(compared, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    roots = _link_buckets(members, materialize(texts.drop("text_hash")), similarity)
+    spokes = _stars(sketches.join(originals, ["doc_id", "text_hash"], "left_semi"))
+    edges = materialize(spokes.select("centre", "doc_id").distinct())
+    compared = _texts_at(edges, texts, originals)
+    roots = component_roots(_confirmed(edges, compared, similarity))
+
+    neighbours = _neighbourhoods(spokes, roots)
+    if not neighbours.isEmpty():
+        roots = component_roots(roots.union(_settled(neighbours, compared, similarity, cell_shingles)))
 
     grouped = lookup_join(documents, roots.withColumnRenamed("node", "original"), ["original"], spread_by="doc_id")
     return grouped.selectExpr(
@@ -100,92 +117,91 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     return joined.selectExpr("doc_id", "text_hash", "n_shingles", "coalesce(first, doc_id) AS original")
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of the buckets that have more than one."""
+def _stars(sketches: DataFrame) -> DataFrame:
+    """Each member of a bucket but its ``centre``: the smallest set, which a common passage fills most."""
     members = sketches.selectExpr("explode(buckets) AS bucket", "doc_id", "n_shingles")
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(lookup_join(members, shared, ["bucket"], "inner", spread_by="doc_id"))
-
+    members = materialize(lookup_join(members, shared, ["bucket"], "inner", spread_by="doc_id"))
+    centres = members.groupBy("bucket").agg(*named(centre="min(struct(n_shingles, doc_id)).doc_id"))
+    return materialize(lookup_join(members, centres, ["bucket"], "inner", spread_by="doc_id").where("doc_id <> centre"))
 
-def _link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare stars until no bucket is open, and return each linked ``node`` with its ``root``.
 
-    A member's ``overlap_bound`` is the most that it can share with a member of another group.
-    """
-    members = members.selectExpr("*", "n_shingles AS overlap_bound", "doc_id AS root", "1L AS group_size")
-    compared = members.sparkSession.createDataFrame([], "one BIGINT, other BIGINT, similar BOOLEAN").limit(0)
-    stars = 1
-    while True:
-        # Outsiders go first: once they have met a large group, that group's members need not meet each other.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("group_size", "n_shingles", "doc_id"))
-        centres = materialize(members.withColumn("turn", turn).where(f"turn <= {stars}"))
-        edges = _star_edges(members, centres, similarity).join(compared, ["one", "other"], "left_anti")
-        compared = compared.union(materialize(_confirm(materialize(edges), texts, similarity)))
-        roots = component_roots(compared.where("similar").select("one", "other"))
-
-        members = _open_buckets(_regrouped(members.join(centres, ["bucket", "doc_id"], "left_anti"), roots))
-        if members.isEmpty():
-            return roots
-        texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        stars *= _MORE_CENTRES
-        members = _tightened(members, f"bucket_size > {stars}", texts, similarity)
-
-
-def _star_edges(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a centre and a member of another group whose sizes allow a link."""
-    hubs = centres.selectExpr("bucket", "struct(doc_id, n_shingles, overlap_bound, root) AS centre")
-    enough = _is_similar("least(overlap_bound, centre.overlap_bound)", "n_shingles + centre.n_shingles", similarity)
-    return (
-        lookup_join(members, hubs, ["bucket"], "inner", spread_by="doc_id")
-        .where(f"root <> centre.root AND {enough}")
-        .selectExpr("least(doc_id, centre.doc_id) AS one", "greatest(doc_id, centre.doc_id) AS other")
-        .distinct()
-    )
+def _texts_at(edges: DataFrame, texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The text of each document at either end of an edge."""
+    ids = materialize(edges.selectExpr("explode(array(centre, doc_id)) AS doc_id").distinct())
+    picked = texts.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")
+    standing = picked.join(originals, ["doc_id", "text_hash"], "left_semi")
+    return materialize(standing.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
 
 
-def _is_similar(overlap: str, both_sizes: str, similarity: Similarity) -> str:
-    return f"100 * {overlap} >= {similarity.min_percent:d} * ({both_sizes} - {overlap})"
+def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The edges whose full sets are similar. Texts travel, as they are smaller than their sets."""
 
-
-def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each edge with whether the full sets are ``similar``. Texts travel, as they are smaller than their sets."""
-
-    def measure(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(given, ["one_text", "other_text"]):
-            distinct = pa.concat_arrays([piece["one_text"], piece["other_text"]]).dictionary_encode()
+    def confirm(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(given, ["centre_text", "text"]):
+            distinct = pa.concat_arrays([piece["centre_text"], piece["text"]]).dictionary_encode()
             sets = shingle_sets(Ragged.from_bytes(distinct.dictionary), similarity.shingle)
             ones, others = distinct.indices.to_numpy().reshape(2, -1)
-            sizes = {"overlap": overlaps(sets, ones, others), "both_sizes": sets.lengths[ones] + sets.lengths[others]}
-            yield pa.record_batch({"one": piece["one"], "other": piece["other"], **sizes})
-
-    for end, far_end in (("other", "one"), ("one", "other")):
-        edges = lookup_join(edges, texts.toDF(end, f"{end}_text"), [end], "inner", spread_by=far_end)
-    measured = edges.mapInArrow(measure, "one BIGINT, other BIGINT, overlap BIGINT, both_sizes BIGINT")
-    return measured.selectExpr("one", "other", f"{_is_similar('overlap', 'both_sizes', similarity)} AS similar")
+            is_similar = similarity.holds(overlaps(sets, ones, others), sets.lengths[ones] + sets.lengths[others])
+            yield piece.select(["centre", "doc_id"]).filter(is_similar)
+
+    # A document has at most an edge for each band as a member, but any number as a centre.
+    spokes = edges.join(texts, "doc_id")
+    paired = lookup_join(spokes, texts.toDF("centre", "centre_text"), ["centre"], "inner", spread_by="doc_id")
+    return paired.mapInArrow(confirm, "centre BIGINT, doc_id BIGINT")
+
+
+def _neighbourhoods(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the open buckets with their ``root``, gathered ``around`` each bucket's largest group."""
+    rooted = spokes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = materialize(rooted.selectExpr("bucket", "doc_id", "n_shingles", "coalesce(root, doc_id) AS root"))
+    groups = members.groupBy("bucket", "root").count()
+    buckets = groups.groupBy("bucket").agg(*named(around="max(struct(count, root)).root", groups="count(*)"))
+    still_open = lookup_join(members, buckets.where("groups > 1"), ["bucket"], "inner", spread_by="doc_id")
+    return materialize(still_open.select("around", "doc_id", "n_shingles", "root").distinct())
+
+
+def _settled(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
+    """Links that join all those groups of a neighbourhood which hold a similar pair between them."""
+
+    def settle(tile: pa.Table) -> pa.Table:
+        sets = shingle_sets(Ragged.from_bytes(tile["text"]), similarity.shingle)
+        roots, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
+        is_similar = similarity.holds(overlaps_across(sets, groups), sets.lengths[:, None] + sets.lengths)
+        ones, others = np.nonzero(np.triu(is_similar))
+        joined = roots[unite(np.arange(len(roots)), groups[ones], groups[others])]
+        return pa.table({"node": roots, "root": joined}).filter(roots != joined)
+
+    sized = _with_cell_counts(neighbours, cell_shingles)
+    if not (crowd := sized.where("outer_cells > 1")).isEmpty():
+        thinned = sized.where("outer_cells = 1").union(_hopeful(crowd, texts, similarity))
+        sized = _with_cell_counts(thinned, cell_shingles)
+    cell = "if(root = around, pmod(hash(doc_id), inner_cells), inner_cells + pmod(hash(doc_id), outer_cells))"
+    partners = "sequence(if(root = around, inner_cells, 0), inner_cells + outer_cells - 1)"
+    return (
+        sized.join(texts, "doc_id")
+        .selectExpr("around", "root", "text", f"{cell} AS cell", f"explode({partners}) AS partner")
+        .where("cell <> partner")
+        .selectExpr("around", "least(cell, partner) AS one", "greatest(cell, partner) AS other", "root", "text")
+        .groupBy("around", "one", "other")
+        .applyInArrow(settle, "node BIGINT, root BIGINT")
+    )
 
 
-def _regrouped(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members with the root and the size of the group that they now belong to."""
-    sizes = roots.groupBy("root").agg(*named(group_size="count(*) + 1"))
-    linked = lookup_join(roots, sizes, ["root"], spread_by="node").unionByName(sizes.withColumn("node", F.col("root")))
-    joined = members.drop("root", "group_size").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    groups = ["coalesce(root, doc_id) AS root", "coalesce(group_size, 1) AS group_size"]
-    return joined.selectExpr("bucket", "doc_id", "n_shingles", "overlap_bound", *groups)
+def _with_cell_counts(neighbours: DataFrame, cell_shingles: int) -> DataFrame:
+    """Add into how many cells a neighbourhood's own group and its other members are cut, and its ``smallest`` set."""
 
+    def cells(condition: str) -> str:
+        return f"ceil(sum(if({condition}, n_shingles + {_DOCUMENT_WEIGHT}, 0)) / {cell_shingles:d})"
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one group, with the ``bucket_size``."""
-    members = materialize(members)
-    buckets = members.groupBy("bucket").agg(*named(bucket_size="count(*)", is_open="min(root) < max(root)"))
-    still_open = buckets.where("is_open").drop("is_open")
-    return materialize(lookup_join(members, still_open, ["bucket"], "inner", spread_by="doc_id"))
+    members = neighbours.select("around", "doc_id", "n_shingles", "root")
+    counts = {"inner_cells": f"greatest({cells('root = around')}, 1)", "outer_cells": cells("root <> around")}
+    sizes = members.groupBy("around").agg(*named(**counts, smallest="min(n_shingles)")).where("outer_cells > 0")
+    return materialize(lookup_join(members, sizes, ["around"], "inner", spread_by="doc_id"))
 
 
-def _tightened(members: DataFrame, is_crowded: str, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """In crowded buckets, bound each member's overlap by its shingles that another group there holds too."""
-    crowd = members.where(is_crowded)
-    if crowd.isEmpty():
-        return members
+def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be similar to one of another group, if it held all the shingles that any of them does."""
 
     def listed(some: Ragged) -> Columns:
         sets = shingle_sets(some, similarity.shingle)
@@ -196,7 +212,6 @@ def _tightened(members: DataFrame, is_crowded: str, texts: DataFrame, similarity
     held = sets.selectExpr("doc_id", "root", "explode(shingles) AS shingle")
     contested = held.groupBy("shingle").agg(*named(is_shared="min(root) < max(root)")).where("is_shared")
     shared = lookup_join(held.drop("root"), contested, ["shingle"], "inner", spread_by="doc_id")
-    bounds = shared.groupBy("doc_id").agg(*named(overlap_bound="count(*)"))
-    hopeful = crowd.drop("overlap_bound").join(bounds, "doc_id")
-    hopeful = hopeful.where(_is_similar("overlap_bound", "n_shingles + overlap_bound", similarity))
-    return materialize(members.where(f"NOT ({is_crowded})").unionByName(hopeful))
+    bounded = crowd.join(shared.groupBy("doc_id").agg(*named(shared="count(*)")), "doc_id")
+    could_link = similarity.holds(F.col("shared"), F.col("n_shingles") + F.greatest("shared", "smallest"))
+    return materialize(bounded.where(could_link).select(*crowd.columns))

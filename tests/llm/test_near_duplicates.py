@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, near_duplicate_rows,
 from tests.support import assert_same_rows
 
 
-def test_against_all_pairs(spark, as_if_large):
+@pytest.mark.parametrize("cell_shingles", [1 << 19, 6000])
+def test_against_all_pairs(spark, as_if_large, cell_shingles):
     chance = random.Random(1)
     original, passage, link = prose(chance, 150), prose(chance, 60), prose(chance, 120)
     borderline = [edited(chance, original, chance.randint(2, 5)) for _ in range(150)]
@@ -25,7 +26,8 @@ def test_against_all_pairs(spark, as_if_large):
     texts = [" ".join(words) for words in [*borderline, *sharing_a_passage, *chain, *[passage[:30]] * 100]]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two\nwords", "two words more", "é"]
     rows = list(zip(chance.sample(range(-100, 2000), len(texts)), texts))
-    assert_same_rows(group_near_duplicates(documents(spark, rows)).collect(), near_duplicate_rows(rows))
+    grouped = group_near_duplicates(documents(spark, rows), cell_shingles=cell_shingles)
+    assert_same_rows(grouped.collect(), near_duplicate_rows(rows))
 
 
 def test_three_quarters_link_and_long_texts_count_in_full(spark):
