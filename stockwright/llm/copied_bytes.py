@@ -77,9 +77,9 @@ class _CopyFinder:
         for part in batches(np.add.reduceat(excerpts.texts.lengths[members], bounds[:-1]), _INDEX_BYTES):
             entries = np.arange(bounds[part.start], bounds[part.stop])
             earlier, later = entries[~is_later[entries]], entries[is_later[entries]]
-            index = RunLengthIndex(excerpts.texts.take(members[earlier]), sections[earlier])
+            index = RunLengthIndex(excerpts.texts.take(members[earlier]), sections[earlier] - part.start)
             patterns = excerpts.texts.take(members[later])
-            lengths = index.matching_statistics(patterns, sections[later])
+            lengths = index.matching_statistics(patterns, sections[later] - part.start)
             # A match that is shorter than the one before it is only that one's tail.
             places = np.flatnonzero((lengths >= self.window) & (lengths >= np.roll(lengths, 1)))
             owners = patterns.owners_at(places)

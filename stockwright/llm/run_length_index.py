@@ -13,33 +13,34 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from stockwright.llm.arrays import Ragged, changes, common_prefixes, run_bounds
 
-# Symbols take nine bits: 0 lies beyond the end, 1 ends a text, and the bytes follow.
-_SYMBOL_BITS, _SEPARATOR, _FIRST_BYTE = 9, 1, 2
+# Symbols take nine bits: the end of a section, the end of any other text, and then the bytes.
+_SYMBOL_BITS = 9
+_SECTION_END, _TEXT_END, _FIRST_BYTE = range(3)
 _ROW_BITS = 32
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 class RunLengthIndex:
-    """An index of short texts in numbered sections. A pattern is matched against the texts of one section."""
+    """An index of short texts in ascending sections. A pattern is matched against the texts of one section."""
 
     def __init__(self, texts: Ragged, sections: np.ndarray):
-        text = np.insert(texts.values.astype(np.int16) + _FIRST_BYTE, texts.bounds[1:], _SEPARATOR)
+        ends = np.where(np.roll(changes(sections), -1), _SECTION_END, _TEXT_END)
+        text = np.insert(texts.values.astype(np.int16) + _FIRST_BYTE, texts.bounds[1:], ends)
         longest = int(texts.lengths.max())
         self._text_from = sliding_window_view(np.pad(text, (0, longest)), longest)
 
-        suffixes = suffix_array(text)
         section_at = np.repeat(sections.astype(np.int64), texts.lengths + 1)
-        rows = np.sort(section_at[suffixes] << _ROW_BITS | np.arange(len(text)))
-        suffixes = suffixes[rows & (1 << _ROW_BITS) - 1]
-        transform = rows >> _ROW_BITS << _SYMBOL_BITS | text[suffixes - 1]
+        suffixes = suffix_array(text, section_at)
+        transform = section_at << _SYMBOL_BITS | text[suffixes - 1]
 
         # In the order of symbol and row, the runs map to consecutive rows of the first column.
-        bounds = run_bounds(transform)
-        keys = transform[bounds[:-1]] << _ROW_BITS | bounds[:-1]
-        order = np.argsort(keys)
-        self._keys, self._first_rows, self._last_rows = keys[order], bounds[order], bounds[order + 1] - 1
+        first_column = np.sort(transform << _ROW_BITS | np.arange(len(text)))
+        bounds = run_bounds(first_column - np.arange(len(text)))
+        self._keys = first_column[bounds[:-1]]
+        self._first_rows, self._last_rows = self._keys & _ROW_MASK, first_column[bounds[1:] - 1] & _ROW_MASK
         self._symbols = self._keys >> _ROW_BITS
         self._first_samples, self._last_samples = suffixes[self._first_rows], suffixes[self._last_rows]
-        self._shifts = np.cumsum(self._last_rows - self._first_rows + 1) - 1 - self._last_rows
+        self._shifts = bounds[:-1] - self._first_rows
 
     @property
     def runs(self) -> int:
@@ -91,22 +92,28 @@ class RunLengthIndex:
         )
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The suffixes of positive nine-bit symbols in order, by doubling the prefixes of those still tied."""
-    size, depth = len(text), 63 // _SYMBOL_BITS
-    padded, keys = np.pad(text, (0, depth)).astype(np.int64), np.zeros(size, np.int64)
+def suffix_array(text: np.ndarray, sections: np.ndarray) -> np.ndarray:
+    """The suffixes of each section in order, by doubling the prefixes of those still tied.
+
+    The symbols take nine bits, and each section ends with one that it has nowhere else.
+    """
+    size, place_bits = len(text), len(text).bit_length()
+    depth = (63 - place_bits - int(sections[-1]).bit_length()) // _SYMBOL_BITS
+    padded, keys, rows = np.pad(text, (0, depth)), sections.copy(), np.arange(size)
     for ahead in range(depth):
         keys <<= _SYMBOL_BITS
         keys |= padded[ahead : ahead + size]
-    order, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
-    rows = suffixes = np.arange(size)
+    # With the place packed into the key a plain sort will do, which is several times faster than an argsort.
+    keys = np.sort(keys << place_bits | rows)
+    order, keys, ranks = keys & (1 << place_bits) - 1, keys >> place_bits, np.empty(size, np.int64)
+    suffixes = order
     while len(rows):
-        by_key = np.argsort(keys)
-        order[rows] = suffixes = suffixes[by_key]
-        is_first = changes(keys[by_key])
-        ranks[suffixes] = np.maximum.accumulate(rows * is_first) + 1
+        is_first = changes(keys)
+        ranks[suffixes] = np.maximum.accumulate(rows * is_first)
         tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
         rows, suffixes = rows[tied], suffixes[tied]
-        keys = ranks[suffixes] << _ROW_BITS | ranks[np.minimum(suffixes + depth, size)]
-        depth *= 2
+        keys = ranks[suffixes] << _ROW_BITS | ranks[suffixes + depth]
+        by_key = np.argsort(keys)
+        keys, suffixes, depth = keys[by_key], suffixes[by_key], 2 * depth
+        order[rows] = suffixes
     return order

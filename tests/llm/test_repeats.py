@@ -100,8 +100,10 @@ def test_the_text_is_shuffled_once(spark, operator):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=80))
-def test_suffix_array(text):
-    assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+def test_suffix_array(symbols):
+    text, sections = [*symbols, 0] * 2, np.repeat([0, 1], len(symbols) + 1)
+    expected = sorted(range(len(text)), key=lambda start: (sections[start], text[start:]))
+    assert suffix_array(np.array(text), sections).tolist() == expected
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -115,7 +117,7 @@ def test_matching_statistics(texts, patterns):
         return max(size for size in range(len(rest) + 1) if any(rest[:size] in text for text in known))
 
     expected = [longest(own, text.encode()[at:]) for own, text in patterns for at in range(len(text.encode()))]
-    assert RunLengthIndex(*arrays(texts)).matching_statistics(*arrays(patterns)).tolist() == expected
+    assert RunLengthIndex(*arrays(sorted(texts))).matching_statistics(*arrays(patterns)).tolist() == expected
 
 
 def test_copies_add_no_runs_to_the_index():
