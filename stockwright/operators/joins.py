@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.sources.sizes import is_broadcast, is_small, scanned_bytes
 
+# A key that is not among this many hottest ones holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
 # Pieces land in partitions at random, so they are cut smaller than one.
 _PIECES_PER_PARTITION = 4
@@ -64,10 +65,12 @@ def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """An expression for the number of pieces into which a row's key is cut; None if no key needs cutting.
 
     An estimate, which only steers where rows go. A key that it misses is still joined in full, unsalted.
+    Rows of unknown size are all counted, as no sample of them is sure to be large enough.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probed = rows.sample(min(1.0, partitions * _PROBED_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)), seed=0)
+    size, enough = scanned_bytes(rows), partitions * _PROBED_BYTES_PER_PARTITION
+    probed = rows if size is None or size <= enough else rows.sample(enough / size, seed=0)
     frequent, row_count = probed.selectExpr(f"approx_top_k({key_hash}, {_SALTED_KEYS})", "count(*)").first()
     piece = max(1.0, row_count / (partitions * _PIECES_PER_PARTITION))
     hot = {f"{key}L": f"{math.ceil(count / piece)}L" for key, count in frequent if count > piece}

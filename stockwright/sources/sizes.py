@@ -8,25 +8,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of all the files that a frame reads."""
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of all the files that a frame reads; None if a source, such as a database, does not state one."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(scans.apply(place)) for place in range(scans.size()))
+    sizes = [_bytes(scans.apply(place)) for place in range(scans.size())]
+    return None if _settings(rows).defaultSizeInBytes() in sizes else sum(sizes)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that a frame reads is within the session's broadcast threshold."""
-    return scanned_bytes(rows) <= _broadcast_threshold(rows)
+    """Whether all that a frame reads is known to be within the session's broadcast threshold."""
+    size = scanned_bytes(rows)
+    return size is not None and size <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast the frame in a join, so that the other side is not shuffled."""
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(rows)
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

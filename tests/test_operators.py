@@ -15,6 +15,7 @@ from stockwright.operators.components import connected_components
 from stockwright.operators.joins import lookup_join, pair_join
 from stockwright.operators.quantiles import with_quantiles
 from stockwright.operators.ranking import running_totals
+from stockwright.sources.sizes import scanned_bytes
 from tests.support import TODAY, assert_same_rows, days_ago, physical_plan
 
 
@@ -36,8 +37,12 @@ def many_partitions(as_if_large, configure):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("how", ["left", "inner", "right"])
-def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize("size_is_known", [True, False])
+def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how, size_is_known):
     rows = skewed(spark, 6000)
+    if not size_is_known:
+        rows = spark.createDataFrame(rows.collect(), rows.schema)
+    assert (scanned_bytes(rows) is not None) == size_is_known
     lookup = spark.createDataFrame([(key, str(key)) for key in [None, 0, *range(0, 60, 2)]], "key BIGINT, text STRING")
     joined = lookup_join(rows, lookup, ["key"], how)
     assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
