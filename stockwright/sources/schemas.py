@@ -47,6 +47,12 @@ SCHEMAS = {
     "sku_promotion_info": """
         id BIGINT, sku_no STRING, promotion_start_date DATE, promotion_end_date DATE,
         plan_discount_amount DECIMAL(18,2), plan_discount_count BIGINT, estimated_increment BIGINT""",
+    "warehouse_route_info": """
+        id BIGINT, country STRING, store_name STRING, physical_warehouse_name STRING, route_rank BIGINT""",
+    "exchange_rate_info": """
+        id BIGINT, rate_date DATE, currency STRING, rate DECIMAL(18,8)""",
+    "purchase_budget_info": """
+        id BIGINT, budget_month DATE, category_name STRING, budget_amount DECIMAL(18,2), budget_status STRING""",
     "forecast_uploads": """
         upload_id BIGINT, submitted_at TIMESTAMP_NTZ, forecast_type STRING, batch_id STRING,
         replace_batch BOOLEAN, source_file STRING, headers ARRAY<STRING>""",

@@ -1,4 +1,4 @@
-"""Read-only access to the twelve source tables."""
+"""Read-only access to the source tables."""
 
 from __future__ import annotations
 
@@ -39,6 +39,9 @@ class Tables:
     shipments = _table("shipping_order_info")
     purchases = _table("purchase_order_info")
     promotions = _table("sku_promotion_info")
+    routes = _table("warehouse_route_info")
+    exchange_rates = _table("exchange_rate_info")
+    budgets = _table("purchase_budget_info")
     uploads = _table("forecast_uploads")
     sheet_rows = _table("forecast_sheet_rows")
 

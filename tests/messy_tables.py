@@ -52,7 +52,7 @@ _HEADERS = ["销售小组", "SKU", "月份", "预测销量", "建议补货量",
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all twelve source tables."""
+    """Rows for all source tables."""
     rng = random.Random(seed)
 
     def one_of(values):
@@ -199,6 +199,25 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             estimated_increment=number(-5, 20),
         ),
         **_messy_uploads(rng),
+        "warehouse_route_info": table(
+            14,
+            country=one_of(["US", "us", "FR"]),
+            store_name=one_of([*_STORES, None, None]),
+            physical_warehouse_name=one_of([*_WAREHOUSES[:4], "not yet stocked"]),
+            route_rank=number(1, 3),
+        ),
+        "exchange_rate_info": table(
+            50,
+            rate_date=lambda: dated(rng.choice([40, 100]), -10, 5)(),
+            currency=one_of(["USD", "EUR", "CNY", "usd"]),
+            rate=one_of(["1", "0.14285714", "1.125", "0.0001", "0", "-1"]),
+        ),
+        "purchase_budget_info": table(
+            40,
+            budget_month=lambda: dated(60, -240)().replace(day=1),
+            budget_amount=money(-5, 30),
+            budget_status=one_of(["APPROVED", "APPROVED", "DRAFT", "WITHDRAWN"]),
+        ),
     }
 
 

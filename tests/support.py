@@ -15,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from stockwright.sources.schemas import SCHEMAS
@@ -32,6 +33,7 @@ _ARROW_TYPES = {
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "DECIMAL(18,2)": pa.decimal128(18, 2),
+    "DECIMAL(18,8)": pa.decimal128(18, 8),
     "DECIMAL(9,2)": pa.decimal128(9, 2),
     "ARRAY<STRING>": pa.list_(pa.string()),
 }
@@ -40,6 +42,8 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def sample_data(name: str) -> str:
     """The folder of one size of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
