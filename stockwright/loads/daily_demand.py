@@ -11,24 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import moment
 from stockwright.operators.measures import keyed
-from stockwright.sources.by_month import replace_months, stored_months
-from stockwright.sources.store import TableStore
+from stockwright.sources.partitions import by_month
+from stockwright.sources.store import Load, TableStore
 from stockwright.sources.tables import Source, open_tables
-from stockwright.sources.workspace import output_folder
+from stockwright.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 _NEVER_SYNCED = datetime(1970, 1, 1)
+_MONTHS = by_month("sales_date")
+# A set of line ids is a row for each block of 64 consecutive ones, with a bit for each.
+_ID_BITS = {"block": "shiftright(id, 6)", "bit": "shiftleft(1L, int(id & 63))"}
 
 
 class DailyDemand:
     """Lines, quantity and amount per day and SKU, with the first and last load that added to them.
 
-    The table remembers the sync time up to which it is complete. A load reads only the lines synced
-    since then, and rewrites only the months in which they were sold.
+    The table remembers the id of every line that it has merged. So a line counts exactly once, whenever it
+    turns up and whatever sync time it bears. A load rewrites only the months in which its lines were sold.
     """
 
     TABLE = "daily_demand"
+    MERGED_IDS = "merged_ids"
     SCHEMA = """
         sales_date DATE, sku_no STRING, line_count BIGINT, sales_qty BIGINT,
         sales_amount DECIMAL(28,2), first_load INT, last_load INT"""
@@ -36,25 +40,40 @@ class DailyDemand:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def merge(self, sales: DataFrame, synced_through: datetime) -> bool:
-        """Bring the table up to a sync time; False if it is already there.
+    def merge(self, lines: DataFrame, synced_through: datetime) -> bool:
+        """Merge those of the lines that are new, as the load of a period that ends at ``synced_through``.
 
-        Lines without a sync time belong to the first load.
+        False, and nothing changes, if no line is new and that period has had its load.
         """
-        load = self.store.begin(synced_through.isoformat())
-        is_new = f"synced_at <= {moment(synced_through)}"
-        if load.previous_id is None:
-            is_new += " OR synced_at IS NULL"
-        elif (complete_through := datetime.fromisoformat(load.previous_id)) < synced_through:
-            is_new += f" AND synced_at > {moment(complete_through)}"
-        else:
+        load = self.store.begin()
+        new_ids = materialize(self._new_ids(lines))
+        first_block, last_block = new_ids.selectExpr("min(block)", "max(block)").first()
+        position = max(load.position or "", synced_through.isoformat())
+        if first_block is not None:
+            in_range = lines.where(f"id BETWEEN {first_block << 6} AND {last_block << 6 | 63}")
+            self._add(load, in_range.select("*", *named(**_ID_BITS)).join(new_ids, "block").where("bits & bit <> 0"))
+            load.append(self.MERGED_IDS, new_ids)
+        elif position == load.position:
             return False
+        load.position = position
+        load.commit()
+        return True
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished load."""
+        return self.store.read(self.TABLE, self.SCHEMA)
+
+    def _new_ids(self, lines: DataFrame) -> DataFrame:
+        merged = self.store.read(self.MERGED_IDS, "block BIGINT, bits BIGINT")
+        both = lines.select(*named(**_ID_BITS)).unionByName(merged, allowMissingColumns=True)
+        return both.groupBy("block").agg(*named(bits="bit_or(bit) & ~coalesce(bit_or(bits), 0)")).where("bits <> 0")
 
+    def _add(self, load: Load, lines: DataFrame) -> None:
         key = ("sales_date", "sku_no")
-        lines = keyed(sales.where(is_new), *key).select(*key, "sales_qty", "sales_amount")
-        new = lines.selectExpr("*", "1L AS line_count", f"{load.version} AS first_load", f"{load.version} AS last_load")
+        loads = [f"{load.version} AS first_load", f"{load.version} AS last_load"]
+        new = keyed(lines, *key).selectExpr(*key, "sales_qty", "sales_amount", "1L AS line_count", *loads)
         merged = (
-            new.unionByName(stored_months(load, self.TABLE, new, "sales_date"))
+            new.unionByName(_MONTHS.stored(load, self.TABLE, new))
             .groupBy(*key)
             .agg(
                 *totals("line_count", "sales_qty"),
@@ -65,27 +84,23 @@ class DailyDemand:
                 ),
             )
         )
-        replace_months(load, self.TABLE, merged, "sales_date")
-        load.commit()
-        return True
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished load."""
-        return self.store.read(self.TABLE, self.SCHEMA)
+        _MONTHS.replace(load, self.TABLE, merged)
 
 
 def daily_demand_merge(
     spark: SparkSession, source: Source, state_dir: str | None = None, cuts: Sequence[int] = (30, 7, 0)
 ) -> DataFrame:
-    """Merge all sales that synced since the last run into the daily demand table, and return the table.
+    """Merge all sales lines that the daily demand table does not hold yet, and return the table.
 
-    The backlog goes in as one load per cut, in days before the last sync, so that a failure loses
-    little work. The last load is then offered again: only a table that has recorded it turns it down.
+    The backlog goes in as one load per cut, in days before the last sync, so that a failure loses little
+    work; lines without a sync time belong to the first. The last load is then offered again, and turned down.
     """
     sales = open_tables(spark, source).sales
     demand = DailyDemand(spark, output_folder(spark, state_dir, "demand"))
     last_sync = sales.selectExpr("max(synced_at)").first()[0] or _NEVER_SYNCED
-    ends = sorted(last_sync - timedelta(days=days) for days in cuts)
-    for end in [*ends, ends[-1]]:
-        log.info("sales synced through %s: %s", end, "merged" if demand.merge(sales, end) else "already merged")
+    ends = sorted({last_sync - timedelta(days=days) for days in (*cuts, 0)})
+    starts = ["OR synced_at IS NULL", *[f"AND synced_at > {moment(end)}" for end in ends]]
+    loads = [(sales.where(f"synced_at <= {moment(end)} {start}"), end) for start, end in zip(starts, ends)]
+    for lines, end in [*loads, loads[-1]]:
+        log.info("sales synced through %s: %s", end, "merged" if demand.merge(lines, end) else "already merged")
     return demand.read()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named, totals
-from stockwright.sources.by_month import append_months
-from stockwright.sources.extract import read_extract
+from stockwright.sources.extract import extract_files, read_extract
+from stockwright.sources.partitions import by_month
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.store import TableStore
 from stockwright.sources.workspace import materialize
@@ -18,6 +18,7 @@ class SalesArchive:
 
     TABLE = "sales"
     QUARANTINE = "sales_quarantine"
+    LOADED_FILES = "loaded_files"
 
     _OUTCOME = """
         CASE
@@ -32,15 +33,24 @@ class SalesArchive:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def load_extract(self, path: str) -> bool:
-        """Load the extract at ``path``, parsing its text once; False if that path was loaded before."""
-        load = self.store.begin(path)
-        if load.is_repeat:
+    def load_extract(self, path: str, escaped: bool = False) -> bool:
+        """Load the files at ``path`` that have not been loaded, parsing their text once; False if there are none.
+
+        A loaded file whose size has changed since is an error, as its lines could be neither skipped nor added.
+        """
+        load, spark = self.store.begin(), self.store.spark
+        offered = extract_files(spark, path)
+        loaded = self.store.read(self.LOADED_FILES, offered.schema).withColumnRenamed("file_size", "loaded_size")
+        files = offered.join(loaded, "file_path", "left").where("NOT file_size <=> loaded_size").collect()
+        if changed := [file.file_path for file in files if file.loaded_size is not None]:
+            raise ValueError(f"{changed[0]} has changed since it was loaded; hand in new lines as a new file")
+        if not files:
             return False
-        parsed = read_extract(self.store.spark, path, SCHEMAS["sales_info"])
+        load.append(self.LOADED_FILES, spark.createDataFrame([file[:2] for file in files], offered.schema).coalesce(1))
+        parsed = read_extract(spark, path, SCHEMAS["sales_info"], escaped, only=[file.file_path for file in files])
         lines = materialize(parsed.selectExpr("*", f"{self._OUTCOME} AS outcome"))
         usable = lines.where("outcome = 'loaded'").drop("outcome", "unreadable", "misshapen_line")
-        append_months(load, self.TABLE, usable, "sales_date")
+        by_month("sales_date").append(load, self.TABLE, usable)
         load.append(self.QUARANTINE, lines.where("outcome <> 'loaded'").hint("rebalance"))
         load.commit()
         return True

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.columns import named, totals
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import keyed
+from stockwright.sources.partitions import BY_SKU
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.store import TableStore
-from stockwright.sources.tables import Source, open_tables
+from stockwright.sources.tables import Source, empty_frame, open_tables
 from stockwright.sources.workspace import output_folder
 
 
@@ -17,6 +18,7 @@ class SkuDimension:
     """One live row per SKU, from master rows that replace or delete each other in order of ``id``.
 
     A deleted SKU stays as a marked row, so that an older change which is offered again cannot revive it.
+    A load rewrites only the parts of the table that hold its SKUs.
     """
 
     TABLE = "sku_dimension"
@@ -32,9 +34,10 @@ class SkuDimension:
     def apply(self, changes: DataFrame) -> None:
         """Insert, update and delete by master rows. One that is no newer than its SKU's stored row is skipped."""
         load = self.store.begin()
-        stored = self.store.read(self.TABLE, self.SCHEMA)
+        named_changes = keyed(changes, "sku_no")
+        stored = BY_SKU.stored(load, self.TABLE, empty_frame(self.store.spark, self.SCHEMA), named_changes)
         newer = (
-            lookup_join(keyed(changes, "sku_no"), stored.selectExpr("sku_no", "id AS stored_id"), ["sku_no"])
+            lookup_join(named_changes, stored.selectExpr("sku_no", "id AS stored_id"), ["sku_no"])
             .where("stored_id IS NULL OR id > stored_id")
             .selectExpr("*", "(delete_flag <> 0) IS TRUE AS deleted", "1L AS versions")
         )
@@ -45,7 +48,7 @@ class SkuDimension:
             .agg(*named(latest=f"max_by(struct({state}), id)"), *totals("versions"))
             .selectExpr("sku_no", "latest.*", "versions")
         )
-        load.replace(self.TABLE, current)
+        BY_SKU.replace(load, self.TABLE, current)
         load.append(self.QUARANTINE, changes.where("sku_no IS NULL").join(self.quarantine(), "id", "left_anti"))
         load.commit()
 

@@ -1,11 +1,14 @@
 """Tab-separated database extracts.
 
-The format is that of a SQL client in batch mode: a header line, the word NULL for null, and
-backslash escapes for tabs and line breaks. One row is one line, so large files split across tasks.
+The format is that of a SQL client in batch mode: a header line, and the word NULL for null. A raw
+extract has every text as it is; an escaped one writes tabs, line breaks and backslashes with a backslash.
+One row is one line, so large files split across tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -18,7 +21,7 @@ _MISSHAPEN = "misshapen_line"
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
-    """Write rows as extract files into a new folder."""
+    """Write rows as escaped extract files into a new folder."""
     fields = []
     for field in rows.schema:
         value = F.col(quoted(field.name))
@@ -36,9 +39,18 @@ def write_extract(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """The full URI and the size of each file at a path, however the path is spelt. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+
+
+def read_extract(
+    spark: SparkSession, path: str, schema: str, escaped: bool = False, only: Collection[str] | None = None
+) -> DataFrame:
     """Read extract files with the declared columns and types. A wrong header fails; no line does.
 
+    ``only`` names some of the ``extract_files``, and the others are not opened.
+
     Two columns are added. The struct ``unreadable`` holds the text of each field that is not of its
     type, and so is null; it is null itself if there is none. ``misshapen_line`` holds the whole line
     if it has too few or too many fields.
@@ -48,13 +60,15 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     lines = spark.read.schema(as_text).csv(
         path, sep="\t", header=True, quote="", enforceSchema=False, columnNameOfCorruptRecord=_MISSHAPEN
     )
+    if only is not None:
+        lines = lines.where(F.col("_metadata.file_path").isin(list(only)))
     columns = {name: F.col(quoted(name)) for name in declared.names}
     # A step of its own: inlined wherever a text is used, it makes the generated code too long to compile.
     texts = lines.withColumns({name: _text(raw) for name, raw in columns.items()})
     values, failures = [], []
     for field, text in zip(declared, columns.values()):
         if isinstance(field.dataType, StringType):
-            values.append(_unescaped(text).alias(field.name))
+            values.append((_unescaped(text) if escaped else text).alias(field.name))
         else:
             value = text.try_cast(field.dataType)
             values.append(value.alias(field.name))

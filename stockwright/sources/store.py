@@ -32,6 +32,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._known_version = 0
 
     def schema(self, table: str) -> StructType | None:
         """The table's columns in order, or None if it does not exist yet."""
@@ -47,12 +48,17 @@ class TableStore:
         entry = self._manifest()["tables"].get(table)
         if entry is None:
             return empty_frame(self.spark, if_missing)
-        wanted = [names for key, names in entry["partitions"].items() if partitions is None or key in partitions]
-        return _scan(self, entry, chain.from_iterable(wanted))
+        return _scan(self, entry, _live_folders(entry, partitions))
 
-    def begin(self, load_id: str | None = None) -> Load:
-        """Start a load. Give it an id if it must be recognised when it is offered again."""
-        return Load(self, self._manifest(), load_id)
+    def location(self, table: str, partitions: Collection[str] | None = None) -> str | None:
+        """One path pattern for the folders that now make up a table or some of its partitions; None if none do."""
+        entry = self._manifest()["tables"].get(table)
+        names = entry and _live_folders(entry, partitions)
+        return self.folder.path(f"{{{','.join(names)}}}") if names else None
+
+    def begin(self) -> Load:
+        """Start a load."""
+        return Load(self, self._manifest())
 
     def obsolete_paths(self) -> list[str]:
         """Folders that no reader follows any more: replaced rows, and loads that never committed.
@@ -61,7 +67,7 @@ class TableStore:
         """
         obsolete = []
         for table, entry in self._manifest()["tables"].items():
-            live = {name for names in entry["partitions"].values() for name in names}
+            live = set(_live_folders(entry))
             live_writes = {name.split("/")[1] for name in live}
             for write in self.folder.names_in(table):
                 name = f"{table}/{write}"
@@ -72,10 +78,16 @@ class TableStore:
         return [self.folder.path(name) for name in obsolete]
 
     def _manifest(self) -> dict:
-        version = self.folder.last_number_in(_MANIFESTS)
-        if version == 0:
-            return {"version": 0, "loads": [], "tables": {}}
-        return json.loads(self.folder.read_text(_manifest_name(version)))
+        # Versions have no gaps, so the newest is found in a few probes and the folder is never listed.
+        step = 1
+        while step:
+            if self.folder.exists(_manifest_name(self._known_version + step)):
+                self._known_version, step = self._known_version + step, 2 * step
+            else:
+                step //= 2
+        if self._known_version == 0:
+            return {"version": 0, "tables": {}}
+        return json.loads(self.folder.read_text(_manifest_name(self._known_version)))
 
 
 class Load:
@@ -86,16 +98,14 @@ class Load:
 
     Attributes:
         version: The number that this load will have among the store's loads.
-        is_repeat: Whether a load of the same id has been committed, so that this one should be dropped.
-        previous_id: The id of the last committed load that had one.
+        position: How far the store's input has been loaded, as a number or a text; None at first. A load
+            that moves it on commits it with its rows, and so is recognised when it is offered again.
     """
 
-    def __init__(self, store: TableStore, manifest: dict, load_id: str | None):
+    def __init__(self, store: TableStore, manifest: dict):
         self.store = store
         self.version = manifest["version"] + 1
-        self.is_repeat = load_id in manifest["loads"]
-        self.previous_id = manifest["loads"][-1] if manifest["loads"] else None
-        self._loads = manifest["loads"] + ([] if load_id is None else [load_id])
+        self.position = manifest.get("position")
         self._tables = manifest["tables"]
         self._written: dict[str, dict[str, str]] = {}
 
@@ -110,19 +120,21 @@ class Load:
         partitions = self._write(table, rows, partition_by)
         partitions.update({partition: [name] for partition, name in self._written[table].items()})
 
+    def clear(self, table: str, partitions: Collection[str] | None = None) -> None:
+        """Empty a table, or some of its partitions."""
+        held = self._tables.get(table, {}).get("partitions", {})
+        for partition in list(held if partitions is None else partitions):
+            held.pop(partition, None)
+
     def written_rows(self, table: str) -> DataFrame:
         """What this load has just written to a table, read back from its files."""
         return _scan(self.store, self._tables[table], self._written[table].values())
 
-    def written_partitions(self, table: str) -> list[str]:
-        """The partitions of a table to which this load has just written."""
-        return list(self._written[table])
-
     def commit(self) -> None:
         """Make all changes visible at once."""
         folder = self.store.folder
         draft = f"_drafts/{uuid4().hex}.json"
-        manifest = {"version": self.version, "loads": self._loads, "tables": self._tables}
+        manifest = {"version": self.version, "position": self.position, "tables": self._tables}
         folder.write_text(draft, json.dumps(manifest, ensure_ascii=False))
         try:
             folder.rename(draft, _manifest_name(self.version))
@@ -143,6 +155,11 @@ def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:010d}.json"
 
 
+def _live_folders(entry: dict, partitions: Collection[str] | None = None) -> list[str]:
+    wanted = [names for key, names in entry["partitions"].items() if partitions is None or key in partitions]
+    return list(chain.from_iterable(wanted))
+
+
 def _scan(store: TableStore, entry: dict, names: Iterable[str]) -> DataFrame:
     schema = StructType.fromJson(entry["schema"])
     paths = [store.folder.path(name) for name in names]

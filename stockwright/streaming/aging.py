@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import totals
 from stockwright.operators.measures import AGED_QUANTITIES, WAREHOUSE_KEY, keyed, latest_snapshot
+from stockwright.sources.partitions import BY_SKU
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.workspace import output_folder
 from stockwright.streaming.runner import arriving, drain_into
@@ -19,6 +20,7 @@ def stream_latest_aging(
     """Keep each SKU and warehouse at its latest snapshot.
 
     A newer date replaces the figures, more rows of the same date add to them, an older date does nothing.
+    A batch rewrites only the parts of the table that hold its SKUs.
     """
     store = TableStore(spark, output_folder(spark, state_dir, "aging"))
     dated_key = (*WAREHOUSE_KEY, "snapshot_date")
@@ -27,9 +29,9 @@ def stream_latest_aging(
     snapshots = rows.selectExpr(*dated_key, "1L AS row_count", "inventory_qty", *aged)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        known = store.read(CURRENT_AGING_TABLE, snapshots.schema).unionByName(batch)
+        known = BY_SKU.stored(load, CURRENT_AGING_TABLE, batch).unionByName(batch)
         per_date = known.groupBy(*dated_key).agg(*totals("row_count", "inventory_qty", *AGED_QUANTITIES))
-        load.replace(CURRENT_AGING_TABLE, latest_snapshot(per_date, WAREHOUSE_KEY))
+        BY_SKU.replace(load, CURRENT_AGING_TABLE, latest_snapshot(per_date, WAREHOUSE_KEY))
 
     drain_into(snapshots, store, upsert)
     return store.read(CURRENT_AGING_TABLE, snapshots.schema)

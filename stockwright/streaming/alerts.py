@@ -12,6 +12,7 @@ from stockwright.functions.dates import day, trailing_days
 from stockwright.operators.measures import keyed
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
+from stockwright.sources.partitions import BY_SKU
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.tables import empty_frame
 from stockwright.sources.workspace import output_folder
@@ -20,6 +21,7 @@ from stockwright.streaming.runner import arriving, drain_into
 ALERTS_TABLE = "cover_alerts"
 
 _WINDOW_TABLE = "window_demand"
+_WINDOW_END_TABLE = "window_end"
 
 
 def stream_cover_alerts(
@@ -32,6 +34,7 @@ def stream_cover_alerts(
     """Keep a table of the SKUs that are out of stock, or will be before an order could arrive.
 
     Only the daily sums inside the lookback window are remembered, as the window never moves back.
+    A batch that brings a new day moves it for every SKU. Any other rewrites only the parts that hold its SKUs.
     """
     if params.as_of_date:
         raise ValueError("alerts follow the latest sale, so they take no as_of_date")
@@ -41,13 +44,18 @@ def stream_cover_alerts(
     dated = keyed(lines, "sales_date").select("sku_no", "sales_date", "sales_qty")
 
     def refresh(batch: DataFrame, load: Load) -> None:
-        known = store.read(_WINDOW_TABLE, dated.schema).unionByName(batch)
-        as_of = known.selectExpr("max(sales_date)").first()[0]
-        if as_of is None:
+        newest, touched = batch.selectExpr("max(sales_date)", f"collect_set({BY_SKU.key})").first()
+        if newest is None:
             return
+        (previous,) = store.read(_WINDOW_END_TABLE, "as_of DATE").first() or [date.min]
+        as_of, parts = (newest, None) if newest > previous else (previous, touched)
+        known = store.read(_WINDOW_TABLE, dated.schema, parts).unionByName(batch)
         in_window = known.where(trailing_days("sales_date", as_of, params.lookback_days))
-        load.replace(_WINDOW_TABLE, in_window.groupBy("sku_no", "sales_date").agg(*totals("sales_qty")))
-        load.replace(ALERTS_TABLE, _alerts(run, load.written_rows(_WINDOW_TABLE), as_of))
+        for table in (_WINDOW_TABLE, ALERTS_TABLE):
+            load.clear(table, parts)
+        BY_SKU.replace(load, _WINDOW_TABLE, in_window.groupBy("sku_no", "sales_date").agg(*totals("sales_qty")))
+        BY_SKU.replace(load, ALERTS_TABLE, _alerts(run, load.written_rows(_WINDOW_TABLE), as_of))
+        load.replace(_WINDOW_END_TABLE, spark.sql(f"SELECT {day(as_of)} AS as_of"))
 
     drain_into(dated, store, refresh)
     return store.read(ALERTS_TABLE, _alerts(run, empty_frame(spark, dated.schema), date.today()).schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators.measures import keyed
-from stockwright.sources.by_month import append_months, stored_months
+from stockwright.sources.partitions import by_month
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.workspace import output_folder
 from stockwright.streaming.runner import arriving, drain_into
@@ -13,6 +13,8 @@ from stockwright.streaming.runner import arriving, drain_into
 DISTINCT_LINES_TABLE = "distinct_sales"
 NO_ORDER_TABLE = "sales_without_order"
 
+_MONTHS = by_month("sales_date")
+
 # What makes two lines the same. A re-import has a new id and sync time, so those are not part of it.
 _LINE_CONTENT = (
     "platform_order_no",
@@ -36,11 +38,11 @@ def stream_sales_dedup(
 
     def keep_unseen(batch: DataFrame, load: Load) -> None:
         contents = keyed(batch, "platform_order_no").select(*_LINE_CONTENT)
-        seen = stored_months(load, DISTINCT_LINES_TABLE, contents, "sales_date")
+        seen = _MONTHS.stored(load, DISTINCT_LINES_TABLE, contents)
         # As one struct, lines compare null to null, and the copies in a batch merge before the shuffle.
         fresh, known = (rows.selectExpr("struct(*) AS line") for rows in (contents.distinct(), seen))
         unseen = fresh.join(known, "line", "left_anti").select("line.*")
-        append_months(load, DISTINCT_LINES_TABLE, unseen, "sales_date")
+        _MONTHS.append(load, DISTINCT_LINES_TABLE, unseen)
         without_order = batch.where("platform_order_no IS NULL").distinct()
         load.append(NO_ORDER_TABLE, without_order.join(store.read(NO_ORDER_TABLE, lines.schema), "id", "left_anti"))
 

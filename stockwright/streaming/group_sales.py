@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.columns import named, totals
 from stockwright.operators.masters import STORE_KEY, with_sales_group
 from stockwright.operators.measures import keyed
-from stockwright.sources.by_month import replace_months, stored_months
+from stockwright.sources.partitions import by_month
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.tables import open_tables
 from stockwright.sources.workspace import materialize, output_folder
@@ -15,6 +15,7 @@ from stockwright.streaming.runner import arriving, drain_into
 
 GROUP_SALES_TABLE = "daily_group_sales"
 
+_MONTHS = by_month("sales_date")
 _GROUP_SALES_SCHEMA = "sales_group STRING, sales_date DATE, line_count BIGINT, sold_qty BIGINT, returned_qty BIGINT"
 
 
@@ -36,8 +37,8 @@ def stream_daily_group_sales(
         )
         key, figures = ("sales_group", "sales_date"), ("line_count", "sold_qty", "returned_qty")
         new = materialize(with_sales_group(per_store, stores, spread_by="sales_date").select(*key, *figures))
-        known = new.union(stored_months(load, GROUP_SALES_TABLE, new, "sales_date"))
-        replace_months(load, GROUP_SALES_TABLE, known.groupBy(*key).agg(*totals(*figures)), "sales_date")
+        known = new.union(_MONTHS.stored(load, GROUP_SALES_TABLE, new))
+        _MONTHS.replace(load, GROUP_SALES_TABLE, known.groupBy(*key).agg(*totals(*figures)))
 
     drain_into(lines.select(*STORE_KEY, "sales_date", "sales_qty"), store, add)
     return store.read(GROUP_SALES_TABLE, _GROUP_SALES_SCHEMA)

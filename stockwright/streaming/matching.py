@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.functions.dates import moment
 from stockwright.operators.joins import pair_join
 from stockwright.operators.measures import ORDER_LINE_KEY, keyed
-from stockwright.sources.by_month import month_key, shifted_month
+from stockwright.sources.partitions import by_month
 from stockwright.sources.store import Load, TableStore
 from stockwright.sources.tables import empty_frame
 from stockwright.sources.workspace import output_folder
@@ -15,6 +18,7 @@ from stockwright.streaming.runner import arriving, drain_into
 PAIRS_TABLE = "sales_profit_pairs"
 
 _SEEN_TABLE = "seen_halves"
+_SYNCED_AT = "coalesce(sold_at, settled_at)"
 
 
 def stream_sales_profit_match(
@@ -26,7 +30,8 @@ def stream_sales_profit_match(
 ) -> DataFrame:
     """Pair sales lines and profit rows of one order and SKU that synced at most ``max_lag_days`` apart.
 
-    A pair is written by the batch in which its later half arrives, whichever half that is.
+    A pair is written by the batch in which its later half arrives, whichever half that is. A batch
+    reads only the earlier halves that synced within that many days of its own.
     """
     store = TableStore(spark, output_folder(spark, state_dir, "sales-profit"))
     sales, profit = (
@@ -43,10 +48,10 @@ def stream_sales_profit_match(
 
     def match(batch: DataFrame, load: Load) -> None:
         # Files arrive roughly in order of syncing, so each holds few months and needs no shuffle.
-        by_month = batch.selectExpr("*", f"{month_key('coalesce(sold_at, settled_at)')} AS sync_month")
-        load.append(_SEEN_TABLE, by_month, partition_by="sync_month")
+        dated = batch.selectExpr("*", f"{by_month(_SYNCED_AT).key} AS sync_month")
+        load.append(_SEEN_TABLE, dated, partition_by="sync_month")
         new = load.written_rows(_SEEN_TABLE)
-        old = store.read(_SEEN_TABLE, halves.schema, _months_near(load.written_partitions(_SEEN_TABLE), max_lag_days))
+        old = _seen_near(store, new, max_lag_days)
         found = pairs(new, new) if old.isEmpty() else pairs(new, new.union(old)).union(pairs(old, new))
         load.append(PAIRS_TABLE, found)
 
@@ -71,7 +76,15 @@ def _pairs(sales: DataFrame, profit: DataFrame, max_lag_days: int) -> DataFrame:
     )
 
 
-def _months_near(months: list[str], days: int) -> set[str]:
-    """The month partitions that can hold a moment within ``days`` of a moment in ``months``."""
-    reach = days // 28 + 1
-    return {shifted_month(month, offset) for month in months for offset in range(-reach, reach + 1)}
+def _seen_near(store: TableStore, new: DataFrame, days: int) -> DataFrame:
+    """The halves of earlier batches that synced within ``days`` of the new ones. The range reaches the scan."""
+    if store.schema(_SEEN_TABLE) is None:
+        return new.limit(0)
+    first, last = new.selectExpr(f"min({_SYNCED_AT})", f"max({_SYNCED_AT})").first()
+    if first is None:
+        return new
+    around = f"explode(sequence(date_sub(synced_on, {days:d}), date_add(synced_on, {days:d}))) AS day"
+    near_days = new.selectExpr(f"date({_SYNCED_AT}) AS synced_on").distinct().selectExpr(around)
+    in_reach = f"BETWEEN {moment(first - timedelta(days))} AND {moment(last + timedelta(days))}"
+    seen = store.read(_SEEN_TABLE, new.schema, by_month("day").touched_by(near_days))
+    return seen.where(f"sold_at {in_reach} OR settled_at {in_reach}")

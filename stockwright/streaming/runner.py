@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.sources.files import Folder
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.store import Load, TableStore
+from stockwright.sources.workspace import own_scratch
 
 
 def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,8 +28,13 @@ def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
 
 def drain(stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand over all that has arrived, batch by batch. Progress is kept beside the store's tables."""
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with own_scratch():
+            handle(batch, batch_no)
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", store.folder.path("_progress"))
         .trigger(availableNow=True)
         .start()
@@ -43,9 +49,10 @@ def drain_into(stream: DataFrame, store: TableStore, apply: Callable[[DataFrame,
     """Make each batch one load of the store. A batch that is replayed after a stop is recognised."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        load = store.begin(f"batch-{batch_no}")
-        if not load.is_repeat:
+        load = store.begin()
+        if load.position is None or batch_no > load.position:
             apply(batch, load)
+            load.position = batch_no
             load.commit()
 
     drain(stream, store, handle)

@@ -22,7 +22,8 @@ def ids(store: TableStore, table: str) -> list[int]:
 
 def test_the_tables_of_a_load_change_together_and_only_one_writer_wins(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    winner, loser = store.begin("monday"), store.begin("monday")
+    winner, loser = store.begin(), store.begin()
+    winner.position, loser.position = "monday", "tuesday"
     for load in (winner, loser):
         load.append("one", spark.range(2))
         load.append("other", spark.range(1))
@@ -32,7 +33,16 @@ def test_the_tables_of_a_load_change_together_and_only_one_writer_wins(spark, tm
     with pytest.raises(ConcurrentLoad):
         loser.commit()
     assert (ids(store, "one"), ids(store, "other")) == ([0, 1], [0])
-    assert store.begin("monday").is_repeat and not store.begin("tuesday").is_repeat
+    assert store.begin().position == "monday"
+
+
+def test_the_newest_of_many_loads_is_found_and_its_manifest_has_not_grown(spark, tmp_path):
+    for number in range(10, 47):
+        load = TableStore(spark, tmp_path).begin()
+        assert load.version == number - 9
+        load.position = number
+        load.commit()
+    assert len({path.stat().st_size for path in sorted(tmp_path.glob("_manifests/*.json"))[9:]}) == 1
 
 
 def test_replaced_and_abandoned_folders_are_listed_as_obsolete(spark, tmp_path):
@@ -68,6 +78,25 @@ def test_a_late_line_rewrites_only_its_month_and_counts_once(spark, make_tables,
     )
 
 
+def test_lines_count_once_whatever_their_sync_time_and_id(spark, make_tables, tmp_path):
+    monday, tuesday = datetime(2026, 3, 23), datetime(2026, 3, 24)
+    folder = make_tables(sales_info=[sale("A", 1, synced_at=monday, id=63)])
+    daily_demand_merge(spark, folder, tmp_path)
+    later = [sale("A", 10, synced_at=monday, id=64), sale("A", 100, id=-1), sale("A", 1000, synced_at=tuesday, id=62)]
+    add_file(folder, "sales_info", arrow_table("sales_info", later))
+    for _ in range(2):
+        assert [row.sales_qty for row in daily_demand_merge(spark, folder, tmp_path).collect()] == [1111]
+
+
+def test_a_change_to_one_sku_leaves_the_other_parts_of_the_dimension_alone(spark, tmp_path):
+    dimension = SkuDimension(spark, tmp_path)
+    dimension.apply(spark.createDataFrame(arrow_table("sku_info", [dict(sku_no=f"S{n}") for n in range(40)])))
+    before = set(dimension.read().inputFiles())
+    dimension.apply(spark.createDataFrame(arrow_table("sku_info", [dict(sku_no="S7", delete_flag=1)], first_id=99)))
+    assert len(before) > 10 and len(before - set(dimension.read().inputFiles())) == 1
+    assert dimension.read().count() == 39
+
+
 def test_only_a_newer_change_revives_a_deleted_sku(spark, tmp_path):
     dimension = SkuDimension(spark, tmp_path)
 
@@ -112,3 +141,22 @@ def test_unusable_extract_lines_are_set_aside_with_their_reason(spark, tmp_path)
     set_aside = sorted(archive.quarantine().collect())
     assert [row.outcome for row in set_aside] == ["bad_number", "no_date", "no_sku", "bad_field", "bad_line"]
     assert (set_aside[0].unreadable.sales_qty, set_aside[-1].misshapen_line) == ("n/a", "7\tO1")
+
+
+def test_each_extract_file_loads_once_however_it_is_reached(spark, tmp_path):
+    def hand_in(name: str, *numbers: int) -> None:
+        lines = [f"{number}\tO1\t2026-03-18\tA\\new\tm\ts\tUS\tUSD\t1\t1\tNULL" for number in numbers]
+        (inbox / name).write_text("\n".join(["\t".join(arrow_table("sales_info", []).column_names), *lines]))
+
+    inbox, archive = tmp_path / "in box", SalesArchive(spark, tmp_path / "archive")
+    inbox.mkdir()
+    hand_in("one.tsv", 1)
+    paths = [str(inbox), f"{inbox}/", f"file://{inbox}/one.tsv", f"{inbox}/*.tsv"]
+    assert [archive.load_extract(path) for path in paths] == [True, False, False, False]
+    hand_in("two.tsv", 2)
+    assert archive.load_extract(str(inbox))
+    assert sorted((row.id, row.sku_no) for row in archive.read().collect()) == [(1, r"A\new"), (2, r"A\new")]
+
+    hand_in("two.tsv", 2, 3)
+    with pytest.raises(ValueError, match="two.tsv has changed"):
+        archive.load_extract(str(inbox))
