@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from stockwright.functions.columns import quoted
 from stockwright.functions.dates import moment
 from stockwright.labels import DETAIL_SHEET, SALES_FORECAST
-from stockwright.ledger.uploads import NUMBER_HEADERS, Sheets
+from stockwright.ledger.uploads import NUMBER_HEADERS, ComputedSheets, Sheets
 from stockwright.sources.workbooks import read_workbooks
 from stockwright.sources.workspace import materialize
 
@@ -39,20 +40,31 @@ class BatchOptions:
 NEW_BATCH = BatchOptions()
 
 
-def from_frame(rows: DataFrame, source_file: str, options: BatchOptions, verbatim: bool) -> tuple[DataFrame, Sheets]:
-    """A frame as one upload whose headers are its column names. A number's text is exact."""
-    places = [f"cell_{place}" for place in range(len(rows.columns))]
-    texts = [
-        f"string(nanvl({place}, NULL))" if isinstance(field.dataType, (DoubleType, FloatType)) else f"string({place})"
-        for place, field in zip(places, rows.schema)
-    ]
-    origin = F.lit(source_file).alias("source_file")
-    body = rows.toDF(*places).select(origin, F.expr(f"array({', '.join(texts)}) AS cells"))
+def from_frame(rows: DataFrame, source_file: str, options: BatchOptions) -> tuple[DataFrame, Sheets]:
+    """A frame as one upload whose headers are its column names, to be read as a spreadsheet is."""
+    cells, origin = _cells(rows), F.lit(source_file).alias("source_file")
+    body = cells.select(origin, F.array(*[F.col(cell).cast("string") for cell in cells.columns]).alias("cells"))
     header = rows.sparkSession.sql("VALUES (0)").select(origin, F.lit(rows.columns).alias("cells"))
-    numeric = {field.name.strip() for field in rows.schema if isinstance(field.dataType, NumericType)}
     upload, sheet_rows = _as_uploads(header, body, options)
-    to_check = tuple(name for name in NUMBER_HEADERS if name not in numeric)
-    return upload, Sheets(sheet_rows, options.sheet, verbatim, to_check)
+    return upload, Sheets(sheet_rows, options.sheet, _untyped_quantities(rows))
+
+
+def from_computed(rows: DataFrame, source_file: str, options: BatchOptions) -> tuple[DataFrame, ComputedSheets]:
+    """A job's result as one upload whose headers are its column names. Its values stay as they are."""
+    upload_id = _new_upload_id()
+    header = rows.sparkSession.sql("VALUES (0)").select(upload_id, _submitted_at(options))
+    return _computed(header, _cells(rows).select(upload_id, "*"), rows, source_file, options)
+
+
+def from_series(
+    rows: DataFrame, submitted_at: str, source_file: str, forecast_type: str
+) -> tuple[DataFrame, ComputedSheets]:
+    """A job's result as one upload for each moment in its column ``submitted_at``, which is not stored."""
+    sheet, upload_id = rows.drop(submitted_at), _new_upload_id("submitted_at")
+    cells = _cells(rows.select(*map(quoted, sheet.columns), submitted_at))
+    cells = cells.withColumnRenamed(cells.columns[-1], "submitted_at")
+    headers = materialize(cells.select("submitted_at").distinct().select(upload_id, "submitted_at"))
+    return _computed(headers, cells.select(upload_id, "*"), sheet, source_file, BatchOptions(forecast_type))
 
 
 def from_workbooks(spark: SparkSession, path: str, options: BatchOptions) -> tuple[DataFrame, Sheets]:
@@ -64,15 +76,45 @@ def from_workbooks(spark: SparkSession, path: str, options: BatchOptions) -> tup
 
 def _as_uploads(headers: DataFrame, body: DataFrame, options: BatchOptions) -> tuple[DataFrame, DataFrame]:
     """Rows of ``source_file`` and ``cells`` in the shape of ``forecast_uploads`` and ``forecast_sheet_rows``."""
-    # Handing in the same file again is a new upload, so each call draws ids of its own.
-    upload_id = F.xxhash64("source_file", F.lit(uuid4().hex)).alias("upload_id")
-    uploads = headers.select(
-        upload_id,
-        F.expr(moment(options.submitted_at or datetime.now())).alias("submitted_at"),
+    upload_id = _new_upload_id("source_file")
+    described = headers.select(upload_id, _submitted_at(options), "source_file", F.col("cells").alias("headers"))
+    return _with_options(described, options), body.select(upload_id, F.lit(options.sheet).alias("sheet_name"), "cells")
+
+
+def _computed(
+    uploads: DataFrame, cells: DataFrame, sheet: DataFrame, source_file: str, options: BatchOptions
+) -> tuple[DataFrame, ComputedSheets]:
+    headers = [name.strip() for name in sheet.columns]
+    described = uploads.withColumns({"source_file": F.lit(source_file), "headers": F.lit(headers)})
+    sheets = ComputedSheets(cells, tuple(headers), options.sheet, _untyped_quantities(sheet))
+    return _with_options(described, options), sheets
+
+
+def _with_options(uploads: DataFrame, options: BatchOptions) -> DataFrame:
+    return uploads.select(
+        "*",
         F.lit(options.forecast_type).cast("string").alias("forecast_type"),
         F.lit(options.batch_id).cast("string").alias("batch_id"),
         F.lit(options.replace).alias("replace_batch"),
-        "source_file",
-        F.col("cells").alias("headers"),
     )
-    return uploads, body.select(upload_id, F.lit(options.sheet).alias("sheet_name"), "cells")
+
+
+def _new_upload_id(*told_apart_by: str) -> Column:
+    """Handing in the same rows again is a new upload, so each call draws ids of its own."""
+    return F.xxhash64(*told_apart_by, F.lit(uuid4().hex)).alias("upload_id")
+
+
+def _submitted_at(options: BatchOptions) -> Column:
+    return F.expr(moment(options.submitted_at or datetime.now())).alias("submitted_at")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """The columns as ``cell_<place>``, with null for a number that is none."""
+    cells = rows.toDF(*[f"cell_{place}" for place in range(len(rows.columns))])
+    inexact = [field.name for field in cells.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+    return cells.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in inexact})
+
+
+def _untyped_quantities(rows: DataFrame) -> tuple[str, ...]:
+    untyped = {field.name.strip() for field in rows.schema if not isinstance(field.dataType, NumericType)}
+    return tuple(name for name in NUMBER_HEADERS if name in untyped)

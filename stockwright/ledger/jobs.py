@@ -1,7 +1,7 @@
 """Jobs that bring a forecast ledger up to date with the handed-in workbooks and read from it.
 
-``ledger_dir`` names a lasting ledger, in which finished uploads are not loaded again. Without it a
-job builds a new ledger inside the session's shared folder.
+``ledger_dir`` names a lasting ledger, in which finished uploads are not loaded again, and which other
+sessions query by name. Without it a job makes a trial run, on a new ledger inside the session's shared folder.
 """
 
 from __future__ import annotations
@@ -33,19 +33,26 @@ _COLUMNS_SCHEMA = "column_name STRING, position INT, first_upload_id BIGINT, kin
 _SAME_WITHIN = 1e-6
 
 
-def open_ledger(spark: SparkSession, ledger_dir: str | None, otherwise: str | None = None) -> ForecastLedger:
-    """The ledger that the caller named, or else the job's own, whose view leaves the usual name alone."""
+def open_ledger(
+    spark: SparkSession, ledger_dir: str | None, otherwise: str | None = None, with_views: bool = False
+) -> ForecastLedger:
+    """The ledger that the caller named, or else a trial one, whose views, if it needs any, get their own database."""
     if ledger_dir:
         return ForecastLedger(spark, ledger_dir)
-    return ForecastLedger(spark, output_folder(spark, otherwise, "ledger"), view_name=f"{LATEST_VIEW}_{uuid4().hex}")
+    database = f"trial_ledger_{uuid4().hex}" if with_views else None
+    return ForecastLedger(spark, output_folder(spark, otherwise, "ledger"), database=database)
 
 
 def updated_ledger(
-    spark: SparkSession, source: Source, ledger_dir: str | None = None, replace_all: bool = False
+    spark: SparkSession,
+    source: Source,
+    ledger_dir: str | None = None,
+    replace_all: bool = False,
+    with_views: bool = False,
 ) -> ForecastLedger:
     """The ledger after every upload in the source tables has been offered to it."""
     tables = open_tables(spark, source)
-    ledger = open_ledger(spark, ledger_dir)
+    ledger = open_ledger(spark, ledger_dir, with_views=with_views)
     ledger.load(tables.uploads, Sheets(tables.sheet_rows), replace_all=replace_all)
     log.info("forecast ledger: %s", ledger.store.folder.uri)
     return ledger
@@ -75,7 +82,7 @@ def forecast_ledger_history(spark: SparkSession, source: Source, ledger_dir: str
 
 def forecast_latest_detail(spark: SparkSession, source: Source, ledger_dir: str | None = None) -> DataFrame:
     """The rows of the most recently stored forecast, read through the latest-batch view."""
-    return standard_columns(spark.table(updated_ledger(spark, source, ledger_dir).view_name))
+    return standard_columns(updated_ledger(spark, source, ledger_dir, with_views=True).by_name(LATEST_VIEW))
 
 
 def forecast_ledger_columns(spark: SparkSession, source: Source, ledger_dir: str | None = None) -> DataFrame:

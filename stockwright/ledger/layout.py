@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from stockwright.functions.columns import named, quoted
 from stockwright.labels import LINEAGE_LABELS, SHEET_LABELS
-from stockwright.ledger.uploads import NUMBER_HEADERS, Sheets
+from stockwright.ledger.uploads import NUMBER_HEADERS, AnySheets
 
 BATCH_FOLDER = "batch_folder"
 LINEAGE_SCHEMA = StructType(
@@ -48,7 +48,7 @@ def widened(schema: StructType | None, accepted: DataFrame) -> StructType | None
     return StructType(fields)
 
 
-def stored_rows(uploads: DataFrame, sheets: Sheets, schema: StructType) -> DataFrame:
+def stored_rows(uploads: DataFrame, sheets: AnySheets, schema: StructType) -> DataFrame:
     """The detail rows of the uploads in the columns of ``schema``, followed by their ``BATCH_FOLDER``."""
     lineage = {label: name for name, label in LINEAGE_LABELS.items()}
     headers = [field.metadata["header"] for field in schema]
@@ -64,7 +64,7 @@ def stored_rows(uploads: DataFrame, sheets: Sheets, schema: StructType) -> DataF
 
 def standard_columns(detail: DataFrame) -> DataFrame:
     """Stored rows under the library's own names: the lineage and the usual headers, null if absent."""
-    stored = {field.metadata["header"]: quoted(field.name) for field in detail.schema}
+    stored = {field.metadata.get("header", field.name): quoted(field.name) for field in detail.schema}
     lineage = [f"{stored[label]} AS {name}" for name, label in LINEAGE_LABELS.items()]
     cells = [
         f"CAST({stored.get(label, 'NULL')} AS {'DOUBLE' if label in NUMBER_HEADERS else 'STRING'}) AS {name}"

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named, quoted, totals
-from stockwright.labels import REGISTRY_LABELS
+from stockwright.labels import REGISTRY_LABELS, SALES_FORECAST
 from stockwright.ledger import intake, layout
 from stockwright.ledger.intake import NEW_BATCH, BatchOptions
-from stockwright.ledger.uploads import ACCEPTED, Sheets, check_uploads, decide_uploads
+from stockwright.ledger.uploads import ACCEPTED, AnySheets, Sheets, check_uploads, decide_uploads, overtaken_entries
 from stockwright.operators.ranking import running_totals
 from stockwright.sources.store import Load, TableStore
+from stockwright.sources.views import point_view
 from stockwright.sources.workspace import materialize
 
 LATEST_VIEW = "latest_sales_forecast_detail"
@@ -25,7 +26,9 @@ _REGISTRY_SCHEMA = ", ".join(
 )
 _JOURNAL_SCHEMA = """
     load_no INT, submitted_at TIMESTAMP_NTZ, upload_id BIGINT, batch_id STRING, source_file STRING,
+    replace_batch BOOLEAN, detail_rows BIGINT, fault STRING,
     status STRING, reason STRING, inserted_rows BIGINT, removed_rows BIGINT"""
+_OUTCOME = ("status", "reason", "inserted_rows", "removed_rows")
 _REASONS = {
     "empty": "the sheet has no detail rows",
     "bad_header": "a header is empty, repeated or named like a lineage column",
@@ -56,18 +59,29 @@ class Receipt:
 
 @dataclass(frozen=True)
 class Offer:
-    """Uploads that have been decided against one state of the ledger, and the load that will store them."""
+    """Uploads that have been decided against one state of the ledger, and the load that will store them.
+
+    Decisions that have a ``load_no`` take the place of the journal entries of that earlier load.
+    """
 
     decisions: DataFrame
-    sheets: Sheets
+    sheets: AnySheets
     load: Load
 
+    @property
+    def new(self) -> DataFrame:
+        """The decisions on the uploads that the ledger has not seen."""
+        return self.decisions.where("load_no IS NULL")
+
 
 class ForecastLedger:
     """A detail table with a folder per batch, a registry of batches, and a journal of all uploads.
 
     Loading has three steps: ``decide``, ``write_detail`` and ``register``. Readers see no change until
     the last one ends, so a load can be stopped anywhere and started again.
+
+    Every load shows the two tables and the latest batch as views in ``database``, where other sessions query
+    them by name. With None, the ledger stays out of the catalog.
     """
 
     def __init__(
@@ -76,24 +90,35 @@ class ForecastLedger:
         root: str,
         detail_table: str = "sales_forecast_detail",
         batch_table: str = "sales_forecast_batch",
-        view_name: str = LATEST_VIEW,
+        database: str | None = "default",
     ):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.detail_table = detail_table
         self.batch_table = batch_table
         self.journal_table = f"{batch_table}_journal"
-        self.view_name = view_name
+        self.database = database
 
     def load_sheet(
         self, rows: DataFrame, source_file: str, options: BatchOptions = NEW_BATCH, verbatim: bool = False
     ) -> Receipt:
         """Store a frame, whose column names are the headers, as one batch; or raise ``UploadRefused``.
 
-        ``verbatim`` is for computed rows, in which an empty text or the word NaN is a value and not a
-        spreadsheet's blank.
+        ``verbatim`` is for computed rows. They are stored without passing through text, and an empty text or
+        the word NaN is a value in them and not a spreadsheet's blank.
         """
-        return self._load_one(*intake.from_frame(rows, source_file, options, verbatim))
+        return self._load_one(*(intake.from_computed if verbatim else intake.from_frame)(rows, source_file, options))
+
+    def load_series(
+        self, rows: DataFrame, submitted_at: str, source_file: str, forecast_type: str = SALES_FORECAST
+    ) -> None:
+        """Store computed rows in one load, as a batch for each moment in the column ``submitted_at``."""
+        offer = self.decide(*intake.from_series(rows, submitted_at, source_file, forecast_type))
+        if offer.decisions.isEmpty():
+            self.publish()
+        else:
+            self.write_detail(offer)
+            self.register(offer)
 
     def load_workbook(self, path: str, options: BatchOptions = NEW_BATCH) -> Receipt:
         """Store the forecast sheet of an .xlsx file as one batch; or raise ``UploadRefused``."""
@@ -103,15 +128,17 @@ class ForecastLedger:
         """Load a queue of uploads as if one by one, in order of ``submitted_at`` and ``upload_id``.
 
         Every upload gets a journal entry, refused ones with their reason, and is skipped when it is
-        offered again. ``replace_all`` instead reloads all of them, each replacing its batch.
+        offered again. One that comes after later submissions of its batch id takes its place before them, so
+        the outcome does not depend on how the queue is cut. ``replace_all`` instead reloads all of them, each
+        replacing its batch.
         """
         load = self.store.begin()
         queue = uploads.withColumn("replace_batch", F.lit(True)) if replace_all else self.pending(uploads)
         first_id, last_id = queue.selectExpr("min(upload_id)", "max(upload_id)").first()
         if first_id is None:
-            self.create_view()
+            self.publish()
         else:
-            offer = self._offer(queue, sheets.between(first_id, last_id), load)
+            offer = self._offer(queue, sheets.between(first_id, last_id), load, in_order=not replace_all)
             self.write_detail(offer)
             self.register(offer)
 
@@ -119,37 +146,50 @@ class ForecastLedger:
         """The uploads that the journal does not know yet."""
         return uploads.join(self.journal(), "upload_id", "left_anti")
 
-    def decide(self, uploads: DataFrame, sheets: Sheets) -> Offer:
+    def decide(self, uploads: DataFrame, sheets: AnySheets) -> Offer:
         """Decide what becomes of each upload. This changes nothing, so it also serves as a dry run."""
         return self._offer(uploads, sheets, self.store.begin())
 
     def write_detail(self, offer: Offer) -> None:
         """Write the rows of each batch's final version, in one pass and without a shuffle of its own."""
-        schema = layout.widened(self.store.schema(self.detail_table), offer.decisions.where(ACCEPTED))
+        schema = layout.widened(self.store.schema(self.detail_table), offer.new.where(ACCEPTED))
         if schema is None:
             return
-        rows = layout.stored_rows(offer.decisions.where("is_final"), offer.sheets, schema)
+        rows = layout.stored_rows(offer.new.where("is_final"), offer.sheets, schema)
         offer.load.replace(self.detail_table, rows, partition_by=layout.BATCH_FOLDER)
 
     def register(self, offer: Offer) -> None:
-        """Write the registry and the journal, make the whole load visible, and renew the latest view."""
-        entries = offer.decisions.where("is_final").withColumns(
+        """Write the registry and the journal, make the whole load visible, and move the views on to it."""
+        entries = offer.new.where("is_final").withColumns(
             {"row_count": F.col("detail_rows"), "remark": F.lit(_REMARK)}
         )
         untouched = self.batches().join(entries, "batch_id", "left_anti")
         registry = untouched.unionByName(entries.select(*REGISTRY_LABELS))
         offer.load.replace(self.batch_table, registry.toDF(*REGISTRY_LABELS.values()))
         reasons = F.map_from_arrays(F.lit(list(_REASONS)), F.lit(list(_REASONS.values())))
-        numbered = offer.decisions.withColumns(
-            {"load_no": F.lit(offer.load.version), "reason": F.try_element_at(reasons, "status")}
-        )
-        offer.load.append(self.journal_table, numbered.select(*self.journal().columns))
+        load_no = F.lit(offer.load.version)
+        numbered = offer.decisions.withColumns({"load_no": load_no, "reason": F.try_element_at(reasons, "status")})
+        unrevised = self.journal().join(offer.decisions.where("load_no IS NOT NULL"), "batch_id", "left_anti")
+        offer.load.replace(self.journal_table, numbered.select(*self.journal().columns).unionByName(unrevised))
         offer.load.commit()
-        self.create_view()
+        self.publish()
 
-    def create_view(self) -> None:
-        """Offer the latest batch to this session's SQL under ``view_name``. Every load does this."""
-        self.latest().createOrReplaceTempView(self.view_name)
+    def publish(self) -> None:
+        """Point the catalog's views at what is stored now. Every load does this; a new catalog needs it once."""
+        if self.database is None:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        columns = self.store.schema(self.detail_table) or layout.LINEAGE_SCHEMA
+        for name, location, schema in (
+            (self.detail_table, self.store.location(self.detail_table), columns),
+            (self.batch_table, self.store.location(self.batch_table), self.registry().schema),
+            (LATEST_VIEW, self.store.location(self.detail_table, self._newest_folder()), columns),
+        ):
+            point_view(self.spark, self.database, name, location, schema)
+
+    def by_name(self, name: str, session: SparkSession | None = None) -> DataFrame:
+        """One of the published views, as this or another session finds it in the catalog."""
+        return (session or self.spark).table(f"{quoted(self.database)}.{quoted(name)}")
 
     def registry(self) -> DataFrame:
         """One row per batch, under the stored Chinese names."""
@@ -168,11 +208,7 @@ class ForecastLedger:
 
         Only that batch's folder is read. Batches stored in the same second go by their ids.
         """
-        batches = self.batches()
-        if forecast_type is not None:
-            batches = batches.where(F.col("forecast_type") == forecast_type)
-        newest = newest_first(batches).selectExpr(layout.batch_folder("batch_id")).take(back + 1)
-        return self.store.read(self.detail_table, layout.LINEAGE_SCHEMA, [row[0] for row in newest[back:]])
+        return self.store.read(self.detail_table, layout.LINEAGE_SCHEMA, self._newest_folder(forecast_type, back))
 
     def journal(self) -> DataFrame:
         """One row per upload and load, with its ``status`` and, if it was refused, the ``reason`` in words."""
@@ -212,12 +248,22 @@ class ForecastLedger:
         described = self.batches().join(origins, "batch_id", "left").join(stored, "batch_id", "left")
         return described.fillna(0, ["stored_rows", "forecast_qty"])
 
-    def _offer(self, uploads: DataFrame, sheets: Sheets, load: Load) -> Offer:
+    def _newest_folder(self, forecast_type: str | None = None, back: int = 0) -> list[str]:
+        batches = self.batches()
+        if forecast_type is not None:
+            batches = batches.where(F.col("forecast_type") == forecast_type)
+        newest = newest_first(batches).selectExpr(layout.batch_folder("batch_id")).take(back + 1)
+        return [row[0] for row in newest[back:]]
+
+    def _offer(self, uploads: DataFrame, sheets: AnySheets, load: Load, in_order: bool = False) -> Offer:
         """``load`` must have begun before the ledger was read, so that a change since then fails its commit."""
-        decisions = decide_uploads(check_uploads(uploads, sheets), self.batches())
+        checked, journal = check_uploads(uploads, sheets), self.journal()
+        reopened = overtaken_entries(checked, journal if in_order else journal.limit(0)).drop(*_OUTCOME)
+        held = self.batches().join(reopened, "batch_id", "left_anti")
+        decisions = decide_uploads(checked.unionByName(reopened, allowMissingColumns=True), held)
         return Offer(materialize(decisions.withColumn("source_sheet", F.lit(sheets.name))), sheets, load)
 
-    def _load_one(self, upload: DataFrame, sheets: Sheets) -> Receipt:
+    def _load_one(self, upload: DataFrame, sheets: AnySheets) -> Receipt:
         offer = self.decide(upload, sheets)
         decisions = offer.decisions.select("batch_id", "status", "inserted_rows").take(2)
         if len(decisions) != 1:

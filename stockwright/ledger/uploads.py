@@ -36,13 +36,11 @@ class Sheets:
     Attributes:
         rows: ``upload_id``, ``sheet_name`` and ``cells``, an array of text.
         name: The sheet that holds the forecast.
-        verbatim: Whether every text is a value, even one that a spreadsheet writes for a blank.
         checked_headers: The headers under which every value must be a plain number.
     """
 
     rows: DataFrame
     name: str = DETAIL_SHEET
-    verbatim: bool = False
     checked_headers: tuple[str, ...] = NUMBER_HEADERS
 
     def between(self, first_upload_id: int, last_upload_id: int) -> Sheets:
@@ -58,13 +56,12 @@ class Sheets:
         places = {name: (F.array_position("headers", header) - 1).cast("int") for name, header in wanted.items()}
         located = described.withColumns({**places, "width": F.size("headers")}).drop("headers").where("width > 0")
         candidates = self.rows.where(F.col("sheet_name") == self.name).select("upload_id", "cells")
-        blanks = "(string(NULL))" if self.verbatim else BLANK_CELLS
 
         def text_at(place: str) -> str:
-            return f"if(get(cells, {place}) IN {blanks}, NULL, get(cells, {place}))"
+            return f"if(get(cells, {place}) IN {BLANK_CELLS}, NULL, get(cells, {place}))"
 
         # The first cell nearly always settles it, and spares the look at all of them.
-        any_text = f"coalesce({text_at('0')}, array_max(array_except(slice(cells, 1, width), array{blanks})))"
+        any_text = f"coalesce({text_at('0')}, array_max(array_except(slice(cells, 1, width), array{BLANK_CELLS})))"
         return (
             lookup_join(candidates, located, ["upload_id"], "inner", spread_by="cells")
             .where(f"{any_text} IS NOT NULL")
@@ -73,6 +70,35 @@ class Sheets:
         )
 
 
+@dataclass(frozen=True)
+class ComputedSheets:
+    """Rows that a job has computed. They keep their types, and every text is a value, even an empty one.
+
+    Attributes:
+        rows: ``upload_id``, and ``cell_<place>`` for each of the ``headers``, which all uploads share.
+        name: The sheet name to record.
+        checked_headers: The headers of text columns in which every value must be a plain number.
+    """
+
+    rows: DataFrame
+    headers: tuple[str, ...]
+    name: str
+    checked_headers: tuple[str, ...]
+
+    def detail_rows(self, described: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
+        """The rows that hold a value, beside their upload, with a new column for each ``wanted`` header."""
+        cells = {header: f"cell_{place}" for place, header in enumerate(self.headers)}
+        chosen = self.rows.dropna("all", subset=list(cells.values())).selectExpr(
+            "upload_id",
+            "xxhash64(*) AS row_hash",
+            *[f"{cells.get(header, 'string(NULL)')} AS {name}" for name, header in wanted.items()],
+        )
+        return lookup_join(chosen, described.drop("headers"), ["upload_id"], "inner", spread_by="row_hash")
+
+
+AnySheets = Sheets | ComputedSheets
+
+
 def describe_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads with their ``ingested_at``, type, batch id and trimmed headers settled."""
     forecast_type = f"coalesce(forecast_type, '{SALES_FORECAST}')"
@@ -90,7 +116,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def check_uploads(uploads: DataFrame, sheets: Sheets) -> DataFrame:
+def check_uploads(uploads: DataFrame, sheets: AnySheets) -> DataFrame:
     """Each upload, described, with its number of ``detail_rows`` and its first ``fault``, if any."""
     described = describe_uploads(uploads)
     quantities = {f"quantity_{place}": header for place, header in enumerate(sheets.checked_headers)}
@@ -113,6 +139,18 @@ def check_uploads(uploads: DataFrame, sheets: Sheets) -> DataFrame:
     )
 
 
+def overtaken_entries(checked: DataFrame, journal: DataFrame) -> DataFrame:
+    """The journal entries of each batch id for which an upload now arrives that was submitted before one of them.
+
+    Those entries were decided without it, so the batch's whole story has to be decided again.
+    """
+    place = "struct(submitted_at, upload_id)"
+    arriving = checked.groupBy("batch_id").agg(*named(earliest=f"min({place})"))
+    decided = journal.groupBy("batch_id").agg(*named(latest=f"max({place})"))
+    entries = journal.join(arriving.join(decided, "batch_id").where("earliest < latest"), "batch_id", "left_semi")
+    return entries.groupBy("upload_id").agg(*named(entry="max_by(struct(*), load_no)")).select("entry.*")
+
+
 def decide_uploads(checked: DataFrame, batches: DataFrame) -> DataFrame:
     """What loading the uploads one after another into a ledger holding ``batches`` would do.
 

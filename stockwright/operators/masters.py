@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named
-from stockwright.functions.text import normalised_code
+from stockwright.functions.text import json_string_member, normalised_code
 from stockwright.operators.joins import lookup_join
 
 STORE_KEY = ("store_name", "marketplace", "country")
@@ -32,6 +32,12 @@ def sku_attributes(skus: DataFrame, *columns: str) -> DataFrame:
     return latest_rows(skus, ["sku_no"], columns)
 
 
+def stock_grades(skus: DataFrame) -> DataFrame:
+    """Each master SKU's stocking ``grade`` in upper case; null if its JSON names none."""
+    grade = f"nullif(upper(trim({json_string_member('stock_grade_json', 'grade')})), '')"
+    return sku_attributes(skus, "stock_grade_json").selectExpr("sku_no", f"{grade} AS grade")
+
+
 def with_category(rows: DataFrame, skus: DataFrame) -> DataFrame:
     """Add ``category_name``, 'UNKNOWN' if there is none, to a frame that has few rows per SKU."""
     categorised = rows.join(sku_attributes(skus, "category_name"), "sku_no", "left")

@@ -14,9 +14,10 @@ GROUP_KEY = ("sales_group", "sku_no")
 
 
 def share_out(rows: DataFrame, amount: str, weight: str, order_by: str, name: str) -> DataFrame:
-    """Share each SKU's ``amount`` among its rows in whole units, in proportion to a positive weight.
+    """Share each SKU's ``amount`` among its rows in whole units, in proportion to a weight of 0 or more.
 
-    A row gets the rise of the floored running share, so the parts add up to the amount exactly.
+    A row gets the rise of the floored running share, so the parts add up to the amount exactly,
+    unless no row has any weight.
     The rows of a SKU meet in one task; there must be few of them, such as one per sales group.
     """
     window = f"PARTITION BY sku_no ORDER BY {order_by} ROWS BETWEEN UNBOUNDED PRECEDING AND"
@@ -26,7 +27,7 @@ def share_out(rows: DataFrame, amount: str, weight: str, order_by: str, name: st
     return rows.selectExpr(
         "*",
         f"sum({weight}) OVER ({window} CURRENT ROW) AS _weight_so_far",
-        f"sum({weight}) OVER ({window} UNBOUNDED FOLLOWING) AS _weight",
+        f"greatest(1, sum({weight}) OVER ({window} UNBOUNDED FOLLOWING)) AS _weight",
     ).selectExpr("* EXCEPT (_weight_so_far, _weight)", f"{through} - {before} AS {name}")
 
 
@@ -37,8 +38,12 @@ def per_month(rows: DataFrame, months: Sequence[date]) -> DataFrame:
 
 def flat_forecast(demand: DataFrame, months: Sequence[date], lookback_days: int) -> DataFrame:
     """``forecast_qty`` per month, if ``sales_qty`` keeps selling at its daily rate."""
-    forecast = f"sales_qty * {days_in_month('month')} / {lookback_days}"
-    return per_month(demand, months).selectExpr("*", f"{forecast} AS forecast_qty")
+    return at_flat_rate(per_month(demand, months), lookback_days)
+
+
+def at_flat_rate(months: DataFrame, lookback_days: int) -> DataFrame:
+    """Add ``forecast_qty`` to rows that hold a ``month`` and the ``sales_qty`` of a lookback."""
+    return months.selectExpr("*", f"sales_qty * {days_in_month('month')} / {lookback_days} AS forecast_qty")
 
 
 def monthly_orders(forecast: DataFrame, as_of: date, lookback_days: int) -> DataFrame:

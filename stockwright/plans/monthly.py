@@ -8,14 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import named, totals
-from stockwright.functions.text import json_string_member
 from stockwright.labels import as_planner_sheet
 from stockwright.ledger.intake import BatchOptions
 from stockwright.ledger.jobs import open_ledger, updated_ledger
 from stockwright.ledger.layout import standard_columns
-from stockwright.ledger.ledger import Receipt, UploadRefused
+from stockwright.ledger.ledger import LATEST_VIEW, Receipt, UploadRefused
 from stockwright.operators import measures, monthly
-from stockwright.operators.masters import sku_attributes, with_sales_group
+from stockwright.operators.masters import sku_attributes, stock_grades, with_sales_group
 from stockwright.operators.monthly import GROUP_KEY
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
@@ -28,6 +27,7 @@ log = logging.getLogger(__name__)
 PLAN_NAME = "monthly_plan"
 FORECAST_NAME = "monthly_forecast"
 LEDGER_NAME = "forecast_ledger"
+FORECAST_COLUMNS = (*GROUP_KEY, "month", "sku_name", "category_name", "forecast_qty")
 
 
 def sales_group_velocity(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
@@ -62,7 +62,7 @@ def monthly_sales_forecast(
     run = PlanningRun(spark, source, params)
     names = sku_attributes(run.tables.skus, "sku_name", "category_name")
     months = monthly.flat_forecast(_selling(run).join(names, "sku_no", "left"), run.months, params.lookback_days)
-    forecast = materialize(months.select(*GROUP_KEY, "month", "sku_name", "category_name", "forecast_qty"))
+    forecast = materialize(months.select(*FORECAST_COLUMNS))
     deliver(forecast, output_folder(spark, output_dir, "forecast"), FORECAST_NAME, ledger_dir)
     return forecast
 
@@ -80,16 +80,16 @@ def monthly_plan_publish(
     taken and publishes nothing twice. A refused plan returns no rows.
     """
     run = PlanningRun(spark, source, params)
-    ledger = updated_ledger(spark, run.tables, ledger_dir)
+    ledger = updated_ledger(spark, run.tables, ledger_dir, with_views=True)
     if published_at is None:
         last_upload = run.tables.uploads.selectExpr("max(submitted_at)").first()[0]
         published_at = last_upload and last_upload + timedelta(hours=1)
     plan = materialize(build_plan(run).select(*GROUP_KEY, "month", "forecast_qty", "order_qty"))
-    latest, total_batches = spark.table(ledger.view_name).limit(0), 0
+    latest, total_batches = ledger.by_name(LATEST_VIEW).limit(0), 0
     try:
         options = BatchOptions(submitted_at=published_at)
         receipt = ledger.load_sheet(as_planner_sheet(plan), PLAN_NAME, options, verbatim=True)
-        latest, total_batches = spark.table(ledger.view_name), receipt.total_batches
+        latest, total_batches = ledger.by_name(LATEST_VIEW), receipt.total_batches
     except UploadRefused as refusal:
         log.warning("%s", refusal)
     return standard_columns(latest).selectExpr(
@@ -106,11 +106,9 @@ def monthly_plan_publish(
 def stock_grade_forecast(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
     """The monthly forecast per stocking grade and sales group; SKUs without a grade are 'UNGRADED'."""
     run = PlanningRun(spark, source, params)
-    grade = f"nullif(upper(trim({json_string_member('stock_grade_json', 'grade')})), '')"
-    grades = sku_attributes(run.tables.skus, "stock_grade_json").selectExpr("sku_no", f"{grade} AS grade")
     demand = (
         _selling(run)
-        .join(grades, "sku_no", "left")
+        .join(stock_grades(run.tables.skus), "sku_no", "left")
         .fillna("UNGRADED", ["grade"])
         .groupBy("grade", "sales_group")
         .agg(*named(sku_count="count(*)"), *totals("sales_qty"))
@@ -119,10 +117,10 @@ def stock_grade_forecast(spark: SparkSession, source: Source, params: PlanParams
     return forecast.select("grade", "sales_group", "month", "sku_count", "forecast_qty")
 
 
-def build_plan(run: PlanningRun) -> DataFrame:
-    """The monthly order plan of a run, not yet written anywhere."""
+def build_plan(run: PlanningRun, assessed: DataFrame | None = None) -> DataFrame:
+    """The monthly order plan of a run, not yet written anywhere. SKUs already ``assessed`` lend it their supply."""
     lookback_days = run.params.lookback_days
-    forecast = monthly.flat_forecast(_stock_split(run), run.months, lookback_days)
+    forecast = monthly.flat_forecast(_stock_split(run, assessed), run.months, lookback_days)
     return monthly.monthly_orders(forecast, run.as_of, lookback_days).select(
         *GROUP_KEY, "month", "forecast_qty", "order_qty", "cumulative_order_qty", "order_by_date"
     )
@@ -159,6 +157,8 @@ def _selling(run: PlanningRun) -> DataFrame:
     return _group_velocity(run).where("sales_qty > 0").select(*GROUP_KEY, "sales_qty")
 
 
-def _stock_split(run: PlanningRun) -> DataFrame:
-    stocked = run.with_measures(_selling(run), run.stock, run.terms)
+def _stock_split(run: PlanningRun, assessed: DataFrame | None = None) -> DataFrame:
+    needed = ("sku_no", "stock_position_qty", "safety_days", "supplier_moq", "lead_time_days")
+    supply = [run.stock, run.terms] if assessed is None else [assessed.select(*needed)]
+    stocked = run.with_measures(_selling(run), *supply)
     return monthly.share_out(stocked, "stock_position_qty", "sales_qty", "sales_group", "allocated_qty")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.ledger.ledger import ForecastLedger, newest_first
+from stockwright.ledger.jobs import open_ledger
+from stockwright.ledger.ledger import newest_first
 from stockwright.ledger.uploads import Sheets
 from stockwright.sources.tables import open_tables
-from stockwright.sources.workspace import output_folder
 from stockwright.streaming.runner import arriving, drain
 
 
@@ -18,9 +18,9 @@ def stream_forecast_ledger(
     """Load arriving uploads into the ledger at ``state_dir`` and return its batches.
 
     The ledger's journal keeps every refusal with its reason, and makes a second delivery harmless.
-    Uploads that arrive together load in order of submission; one that arrives later also loads later.
+    Uploads take effect in order of submission, in whatever order they arrive.
     """
-    ledger = ForecastLedger(spark, output_folder(spark, state_dir, "ledger"))
+    ledger = open_ledger(spark, state_dir)
 
     def load(uploads: DataFrame, _batch_no: int) -> None:
         ledger.load(uploads.dropDuplicates(["upload_id"]), Sheets(open_tables(spark, data_dir).sheet_rows))

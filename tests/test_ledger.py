@@ -59,6 +59,19 @@ def test_a_job_on_a_ledger_of_its_own_leaves_the_usual_view_alone(spark, ledger,
     assert spark.table(LATEST_VIEW).count() == ledger.latest().count() == 2
 
 
+def test_another_session_follows_loads_by_name(spark, ledger, sheet):
+    reader = spark.newSession()
+
+    def seen() -> list[int]:
+        return [reader.table(name).count() for name in ("sales_forecast_batch", "sales_forecast_detail", LATEST_VIEW)]
+
+    assert seen() == [1, 2, 2]
+    ledger.load_sheet(sheet(["SKU", "new"], ["C", "x"]), "two.xlsx", on_day(2))
+    assert seen() == [2, 3, 1] and reader.sql(f"SELECT new FROM {LATEST_VIEW}").first().new == "x"
+    ledger.load_sheet(sheet(["SKU"], ["D"], ["E"], ["F"]), "three.xlsx", on_day(3, "first", replace=True))
+    assert seen() == [2, 4, 3]
+
+
 def test_a_refused_sheet_changes_nothing(ledger, sheet, tmp_path):
     stored = files_under(tmp_path)
     for status, batch_id, rows in [
@@ -94,7 +107,7 @@ def test_computed_numbers_come_back_exactly(spark, tmp_path):
 
 
 def test_a_half_written_replacement_is_invisible_and_cannot_overtake_a_later_load(spark, ledger, sheet, tmp_path):
-    replacement = intake.from_frame(sheet(["SKU", "late"], ["X", "x"]), "x", on_day(9, "first", replace=True), False)
+    replacement = intake.from_frame(sheet(["SKU", "late"], ["X", "x"]), "x", on_day(9, "first", replace=True))
     stopped = ledger.decide(*replacement)
     ledger.write_detail(stopped)
 

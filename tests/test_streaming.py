@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from stockwright.streaming.group_sales import stream_daily_group_sales
 from stockwright.streaming.matching import stream_sales_profit_match
 from stockwright.streaming.uploads import stream_forecast_ledger
 from tests.messy_tables import messy_tables
-from tests.support import add_file, arrow_table, assert_matches_sql, assert_same_rows, query, sale
+from tests.support import TODAY, add_file, arrow_table, assert_matches_sql, assert_same_rows, query, sale
 
 STREAMED_TABLES = {
     stream_daily_group_sales: ["sales_info"],
@@ -32,11 +33,8 @@ DELIVERIES = 3
 
 
 def deliveries(table: str, rows: list[dict]) -> list:
-    """A table cut into files: uploads in the order in which they were handed in, all else in none."""
-    if table == "forecast_uploads":
-        rows = sorted(rows, key=lambda row: (row["submitted_at"], row["upload_id"]))
-    else:
-        rows = random.Random(4).sample(rows, len(rows))
+    """A table cut into files, in no order."""
+    rows = random.Random(4).sample(rows, len(rows))
     size = len(rows) // DELIVERIES + 1
     return [arrow_table(table, rows).slice(number * size, size) for number in range(DELIVERIES)]
 
@@ -103,3 +101,41 @@ def test_uploads_delivered_again_are_skipped_and_refusals_keep_their_reason(spar
 
     assert_same_rows(stream_forecast_ledger(spark, folder, tmp_path).collect(), batches)
     assert_same_rows(ForecastLedger(spark, tmp_path).journal().select("upload_id", "status").collect(), decisions)
+
+
+@pytest.mark.parametrize(("replaces", "kept", "second_status"), [(True, 2, "replaced"), (False, 1, "duplicate")])
+def test_a_late_upload_takes_its_place_in_order(spark, make_tables, tmp_path, replaces, kept, second_status):
+    rows = [dict(upload_id=number, sheet_name="预测明细", cells=["A"]) for number in (1, 2, 2)]
+    folder = make_tables(forecast_sheet_rows=rows)
+    for number in (2, 1):
+        upload = dict(upload_id=number, submitted_at=datetime(2026, 1, number), batch_id="x", replace_batch=replaces)
+        add_file(folder, "forecast_uploads", arrow_table("forecast_uploads", [dict(upload, headers=["SKU"])]))
+        batches = stream_forecast_ledger(spark, folder, tmp_path).collect()
+
+    assert_same_rows(batches, [("x", kept, datetime(2026, 1, kept), kept, True)])
+    journal = ForecastLedger(spark, tmp_path).journal()
+    assert_same_rows(journal.select("upload_id", "status").collect(), [(1, "loaded"), (2, second_status)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (stream_cover_alerts, "sales_info", dict(sales_date=TODAY, sales_qty=1)),
+        (stream_latest_aging, "inventory_aging_snapshot_info", dict(snapshot_date=TODAY, physical_warehouse_name="W")),
+    ],
+)
+def test_a_batch_of_one_sku_leaves_the_other_parts_alone(spark, make_tables, tmp_path, job, table, row):
+    folder = make_tables(**{table: [dict(row, sku_no=f"S{number}") for number in range(40)]})
+    before = set(job(spark, folder, tmp_path).inputFiles())
+    add_file(folder, table, arrow_table(table, [dict(row, sku_no="S7")], first_id=99))
+    after = job(spark, folder, tmp_path)
+
+    assert len(before) > 10 and len(before - set(after.inputFiles())) == 1
+    assert_matches_sql(after, definition(job.__name__), folder)
+
+
+def test_an_alert_disappears_when_a_late_return_undoes_its_sales(spark, make_tables, tmp_path):
+    folder = make_tables(sales_info=[sale("A", 5), sale("B", 5)])
+    stream_cover_alerts(spark, folder, tmp_path)
+    add_file(folder, "sales_info", arrow_table("sales_info", [sale("A", -5, 3)], first_id=3))
+    assert [row.sku_no for row in stream_cover_alerts(spark, folder, tmp_path).collect()] == ["B"]
