@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, fields
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from stockwright.catalog import jobs
 from stockwright.ledger import BatchOptions, ForecastLedger
@@ -18,6 +19,7 @@ from stockwright.loads.sales_archive import SalesArchive
 from stockwright.params import PlanParams, ReportOptions
 from stockwright.plans.replenishment import run_report
 from stockwright.session import build_session
+from stockwright.sources.sinks import FOR_EXCEL
 from stockwright.sources.tables import Source, Tables
 
 _JOB_ARGUMENTS = ("output_dir", "ledger_dir", "state_dir", "cash_limit")
@@ -39,19 +41,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(given: dict) -> None:
     params, options = _settings(PlanParams, given), _settings(ReportOptions, given)
-    written = run_report(build_session(), _source(given), given["output_dir"], params, options)
+    written = run_report(_session(given), _source(given), given["output_dir"], params, options)
     _print_facts({"report": written.csv_path, "summary": written.summary_path, "rows": written.row_count})
 
 
 def _store_forecast(given: dict) -> None:
-    table_names = {name: given[name] for name in ("detail_table", "batch_table") if name in given}
+    table_names = {name: given[name] for name in ("detail_table", "batch_table", "database") if name in given}
     ledger = ForecastLedger(build_session(), given["ledger_dir"], **table_names)
     _print_facts(asdict(ledger.load_workbook(given["workbook"], _settings(BatchOptions, given))))
 
 
 def _load_extract(given: dict) -> None:
     archive = SalesArchive(build_session(), given["state_dir"])
-    is_new = archive.load_extract(given["extract"])
+    is_new = archive.load_extract(given["extract"], "escaped" in given)
     lines = {"stored lines": archive.read().count(), "lines set aside": archive.quarantine().count()}
     _print_facts({"extract": "loaded" if is_new else "loaded before", **lines})
 
@@ -62,9 +64,12 @@ def _run(given: dict) -> None:
     for name, kind in (("params", PlanParams), ("options", ReportOptions)):
         if any(field.name in given for field in fields(kind)):
             chosen[name] = _settings(kind, given)
-    if unused := chosen.keys() - inspect.signature(job).parameters.keys():
+    taken = inspect.signature(job).parameters.keys()
+    if unused := chosen.keys() - taken:
         raise ValueError(f"{given['job']} takes no {' and no '.join(sorted(unused))}")
-    result = job(build_session(), _source(given), **chosen)
+    if "ledger_dir" in taken - chosen.keys():
+        raise ValueError(f"{given['job']} needs --ledger-dir, the folder in which the forecast history builds up")
+    result = job(_session(given), _source(given), **chosen)
     if "save" in given:
         result.write.parquet(given["save"])
     else:
@@ -75,6 +80,10 @@ def _list_jobs(_given: dict) -> None:
     _print_facts({name: inspect.getdoc(job).partition("\n")[0] for name, job in jobs().items()})
 
 
+def _session(given: dict) -> SparkSession:
+    return build_session(settings={FOR_EXCEL: "true"} if "excel" in given else None)
+
+
 def _source(given: dict) -> Source:
     tables, prefix = given["tables"], given.get("table_prefix", "")
     if tables == "catalog":
@@ -117,10 +126,12 @@ def _parser() -> ArgumentParser:
     store.add_argument("--replace", action="store_true", help="overwrite a stored batch of the same id")
     store.add_argument("--detail-table", help="another name for the table of forecast rows")
     store.add_argument("--batch-table", help="another name for the registry of batches")
+    store.add_argument("--database", help="the database of the catalog in which the ledger's views appear")
 
     load = add_command("load-extract", _load_extract, "add a tab-separated extract of sales to a table by month")
     load.add_argument("extract", help="a file or a folder of files, each with a header line")
     load.add_argument("state_dir", help="folder of the table and its quarantine; made if missing")
+    load.add_argument("--escaped", action="store_true", help="backslashes in the extract start escapes")
 
     run = add_command("run", _run, "run any job and show or save its result")
     run.add_argument("job", choices=jobs(), metavar="job", help="see the command 'jobs'")
@@ -143,6 +154,7 @@ def _add_source(command: ArgumentParser) -> None:
 
 
 def _add_planning_options(command: ArgumentParser) -> None:
+    command.add_argument("--excel", action="store_true", help="start each CSV file with a byte-order mark")
     params = command.add_argument_group("params: how demand is measured and covered")
     params.add_argument("--as-of-date", help="planning date as an ISO date; by default the latest sale's")
     for name, meaning in {

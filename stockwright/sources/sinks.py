@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stockwright.sources.files import Folder
 
+FOR_EXCEL = "spark.stockwright.csv.byteOrderMark"
+
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write UTF-8 CSV files with a header, quoted as RFC 4180 has it, and return their path.
 
-    Sorted rows stay sorted: the files, taken in name order, follow on from each other.
+    Sorted rows stay sorted: the files, taken in name order, follow on from each other. If the session
+    sets ``FOR_EXCEL`` to true, each file starts with the byte-order mark without which Excel garbles Chinese.
     """
+    if rows.sparkSession.conf.get(FOR_EXCEL, "false").lower() == "true":
+        rows = rows.toDF(f"\ufeff{rows.columns[0]}", *rows.columns[1:])
     writer = rows.write.format("csv").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -48,6 +48,7 @@ def test_an_extract_is_loaded_once(spark, tmp_path, capsys):
         (["report", "unread", "unwritten", "--as-of-date", "yesterday"], "as_of_date must be an ISO date"),
         (["report", "unread", "unwritten", "--top", "0"], "top must be"),
         (["run", "aging_trend", "unread", "--months", "3"], "aging_trend takes no params"),
+        (["run", "planning_cycle", "unread"], "needs --ledger-dir"),
         (["run", "aging_trend", "missing"], "does not exist"),
         (["run", "sku_stock_position", "catalog", "--table-prefix", "no_"], "no_sku_inventory_info"),
         (["run", "stream_sales_dedup", "catalog"], "needs a folder"),

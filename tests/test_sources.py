@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrameReader
 from stockwright import Tables
 from stockwright.plans.measures import sku_purchase_terms
 from stockwright.sources.extract import read_extract, write_extract
-from stockwright.sources.sinks import write_csv
-from stockwright.sources.workspace import materialize, shared_folder
+from stockwright.sources.sinks import FOR_EXCEL, write_csv
+from stockwright.sources.workspace import leaves_only_its_result, materialize, shared_folder
 from tests.support import assert_same_rows, read_csv
 
 
@@ -49,7 +50,7 @@ def test_any_text_survives_an_extract(spark, tmp_path):
     texts = ["", " pad ", "a\tb", "two\r\nlines", r"\t", "\\\t\\", r"%b\%p", '"quoted', "null", "#", "\0", "名😀", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "id BIGINT, text STRING").select("text", "id")
     write_extract(rows, f"{tmp_path}/extract")
-    read_back = read_extract(spark, f"{tmp_path}/extract", "text STRING, id BIGINT")
+    read_back = read_extract(spark, f"{tmp_path}/extract", "text STRING, id BIGINT", escaped=True)
     assert_same_rows(read_back.collect(), [(text, number, None, None) for number, text in enumerate(texts)])
 
 
@@ -72,6 +73,26 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in kept.inputFiles())
 
 
+def test_an_operator_removes_its_own_scratch_tables_and_no_others(spark):
+    steps = []
+
+    @leaves_only_its_result
+    def doubled(rows):
+        steps.append(materialize(rows.union(rows)))
+        return steps[0]
+
+    given = materialize(spark.range(5))
+    assert (doubled(given).count(), given.count()) == (10, 5)
+    assert not any(Path.from_uri(file).exists() for file in steps[0].inputFiles())
+
+
+def test_every_csv_file_can_start_with_a_byte_order_mark(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(FOR_EXCEL, "true")
+    path = write_csv(session.range(0, 2, numPartitions=2).toDF("月份"), tmp_path, "plan")
+    assert [part.read_text() for part in sorted(Path(path).glob("*.csv"))] == ["\ufeff月份\n0\n", "\ufeff月份\n1\n"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
