@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stockwright.functions.arithmetic import ratio
-from stockwright.functions.columns import largest_positive, largest_setting, named, totals
+from stockwright.functions.columns import largest_positive, largest_setting, named, total, totals
 from stockwright.functions.dates import day
-from stockwright.operators.joins import lookup_join
 
 ORDER_LINE_KEY = ("platform_order_no", "sku_no")
 WAREHOUSE_KEY = ("sku_no", "physical_warehouse_name")
@@ -58,6 +57,14 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     return dated.groupBy("sku_no", "sales_date").agg(*totals(day_qty="sales_qty"))
 
 
+def first_signs_of_life(lines: DataFrame, aging: DataFrame) -> DataFrame:
+    """The dates on which each SKU was ``first_sold``, and ``first_stocked`` according to the aging snapshots."""
+    sold = lines.where("sales_qty > 0").select("sku_no", "sales_date")
+    stocked = aging.where("inventory_qty > 0").select("sku_no", "snapshot_date")
+    signs = keyed(sold.unionByName(stocked, allowMissingColumns=True), "sku_no")
+    return signs.groupBy("sku_no").agg(*named(first_sold="min(sales_date)", first_stocked="min(snapshot_date)"))
+
+
 def stock_position(inventory: DataFrame, keys: Sequence[str] = ("sku_no",)) -> DataFrame:
     """Stock, stock value, policy days and the list of warehouses. Unsellable stock is no supply."""
     return (
@@ -159,32 +166,65 @@ def latest_warehouse_aging(aging: DataFrame) -> DataFrame:
     return latest_snapshot(snapshot_totals(aging, WAREHOUSE_KEY), WAREHOUSE_KEY)
 
 
-def paired_profit(profit: DataFrame, lines: DataFrame) -> DataFrame:
-    """The profit rows that belong to ``lines``, each with the number of lines it pairs with.
+def order_items(lines: DataFrame, profit: DataFrame, in_market: Column) -> DataFrame:
+    """Each order and SKU of some sales lines, with the sums of its lines ``in_market`` and of its profit rows.
 
-    Profit rows carry no date, so their order and SKU place them in a window. Carrying the count as
-    ``pairs`` gives the figures of a many-to-many join without ever producing its rows.
+    Profit rows carry no date, so their order and SKU place them in a window. Carrying the number of all its
+    lines as ``pairs`` gives the figures of a many-to-many join without ever producing its rows. Both sides are
+    summed before they meet, so no key is hot in the join, and each table is read once.
     """
-    line_counts = keyed(lines, *ORDER_LINE_KEY).groupBy(*ORDER_LINE_KEY).agg(*named(pairs="count(*)"))
-    return lookup_join(keyed(profit, *ORDER_LINE_KEY), line_counts, ORDER_LINE_KEY, "inner")
+    sold = (
+        keyed(lines, "sku_no")
+        .withColumn("counts", in_market)
+        .groupBy(*ORDER_LINE_KEY)
+        .agg(
+            *named(
+                pairs="count(*)",
+                is_sold="bool_or(counts)",
+                sales_qty="sum(if(counts, sales_qty, NULL))",
+                sales_amount="sum(if(counts, sales_amount, NULL))",
+                first_sales_date="min(if(counts, sales_date, NULL))",
+                last_sales_date="max(if(counts, sales_date, NULL))",
+            )
+        )
+    )
+    sums = {
+        **{name: f"sum({name})" for name in (*PROFIT_AMOUNTS, *FEES)},
+        **{f"{rate}_sum": f"sum(bigint({rate} * 100))" for rate in PROFIT_RATES},
+        **{f"{rate}_count": f"100 * count_if({rate} <> 0)" for rate in PROFIT_RATES},
+        "purchase_cost": "sum(purchase_cost_price)",
+        "profit_rows": "count(*)",
+    }
+    earned = keyed(profit, *ORDER_LINE_KEY).groupBy(*ORDER_LINE_KEY).agg(*named(**sums))
+    return sold.join(earned.hint("merge"), list(ORDER_LINE_KEY), "left")
+
+
+def money_total(amount: str) -> str:
+    """A sum of amounts of money, or of such sums; 0 if there is nothing to add."""
+    return f"CAST({total(amount)} AS DECIMAL(28,2))"
 
 
-def profit_and_costs(paired: DataFrame) -> DataFrame:
-    """Profit, cost of goods and fees per SKU, with every profit row counted once."""
-    return paired.groupBy("sku_no").agg(*totals(*PROFIT_AMOUNTS, *FEES, purchase_cost="purchase_cost_price"))
+def profit_and_costs(items: DataFrame) -> DataFrame:
+    """Profit, cost of goods and fees per SKU that has profit rows, each of them counted once."""
+    amounts = {name: money_total(name) for name in (*PROFIT_AMOUNTS, *FEES, "purchase_cost")}
+    return keyed(items, "profit_rows").groupBy("sku_no").agg(*named(**amounts))
 
 
-def window_profit(paired: DataFrame, count_once: bool = False) -> DataFrame:
-    """Profit and mean margins per SKU. A rate of 0 was not computed and stays out of the mean.
+def window_figures(items: DataFrame, count_once: bool = False) -> DataFrame:
+    """Demand, profit and mean margins per SKU. A rate of 0 was not computed and stays out of the mean.
 
     Each mean comes with its exact ``<rate>_sum`` and ``<rate>_count``, from which it can be rounded.
     """
     weight = "1" if count_once else "pairs"
-    amounts = {
-        name: f"CAST(coalesce(sum({name} * {weight}), 0) AS DECIMAL(28,2))" for name in PROFIT_AMOUNTS
-    }
-    rate_sums = {f"{rate}_sum": f"bigint({rate} * 100) * {weight}" for rate in PROFIT_RATES}
-    rate_counts = {f"{rate}_count": f"if({rate} <> 0, 100 * {weight}, 0)" for rate in PROFIT_RATES}
-    means = {f"avg_{rate}": ratio(f"{rate}_sum", f"{rate}_count") for rate in PROFIT_RATES}
-    summed = paired.groupBy("sku_no").agg(*named(**amounts), *totals(**rate_sums, **rate_counts))
-    return summed.select("*", *named(**means))
+    rate_parts = [f"{rate}_{part}" for rate in PROFIT_RATES for part in ("sum", "count")]
+    summed = items.groupBy("sku_no").agg(
+        *totals("sales_qty", **{name: f"{name} * {weight}" for name in rate_parts}),
+        *named(
+            sales_amount=money_total("sales_amount"),
+            order_count="count(if(is_sold, platform_order_no, NULL))",
+            first_sales_date="min(first_sales_date)",
+            last_sales_date="max(last_sales_date)",
+            **{name: money_total(f"{name} * {weight}") for name in PROFIT_AMOUNTS},
+        ),
+    )
+    return summed.select("*", *named(**{f"avg_{rate}": ratio(f"{rate}_sum", f"{rate}_count") for rate in PROFIT_RATES}))

@@ -52,7 +52,8 @@ def with_measures(rows: DataFrame, *measures: DataFrame, params: PlanParams) ->
     their planning names from here on: ``lead_time_days``, ``target_days`` and ``safety_days``.
     """
     for measure in measures:
-        rows = rows.join(measure, "sku_no", "left")
+        # The measures are partitioned alike already, so broadcasting a small one would only add a job.
+        rows = rows.join(measure.hint("merge"), "sku_no", "left")
     filled = {
         **{name: f"coalesce({name}, 0) AS {name}" for name in _ZERO_IF_ABSENT},
         "production_cycle": f"coalesce(production_cycle, {params.lead_time_days}) AS lead_time_days",

@@ -13,7 +13,9 @@ from stockwright.functions.text import table_cell
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.measures import PROFIT_RATES
 from stockwright.operators.policy import URGENCY
+from stockwright.operators.ranking import running_totals
 from stockwright.params import ReportOptions, SkuTable
+from stockwright.sources.workspace import materialize
 
 # The report's columns, in the order in which planners' spreadsheets expect them.
 REPORT_COLUMNS = """
@@ -79,7 +81,9 @@ def report_rows(
     }
     joined = lookup_join(masters, _chosen(assessed, options), ["sku_no"], "right", spread_by="master_id")
     rows = joined.selectExpr(*[f"{shown.get(name, name)} AS {name}" for name in columns], "master_id")
-    return rows.orderBy(*report_order()).limit(options.limit) if options.limit else rows
+    if not options.limit:
+        return rows
+    return numbered(materialize(rows)).where(f"position <= {options.limit}").drop("position")
 
 
 def _chosen(assessed: DataFrame, options: ReportOptions) -> DataFrame:
@@ -91,16 +95,19 @@ def _chosen(assessed: DataFrame, options: ReportOptions) -> DataFrame:
     return assessed if options.include_healthy else assessed.where("priority <> 'healthy'")
 
 
-def most_urgent(rows: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` report rows, numbered by ``position``. Only those rows meet in one task."""
-    order = report_order()
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).withColumn("position", position)
+def numbered(rows: DataFrame) -> DataFrame:
+    """Report rows, however many, with their ``position`` in the report's order."""
+    return running_totals(rows, [], report_order(), position="1")
 
 
 def top_actions(rows: DataFrame, count: int) -> DataFrame:
-    """The most urgent rows that recommend an order, with names cut to fit the summary's table."""
-    return most_urgent(rows.where("recommended_qty > 0"), count).selectExpr(
+    """The most urgent rows that recommend an order, with names cut to fit the summary's table.
+
+    They make one page, so they are numbered in one task.
+    """
+    order = report_order()
+    first = rows.where("recommended_qty > 0").orderBy(*order).limit(count)
+    return first.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint")).selectExpr(
         "position",
         "priority",
         "sku_no",
@@ -130,10 +137,15 @@ def key_figures(rows: DataFrame) -> DataFrame:
     )
 
 
+def priority_figures(rows: DataFrame) -> DataFrame:
+    """Per priority: the report's rows, those with an order, and the units to order and sold."""
+    counts = named(row_count="count(*)", action_rows="count_if(recommended_qty > 0)")
+    return rows.groupBy("priority").agg(*counts, *totals("recommended_qty", "sales_qty"))
+
+
 def priority_mix(rows: DataFrame) -> DataFrame:
     """The number of report rows per priority, numbered in alphabetical order of the eight labels."""
-    counts = rows.groupBy("priority").agg(*named(row_count="count(*)"))
-    listed = counts.selectExpr("sort_array(collect_list(struct(priority, row_count))) AS mix")
+    listed = priority_figures(rows).selectExpr("sort_array(collect_list(struct(priority, row_count))) AS mix")
     return listed.selectExpr("posexplode(mix)").selectExpr(
         "col.priority", "bigint(pos + 1) AS position", "col.row_count"
     )

@@ -12,7 +12,7 @@ from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named, totals
 from stockwright.functions.text import normalised_code
 from stockwright.operators.masters import STORE_KEY, known_skus, sku_spellings
-from stockwright.operators.measures import ORDER_LINE_KEY, WAREHOUSE_KEY, keyed
+from stockwright.operators.measures import ORDER_LINE_KEY, WAREHOUSE_KEY, keyed, money_total
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source, Tables, open_tables
@@ -55,19 +55,22 @@ def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
 
 def freshness(tables: Tables) -> DataFrame:
     """One row per dated table, also for an empty one, from one pass over its date column."""
-    spans = [
-        tables.read(name).selectExpr(
-            f"'{name}' AS source",
-            "count(*) AS row_count",
-            f"count_if({dated} IS NULL) AS undated_rows",
-            f"min({dated}) AS earliest_date",
-            f"max({dated}) AS latest_date",
-        )
+    dates = [
+        tables.read(name).selectExpr(f"'{name}' AS source", f"{dated} AS day", "1 AS rows")
         for name, dated in _DATE_OF.items()
     ]
+    names = tables.sales.sparkSession.sql(f"SELECT explode(array{tuple(_DATE_OF)}), date(NULL), 0")
+    spans = (
+        reduce(DataFrame.union, [*dates, names])
+        .groupBy("source")
+        .agg(
+            *totals(row_count="rows", undated_rows="if(day IS NULL, rows, 0)"),
+            *named(earliest_date="min(day)", latest_date="max(day)"),
+        )
+    )
     latest_sale = "max(if(source = 'sales_info', latest_date, NULL))"
     return (
-        reduce(DataFrame.union, spans)
+        spans.coalesce(1)
         .selectExpr(f"{latest_sale} AS latest_sale", "collect_list(struct(*)) AS six_spans")
         .selectExpr("latest_sale", "inline(six_spans)")
         .selectExpr("* EXCEPT (latest_sale)", "datediff(latest_sale, latest_date) AS lag_days")
@@ -144,15 +147,14 @@ def sales_profit_alignment(spark: SparkSession, source: Source) -> DataFrame:
 def profit_double_count_check(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
     """SKUs whose reported profit is inflated by repeated order lines, beside their profit counted once."""
     return (
-        PlanningRun(spark, source, params)
-        .paired_profit.groupBy("sku_no")
+        keyed(PlanningRun(spark, source, params).order_items, "profit_rows")
+        .groupBy("sku_no")
         .agg(
+            *totals("profit_rows", counted_rows="profit_rows * pairs"),
             *named(
-                profit_rows="count(*)",
-                counted_rows="sum(pairs)",
-                reported_profit="CAST(coalesce(sum(marketplace_profit * pairs), 0) AS DECIMAL(28,2))",
+                reported_profit=money_total("marketplace_profit * pairs"),
+                single_profit=money_total("marketplace_profit"),
             ),
-            *totals(single_profit="marketplace_profit"),
         )
         .where("counted_rows > profit_rows")
         .selectExpr("*", "(reported_profit < 0) <> (single_profit < 0) AS sign_flips")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from stockwright.plans.monthly import PLAN_NAME, build_plan, deliver
 from stockwright.plans.replenishment import ACTIONABLE_ROWS, write_report
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.sinks import write_parquet
-from stockwright.sources.tables import Source
+from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,12 @@ def planning_cycle(
     All stages share one planning date, and the report, flags and actions one computation of the
     per-SKU figures. Returns the action list: order now, watch, pause for aging, or check the data.
     """
-    run = PlanningRun(spark, source, params)
-    folder = output_folder(spark, output_dir, "cycle")
+    tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "cycle")
 
-    write_parquet(freshness(run.tables), folder, "source_freshness")
+    spans = freshness(tables)
+    checked = spark.read.schema(spans.schema).parquet(write_parquet(spans, folder, "source_freshness"))
+    (sales,) = checked.where("source = 'sales_info'").collect()
+    run = PlanningRun(spark, tables, replace(params, as_of_date=params.as_of_date or sales.latest_date))
 
     assessed = materialize(run.assessed)
     write_report(run, assessed, folder, options)
@@ -44,6 +47,6 @@ def planning_cycle(
     write_parquet(review.exception_flags(assessed), folder, "exception_flags")
     write_parquet(actions, folder, "action_list")
 
-    deliver(materialize(build_plan(run)), folder, PLAN_NAME, ledger_dir)
+    deliver(materialize(build_plan(run, assessed)), folder, PLAN_NAME, ledger_dir)
     log.info("planning cycle for %s: %s", run.as_of, folder)
     return actions

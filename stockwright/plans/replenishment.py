@@ -102,7 +102,7 @@ def replenishment_report_sku_list(
     tables = open_tables(spark, source)
     options = ReportOptions(SkuTable("the SKUs in sku_promotion_info", tables.promotions), limit=limit)
     written = run_report(spark, tables, output_dir, options=options)
-    return report.most_urgent(written.unsorted, limit).select("position", *report.REPORT_COLUMNS)
+    return report.numbered(written.unsorted).select("position", *report.REPORT_COLUMNS)
 
 
 def sku_replenishment(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:

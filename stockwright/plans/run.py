@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import day, months_after, trailing_days
@@ -37,12 +37,18 @@ class PlanningRun:
         """The condition that a ``sales_date`` lies in the lookback window."""
         return trailing_days("sales_date", self.as_of, self.params.lookback_days)
 
-    def in_market(self, rows: DataFrame) -> DataFrame:
-        """The sales or profit rows of the chosen marketplace and country, if any were chosen."""
+    @cached_property
+    def is_in_market(self) -> Column:
+        """The condition that a sales or profit row is of the chosen marketplace and country, if any were chosen."""
+        condition = F.lit(True)
         for column in ("marketplace", "country"):
             if chosen := getattr(self.params, column):
-                rows = rows.where(F.col(column) == chosen)
-        return rows
+                condition &= F.col(column) == chosen
+        return condition
+
+    def in_market(self, rows: DataFrame) -> DataFrame:
+        """The sales or profit rows of the chosen market."""
+        return rows.where(self.is_in_market)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -99,20 +105,20 @@ class PlanningRun:
         return measures.latest_aging(self.snapshots)
 
     @cached_property
-    def paired_profit(self) -> DataFrame:
-        """Profit rows of the window's orders. Their market is their own, not that of their sales lines."""
+    def order_items(self) -> DataFrame:
+        """The window's orders with their profit. A profit row's market is its own, not that of its sales lines."""
         window_lines = self.tables.sales.where(self.in_lookback)
-        return measures.paired_profit(self.in_market(self.tables.profit), window_lines)
+        return measures.order_items(window_lines, self.in_market(self.tables.profit), self.is_in_market)
 
     @cached_property
     def profit(self) -> DataFrame:
-        """Recent profit per SKU."""
-        return measures.window_profit(self.paired_profit, self.params.count_profit_once)
+        """Recent profit of each SKU that has any."""
+        return measures.window_figures(measures.keyed(self.order_items, "profit_rows"), self.params.count_profit_once)
 
     @cached_property
     def earnings(self) -> DataFrame:
         """Recent profit and costs per SKU without double counting, for decisions that spend money."""
-        return measures.profit_and_costs(self.paired_profit)
+        return measures.profit_and_costs(self.order_items)
 
     def with_measures(self, rows: DataFrame, *per_sku: DataFrame) -> DataFrame:
         """``rows`` with per-SKU measures joined on and this run's defaults filled in."""
@@ -129,9 +135,9 @@ class PlanningRun:
 
     @cached_property
     def assessed(self) -> DataFrame:
-        """``recommendations`` with recent profit beside them."""
-        return self._recommend(self.velocity, self.profit)
+        """``recommendations`` with recent profit beside them, from the same pass over the window's sales."""
+        return self._recommend(measures.window_figures(self.order_items, self.params.count_profit_once))
 
-    def _recommend(self, *from_sales: DataFrame) -> DataFrame:
+    def _recommend(self, from_sales: DataFrame) -> DataFrame:
         dated = self.universe.selectExpr("sku_no", f"{day(self.as_of)} AS as_of_date")
-        return policy.recommend(self.with_supply(dated, *from_sales), self.params.lookback_days)
+        return policy.recommend(self.with_supply(dated, from_sales), self.params.lookback_days)

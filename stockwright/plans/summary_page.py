@@ -1,9 +1,8 @@
-"""The management summary: a page of Markdown from one row of totals, eight counts and the top actions."""
+"""The management summary: a page of Markdown from the totals of eight priorities and the top actions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from stockwright.operators import report
 from stockwright.params import ReportOptions, SkuTable
@@ -28,12 +27,12 @@ Planned promotion units are counted in full as extra demand.
 
 def render_summary(rows: DataFrame, run: PlanningRun, options: ReportOptions) -> tuple[str, int]:
     """The summary of a report's rows, and how many rows there are."""
-    figures = (
-        report.key_figures(rows)
-        .withColumn("mix", _in_position_order(report.priority_mix(rows)))
-        .withColumn("actions", _in_position_order(report.top_actions(rows, options.top)))
-        .first()
+    per_priority = sorted(report.priority_figures(rows).collect())
+    row_count, action_rows, recommended_qty, sales_qty = (
+        sum(entry[name] for entry in per_priority)
+        for name in ("row_count", "action_rows", "recommended_qty", "sales_qty")
     )
+    actions = sorted(report.top_actions(rows, options.top).collect())
     params = run.params
     facts = {
         "Planning date": run.as_of,
@@ -42,22 +41,22 @@ def render_summary(rows: DataFrame, run: PlanningRun, options: ReportOptions) ->
         "Default target days": params.target_days,
         "Default safety days": params.safety_days,
         **_filters(run, options),
-        "Report rows": format_quantity(figures.rows_returned),
-        "Rows with an order": format_quantity(figures.action_rows),
-        "Units to order": figures.total_recommended_text,
-        "Units these rows sold in the lookback": figures.total_sales_text,
+        "Report rows": format_quantity(row_count),
+        "Rows with an order": format_quantity(action_rows),
+        "Units to order": f"{recommended_qty:,}",
+        "Units these rows sold in the lookback": f"{sales_qty:,}",
     }
-    mix = {entry.priority: format_quantity(entry.row_count) for entry in figures.mix}
+    mix = {entry.priority: format_quantity(entry.row_count) for entry in per_priority}
     sections = [
         "# Replenishment summary",
         _bullets(facts),
         "## Rows by priority",
         _bullets(mix) or "The report is empty.",
-        f"## The {len(figures.actions)} most urgent orders",
-        _action_table(figures.actions) if figures.actions else "Nothing needs ordering.",
+        f"## The {len(actions)} most urgent orders",
+        _action_table(actions) if actions else "Nothing needs ordering.",
         _CLOSING,
     ]
-    return "\n\n".join(sections), figures.rows_returned
+    return "\n\n".join(sections), row_count
 
 
 def format_quantity(value: float | None) -> str:
@@ -65,11 +64,6 @@ def format_quantity(value: float | None) -> str:
     return "" if value is None else f"{value:,.1f}".removesuffix(".0")
 
 
-def _in_position_order(rows: DataFrame):
-    fields = ["position", *(name for name in rows.columns if name != "position")]
-    return rows.agg(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
-
-
 def _filters(run: PlanningRun, options: ReportOptions) -> dict[str, object]:
     skus = options.skus
     chosen = {

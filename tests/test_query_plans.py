@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 import pytest
 
 from stockwright import PlanParams, ReportOptions, Tables
+from stockwright.plans.cycle import planning_cycle
 from stockwright.plans.measures import sku_sales_velocity, sku_window_profit
-from stockwright.plans.replenishment import replenishment_summary, sku_replenishment
+from stockwright.plans.replenishment import replenishment_summary, run_report, sku_replenishment
 from stockwright.plans.review import moq_inflation
+from stockwright.plans.run import PlanningRun
 from stockwright.streaming.dedup import stream_sales_dedup
 from tests.support import assert_same_rows, physical_plan, sale
 
@@ -21,6 +24,14 @@ def shuffle_keys(frame) -> list[str]:
     return sorted(re.sub(r"#\d+L?", "", keys) for keys in found)
 
 
+def jobs_started(spark, action) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def test_the_window_and_the_market_reach_the_scan(spark, sample):
     plan = physical_plan(sku_sales_velocity(spark, sample, PlanParams(marketplace="Zelvo")))
     assert "GreaterThanOrEqual(sales_date,2026-01-18)" in plan and "EqualTo(marketplace,Zelvo)" in plan
@@ -49,6 +60,19 @@ def test_measures_join_on_the_partitioning_of_their_aggregates(spark, sample):
     assert shuffle_keys(sku_replenishment(spark, sample)) == 6 * ["sku_no"] + ["sku_no, snapshot_date"]
 
 
+def test_demand_and_profit_come_from_one_scan_of_each_and_no_probe(spark, sample):
+    run = PlanningRun(spark, sample, PlanParams("2026-03-18"))
+    assert jobs_started(spark, lambda: run.assessed) == 0
+    plan = physical_plan(run.assessed)
+    assert plan.count("GreaterThanOrEqual(sales_date,2026-01-18)") == plan.count("profit_info.parquet") == 1
+
+
+@pytest.mark.parametrize(("job", "most"), [(run_report, 22), (planning_cycle, 52)])
+def test_the_main_jobs_start_few_spark_jobs(spark, sample, job, most):
+    session = spark.newSession()
+    assert jobs_started(session, lambda: job(session, sample)) <= most
+
+
 def test_a_measure_that_a_job_does_not_show_is_not_read(spark, sample):
     plan = physical_plan(moq_inflation(spark, sample))
     assert "snapshot_date" not in plan and "platform_order_no" not in plan
