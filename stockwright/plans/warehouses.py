@@ -1,9 +1,9 @@
 """Replenishment warehouse by warehouse, moving surplus before buying.
 
-Sales name a country, not a warehouse. A warehouse serves the country whose code starts its name, as
-in 'DE-Nord', in even parts with the SKU's other warehouses there. What is sold where the SKU has no
-warehouse is spread over those that serve a country or, failing that, over all of them. Stock whose
-warehouse is not named, and demand for a SKU that has none, go under 'UNASSIGNED'; nothing moves from there.
+Sales name a country and a store, not a warehouse. The routes rank the warehouses that may deliver them,
+and the first of these that carries the SKU gets its demand, or else the very first. A country without a
+route is served by the SKU's warehouses whose name starts with its code, as in 'DE-Nord'. Demand that no
+warehouse serves, and stock whose warehouse is not named, go under 'UNASSIGNED'; nothing moves from there.
 
 Every window here runs over the warehouses of one SKU.
 """
@@ -19,9 +19,11 @@ from stockwright.operators import measures
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import latest_rows
 from stockwright.operators.measures import WAREHOUSE_KEY, keyed
+from stockwright.operators.monthly import share_out
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
+from stockwright.sources.workspace import materialize
 
 _NAME = "physical_warehouse_name"
 _NO_WAREHOUSE = "UNASSIGNED"
@@ -87,7 +89,7 @@ def warehouse_transfer_list(spark: SparkSession, source: Source, params: PlanPar
 def _balanced(run: PlanningRun) -> DataFrame:
     aged = measures.latest_warehouse_aging(run.snapshots).select(*WAREHOUSE_KEY, "aged_90_qty")
     stock = measures.stock_position(run.tables.inventory.fillna(_NO_WAREHOUSE, [_NAME]), WAREHOUSE_KEY)
-    sites = _with_demand(stock.join(aged, list(WAREHOUSE_KEY), "left"), _country_demand(run))
+    sites = _with_demand(stock.join(aged, list(WAREHOUSE_KEY), "left"), _routed_sales(run))
     movable = f"if({_NAME} = '{_NO_WAREHOUSE}', 0, saleable_qty)"
     senders = f"OVER (PARTITION BY sku_no ORDER BY aged_90_qty DESC, surplus_qty DESC, {_NAME})"
     receivers = f"OVER (PARTITION BY sku_no ORDER BY {ratio('stock_position_qty', 'sales_qty')}, {_NAME})"
@@ -116,37 +118,47 @@ def _balanced(run: PlanningRun) -> DataFrame:
     )
 
 
-def _country_demand(run: PlanningRun) -> DataFrame:
-    """Per selling SKU, ``sku_qty`` and its ``country_qty`` by country. A line without one takes its store's."""
+def _routed_sales(run: PlanningRun) -> DataFrame:
+    """Net ``qty`` per SKU and place of sale, with its ``choices`` of warehouse in order.
+
+    A line without a country takes its store's.
+    """
     stores = latest_rows(run.tables.stores, ["store_name"], ["country"]).toDF("store_name", "store_country")
-    country = normalised_code("coalesce(country, store_country, '')")
-    return (
-        lookup_join(keyed(run.recent_sales, "sku_no"), stores, ["store_name"])
-        .groupBy("sku_no", *named(country=country))
-        .agg(*totals(qty="sales_qty"))
-        .where("qty > 0")
-        .groupBy("sku_no")
-        .agg(*named(sku_qty="sum(qty)", country_qty="map_from_entries(collect_list(struct(country, qty)))"))
+    places = keyed(run.recent_sales, "sku_no").groupBy("sku_no", "store_name", "country")
+    sold = materialize(places.agg(*totals(qty="sales_qty")))
+    sold = lookup_join(sold, stores, ["store_name"], spread_by="sku_no").selectExpr(
+        "sku_no", "store_name", "qty", f"{normalised_code('coalesce(country, store_country)')} AS country"
     )
+    ranked = f"collect_set(struct(route_rank IS NULL AS unranked, route_rank, store_name IS NULL AS general, {_NAME}))"
+    routes = materialize(
+        keyed(run.tables.routes, "country", _NAME)
+        .groupBy(*named(country=normalised_code("country")), "store_name")
+        .agg(*named(own_routes=ranked))
+    )
+    general = routes.where("store_name IS NULL").selectExpr("country", "own_routes AS general_routes")
+    sold = lookup_join(sold, routes, ["country", "store_name"], spread_by="sku_no")
+    choices = f"sort_array(flatten(array_compact(array(own_routes, general_routes)))).{_NAME}"
+    return lookup_join(sold, general, ["country"], spread_by="sku_no").selectExpr("*", f"{choices} AS choices")
 
 
-def _with_demand(sites: DataFrame, demand: DataFrame) -> DataFrame:
-    """Give every unit sold to exactly one warehouse, as its ``sales_qty``."""
-
-    def even_part(amount: str, *among: str) -> str:
-        peers = f"PARTITION BY {', '.join(('sku_no', *among))}"
-        return f"({amount} + row_number() OVER ({peers} ORDER BY {_NAME}) - 1) div count(*) OVER ({peers})"
+def _with_demand(sites: DataFrame, sold: DataFrame) -> DataFrame:
+    """Share out each SKU's net sales among its warehouses, as their ``sales_qty``.
 
-    return (
-        sites.join(demand, "sku_no", "full")
-        .fillna(_NO_WAREHOUSE, [_NAME])
-        .selectExpr("*", f"nullif(regexp_extract({_NAME}, '^([A-Z][A-Z])-', 1), '') AS country")
-        .selectExpr("*", "country IS NOT NULL AS serves")
-        .selectExpr("*", f"{even_part('coalesce(try_element_at(country_qty, country), 0)', 'country')} AS local_qty")
-        .selectExpr(
-            "*",
-            f"coalesce(sku_qty, 0) - sum(local_qty) {_OF_SKU} AS unserved_qty",
-            f"serves = max(serves) {_OF_SKU} AS stands_in",
-        )
-        .selectExpr("*", f"local_qty + if(stands_in, {even_part('unserved_qty', 'serves')}, 0) AS sales_qty")
+    A warehouse with net returns gets none, and its returns reduce the others in proportion.
+    """
+    carrying = sites.groupBy("sku_no").agg(*named(carrying=f"sort_array(collect_list({_NAME}))"))
+    serving = f"""coalesce(
+        get(array_intersect(choices, carrying), 0),
+        get(choices, 0),
+        get(filter(carrying, name -> startswith(name, concat(country, '-'))), 0),
+        '{_NO_WAREHOUSE}'
+    )"""
+    served = (
+        sold.join(carrying, "sku_no", "left")
+        .groupBy("sku_no", *named(**{_NAME: serving}))
+        .agg(*totals("qty"))
+        .selectExpr("*", f"sum(qty) {_OF_SKU} AS sku_qty")
+        .where("qty > 0 AND sku_qty > 0")
     )
+    demand = share_out(served, "sku_qty", "qty", _NAME, "sales_qty").select(*WAREHOUSE_KEY, "sales_qty")
+    return sites.join(demand, list(WAREHOUSE_KEY), "full")

@@ -42,6 +42,46 @@ def test_a_case_worked_out_by_hand(spark, make_tables):
     assert moves == {("A", "US-West", "DE-Nord", 11), ("A", "overflow", "DE-Nord", 30)}
 
 
+def demand_and_purchases(spark, tables: str) -> dict:
+    plan = by_key(warehouse_replenishment_plan(spark, tables), *KEY)
+    return {key: (row.sales_qty, row.purchase_qty) for key, row in plan.items()}
+
+
+def test_returns_in_one_country_cancel_sales_in_another(spark, make_tables):
+    sold = [("A", 60, "US"), ("A", -60, "DE"), ("B", 90, "US"), ("B", -30, "DE")]
+    tables = make_tables(
+        sales_info=[sale(sku, qty, country=country) for sku, qty, country in sold],
+        sku_inventory_info=[dict(sku_no=sku, physical_warehouse_name=f"{country}-1") for sku, _, country in sold],
+    )
+    nothing = dict.fromkeys([("A", "US-1"), ("A", "DE-1"), ("B", "DE-1")], (0, 0))
+    assert demand_and_purchases(spark, tables) == {**nothing, ("B", "US-1"): (60, 89)}
+
+
+def test_demand_follows_the_routes_and_never_goes_to_a_site_that_serves_nobody(spark, make_tables):
+    routes = [("US", None, "first", 10), ("us", None, "second", 20), ("US", "own", "third", 5), ("US", None, None, 1)]
+    tables = make_tables(
+        sales_info=[
+            *(sale(sku, 60, country="US", store_name="any") for sku in "AB"),
+            sale("A", 120, country="US", store_name="own"),
+            sale("B", 180, country="MX"),
+        ],
+        warehouse_route_info=[
+            dict(country=country, store_name=store, physical_warehouse_name=name, route_rank=rank)
+            for country, store, name, rank in routes
+        ],
+        sku_inventory_info=[
+            dict(sku_no=sku, physical_warehouse_name=name) for sku, name in zip("AAB", ("second", "third", "returns"))
+        ],
+    )
+    assert demand_and_purchases(spark, tables) == {
+        ("A", "second"): (60, 89),
+        ("A", "third"): (120, 178),
+        ("B", "first"): (60, 89),
+        ("B", "UNASSIGNED"): (180, 267),
+        ("B", "returns"): (0, 0),
+    }
+
+
 def moves_one_by_one(sites: list, aged: dict) -> dict[tuple, int]:
     """The transfers of one SKU: the most aged surplus goes to the least covered need, until either runs out."""
     beyond_target = {site: site.stock_position_qty - site.target_stock_qty for site in sites}
@@ -80,7 +120,7 @@ def test_the_plan_equals_moving_stock_one_transfer_at_a_time(spark, request, tab
             for site in sites
         }
         pack = minimums.get(sku_no, 1)
-        assert sum(site.sales_qty for site in sites) >= sold.get(sku_no, 0)
+        assert sum(site.sales_qty for site in sites) == max(0, sold.get(sku_no, 0))
         assert sum(site.purchase_qty for site in sites) == math.ceil(sum(lacks.values()) / pack) * pack
         for site in sites:
             assert site.target_stock_qty == math.ceil(site.sales_qty * site.demand_days / 60)
