@@ -1,35 +1,38 @@
 """Choosing how many packs of each lot to buy, under shared capacities and one cash limit.
 
-This is a knapsack problem with two kinds of constraint, solved in three steps:
+This is a knapsack problem with two kinds of constraint, solved in four steps:
 
 1. Cash gets a price. At a given price the capacity pools are independent, and each is filled in
-   order of profit, less the price of its cash, per unit. All trial prices share one ranking.
-2. Of the choice at the highest price that still spends the limit, the best returns are kept.
-3. What capacity and cash are left is offered to the remaining packs, best return first.
-
-The result always keeps every constraint. It is a heuristic that nears the optimum as packs get small
-against the limits, and it says how near: every trial price yields a bound that no choice can beat (the
-Lagrangian dual). Every ranking is a distributed running total, so a pool may be of any size.
+   order of profit, less the price of its cash, per unit. The price is narrowed down to the one at
+   which the limit is just spent.
+2. Of the choice at that price, the best returns are bought.
+3. What capacity and cash are left is offered to the remaining packs, until none fits.
+4. A large pack can earn more than the small ones that crowd it out. So the most profitable pack left
+   over is bought first and the others are fitted around it, for as long as that earns more.
+
+The result always keeps every constraint. It is a heuristic, and it says how near the optimum it is: every
+trial price yields a bound that no choice can beat (the Lagrangian dual). Every ranking is a distributed
+running total, so a pool may be of any size.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from decimal import ROUND_DOWN, Decimal
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import totals
+from stockwright.functions.columns import named, totals
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.ranking import running_totals
 from stockwright.sources.workspace import materialize
 
-# Trial prices of cash, as multiples of the mean return of all lots.
-_TRIAL_PRICES = (0, 0.4, 0.7, 1, 1.3, 1.7, 2.5)
-_TOP_UPS = 2
-# The share of the bound at which a further top-up is not worth its pass.
-_CLOSE_ENOUGH = 0.995
+# So many trial prices share one ranking.
+_PRICES_PER_PASS = 8
 _CENT = Decimal("0.01")
 
 
@@ -41,68 +44,148 @@ class Choice(NamedTuple):
     profit_bound: float
 
 
-def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None) -> Choice:
+def choose_packs(lots: DataFrame, cash_limit: Decimal | None = None, tolerance: float = 0.002) -> Choice:
     """Decide how many packs of each lot to take.
 
-    A lot has a unique, sortable ``lot``; a ``pool`` with its ``capacity`` in units, null for none; and
-    up to ``packs`` equal packs of ``pack_qty`` units, each with a positive ``pack_cost`` and
-    ``pack_profit``. Without a limit, half the cost of what capacity alone allows may be spent.
+    A lot has a unique, sortable ``lot``; a ``pool`` with its ``capacity`` in units per period, null for none;
+    the ``period``, from 1, by which it must be made, in that or any earlier one; and up to ``packs`` equal
+    packs of ``pack_qty`` units, each with a positive ``pack_cost`` and ``pack_profit``. Without a limit,
+    half the cost of what capacity alone allows may be spent. The price is narrowed, and packs are exchanged,
+    until no more than the share ``tolerance`` of the profit is still to be gained.
     """
-    lots = materialize(lots.selectExpr("*", "pack_profit / double(pack_cost) AS payback"))
-    trials = materialize(_choices_by_price(lots))
-    outcomes = trials.groupBy("price").agg(*totals(spend="wanted * pack_cost", gain="fitting_qty * gain")).collect()
+    if not tolerance > 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
+    lots = materialize(lots.selectExpr("*", "pack_profit / double(pack_cost) AS payback", "0L AS taken"))
+    periods, worst, best = lots.selectExpr("max(period)", "min(payback)", "max(payback)").first()
+    pools, nothing = _Pools(periods or 1), _Basket(lots, Decimal(0), 0.0)
     if cash_limit is None:
-        cash_limit = sum(trial.spend for trial in outcomes if trial.price == 0) / Decimal(2)
-    cash_limit = Decimal(cash_limit).quantize(_CENT, ROUND_DOWN)
-    price = max((trial.price for trial in outcomes if trial.spend >= cash_limit), default=0.0)
-    profit_bound = min((trial.gain + trial.price * float(cash_limit) for trial in outcomes), default=0.0)
-
-    chosen = _buy(lots.selectExpr("*", "0L AS taken"), trials.where(F.col("price") == price), cash_limit)
-    for _ in range(_TOP_UPS):
-        spent, earned = chosen.agg(*totals(spent="taken * pack_cost", earned="taken * pack_profit")).first()
-        if earned >= profit_bound * _CLOSE_ENOUGH:
-            break
-        remaining = _still_possible(chosen, cash_limit - spent)
-        if remaining.isEmpty():
+        cash_limit = sum(trial.spend for trial in pools.trials(pools.open_lots(nothing), [0.0])) / Decimal(2)
+    cash = Decimal(cash_limit).quantize(_CENT, ROUND_DOWN)
+    if periods is None:
+        return Choice(lots.drop("payback"), cash, 0.0)
+
+    offer = pools.open_lots(nothing, cash)
+    price, bound = _price_of_cash(pools, offer, float(cash), worst, best, tolerance)
+    basket = pools.top_up(_buy(nothing, pools.at_prices(offer, [price]), cash), cash)
+    while basket.earned < bound * (1 - tolerance):
+        exchanged = _exchange(pools, basket, nothing, cash)
+        if exchanged.earned <= basket.earned:
             break
-        chosen = _buy(chosen, _within_capacity(remaining, ["pool"], "payback"), cash_limit - spent)
-    return Choice(chosen.drop("payback"), cash_limit, profit_bound)
-
-
-def _choices_by_price(lots: DataFrame) -> DataFrame:
-    mean_return = lots.selectExpr("sum(packs * pack_profit) / double(sum(packs * pack_cost))").first()[0] or 1.0
-    prices = F.lit([float(f"{multiple * mean_return:.4g}") for multiple in _TRIAL_PRICES])
-    priced = lots.withColumn("price", F.explode(prices)).selectExpr(
-        "*", "(pack_profit - price * double(pack_cost)) / pack_qty AS gain"
-    )
-    return _within_capacity(priced.where("gain > 0 AND (pack_qty > capacity) IS NOT TRUE"), ["price", "pool"], "gain")
-
-
-def _within_capacity(lots: DataFrame, pool: list[str], merit: str) -> DataFrame:
-    """Fill each pool in order of merit: ``fitting_qty`` units of a lot find room, or ``wanted`` whole packs."""
-    ranked = running_totals(lots, pool, [F.desc(merit), "lot"], units="packs * pack_qty")
-    return (
-        ranked.selectExpr("* EXCEPT (units)", "packs * pack_qty - greatest(0, units - capacity) AS fitting_qty")
-        .where("fitting_qty > 0")
-        .selectExpr("*", "fitting_qty div pack_qty AS wanted")
-    )
-
-
-def _buy(chosen: DataFrame, candidates: DataFrame, cash: Decimal) -> DataFrame:
-    """Add to ``chosen`` the wanted packs that the cash pays for, best return first."""
-    ranked = running_totals(candidates, [], [F.desc("payback"), "lot"], spent="wanted * pack_cost")
-    affordable = f"({cash:f}BD - spent + wanted * pack_cost) div pack_cost"
-    bought = ranked.selectExpr("lot", f"least(wanted, {affordable}) AS bought").where("bought > 0")
-    joined = chosen.join(bought, "lot", "left")
-    return materialize(joined.selectExpr("* EXCEPT (taken, bought)", "taken + coalesce(bought, 0) AS taken"))
-
-
-def _still_possible(chosen: DataFrame, cash: Decimal) -> DataFrame:
-    """The packs not yet taken of which one would fit, each with the capacity that its pool has left."""
-    used = chosen.groupBy("pool").agg(*totals(used="taken * pack_qty"))
-    left = {
-        "packs": F.expr(f"least(packs - taken, {cash:f}BD div pack_cost)"),
-        "capacity": F.expr("capacity - used"),
-    }
-    remaining = lookup_join(chosen, used, ["pool"], "inner", spread_by="lot").withColumns(left)
-    return remaining.where("packs > 0 AND (pack_qty > capacity) IS NOT TRUE")
+        basket = exchanged
+    return Choice(basket.lots.drop("payback"), cash, bound)
+
+
+class _Basket(NamedTuple):
+    lots: DataFrame
+    spent: Decimal
+    earned: float
+
+
+@dataclass(frozen=True)
+class _Pools:
+    """Capacity over time. ``room_<k>`` is how many more units a lot's pool can make by the end of period k."""
+
+    periods: int
+
+    def open_lots(self, basket: _Basket, cash: Decimal | None = None) -> DataFrame:
+        """The lots of which one more pack would fit, each with its ``room`` and as many ``packs`` as would."""
+        used = {f"used_{k}": f"if(period <= {k}, taken * pack_qty, 0)" for k in self._each()}
+        if basket.spent:
+            per_pool = basket.lots.groupBy("pool").agg(*totals(**used))
+            lots = lookup_join(basket.lots, per_pool, ["pool"], "inner", spread_by="lot")
+        else:
+            lots = basket.lots.withColumns(dict.fromkeys(used, F.lit(0)))
+        limits = ["packs - taken", *[f"if(period <= {k}, room_{k} div pack_qty, NULL)" for k in self._each()]]
+        if cash is not None:
+            limits.append(f"{cash - basket.spent:f}BD div pack_cost")
+        return (
+            lots.select("*", *named(**{f"room_{k}": f"capacity * {k} - used_{k}" for k in self._each()}))
+            .drop(*used)
+            .withColumn("packs", F.expr(f"least({', '.join(limits)})"))
+            .where("packs > 0")
+        )
+
+    def fill(self, offer: DataFrame, merit: str, *apart_by: str) -> DataFrame:
+        """Fill each pool in order of merit: ``fitting_qty`` units of a lot find room, or ``wanted`` whole packs.
+
+        A lot gets what it adds to the most that the better lots can have made in time.
+        """
+        asked = {f"asked_{k}": f"if(period = {k}, packs * pack_qty, 0)" for k in self._each()}
+
+        def most_in_time(amounts: list[str]) -> str:
+            return reduce(lambda made, k: f"least({made} + {amounts[k - 1]}, room_{k})", self._each(), "0")
+
+        fitting = f"{most_in_time(list(asked))} - {most_in_time([f'{name} - {own}' for name, own in asked.items()])}"
+        ranked = running_totals(offer, [*apart_by, "pool"], [F.desc(merit), "lot"], **asked)
+        fitted = ranked.selectExpr(*offer.columns, f"{fitting} AS fitting_qty").where("fitting_qty > 0")
+        return fitted.selectExpr("*", "fitting_qty div pack_qty AS wanted")
+
+    def at_prices(self, offer: DataFrame, prices: list[float]) -> DataFrame:
+        """For each ``price`` of cash, what capacity alone would go to."""
+        priced = offer.withColumn("price", F.explode(F.lit(prices)))
+        gains = priced.selectExpr("*", "(pack_profit - price * double(pack_cost)) / pack_qty AS gain")
+        return self.fill(gains.where("gain > 0"), "gain", "price")
+
+    def trials(self, offer: DataFrame, prices: list[float]) -> list[Row]:
+        """For each ``price`` at which anything pays, the ``spend`` and the ``gain`` if packs could be split."""
+        sums = totals(spend="fitting_qty * pack_cost / pack_qty", gain="fitting_qty * gain")
+        return self.at_prices(offer, prices).groupBy("price").agg(*sums).collect()
+
+    def top_up(self, basket: _Basket, cash: Decimal) -> _Basket:
+        """Buy until nothing fits. The best open lot always gets a pack, so every pass buys something."""
+        while not (offer := materialize(self.open_lots(basket, cash))).isEmpty():
+            basket = _buy(basket, self.fill(offer, "payback"), cash)
+        return basket
+
+    def _each(self) -> range:
+        return range(1, self.periods + 1)
+
+
+def _price_of_cash(
+    pools: _Pools, offer: DataFrame, cash: float, worst: float, best: float, tolerance: float
+) -> tuple[float, float]:
+    """The highest price found at which all the cash is wanted, and the lowest bound on the profit.
+
+    The first prices span the returns from ``worst`` to ``best``; later ones lie between the two that bracket it.
+    """
+    steps = [step / _PRICES_PER_PASS for step in range(_PRICES_PER_PASS)]
+    prices = sorted({0.0, *[worst * (best / worst) ** step for step in steps]})
+    spends, bound = {best: 0.0}, math.inf
+    while True:
+        trials = {trial.price: (float(trial.spend), trial.gain) for trial in pools.trials(offer, prices)}
+        for price in prices:
+            spends[price], gain = trials.get(price, (0.0, 0.0))
+            bound = min(bound, gain + price * cash)
+        low = max((price for price, spend in spends.items() if spend > cash), default=0.0)
+        high = min((price for price in spends if price > low), default=low)
+        # The bound is convex in the price, so its slope at the lower end limits how far it can still fall.
+        if (high - low) * (spends[low] - cash) <= tolerance * bound:
+            return low, bound
+        prices = [low + (high - low) * step for step in steps[1:]]
+
+
+def _buy(basket: _Basket, offer: DataFrame, cash: Decimal) -> _Basket:
+    """Add to a basket the ``wanted`` packs that the rest of the cash pays for, best return first."""
+    ranked = running_totals(offer, [], [F.desc("payback"), "lot"], spent="wanted * pack_cost")
+    affordable = f"({cash - basket.spent:f}BD - spent + wanted * pack_cost) div pack_cost"
+    return _with(basket, ranked.selectExpr("lot", f"least(wanted, {affordable}) AS bought").where("bought > 0"))
+
+
+def _with(basket: _Basket, bought: DataFrame) -> _Basket:
+    joined = basket.lots.join(bought, "lot", "left")
+    lots = materialize(joined.selectExpr("* EXCEPT (taken, bought)", "taken + coalesce(bought, 0) AS taken"))
+    # Summed exactly, so that two baskets compare alike on every run.
+    sums = totals(spent="taken * pack_cost", earned="CAST(taken * pack_profit AS DECIMAL(28,6))")
+    spent, earned = lots.agg(*sums).first()
+    return _Basket(lots, spent, float(earned))
+
+
+def _exchange(pools: _Pools, basket: _Basket, nothing: _Basket, cash: Decimal) -> _Basket:
+    """Start again from one more of the most profitable pack left over, and keep what still fits of the rest."""
+    held = basket.lots.selectExpr("lot", "taken AS held")
+    left_over = pools.open_lots(nothing, cash).join(held, "lot").where("held < packs")
+    richest = left_over.orderBy(F.desc("pack_profit"), "lot").limit(1)
+    start = _with(nothing, richest.selectExpr("lot", "held + 1 AS bought"))
+    others = pools.open_lots(start, cash).where("taken = 0").join(held, "lot")
+    kept = pools.fill(others.withColumn("packs", F.least("packs", "held")), "payback")
+    return pools.top_up(_buy(start, kept, cash), cash)

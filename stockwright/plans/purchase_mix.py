@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.arithmetic import ratio, up_to_multiple
+from stockwright.functions.arithmetic import ceil_div, ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
 from stockwright.operators import monthly, promotions
@@ -22,28 +22,36 @@ from stockwright.sources.workspace import materialize
 
 
 def purchase_mix_optimisation(
-    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, cash_limit: Decimal | None = None
+    spark: SparkSession,
+    source: Source,
+    params: PlanParams = DEFAULTS,
+    cash_limit: Decimal | None = None,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """Per SKU and month that needs an order: how much is wanted, and how much of it to buy.
 
-    Orders are whole minimums, a supplier's orders for one month share its capacity, and all together
-    cost no more than ``cash_limit``, in the reporting currency; by default half of what capacity
-    alone would allow. A unit earns the SKU's recent margin if it sells within the planned months.
-    Demand that comes before an order can arrive is lost. SKUs without a positive margin or a known
-    cost, and those with aged overstock, are listed but not bought. No other choice among these orders
-    could earn more in all than ``profit_bound``.
+    Orders are whole minimums. A supplier's orders share its monthly capacity, and are made ahead in its idle
+    months where that helps; ``make_from`` is the month in which it must start on them. All together cost no
+    more than ``cash_limit``, in the reporting currency. By default that is the approved budget of the planned
+    months or, if there is none, half of what capacity alone would allow.
+
+    A unit earns the SKU's recent margin if it sells within the planned months. Demand that comes before an
+    order can arrive is lost. SKUs without a positive margin or a known cost, and those with aged overstock,
+    are listed but not bought. No other choice among these orders could earn more in all than ``profit_bound``,
+    and the search ends within the share ``tolerance`` of that or when it finds nothing better.
     """
     if cash_limit is not None and cash_limit < 0:
         raise ValueError(f"cash_limit must be 0 or more, not {cash_limit}")
     run = PlanningRun(spark, source, params)
-    needs = materialize(_monthly_needs(run))
+    period = f"int(months_between(month, {day(run.months[0])})) + 1"
+    needs = materialize(_monthly_needs(run).selectExpr("*", f"{period} AS period"))
     limited = lookup_join(needs, supplier_capacities(run.tables.purchases), ["supplier_name"], spread_by="sku_no")
-    choice = choose_packs(_lots(limited), cash_limit)
+    choice = choose_packs(_lots(limited), _approved_budget(run) if cash_limit is None else cash_limit, tolerance)
     bought = choice.lots.groupBy("lot.sku_no", "lot.month").agg(
         *totals(order_qty="taken * pack_qty", expected_profit="taken * pack_profit")
     )
     orders = limited.join(bought, ["sku_no", "month"], "left").fillna(0, ["order_qty", "expected_profit"])
-    return monthly.with_order_date(orders).select(
+    return _with_start(materialize(orders)).select(
         "sku_no",
         "month",
         "supplier_name",
@@ -55,12 +63,37 @@ def purchase_mix_optimisation(
         "order_qty",
         *named(order_cost="CAST(coalesce(order_qty * unit_cost, 0) AS DECIMAL(38,2))"),
         "expected_profit",
-        "order_by_date",
+        "make_from",
+        *named(order_by_date="date_sub(make_from, int(lead_time_days))"),
         F.lit(choice.cash_limit).cast("decimal(38,2)").alias("cash_limit"),
         F.lit(round(choice.profit_bound, 2)).alias("profit_bound"),
     )
 
 
+def _approved_budget(run: PlanningRun) -> Decimal | None:
+    """The cash granted for the planned months, less any cuts; None without an approved grant."""
+    planned = f"budget_month BETWEEN {day(run.months[0])} AND last_day({day(run.months[-1])})"
+    grants = run.tables.budgets.where(f"budget_status = 'APPROVED' AND {planned}")
+    approved = grants.selectExpr("sum(budget_amount)").first()[0]
+    return approved and max(approved, Decimal(0))
+
+
+def _with_start(orders: DataFrame) -> DataFrame:
+    """Add ``make_from``: the latest month in which a supplier can start on a month's orders and finish all in time."""
+    onward = "OVER (PARTITION BY supplier_name ORDER BY period DESC)"
+    starts = (
+        keyed(orders, "capacity")
+        .groupBy("supplier_name", "capacity", "period")
+        .agg(*totals(due="order_qty"))
+        .selectExpr("*", f"sum(due) {onward} AS due_from_now")
+        .selectExpr("*", "due_from_now + (period - 1) * capacity AS level")
+        .selectExpr("*", f"level - min(level - due + capacity) {onward} AS made_ahead")
+        .selectExpr("supplier_name", "period", f"int({ceil_div('made_ahead', 'capacity')}) AS months_ahead")
+    )
+    make_from = "if(order_qty > 0, add_months(month, -greatest(months_ahead, 0)), NULL) AS make_from"
+    return lookup_join(orders, starts, ["supplier_name", "period"], spread_by="sku_no").selectExpr("*", make_from)
+
+
 def _economics(run: PlanningRun) -> DataFrame:
     """Each selling SKU's supplier, pack, unit cost, unit margin, and lead time with its usual delay.
 
@@ -129,7 +162,8 @@ def _lots(needs: DataFrame) -> DataFrame:
         .where("packs > 0")
         .selectExpr(
             "struct(month, sku_no, part) AS lot",
-            "struct(supplier_name, month) AS pool",
+            "struct(supplier_name) AS pool",
+            "period",
             "capacity",
             "packs",
             "pack_qty",

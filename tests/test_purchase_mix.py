@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import compress, product
 
 import numpy as np
 import pytest
@@ -41,7 +42,7 @@ def test_the_choice_is_feasible_and_near_the_optimum(spark, cash):
         pool, qty = rng.choice([0, 0, 0, 0, *range(10)]), rng.choice([1, 1, 2, 5, 10])
         cost, profit = Decimal(qty * rng.randint(1, 20)), qty * rng.uniform(0.5, 8)
         rows.append((number, pool, capacities[pool], rng.randint(1, 6), qty, cost, profit))
-    choice = choose_packs(spark.createDataFrame(rows, LOTS), Decimal(cash))
+    choice = choose_packs(spark.createDataFrame(rows, LOTS).selectExpr("*", "1 AS period"), Decimal(cash))
     lots = choice.lots.collect()
 
     assert len(lots) == len(rows) and all(0 <= lot.taken <= lot.packs for lot in lots)
@@ -52,6 +53,52 @@ def test_the_choice_is_feasible_and_near_the_optimum(spark, cash):
     assert choice.profit_bound >= best_profit(lots, cash)
 
 
+def test_one_large_pack_beats_the_small_one_that_would_crowd_it_out(spark):
+    rows = [(1, 1, None, 1, 1, Decimal(2), 4.0, 1), (2, 2, None, 1, 50, Decimal(100), 150.0, 1)]
+    choice = choose_packs(spark.createDataFrame(rows, f"{LOTS}, period INT"), Decimal(100))
+    assert {lot.lot: lot.taken for lot in choice.lots.collect()} == {1: 0, 2: 1}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_packs_as_large_as_the_limits_against_every_possible_choice(spark, seed):
+    rng = random.Random(seed)
+    rows = [
+        (lot, lot % 2, 20, 1, rng.randint(1, 40), Decimal(cost), cost * rng.uniform(1, 2), rng.randint(1, 2))
+        for lot, cost in enumerate(rng.choices(range(1, 101), k=12))
+    ]
+    choice = choose_packs(spark.createDataFrame(rows, f"{LOTS}, period INT"), Decimal(100))
+    lots = choice.lots.collect()
+
+    def profit(taken) -> float:
+        chosen = list(compress(lots, taken))
+        in_time = all(
+            sum(lot.pack_qty for lot in chosen if lot.pool == pool and lot.period <= period) <= 20 * period
+            for pool, period in product((0, 1), (1, 2))
+        )
+        return sum(lot.pack_profit for lot in chosen) * (in_time and sum(lot.pack_cost for lot in chosen) <= 100)
+
+    best = max(map(profit, product((0, 1), repeat=len(lots))))
+    assert 0.85 * best <= profit([lot.taken for lot in lots]) <= best <= choice.profit_bound
+
+
+def test_an_order_too_large_for_its_month_is_made_in_the_idle_ones_before(spark, make_tables):
+    terms = dict(supplier_name="S", production_capacity=20, supplier_moq=50, purchase_qty=1, purchase_amount=2)
+    grants = [(4, 130, "APPROVED"), (6, -30, "APPROVED"), (5, 9, "DRAFT"), (7, 9, "APPROVED")]
+    tables = make_tables(
+        sales_info=[sale("A", 60, platform_order_no="O1")],
+        profit_info=[dict(sku_no="A", platform_order_no="O1", marketplace_profit=60)],
+        sku_inventory_info=[dict(sku_no="A", saleable_qty=13 + 30 + 31)],
+        purchase_order_info=[dict(terms, sku_no="A", production_cycle=3)],
+        purchase_budget_info=[
+            dict(budget_month=date(2026, month, 1), budget_amount=amount, budget_status=status)
+            for month, amount, status in grants
+        ],
+    )
+    (order,) = purchase_mix_optimisation(spark, tables, PlanParams(months=3)).collect()
+    assert (order.month, order.order_qty, order.cash_limit) == (date(2026, 6, 1), 50, 100)
+    assert (order.make_from, order.order_by_date) == (date(2026, 4, 1), date(2026, 3, 29))
+
+
 def test_shared_capacity_goes_to_the_better_margin(spark, make_tables):
     margins = {"rich": 5, "poor": 1, "loss": -1}
     terms = dict(supplier_name="S", production_capacity=50, supplier_moq=10, purchase_qty=1, purchase_amount=2)
@@ -81,10 +128,10 @@ def test_a_sku_that_is_neither_stocked_nor_ordered_costs_what_its_sales_booked(s
 def test_orders_keep_minimums_capacities_and_the_cash_limit(spark, request, tables):
     orders = by_key(purchase_mix_optimisation(spark, request.getfixturevalue(tables)), "sku_no", "month").values()
     made = Counter()
-    for order in orders:
-        made[order.supplier_name, order.month] += order.order_qty
+    for order in sorted(orders, key=lambda order: order.month):
+        made[order.supplier_name] += order.order_qty
         assert 0 <= order.order_qty <= order.wanted_qty and order.order_qty % order.pack_qty == 0
-        assert order.capacity is None or made[order.supplier_name, order.month] <= order.capacity
+        assert order.capacity is None or made[order.supplier_name] <= order.capacity * (order.month.month - 3)
         assert (order.expected_profit > 0) == (order.order_qty > 0)
     (cash_limit,) = {order.cash_limit for order in orders}
     assert cash_limit * Decimal("0.9") < sum(order.order_cost for order in orders) <= cash_limit
