@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
-from stockwright.learning.regression import fit_probability
+from stockwright.learning.regression import TOLERANCE, fit_probability
+from stockwright.operators.joins import lookup_join
+from stockwright.operators.masters import with_category
 from stockwright.operators.measures import WAREHOUSE_KEY, keyed
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize
@@ -22,33 +24,67 @@ _AGE_SHARES = {
 _FEATURES = {
     "log_stock": "ln(inventory_qty)",
     **{name: f"least(greatest(({qty}) / inventory_qty, 0), 1)" for name, qty in _AGE_SHARES.items()},
+    "sell_through": "greatest(sold_qty, 0) / (greatest(sold_qty, 0) + sku_stock_qty)",
 }
 
 
-def learned_aging_risk(spark: SparkSession, source: Source, horizon_days: int = 56) -> DataFrame:
+def learned_aging_risk(
+    spark: SparkSession, source: Source, horizon_days: int = 56, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The chance that a warehouse's stock of a SKU, none of it over 120 days old, will soon have some.
 
     Scores the snapshot ``horizon_days`` before the latest, so that the outcome stands beside the
     risk. The model sees only outcomes that were known on that day. It goes by the size and the age
-    profile of the stock, which already reflects how fast it sells, so the sales are not read.
+    profile of the stock, by how much of it the SKU's sales of the past ``horizon_days`` would clear, and
+    by how often other stock of its category has aged.
     """
-    snapshots = keyed(open_tables(spark, source).aging, *WAREHOUSE_KEY, "snapshot_date")
+    tables = open_tables(spark, source)
+    snapshots = keyed(tables.aging, *WAREHOUSE_KEY, "snapshot_date")
     last = snapshots.selectExpr("max(snapshot_date)").first()[0] or date.today()
     cutoff = f"date_sub({day(last)}, {horizon_days:d})"
-    cases = materialize(_cases(snapshots, horizon_days).where(f"snapshot_date <= {cutoff}"))
-    known = cases.where(f"became_aged IS NOT NULL AND date_add(snapshot_date, {horizon_days}) <= {cutoff}")
-    risk = fit_probability(known, list(_FEATURES), "became_aged")
+    stock = materialize(_fresh_stock(snapshots, horizon_days).where(f"snapshot_date <= {cutoff}"))
+    sold = _sold_before(stock, tables.sales.where(f"sales_date <= {cutoff}"), horizon_days)
+    is_known = f"became_aged IS NOT NULL AND date_add(snapshot_date, {horizon_days}) <= {cutoff}"
+    described = with_category(stock.join(sold, ["sku_no", "snapshot_date"]), tables.skus).select(
+        *WAREHOUSE_KEY, "snapshot_date", "category_name", "became_aged", *named(is_known=is_known, **_FEATURES)
+    )
+    cases = _with_category_rate(materialize(described))
+    risk = fit_probability(cases.where("is_known"), [*_FEATURES, "category_rate"], "became_aged", tolerance)
     return cases.where(f"snapshot_date = {cutoff}").selectExpr(*WAREHOUSE_KEY, "became_aged", f"{risk} AS risk")
 
 
-def _cases(snapshots: DataFrame, horizon_days: int) -> DataFrame:
-    """Fresh stock at each snapshot, with its features and, if there is a snapshot then, its outcome."""
+def _fresh_stock(snapshots: DataFrame, horizon_days: int) -> DataFrame:
+    """Fresh stock at each snapshot, with all stock of its SKU and, if there is a snapshot then, its outcome."""
     of_pair = f"PARTITION BY {', '.join(WAREHOUSE_KEY)} ORDER BY unix_date(snapshot_date)"
     later = f"RANGE BETWEEN {horizon_days} FOLLOWING AND {horizon_days} FOLLOWING"
     return (
         snapshots.groupBy(*WAREHOUSE_KEY, "snapshot_date")
         .agg(*totals("inventory_qty", "age_0_30_qty", "age_61_90_qty", "up_90_qty", "up_120_qty"))
-        .selectExpr("*", f"max(up_120_qty > 0) OVER ({of_pair} {later}) AS became_aged")
+        .selectExpr(
+            "*",
+            f"max(up_120_qty > 0) OVER ({of_pair} {later}) AS became_aged",
+            "sum(greatest(inventory_qty, 0)) OVER (PARTITION BY sku_no, snapshot_date) AS sku_stock_qty",
+        )
         .where("inventory_qty > 0 AND up_120_qty = 0")
-        .select(*WAREHOUSE_KEY, "snapshot_date", "became_aged", *named(**_FEATURES))
     )
+
+
+def _sold_before(stock: DataFrame, lines: DataFrame, days: int) -> DataFrame:
+    """Per SKU and snapshot date, the ``sold_qty`` of the days that end then."""
+    marks = stock.selectExpr("sku_no", "snapshot_date", "0L AS qty", "true AS is_snapshot")
+    sales = keyed(lines, "sku_no").selectExpr("sku_no", "sales_date", "sales_qty", "false")
+    recent = f"PARTITION BY sku_no ORDER BY unix_date(snapshot_date) RANGE {days - 1} PRECEDING"
+    return (
+        marks.union(sales)
+        .groupBy("sku_no", "snapshot_date")
+        .agg(*totals("qty"), *named(is_snapshot="bool_or(is_snapshot)"))
+        .selectExpr("*", f"sum(qty) OVER ({recent}) AS sold_qty")
+        .where("is_snapshot")
+    )
+
+
+def _with_category_rate(cases: DataFrame) -> DataFrame:
+    """Add the smoothed share of the category's known cases that aged."""
+    outcomes = named(seen="count_if(is_known)", aged="count_if(is_known AND became_aged)")
+    joined = lookup_join(cases, cases.groupBy("category_name").agg(*outcomes), ["category_name"], spread_by="sku_no")
+    return joined.selectExpr("*", "(aged + 1) / (seen + 2) AS category_rate")

@@ -17,25 +17,30 @@ from stockwright.operators.masters import sku_attributes
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize
 
-_HASHED_FEATURES = 512
-# A route or a supplier gets half its own effect once it has this many shipments.
-_PRIOR_SHIPMENTS = 5
-# A supplier's habit is measured with freak delays cut to this many days.
-_FREAK_DAYS = 6
-_LONGEST_PROMISE_DAYS = 120
 
-
-def learned_shipment_delay(spark: SparkSession, source: Source, held_out_days: int = 180) -> DataFrame:
+def learned_shipment_delay(
+    spark: SparkSession,
+    source: Source,
+    held_out_days: int = 180,
+    prior_shipments: int = 5,
+    freak_days: int = 6,
+    longest_promise_days: int = 120,
+    hashed_features: int = 512,
+) -> DataFrame:
     """Predict the delay of recent shipments from those that had arrived before, beside their mean delay.
 
     A ridge regression learns the route: shipping method, its season, and the promised transit time.
     Suppliers are too many to be features, so each one's habit is its mean error, drawn toward zero.
+
+    A route or a supplier gets half its own effect once it has ``prior_shipments``. A habit is measured with
+    errors cut to ``freak_days``. A promised transit beyond ``longest_promise_days`` is taken for a typing
+    error. The routes are hashed into ``hashed_features`` columns.
     """
     tables = open_tables(spark, source)
     last = tables.shipments.selectExpr("max(shipping_date)").first()[0] or date.today()
     cutoff = f"date_sub({day(last)}, {held_out_days - 1:d})"
     promised = "datediff(eta, shipping_date)"
-    is_promised = f"({promised} BETWEEN 0 AND {_LONGEST_PROMISE_DAYS}) IS TRUE"
+    is_promised = f"({promised} BETWEEN 0 AND {longest_promise_days:d}) IS TRUE"
     method = "coalesce(shipping_method, '?')"
     features = {
         "method": f"concat_ws('/', {method}, string({is_promised}))",
@@ -58,19 +63,19 @@ def learned_shipment_delay(spark: SparkSession, source: Source, held_out_days: i
     past = cases.where("is_past").selectExpr("count(*)", "coalesce(avg(delay_days), 0)", "stddev_pop(delay_days)")
     count, mean, spread = past.first()
     if spread:
-        hashed = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features")
+        hashed = FeatureHasher(numFeatures=hashed_features, inputCols=list(features), outputCol="features")
         # MLlib divides the penalty by the label's spread and weighs it against the mean, not the sum.
-        penalty = _PRIOR_SHIPMENTS * spread / count
+        penalty = prior_shipments * spread / count
         ridge = LinearRegression(labelCol="delay_days", regParam=penalty, standardization=False, solver="normal")
         routed = ridge.fit(hashed.transform(cases.where("is_past"))).transform(hashed.transform(cases))
     else:
         routed = cases.withColumn("prediction", F.lit(mean))
 
-    error = f"least(greatest(delay_days - prediction, -{_FREAK_DAYS}), {_FREAK_DAYS})"
+    error = f"least(greatest(delay_days - prediction, -{freak_days:d}), {freak_days:d})"
     habits = (
         routed.where("is_past")
         .groupBy("supplier_name")
-        .agg(*named(habit=f"sum({error}) / (count(*) + {_PRIOR_SHIPMENTS})"))
+        .agg(*named(habit=f"sum({error}) / (count(*) + {prior_shipments:d})"))
     )
     recent = routed.where("is_recent").select("id", "delay_days", "supplier_name", "prediction")
     return lookup_join(recent, habits, ["supplier_name"]).select(

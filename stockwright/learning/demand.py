@@ -6,9 +6,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.functions.columns import named, total, totals
+from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day, days_in_month, month_start, trailing_days, trailing_months
-from stockwright.learning.regression import fit_median
+from stockwright.learning.regression import TOLERANCE, fit_median
 from stockwright.operators import promotions
 from stockwright.operators.joins import lookup_join
 from stockwright.operators.masters import with_category
@@ -18,28 +18,35 @@ from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
-# A SKU's months are numbered from 0. The first _KNOWN are history and the next _AHEAD are held out.
-_KNOWN = 24
 _AHEAD = 3
-_PRACTICE_CUTS = (12, 15, 18, 21)
-_SEASON_PRIOR = 5
+_YEAR = 12
 _FEATURES = ("quarter_level", "year_level", "year_noise", "promoted_qty")
 
 
-def learned_demand_forecast(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
-    """Forecast the last three complete months from what was known before them.
+def learned_demand_forecast(
+    spark: SparkSession,
+    source: Source,
+    params: PlanParams = DEFAULTS,
+    season_prior: int = 5,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Forecast the last three complete months from all that was known before them.
 
-    Returns the forecast beside what was sold and what the flat daily rate would have said. The model
-    learns from the same exercise repeated at four earlier dates.
+    Returns the forecast beside what was sold and what the flat daily rate would have said. The model learns
+    from the same exercise repeated at every earlier quarter of the history. A category's season starts from
+    ``season_prior`` units that sold as usual in each month.
     """
     run = PlanningRun(spark, source, params)
     cutoff = month_start(run.as_of, -_AHEAD)
-    histories = materialize(_histories(run, cutoff))
-    seasonal = lookup_join(histories, _seasons(histories), ["category_name"], "inner", spread_by="sku_no")
-    cases = materialize(_cases(seasonal))
-    prediction = fit_median(cases.where(f"cut < {_KNOWN}"), _FEATURES, "actual_qty", guess="year_level")
+    first = min(run.tables.sales_dates.first or cutoff, cutoff)
+    # A SKU's months are numbered from the table's first. So many are history, and the next ones are held out.
+    known = (cutoff.year - first.year) * _YEAR + cutoff.month - first.month
+    histories = materialize(_histories(run, cutoff, known))
+    seasons = _seasons(histories, known, season_prior)
+    cases = materialize(_cases(lookup_join(histories, seasons, ["category_name"], "inner", spread_by="sku_no"), known))
+    prediction = fit_median(cases.where(f"cut < {known}"), _FEATURES, "actual_qty", "year_level", tolerance)
     month = f"add_months({day(cutoff)}, ahead)"
-    return cases.where(f"cut = {_KNOWN} AND sold_last_year").select(
+    return cases.where(f"cut = {known} AND sold_last_year").select(
         "sku_no",
         *named(
             month=month,
@@ -50,66 +57,67 @@ def learned_demand_forecast(spark: SparkSession, source: Source, params: PlanPar
     )
 
 
-def _histories(run: PlanningRun, cutoff: date) -> DataFrame:
-    """One row per SKU with its monthly sales and planned promotion units as arrays of fixed length."""
-    months = [month_start(cutoff, offset) for offset in range(-_KNOWN, _AHEAD)]
+def _histories(run: PlanningRun, cutoff: date, known: int) -> DataFrame:
+    """One row per SKU with maps from the number of a month to its sales and its planned promotion units."""
+    months = [month_start(cutoff, offset) for offset in range(-known, _AHEAD)]
     eve = cutoff - timedelta(days=1)
+    number = f"int(months_between(month, {day(months[0])}))"
 
     def by_month(value: str) -> str:
-        return f"array({', '.join(total(f'if(month = {day(month)}, {value}, 0)') for month in months)})"
+        return f"map_from_entries(collect_list(struct({number}, {value})))"
 
     sales = (
         keyed(run.sales, "sku_no")
         .where(trailing_months("sales_date", run.as_of, len(months)))
-        .selectExpr("*", "trunc(sales_date, 'month') AS month")
-        .groupBy("sku_no")
+        .groupBy("sku_no", *named(month="trunc(sales_date, 'month')"))
         .agg(
-            *named(
-                sold=by_month("sales_qty"),
-                launch=f"int(months_between(min(month), {day(months[0])}))",
-                sold_last_year=f"bool_or({trailing_days('sales_date', eve, 365)})",
-            ),
+            *named(sold_last_year=f"bool_or({trailing_days('sales_date', eve, 365)})"),
+            *totals("sales_qty"),
             *totals(recent_qty=f"if({trailing_days('sales_date', eve, run.params.lookback_days)}, sales_qty, 0)"),
         )
-        .where(f"launch < {_KNOWN}")
+        .groupBy("sku_no")
+        .agg(
+            *named(sold=by_month("sales_qty"), launch=f"min({number})", sold_last_year="bool_or(sold_last_year)"),
+            *totals("recent_qty", known_qty=f"if(month < {day(cutoff)}, sales_qty, 0)"),
+        )
+        .where(f"launch < {known}")
     )
-    plans = promotions.monthly_demand(run.tables.promotions, months[_PRACTICE_CUTS[0] :])
+    plans = promotions.monthly_demand(run.tables.promotions, months)
     promoted = plans.groupBy("sku_no").agg(*named(promoted=by_month("planned_qty")))
     return with_category(sales, run.tables.skus).join(promoted, "sku_no", "left")
 
 
-def _seasons(histories: DataFrame) -> DataFrame:
-    """Twelve factors per category: a month's sales over what the SKUs then on sale usually sell.
+def _seasons(histories: DataFrame, known: int, prior: int) -> DataFrame:
+    """Per category, a factor for each month of the year: its sales over what the SKUs then on sale usually sell.
 
     SKUs weigh by the root of their size, so that one best seller does not set the category's season.
     """
-    known_qty = " + ".join(f"sold[{month}]" for month in range(_KNOWN))
-
-    def factor(month: int) -> str:
-        sold = f"greatest(0, sum((sold[{month}] + sold[{month + 12}]) * weight))"
-        usual = f"sum((int(launch <= {month}) + int(launch <= {month + 12})) * usual_qty * weight)"
-        return f"({sold} + {_SEASON_PRIOR}) / ({usual} + {_SEASON_PRIOR})"
-
+    factor = f"(greatest(0, sum(sold[number] * weight)) + {prior:d}) / (sum(usual_qty * weight) + {prior:d})"
     return (
-        histories.selectExpr("*", f"greatest(0, {known_qty}) / ({_KNOWN} - launch) AS usual_qty")
+        histories.selectExpr("*", f"greatest(0, known_qty) / ({known} - launch) AS usual_qty")
         .selectExpr("*", "1 / sqrt(greatest(usual_qty, 1)) AS weight")
+        .selectExpr("*", f"explode(sequence(launch, {known - 1})) AS number")
+        .groupBy("category_name", *named(month=f"number % {_YEAR}"))
+        .agg(*named(factor=factor))
         .groupBy("category_name")
-        .agg(*named(season=f"array({', '.join(map(factor, range(12)))})"))
+        .agg(*named(season="map_from_entries(collect_list(struct(month, factor)))"))
     )
 
 
-def _cases(seasonal: DataFrame) -> DataFrame:
-    """One row per SKU, cut and month ahead. Its features read only sales before the cut."""
+def _cases(seasonal: DataFrame, known: int) -> DataFrame:
+    """One row per SKU, quarterly cut since its launch, and month ahead. Its features read only sales before the cut."""
+
+    def season(number: str) -> str:
+        return f"coalesce(season[({number}) % {_YEAR}], 1)"
 
     def level(months: int) -> str:
-        back = range(1, months + 1)
-        sold = " + ".join(f"sold[cut - {step}]" for step in back)
-        exposure = " + ".join(f"if(cut - {step} >= launch, season[(cut - {step}) % 12], 0)" for step in back)
-        return f"greatest(0, {sold}) / ({exposure}) * season[(cut + ahead) % 12]"
+        earlier = [f"cut - {step}" for step in range(1, months + 1)]
+        sold = " + ".join(f"coalesce(sold[{number}], 0)" for number in earlier)
+        exposure = " + ".join(f"if({number} >= launch, {season(number)}, 0)" for number in earlier)
+        return f"greatest(0, {sold}) / ({exposure}) * {season('cut + ahead')}"
 
     return (
-        seasonal.selectExpr("*", f"explode(array{(*_PRACTICE_CUTS, _KNOWN)}) AS cut")
-        .where("launch < cut")
+        seasonal.selectExpr("*", f"explode(sequence({known}, launch + 1, -{_AHEAD})) AS cut")
         .selectExpr("*", f"explode(sequence(0, {_AHEAD - 1})) AS ahead")
         .select(
             "sku_no",
@@ -118,9 +126,9 @@ def _cases(seasonal: DataFrame) -> DataFrame:
             "sold_last_year",
             "recent_qty",
             *named(
-                actual_qty="sold[cut + ahead]",
-                quarter_level=level(3),
-                year_level=level(12),
+                actual_qty="coalesce(sold[cut + ahead], 0)",
+                quarter_level=level(_AHEAD),
+                year_level=level(_YEAR),
                 promoted_qty="coalesce(promoted[cut + ahead], 0)",
             ),
         )

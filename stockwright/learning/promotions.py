@@ -7,43 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named
 from stockwright.functions.dates import day
-from stockwright.learning.regression import fit_median
+from stockwright.learning.regression import TOLERANCE, fit_median
 from stockwright.operators.promotions import END, LENGTH, START, promotion_sales
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
-_BASELINE_DAYS = 90
-_FEWEST_NORMAL_DAYS = 7
 _FEATURES = ("normal_qty", "planned_qty", "hoped_extra_qty")
 
 
 def learned_promotion_demand(
-    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, held_out_days: int = 180
+    spark: SparkSession,
+    source: Source,
+    params: PlanParams = DEFAULTS,
+    held_out_days: int = 180,
+    days_before: int = 90,
+    min_normal_days: int = 7,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Predict the units of recent and future promotions, from those that ended before the held-out days.
 
-    The model weighs the planner's two figures against what the SKU sold on its unpromoted days
-    before the start. A SKU that has next to no such days is expected to go on selling as it has.
+    The model weighs the planner's two figures against what the SKU sold on the unpromoted ones of the
+    ``days_before`` the start. A SKU with fewer than ``min_normal_days`` of them is promoted all the time, and
+    is expected to go on selling as it has; with 0, the model predicts those too.
     ``actual_qty`` is null while a promotion has not ended.
     """
     run = PlanningRun(spark, source, params)
     plans = run.tables.promotions
     cutoff = f"date_sub({day(run.as_of)}, {held_out_days - 1:d})"
     normal = f"greatest(0, {ratio(f'baseline_qty * {LENGTH}', 'baseline_days')})"
-    ongoing = f"if(baseline_days < {_FEWEST_NORMAL_DAYS}, earlier_qty * {LENGTH} / {_BASELINE_DAYS}, NULL)"
+    ongoing = f"if(baseline_days < {min_normal_days:d}, earlier_qty * {LENGTH} / {days_before:d}, NULL)"
     # A figure that the planner left out is taken from the other, or as if sales were to double.
     planned = "greatest(0, coalesce(plan_discount_count, normal_qty + estimated_increment, 2 * normal_qty))"
     cases = materialize(
-        plans.join(promotion_sales(plans, run.sales, run.as_of, _BASELINE_DAYS), "id")
+        plans.join(promotion_sales(plans, run.sales, run.as_of, days_before), "id")
         .select("*", *named(normal_qty=normal))
         .select("*", *named(planned_qty=planned))
         .select("*", *named(hoped_extra_qty="greatest(0, coalesce(estimated_increment, planned_qty / 2))"))
         .select("id", "sku_no", START, END, "promo_qty", *_FEATURES, *named(ongoing_qty=ongoing))
     )
     finished = cases.where(f"{END} < {cutoff} AND ongoing_qty IS NULL")
-    prediction = fit_median(finished, _FEATURES, "promo_qty", guess="((normal_qty + planned_qty) / 2)")
+    prediction = fit_median(finished, _FEATURES, "promo_qty", "((normal_qty + planned_qty) / 2)", tolerance)
     return cases.where(f"{START} >= {cutoff}").select(
         "id",
         "sku_no",

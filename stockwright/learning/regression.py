@@ -5,8 +5,12 @@ Each pass of a fit is one scan, and only sums of products of the features leave
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -14,44 +18,54 @@ from pyspark.sql import DataFrame
 from stockwright.functions.columns import named, totals
 from stockwright.sources.workspace import materialize
 
-_MEDIAN_PASSES = 3
-_LOGISTIC_PASSES = 6
+log = logging.getLogger(__name__)
 
+TOLERANCE = 1e-3
 
-def fit_median(cases: DataFrame, features: Sequence[str], label: str, guess: str) -> str:
+# MLlib insists on a limit. This one leaves the end of a fit to its tolerance.
+_NO_PASS_LIMIT = 2**31 - 1
+
+
+def fit_median(cases: DataFrame, features: Sequence[str], label: str, guess: str, tolerance: float = TOLERANCE) -> str:
     """A prediction of ``label`` from the ``features`` columns that aims for the smallest absolute error.
 
-    Sales are lumpy, and least squares would chase the bulk orders. Reweighting each case by its last
-    error turns it into a median regression. ``guess``, a rough prediction that is never negative,
-    sets the first weights, and is the answer if the cases are too few or too alike to learn from.
+    Sales are lumpy, and least squares would chase the bulk orders. Reweighting each case by its last error
+    turns it into a median regression, until a pass takes less than the share ``tolerance`` off the error.
+    What is learned is a correction to ``guess``, a rough prediction that is never negative. A penalty with
+    the weight of one case keeps it small while the cases are few.
     """
-    count, varies = cases.selectExpr("count(*)", f"min({label}) < max({label})").first()
-    if count <= len(features) or not varies:
+    count = cases.count()
+    if count == 0:
+        log.warning("there is no case from which to learn %s, so it is guessed as %s", label, guess)
         return guess
-    regression = GeneralizedLinearRegression(weightCol="weight", regParam=1e-4)
-    weight = f"1 / ({guess} + 2)"
-    for _ in range(_MEDIAN_PASSES):
-        prediction = _fitted(regression, cases.selectExpr("*", f"double({weight}) AS weight"), features, label)
-        weight = f"1 / greatest(abs({label} - {prediction}), 1)"
-    return prediction
+    regression = GeneralizedLinearRegression(weightCol="weight", regParam=1 / count)
+    weight, last_error = f"1 / ({guess} + 2)", math.inf
+    while True:
+        weighted = cases.selectExpr("*", f"double({weight}) AS weight")
+        prediction = f"({guess} + {_fitted(regression, weighted, features, f'{label} - {guess}')})"
+        error = cases.selectExpr(f"sum(abs({label} - {prediction}))").first()[0]
+        if not error < last_error * (1 - tolerance):
+            return prediction
+        weight, last_error = f"1 / greatest(abs({label} - {prediction}), 1)", error
 
 
-def fit_probability(cases: DataFrame, features: Sequence[str], label: str) -> str:
-    """The chance of a boolean ``label`` by logistic regression; a smoothed share if it never varies."""
+def fit_probability(cases: DataFrame, features: Sequence[str], label: str, tolerance: float = TOLERANCE) -> str:
+    """The chance of a boolean ``label`` by logistic regression; a smoothed share if it never varies.
+
+    Every pass lowers the loss. The fit ends when the weights are within about ``tolerance`` of the best.
+    """
     # Equal cases become one weighted row, which spares every pass most of its work.
     kinds = materialize(cases.groupBy(*features, label).agg(*named(copies="count(*)")))
     count, hits = kinds.agg(*totals(count="copies", hits=f"if({label}, copies, 0)")).first()
     if hits in (0, count):
+        log.warning("%s is the same in all %d cases, so every case gets the same chance", label, count)
         return f"{(hits + 1) / (count + 2)}D"
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=0.01, maxIter=_LOGISTIC_PASSES
-    )
-    # Shares, not counts: MLlib takes its first guess from the weights, and diverges if they are large.
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=tolerance**2, maxIter=_NO_PASS_LIMIT)
     weighted = kinds.selectExpr("*", f"copies / {count} AS weight")
     return f"1 / (1 + exp(-{_fitted(regression, weighted, features, label)}))"
 
 
-def _fitted(regression: GeneralizedLinearRegression, cases: DataFrame, features: Sequence[str], label: str) -> str:
+def _fitted(regression: Estimator, cases: DataFrame, features: Sequence[str], label: str) -> str:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = regression.fit(assembler.transform(cases.selectExpr("*", f"double({label}) AS label")))
     # Six decimals drop the noise that the order of summation leaves behind, so reruns agree.

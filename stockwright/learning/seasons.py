@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import named
@@ -17,17 +16,23 @@ from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
-_SKUS_PER_TASK = 250_000
-_FEWEST_TASKS = 8
-_SEED = 7
+_PLACES = range(12)
+# Rounding drops the noise that the order of summation leaves behind, so reruns agree.
+_MEAN_PROFILE = f"array({', '.join(f'round(avg(profile[{place}]), 10)' for place in _PLACES)})"
 
 
 def seasonal_profile_clusters(
-    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, clusters: int = 4, min_year_qty: int = 60
+    spark: SparkSession,
+    source: Source,
+    params: PlanParams = DEFAULTS,
+    clusters: int = 4,
+    min_year_qty: int = 60,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Cluster SKUs by each month's share of their last twelve, so that a cluster can share a policy.
 
-    ``distance``, squared, to the cluster's mean profile tells how typical of it a SKU is.
+    ``distance``, squared, to the cluster's mean profile tells how typical of it a SKU is. The k-means
+    passes end when one takes less than the share ``tolerance`` off the summed distances.
     """
     run = PlanningRun(spark, source, params)
     months = [month_start(run.as_of, offset) for offset in range(-12, 0)]
@@ -51,25 +56,41 @@ def seasonal_profile_clusters(
             f"array({', '.join(f'{qty} / year_qty' for qty in sold)}) AS profile",
         )
     )
-    assigned = _assign(profiles, clusters)
-    places = range(len(months))
-    mean_profile = f"array({', '.join(f'avg(profile[{place}])' for place in places)})"
-    centres = assigned.groupBy("cluster").agg(*named(centre=mean_profile))
-    distance = " + ".join(f"pow(profile[{place}] - centre[{place}], 2)" for place in places)
-    # There is one centre per cluster, however many SKUs there are.
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
-        "sku_no", "year_qty", "peak_month", "cluster", f"{distance} AS distance"
-    )
+    centres, last_cost = _seeds(profiles, clusters), math.inf
+    while True:
+        assigned = profiles.select("*", F.inline(F.array(_nearest(centres))))
+        found = assigned.groupBy("cluster").agg(*named(centre=_MEAN_PROFILE, cost="sum(distance)")).collect()
+        for cluster in found:
+            centres[cluster.cluster] = cluster.centre
+        if not (cost := sum(cluster.cost for cluster in found)) < last_cost * (1 - tolerance):
+            to_own_mean = _distances(centres)[F.col("cluster")]
+            return assigned.select("sku_no", "year_qty", "peak_month", "cluster", to_own_mean.alias("distance"))
+        last_cost = cost
+
+
+def _seeds(profiles: DataFrame, clusters: int) -> list[Sequence[float]]:
+    """Up to that many profiles, each drawn by its squared distance from the earlier ones, as in k-means++.
+
+    A SKU's luck is a hash of its number, so the draw does not depend on how the rows are partitioned.
+    """
+    centres = []
+    for turn in range(clusters):
+        wait = F.expr(f"-ln((shiftrightunsigned(xxhash64(sku_no, {turn}), 12) + 0.5D) / {2**52})")
+        weighted = profiles.withColumn("weight", _nearest(centres).distance if centres else F.lit(1))
+        drawn = weighted.where("weight > 0").orderBy(wait / F.col("weight"), "sku_no").take(1)
+        centres += [row.profile for row in drawn]
+    return centres or [[0.0 for _ in _PLACES]]
+
+
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    # The centres go in as one constant array, so that every pass reuses the same generated code.
+    known = F.lit([list(centre) for centre in centres])
+    gaps = F.transform(known, lambda centre: F.zip_with("profile", centre, lambda share, mean: share - mean))
+    return F.transform(gaps, lambda gap: F.aggregate(gap, F.lit(0.0), lambda total, part: total + part * part))
+
 
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    def numbered(distance: Column, number: Column) -> Column:
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
-        return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    # Seeding draws by position, so a rerun agrees only if every SKU has the same place again.
-    tasks = max(_FEWEST_TASKS, math.ceil(count / _SKUS_PER_TASK))
-    in_fixed_places = points.repartition(tasks, "sku_no").sortWithinPartitions("sku_no")
-    # The default solver fails if there are fewer distinct profiles than clusters.
-    k_means = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster")
-    return k_means.fit(in_fixed_places).transform(points)
+    return F.array_min(F.transform(_distances(centres), numbered))

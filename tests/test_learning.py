@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,10 +16,20 @@ from stockwright.learning.aging import learned_aging_risk
 from stockwright.learning.delays import learned_shipment_delay
 from stockwright.learning.demand import learned_demand_forecast
 from stockwright.learning.promotions import learned_promotion_demand
-from stockwright.learning.regression import fit_probability
+from stockwright.learning.regression import fit_median, fit_probability
 from stockwright.learning.seasons import seasonal_profile_clusters
 from tests.planted_tables import planted_tables
-from tests.support import assert_matches_sql, assert_same_rows, by_key, days_ago, promotion, query, sale, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    days_ago,
+    promotion,
+    query,
+    sale,
+    write_tables,
+)
 
 # Per job: its learned columns with their bounds, and the statement of all its other columns.
 MODELS = {
@@ -161,3 +173,44 @@ def test_a_probability_does_not_depend_on_how_often_all_cases_repeat(spark):
     once = fitted(1)
     assert once[0] < 0.1 and once[9] > 0.35
     assert fitted(100_000) == pytest.approx(once, abs=1e-4)
+
+
+def test_the_oldest_of_five_years_still_changes_the_demand_model(spark, make_tables):
+    def predicted(first_december: int) -> float:
+        lines = [sale("A", 10, ago) for ago in range(0, 1830, 30)]
+        lines.append(dict(sku_no="A", sales_qty=first_december, sales_date=date(2021, 12, 9)))
+        return learned_demand_forecast(spark, make_tables(sales_info=lines)).orderBy("month").first().predicted_qty
+
+    assert predicted(500) != pytest.approx(predicted(10), rel=1e-3)
+
+
+def test_a_median_fit_goes_on_until_outliers_no_longer_pull_it(spark):
+    cases = spark.range(400).selectExpr("id % 20 AS x", "3 * (id % 20) + if(id % 7 < 2, 10000, 0) AS y")
+    rough, fine = (fit_median(cases, ["x"], "y", "x", tolerance) for tolerance in (0.5, 1e-6))
+    predicted = spark.sql("SELECT 10 AS x").selectExpr(rough, fine).first()
+    assert predicted[0] > 100 and predicted[1] == pytest.approx(30, abs=1)
+
+
+def test_a_single_case_already_corrects_the_guess(spark):
+    case = spark.sql("SELECT 10 AS x, 14 AS y")
+    assert case.selectExpr(fit_median(case, ["x"], "y", "x")).first()[0] == pytest.approx(14)
+
+
+def test_slow_sales_and_the_category_raise_the_aging_risk(spark, make_tables):
+    rows = {"sku_info": [], "sales_info": [], "inventory_aging_snapshot_info": []}
+    for speed, category, number in product((0, 1), (0, 1), range(8)):
+        sku, aged = f"{speed} {category} {number}", int(number > 3 * (speed + category))
+        rows["sku_info"].append(dict(sku_no=sku, category_name=str(category)))
+        rows["sales_info"] += [sale(sku, 50 * speed, ago) for ago in (60, 120)]
+        for site, ago, old_qty in [("old", 112, 0), ("old", 56, aged), ("new", 56, 0), ("new", 0, 0)]:
+            stock = dict(sku_no=sku, physical_warehouse_name=site, inventory_qty=50, up_120_qty=old_qty)
+            rows["inventory_aging_snapshot_info"].append(dict(stock, snapshot_date=days_ago(ago)))
+    scored = learned_aging_risk(spark, make_tables(**rows)).where("physical_warehouse_name = 'new'")
+    risk = {row.sku_no[:3]: row.risk for row in scored.collect()}
+    assert risk["0 0"] > max(risk["0 1"], risk["1 0"]) and min(risk["0 1"], risk["1 0"]) > risk["1 1"]
+
+
+def test_clusters_do_not_depend_on_the_partitioning(spark, sample, configure):
+    found = seasonal_profile_clusters(spark, sample).collect()
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "13"})
+    assert_same_rows(seasonal_profile_clusters(spark, sample).collect(), found)
