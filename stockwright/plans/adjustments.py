@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import ratio
-from stockwright.functions.columns import named, totals
+from stockwright.functions.columns import named
 from stockwright.functions.dates import day, trailing_days
 from stockwright.operators import inbound, policy
 from stockwright.operators.joins import lookup_join
-from stockwright.operators.masters import with_category, with_sourcing
-from stockwright.operators.measures import keyed
+from stockwright.operators.masters import known_skus, with_category, with_sourcing
+from stockwright.operators.measures import first_signs_of_life, keyed
 from stockwright.operators.quantiles import with_quantiles
 from stockwright.operators.ranking import running_totals
 from stockwright.params import DEFAULTS, PlanParams
@@ -23,22 +23,22 @@ from stockwright.sources.workspace import materialize
 
 
 def launch_demand_review(
-    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, min_days: int = 14
+    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, min_days: int = 14, run_up_days: int = 30
 ) -> DataFrame:
     """SKUs first sold inside the lookback window, recommended again at the rate of their days on sale.
 
     The standard rate divides by days on which they could not sell, and so starves a launch. Here it
-    is taken over at least ``min_days``, lest a good first day set the whole order.
+    is taken over at least ``min_days``, lest a good first day set the whole order. A code that is not in
+    the master is no launch, nor is a SKU that was in stock more than ``run_up_days`` before its first sale.
     """
     run = PlanningRun(spark, source, params)
     launches = (
-        keyed(run.sales, "sku_no")
-        .groupBy("sku_no")
-        .agg(
-            *named(launch_date="min(if(sales_qty > 0, sales_date, NULL))"),
-            *totals(sales_qty=f"if({run.in_lookback}, sales_qty, 0)"),
-        )
-        .where(f"sales_qty > 0 AND {trailing_days('launch_date', run.as_of, params.lookback_days)}")
+        first_signs_of_life(run.sales, run.tables.aging)
+        .where(trailing_days("first_sold", run.as_of, params.lookback_days))
+        .where(f"(datediff(first_sold, first_stocked) > {run_up_days:d}) IS NOT TRUE")
+        .join(known_skus(run.tables.skus), "sku_no", "left_semi")
+        .join(run.demand.where("sales_qty > 0"), "sku_no")
+        .withColumnRenamed("first_sold", "launch_date")
         .selectExpr("*", f"datediff({day(run.as_of)}, launch_date) + 1 AS days_on_sale")
     )
     standard = _as_standard(policy.recommend(run.with_supply(launches), params.lookback_days))

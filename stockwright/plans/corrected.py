@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,27 @@ from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
-# A daily rate needs undisturbed days that come to this share of the lookback.
-_MIN_NORMAL_SHARE = 0.25
-# How many lookbacks of history are searched for them, if the last one has too few.
-_HISTORY_LOOKBACKS = 3
-_SEASON_LIMITS = (0.25, 4.0)
-_LOST_AFTER_DAYS = 30
 
+@dataclass(frozen=True)
+class Corrections:
+    """How far the corrections go.
 
-def corrected_monthly_plan(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
+    Attributes:
+        min_normal_share: A daily rate needs undisturbed days that come to this share of the lookback.
+        history_lookbacks: How many lookbacks of history are searched for them, if the last one has too few.
+        season_limits: The lowest and the highest seasonal index that is believed.
+        lost_after_days: A shipment that is overdue by more than this is no longer counted on.
+    """
+
+    min_normal_share: float = 0.25
+    history_lookbacks: int = 3
+    season_limits: tuple[float, float] = (0.25, 4.0)
+    lost_after_days: int = 30
+
+
+def corrected_monthly_plan(
+    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, corrections: Corrections = Corrections()
+) -> DataFrame:
     """Orders per sales group, SKU and month, with six corrections to the plain plan.
 
     * Abnormally large order lines are cut to the SKU's cap.
@@ -37,7 +50,8 @@ def corrected_monthly_plan(spark: SparkSession, source: Source, params: PlanPara
       ``demand_basis`` says which: those of the 'lookback'; if it has too few, those of a longer
       'history'; failing that too, 'all_days' of that history.
     * ``season_factor`` moves that rate from the season in which it was measured to each month's.
-    * Planned promotion units are added, shared among the groups by their rates.
+    * Planned promotion units are added, shared among the groups by their rates. A rate over 'all_days'
+      already holds promoted days, so there only the units above that rate are added.
     * Shipments held at customs or a month overdue do not count as supply.
     * Safety stock shrinks by the share of the SKU's stock that is over 120 days old, and a SKU with
       year-old stock gets none. ``held_back_qty`` is what this has saved in orders so far.
@@ -45,12 +59,13 @@ def corrected_monthly_plan(spark: SparkSession, source: Source, params: PlanPara
     The rest of the current month uses up stock too.
     """
     run = PlanningRun(spark, source, params)
-    return _orders(_forecast(run, materialize(_groups(run))), run)
+    return _orders(_forecast(run, materialize(_groups(run, corrections)), corrections), run)
 
 
-def _groups(run: PlanningRun) -> DataFrame:
+def _groups(run: PlanningRun, corrections: Corrections) -> DataFrame:
     """Per group and SKU that sells: its corrected rate, its share of the trusted supply, and the terms."""
-    supplied = run.with_measures(_normal_rates(run), run.stock, run.terms, run.aging, _doubtful_supply(run))
+    doubtful = _doubtful_supply(run, corrections.lost_after_days)
+    supplied = run.with_measures(_normal_rates(run, corrections), run.stock, run.terms, run.aging, doubtful)
     trusted = supplied.selectExpr(
         "*",
         "stock_position_qty - greatest(0, least(coalesce(doubtful_qty, 0), in_transit_qty)) AS supply_qty",
@@ -72,10 +87,10 @@ def _groups(run: PlanningRun) -> DataFrame:
     )
 
 
-def _normal_rates(run: PlanningRun) -> DataFrame:
+def _normal_rates(run: PlanningRun, corrections: Corrections) -> DataFrame:
     """Per group and SKU that sells: ``normal_qty`` on the days of its basis, and its daily rate."""
-    lookback, history = _period_lengths(run)
-    enough = lookback * _MIN_NORMAL_SHARE
+    lookback, history = _period_lengths(run, corrections)
+    enough = lookback * corrections.min_normal_share
     spans = promotions.promoted_spans(run.tables.promotions).union(demand.stockout_spells(run.tables.aging, run.as_of))
     disturbed = day_sets.from_spans(spans, run.as_of, history)
     counts = disturbed.groupBy("sku_no").agg(
@@ -112,27 +127,27 @@ def _normal_rates(run: PlanningRun) -> DataFrame:
     )
 
 
-def _period_lengths(run: PlanningRun) -> tuple[int, int]:
-    return run.params.lookback_days, run.params.lookback_days * _HISTORY_LOOKBACKS
+def _period_lengths(run: PlanningRun, corrections: Corrections) -> tuple[int, int]:
+    return run.params.lookback_days, run.params.lookback_days * corrections.history_lookbacks
 
 
-def _doubtful_supply(run: PlanningRun) -> DataFrame:
-    is_lost = f"eta < date_sub({day(run.as_of)}, {_LOST_AFTER_DAYS})"
+def _doubtful_supply(run: PlanningRun, lost_after_days: int) -> DataFrame:
+    is_lost = f"eta < date_sub({day(run.as_of)}, {lost_after_days:d})"
     shipments = with_eta(keyed(run.tables.shipments, "sku_no").where(OPEN_SHIPMENT))
     doubtful = shipments.where(f"customs_clearance_status = 'HELD' OR {is_lost}")
     return doubtful.groupBy("sku_no").agg(*totals(doubtful_qty="shipping_qty"))
 
 
-def _seasons(run: PlanningRun) -> DataFrame:
+def _seasons(run: PlanningRun, corrections: Corrections) -> DataFrame:
     """Per category, its twelve ``season_indexes``, and their means over the lookback and the history."""
-    low, high = _SEASON_LIMITS
+    low, high = corrections.season_limits
 
     def mean_over(days: int) -> str:
         months = Counter((run.as_of - timedelta(days=back)).month for back in range(days))
         weights = ", ".join(f"{month}, {count}" for month, count in months.items())
         return f"sum(season_index * try_element_at(map({weights}), month_of_year)) / {days}"
 
-    lookback, history = _period_lengths(run)
+    lookback, history = _period_lengths(run, corrections)
     return (
         demand.season_index(run.sales, run.tables.skus, run.as_of)
         .selectExpr("* EXCEPT (season_index)", f"least(greatest(season_index, {low}), {high}) AS season_index")
@@ -150,18 +165,19 @@ def _seasons(run: PlanningRun) -> DataFrame:
     )
 
 
-def _forecast(run: PlanningRun, groups: DataFrame) -> DataFrame:
+def _forecast(run: PlanningRun, groups: DataFrame, corrections: Corrections) -> DataFrame:
     """A row per planning month, after one for the rest of the current month."""
     months = [month_start(run.as_of), *run.months]
-    seasonal = lookup_join(groups, _seasons(run), ["category_name"], spread_by="sku_no")
+    seasonal = lookup_join(groups, _seasons(run, corrections), ["category_name"], spread_by="sku_no")
     planned = promotions.monthly_demand(run.tables.promotions, months, since=run.as_of + timedelta(days=1))
     measured_index = "if(demand_basis = 'lookback', lookback_index, history_index)"
+    in_the_rate = "if(demand_basis = 'all_days', corrected_daily_sales * season_factor * promotion_days, 0)"
     days = f"least({days_in_month('month')}, datediff(last_day(month), {day(run.as_of)}))"
     return (
         monthly.per_month(seasonal, months)
         .selectExpr("*", f"coalesce(season_indexes[month(month)] / {measured_index}, 1) AS season_factor")
         .join(planned, ["sku_no", "month"], "left")
-        .selectExpr("*", "greatest(0, planned_qty) * share AS promo_qty")
+        .selectExpr("*", f"greatest(0, planned_qty * share - {in_the_rate}) AS promo_qty")
         .selectExpr("*", f"corrected_daily_sales * season_factor * {days} + promo_qty AS forecast_qty")
     )
 

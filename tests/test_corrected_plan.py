@@ -140,3 +140,13 @@ def test_on_messy_rows_the_rates_are_right_and_the_orders_cover_the_forecast(spa
 
 def test_empty_tables_give_an_empty_plan(spark, empty):
     assert corrected_monthly_plan(spark, empty).isEmpty()
+
+
+def test_a_promotion_that_never_ends_is_not_counted_twice(spark, make_tables):
+    tables = make_tables(
+        sales_info=[sale(sku, 10, ago) for sku in ("as ever", "more") for ago in range(200)],
+        sku_promotion_info=[promotion("as ever", 199, -200, 4000), promotion("more", 199, -200, 4800)],
+    )
+    plan = by_key(corrected_monthly_plan(spark, tables), "sku_no", "month")
+    assert plan["as ever", APRIL].demand_basis == "all_days"
+    assert (plan["as ever", APRIL].forecast_qty, plan["more", APRIL].forecast_qty) == (300, 360)
