@@ -1,7 +1,7 @@
 """Replenishment planning, sales forecasts and their history, as Spark jobs."""
 
-from stockwright.params import PlanParams, ReportOptions, SkuTable
+from stockwright.params import MarketPolicy, PlanParams, ReportOptions, SkuTable
 from stockwright.session import build_session
 from stockwright.sources.tables import Tables
 
-__all__ = ["PlanParams", "ReportOptions", "SkuTable", "Tables", "build_session"]
+__all__ = ["MarketPolicy", "PlanParams", "ReportOptions", "SkuTable", "Tables", "build_session"]

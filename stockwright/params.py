@@ -69,6 +69,19 @@ class PlanParams:
         return self.lead_time_days + self.target_days + self.safety_days
 
 
+@dataclass(frozen=True)
+class MarketPolicy:
+    """The target and safety days of a market. A marketplace or country of None stands for any, even none."""
+
+    marketplace: str | None
+    country: str | None
+    target_days: int
+    safety_days: int
+
+    def __post_init__(self) -> None:
+        _require_whole_numbers(self, target_days=0, safety_days=0)
+
+
 @dataclass(frozen=True)
 class SkuTable:
     """A SKU list too long to type: a frame with a ``sku_no`` column, and a name for the summary."""

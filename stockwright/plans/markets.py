@@ -1,17 +1,56 @@
-"""Sales and profit by market and sales group, over the whole history."""
+"""Sales, profit and purchases by market and sales group."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from stockwright.functions.arithmetic import ratio
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockwright.functions.arithmetic import ceil_div, ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
 from stockwright.operators.masters import with_sales_group
 from stockwright.operators.measures import PROFIT_AMOUNTS, keyed
+from stockwright.operators.monthly import share_out
+from stockwright.params import DEFAULTS, MarketPolicy, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source, open_tables
 
+MARKET_POLICIES = (
+    MarketPolicy("Zelvo", "US", target_days=60, safety_days=21),
+    MarketPolicy(None, "JP", target_days=30, safety_days=21),
+    MarketPolicy("Webshop", None, target_days=30, safety_days=7),
+)
+
+
+def market_policy_purchase_plan(
+    spark: SparkSession,
+    source: Source,
+    params: PlanParams = DEFAULTS,
+    policies: Sequence[MarketPolicy] = MARKET_POLICIES,
+) -> DataFrame:
+    """One order per selling SKU for all its markets, each under its own days, and every market's part of it.
+
+    A market follows the first of the ``policies`` that matches it, or else the SKU's own days. Stock, promotions
+    and the supplier's minimum count once per SKU. The order is shared out by what each market needs.
+    """
+    run, days = PlanningRun(spark, source, params), params.lookback_days
+    of_sku = "OVER (PARTITION BY sku_no)"
+    shortfall = f"sku_need + (promo_planned_qty - stock_position_qty) * {days}"
+    order = up_to_multiple(f"greatest(0, {ceil_div(shortfall, days)})", "supplier_moq")
+    markets = keyed(run.recent_sales, "sku_no").groupBy("sku_no", "marketplace", "country").agg(*totals("sales_qty"))
+    ordered = (
+        run.with_measures(markets, run.stock, run.terms, run.promotions)
+        .withColumns({name: _by_policy(policies, name) for name in ("target_days", "safety_days")})
+        .selectExpr("*", "sales_qty * (lead_time_days + target_days + safety_days) AS need")
+        .selectExpr("*", f"sum(need) {of_sku} AS sku_need", f"sum(sales_qty) {of_sku} AS sku_sales_qty")
+        .where("sku_sales_qty > 0")
+        .selectExpr("*", f"{order} AS sku_order_qty")
+    )
+    shared = share_out(ordered, "sku_order_qty", "greatest(need, 0)", "marketplace, country", "order_qty")
+    return shared.select(*markets.columns, "target_days", "safety_days", "sku_order_qty", "order_qty")
+
 
 def profit_by_market(spark: SparkSession, source: Source) -> DataFrame:
     """Profit and margin per SKU, marketplace and country, with each market's rank for its SKU."""
@@ -61,3 +100,14 @@ def weekly_review_summary(spark: SparkSession, source: Source) -> DataFrame:
             f"lag(sales_qty, 52) {in_order} AS previous_year_qty",
         )
     )
+
+
+def _by_policy(policies: Sequence[MarketPolicy], days: str) -> Column:
+    def matches(column: str, wanted: str | None) -> Column:
+        return F.lit(True) if wanted is None else F.col(column) == wanted
+
+    chosen = [
+        F.when(matches("marketplace", policy.marketplace) & matches("country", policy.country), getattr(policy, days))
+        for policy in policies
+    ]
+    return F.coalesce(*chosen, days)

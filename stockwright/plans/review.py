@@ -3,15 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named, totals
+from stockwright.functions.dates import day
 from stockwright.operators import review
-from stockwright.operators.measures import FEES, keyed
-from stockwright.operators.policy import MOQ_DRIVEN
+from stockwright.operators.masters import stock_grades
+from stockwright.operators.measures import FEES, first_signs_of_life, keyed
+from stockwright.operators.policy import MOQ_DRIVEN, URGENCY
+from stockwright.operators.ranking import running_totals
 from stockwright.params import DEFAULTS, PlanParams
 from stockwright.plans.run import PlanningRun
 from stockwright.sources.tables import Source
+from stockwright.sources.workspace import materialize
+
+_RAISING = {
+    "profitable_low_cover": """
+        marketplace_profit > 0 AND sales_qty > 0 AND stock_position_qty * {lookback} < sales_qty * lead_time_days""",
+    "promotion_ahead": "next_promotion_start_date IS NOT NULL",
+    "late_logistics": "(delay_days > 0) IS TRUE",
+}
+_LOWERING = {
+    "aged_stock": "aged_90_qty > 0",
+    "loss_making": "marketplace_profit < 0",
+    "thin_demand": "order_count <= 1",
+    "moq_driven": MOQ_DRIVEN,
+}
 
 
 def review_exception_flags(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
@@ -79,26 +97,39 @@ def inbound_heavy_stock(spark: SparkSession, source: Source, params: PlanParams
 
 def priority_adjustment_signals(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
     """Each SKU's reasons to be served sooner or later than its priority says, and their balance."""
+    return _scored(PlanningRun(spark, source, params)).select("sku_no", "priority", *_RAISING, *_LOWERING, "score")
+
+
+def reviewed_order_queue(
+    spark: SparkSession, source: Source, params: PlanParams = DEFAULTS, launch_days: int = 180
+) -> DataFrame:
+    """The SKUs to order now as one buying queue, in which strategic SKUs and launches move up.
+
+    A SKU of grade A is strategic. One that is in the master, and was neither sold nor stocked before the last
+    ``launch_days``, is a launch. Either, or a positive balance of signals, makes it one step more urgent than
+    its priority says; otherwise a negative balance makes it one step less so.
+    """
     run = PlanningRun(spark, source, params)
-    delays = keyed(run.tables.shipments, "sku_no").groupBy("sku_no").agg(*totals("delay_days"))
-    low_cover = f"sales_qty > 0 AND stock_position_qty * {params.lookback_days} < sales_qty * lead_time_days"
-    raising = {
-        "profitable_low_cover": f"marketplace_profit > 0 AND {low_cover}",
-        "promotion_ahead": "next_promotion_start_date IS NOT NULL",
-        "late_logistics": "(delay_days > 0) IS TRUE",
-    }
-    lowering = {
-        "aged_stock": "aged_90_qty > 0",
-        "loss_making": "marketplace_profit < 0",
-        "thin_demand": "order_count <= 1",
-        "moq_driven": MOQ_DRIVEN,
-    }
-    score = " + ".join(f"int({name})" for name in raising) + "".join(f" - int({name})" for name in lowering)
-    return (
-        run.assessed.join(delays, "sku_no", "left")
-        .select("sku_no", "priority", *named(**raising, **lowering))
-        .selectExpr("*", f"{score} AS score")
+    graded = stock_grades(run.tables.skus).selectExpr("*", "true AS is_listed")
+    new_since = f"date_sub({day(run.as_of)}, {launch_days - 1:d})"
+    orders = materialize(
+        _scored(run)
+        .where(f"{review.ACTION} = 'order_now'")
+        .join(graded, "sku_no", "left")
+        .join(first_signs_of_life(run.sales, run.tables.aging), "sku_no", "left")
+        .selectExpr(
+            "sku_no",
+            "priority",
+            "recommended_qty",
+            "grade <=> 'A' AS strategic",
+            f"is_listed IS TRUE AND (least(first_sold, first_stocked) < {new_since}) IS NOT TRUE AS launch",
+            "score",
+            f"int({URGENCY}) + if(strategic OR launch OR score > 0, -1, int(score < 0)) AS urgency",
+            "marketplace_profit",
+        )
     )
+    order = ["urgency", F.expr("strategic OR launch").desc(), F.desc("score"), F.desc("marketplace_profit"), "sku_no"]
+    return running_totals(orders, [], order, queue_rank="1").drop("marketplace_profit")
 
 
 def loss_making_reorders(spark: SparkSession, source: Source, params: PlanParams = DEFAULTS) -> DataFrame:
@@ -121,3 +152,10 @@ def loss_making_reorders(spark: SparkSession, source: Source, params: PlanParams
         f"CASE largest_fee_amount {first_equal} END AS largest_fee",
         "largest_fee_amount",
     )
+
+
+def _scored(run: PlanningRun) -> DataFrame:
+    delays = keyed(run.tables.shipments, "sku_no").groupBy("sku_no").agg(*totals("delay_days"))
+    signals = {name: test.format(lookback=run.params.lookback_days) for name, test in (_RAISING | _LOWERING).items()}
+    score = " + ".join(f"int({name})" for name in _RAISING) + "".join(f" - int({name})" for name in _LOWERING)
+    return run.assessed.join(delays, "sku_no", "left").select("*", *named(**signals)).select("*", *named(score=score))

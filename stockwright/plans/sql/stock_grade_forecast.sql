@@ -1,8 +1,4 @@
--- uses: monthly_sales_forecast
-SELECT coalesce(nullif(upper(trim(if(json_type(doc, '$.grade') = 'VARCHAR', doc ->> '$.grade', NULL), ' ')), ''),
-                'UNGRADED') AS grade,
-       sales_group, month, count(*) AS sku_count, sum(forecast_qty) AS forecast_qty
-FROM monthly_sales_forecast
-LEFT JOIN (SELECT sku_no, if(json_valid(stock_grade_json), stock_grade_json, NULL) AS doc FROM current_skus)
-    USING (sku_no)
+-- uses: monthly_sales_forecast, sku_grades
+SELECT ifnull(grade, 'UNGRADED') AS grade, sales_group, month, count(*) AS sku_count, sum(forecast_qty) AS forecast_qty
+FROM monthly_sales_forecast LEFT JOIN sku_grades USING (sku_no)
 GROUP BY ALL

@@ -22,3 +22,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. The jobs run on any session; this one only adds helpful defaults."""
     builder = SparkSession.builder.appName("stockwright").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def another_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that shares nothing with this one but the cluster and the catalog."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

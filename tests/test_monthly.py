@@ -10,10 +10,12 @@ import pytest
 
 from stockwright import PlanParams
 from stockwright.functions.dates import month_start
+from stockwright.labels import as_planner_sheet
 from stockwright.ledger import ForecastLedger
 from stockwright.ledger.jobs import updated_ledger
 from stockwright.plans import monthly
 from stockwright.plans.cycle import planning_cycle
+from stockwright.plans.history import shared_forecast_history
 from stockwright.plans.replenishment import sku_replenishment
 from tests.support import assert_same_rows, by_key, files_under, read_csv
 
@@ -85,3 +87,15 @@ def test_all_stages_of_the_cycle_share_one_planning_date(spark, cycle):
     assert header[:5] == ["销售小组", "SKU", "月份", "预测销量", "建议补货量"]
     assert {row[2] for row in plan} == {"2026-01", "2026-02"}
     assert ForecastLedger(spark, folder / "forecast_ledger").latest().count() == len(plan)
+
+
+def test_the_history_holds_each_months_forecast_and_a_rerun_changes_nothing(spark, messy, tmp_path):
+    shared_forecast_history(spark, messy, tmp_path)
+    stored = files_under(tmp_path)
+    shared_forecast_history(spark, messy, tmp_path)
+    assert files_under(tmp_path) == stored
+
+    february = ForecastLedger(spark, tmp_path).latest(back=1).collect()
+    then = PlanParams(february[0]["入库时间"] - timedelta(days=1))
+    forecast = as_planner_sheet(monthly.monthly_sales_forecast(spark, messy, params=then))
+    assert_same_rows([row[5:] for row in february], forecast.collect())

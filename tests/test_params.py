@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from stockwright import PlanParams, ReportOptions
+from stockwright import MarketPolicy, PlanParams, ReportOptions
 
 
 @pytest.mark.parametrize("given", ["2025-11-30", date(2025, 11, 30), datetime(2025, 11, 30, 23, 59)])
@@ -43,3 +43,8 @@ def test_bad_report_options_are_named(name, value):
 def test_the_horizon_is_the_sum_of_the_default_days():
     assert PlanParams().horizon_days == 89
     assert PlanParams(lead_time_days=0, target_days=0, safety_days=0).horizon_days == 0
+
+
+def test_a_market_policy_refuses_negative_days():
+    with pytest.raises(ValueError, match="safety_days"):
+        MarketPolicy(None, "JP", target_days=30, safety_days=-1)
