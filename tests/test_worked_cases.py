@@ -262,7 +262,9 @@ REVIEW_CASES = [
     Case(
         adjustments.launch_demand_review,
         dict(
-            sales_info=[*[sale(sku, 60, 19) for sku in ("new", "NEW ", "shelved", "old")], sale("old", 1, 60), sale(None, 1)],
+            sales_info=[
+                *[sale(sku, 60, 19) for sku in ("new", "NEW ", "shelved", "old")], sale("old", 1, 60), sale(None, 1)
+            ],
             sku_info=[of("new"), of("shelved"), of("old")],
             inventory_aging_snapshot_info=[snapshot("new", 49, 5), snapshot("shelved", 50, 5)],
         ),
@@ -273,7 +275,9 @@ REVIEW_CASES = [
         dict(
             sales_info=[ordered("A")],
             sku_info=[of("A", supplier_name="S")],
-            purchase_order_info=[dict(supplier_name="S", expected_delivery_date=days_ago(3), actual_delivery_date=TODAY)],
+            purchase_order_info=[
+                dict(supplier_name="S", expected_delivery_date=days_ago(3), actual_delivery_date=TODAY)
+            ],
             shipping_order_info=[of("A", delay_days=days) for days in range(1, 11)],
         ),
         [("A", "S", 3, 9, 42, 89, "stockout", 101, "stockout")],
@@ -335,14 +339,20 @@ PURCHASING_CASES = [
             sku_inventory_info=[of("A", saleable_qty=10)],
             purchase_order_info=[of("A", supplier_moq=48)],
         ),
-        [("A", None, "DE", -60, 45, 14, 96, 0), ("A", None, "JP", 60, 30, 21, 96, 40), ("A", "Zelvo", "US", 60, 60, 21, 96, 56)],
+        [
+            ("A", None, "DE", -60, 45, 14, 96, 0),
+            ("A", None, "JP", 60, 30, 21, 96, 40),
+            ("A", "Zelvo", "US", 60, 60, 21, 96, 56),
+        ],
     ),
     Case(
         markets.market_policy_purchase_plan,
         dict(sales_info=[sale("A", 60, **SHOP)]),
         [(1, 2, 33)],
         "target_days safety_days order_qty",
-        options=dict(policies=[MarketPolicy("it's", None, 9, 9), MarketPolicy(None, None, 1, 2), *markets.MARKET_POLICIES]),
+        options=dict(
+            policies=[MarketPolicy("it's", None, 9, 9), MarketPolicy(None, None, 1, 2), *markets.MARKET_POLICIES]
+        ),
     ),
     Case(
         valuation.monthly_plan_valuation,
@@ -397,7 +407,9 @@ DEMAND_CASES = [
     ),
     Case(
         promotions.promotion_monthly_demand,
-        dict(sales_info=[ordered("A")], sku_promotion_info=[promotion("A", -34, -53, 200), promotion("A", -43, -43, 5)]),
+        dict(
+            sales_info=[ordered("A")], sku_promotion_info=[promotion("A", -34, -53, 200), promotion("A", -43, -43, 5)]
+        ),
         [("A", APRIL, 2, 105, 10), ("A", MAY, 1, 100, 10)],
     ),
     Case(
@@ -410,7 +422,13 @@ DEMAND_CASES = [
                 *[promotion("B", ago, ago) for ago in (-89, -90)],
             ],
         ),
-        [("invalid", True, 0), ("expired", True, 1), ("active", True, 1), ("upcoming", False, 0), ("beyond_horizon", False, 0)],
+        [
+            ("invalid", True, 0),
+            ("expired", True, 1),
+            ("active", True, 1),
+            ("upcoming", False, 0),
+            ("beyond_horizon", False, 0),
+        ],
         "status sku_known overlap_count",
     ),
     Case(
@@ -460,7 +478,9 @@ SUPPLY_CASES = [
         dict(
             sales_info=[ordered("A"), ordered("B")],
             sku_inventory_info=[of("A", saleable_qty=10)],
-            shipping_order_info=[of("A", shipping_qty=30, eat_date="2026/4/2"), of("A", shipping_qty=99, eat_date="TBD")],
+            shipping_order_info=[
+                of("A", shipping_qty=30, eat_date="2026/4/2"), of("A", shipping_qty=99, eat_date="TBD")
+            ],
             purchase_order_info=[of("B", purchase_qty=89, po_status="OPEN", expected_delivery_date=days_ago(5))],
         ),
         [("A", days_ago(-11), 4 + 49, 49), ("B", None, 0, 0)],
@@ -494,7 +514,8 @@ SUPPLY_CASES = [
         dict(
             sku_inventory_info=[of("A", physical_warehouse_name=name, inventory_qty=4) for name in "XXY"],
             inventory_aging_snapshot_info=[
-                snapshot("A", ago, 7, physical_warehouse_name=name, up_90_qty=ago) for name, ago in zip("XXZ", (28, 14, 0))
+                snapshot("A", ago, 7, physical_warehouse_name=name, up_90_qty=ago)
+                for name, ago in zip("XXZ", (28, 14, 0))
             ],
         ),
         [("A", "X", 8, 0, days_ago(14), 7, 14, 0, 0), ("A", "Y", 4, 0, *[None] * 5)],
@@ -530,8 +551,8 @@ SUPPLY_CASES = [
         logistics.supplier_lead_time_stats,
         dict(
             purchase_order_info=[
-                of("A", supplier_name="S", production_cycle=cycle, expected_delivery_date=TODAY, actual_delivery_date=came)
-                for cycle, came in [(10, days_ago(1)), (20, days_ago(-5)), (0, None)]
+                of("A", supplier_name="S", production_cycle=n, expected_delivery_date=TODAY, actual_delivery_date=day)
+                for n, day in [(10, days_ago(1)), (20, days_ago(-5)), (0, None)]
             ]
         ),
         [("S", 3, 1, 15, 2, 2, 5, 3, 0.5)],
@@ -571,7 +592,13 @@ AUDIT_CASES = [
             sales_info=[*map(ordered, "ABBCD")],
             profit_info=[earned("A", 1), earned("B", 1), of("other", platform_order_no="C"), earned("E", 1)],
         ),
-        [("A", "aligned", 1), ("B", "count_mismatch", 1), ("C", "sku_mismatch", 0), ("D", "sales_only", None), ("E", "profit_only", 1)],
+        [
+            ("A", "aligned", 1),
+            ("B", "count_mismatch", 1),
+            ("C", "sku_mismatch", 0),
+            ("D", "sales_only", None),
+            ("E", "profit_only", 1),
+        ],
         "platform_order_no status marketplace_profit",
     ),
     Case(
@@ -579,7 +606,10 @@ AUDIT_CASES = [
         dict(
             sales_info=[sale("A", 1, **SHOP | dict(store_name=name)) for name in "aabcde"],
             store_info=[
-                *[SHOP | dict(store_name=name, bu_group=group) for name, group in zip("aabbc", ("G", "G", "G", None, None))],
+                *[
+                    SHOP | dict(store_name=name, bu_group=group)
+                    for name, group in zip("aabbc", ("G", "G", "G", None, None))
+                ],
                 SHOP | dict(store_name="d", country="us"),
             ],
         ),
