@@ -41,6 +41,11 @@ class Profiler:
         if self.gram < 1 or self.dimensions < 1 or self.dimensions % 64:
             raise ValueError(f"gram must be positive, and dimensions a positive multiple of 64: {self}")
 
+    def letter_vectors(self, points: np.ndarray) -> np.ndarray:
+        """The random vector of each code point, as packed bits. One rotation moves it on by a byte."""
+        seeds = points.astype(np.uint64)[:, None] << 32 | np.arange(self.dimensions // 64, dtype=np.uint64)
+        return mix(mix(seeds)).view(np.uint8)
+
     def profiles(self, texts: Ragged, bundles: np.ndarray) -> np.ndarray:
         """The sum of the n-gram vectors in each bundle, given the number of the bundle that each text goes to."""
         letters = self._letters(texts)
@@ -50,7 +55,7 @@ class Profiler:
         examples = np.empty(len(distinct), np.int64)
         examples[grams] = starts
         alphabet, spellings = np.unique(letters.values[examples[:, None] + np.arange(self.gram)], return_inverse=True)
-        rotated = self._rotated_letters(alphabet)
+        rotated = np.stack([np.roll(self.letter_vectors(alphabet), place, axis=1) for place in range(self.gram)])
 
         size = int(bundles.max()) + 1
         uses = np.sort(grams * size + np.repeat(bundles, counts))
@@ -77,12 +82,6 @@ class Profiler:
         padded = np.insert(folded[~is_needless], np.repeat(bounds_of(lengths)[:-1], lead), _GAP)
         return Ragged(padded, bounds_of(lengths + lead))
 
-    def _rotated_letters(self, alphabet: np.ndarray) -> np.ndarray:
-        """For each place in an n-gram and each letter, its vector as packed bits, rotated by a byte per place."""
-        seeds = alphabet.astype(np.uint64)[:, None] << 32 | np.arange(self.dimensions // 64, dtype=np.uint64)
-        vectors = mix(mix(seeds)).view(np.uint8)
-        return np.stack([np.roll(vectors, place, axis=1) for place in range(self.gram)])
-
 
 @dataclass(frozen=True)
 class LanguageModel:

@@ -29,9 +29,10 @@ _STRONGEST = 3
 _NEAR_WORDS = 5
 _BLANK, _PUNCTUATION, _OUTCRY, _MASK, _DIGIT, _SMALL, _CAPITAL = range(7)
 
+# Of equally good splits a tree takes the first, so the features that a text's length cannot dilute lead.
 FEATURES = [
-    *(f"{kind}_density_{strength}" for kind, strength in product(("word", "stem"), _STRENGTHS)),
     *(f"{kind}_strongest_{place + 1}" for kind, place in product(("word", "stem"), range(_STRONGEST))),
+    *(f"{kind}_density_{strength}" for kind, strength in product(("word", "stem"), _STRENGTHS)),
     "second_person_rate",
     "second_person_proximity",
     "addressed_density",
@@ -78,9 +79,9 @@ class Wording:
         hits = [self.words.count(found >= least) for found, least in product((by_word, by_stem), _STRENGTHS)]
         return np.column_stack(
             [
-                *map(self._per_word, hits),
                 self._strongest(by_word),
                 self._strongest(by_stem),
+                *map(self._per_word, hits),
                 *self._address(by_stem),
                 *self._style(),
                 np.log1p(self.words.lengths),

@@ -11,6 +11,7 @@ from itertools import combinations, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [None, "", " ", "\n\t \r", "one", "É", "a\x00b", "🙂 字   x", "!!! ???", "x" * 5000]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -25,6 +26,11 @@ def prose(chance: random.Random, words: int) -> list[str]:
     return ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 5))) for _ in range(words)]
 
 
+def insulting(chance: random.Random, words: int) -> list[str]:
+    insults = chance.choices(["grumbler", "Dullard", "nitwit", "oaf", "gr0bian"], k=2 + words // 50)
+    return chance.sample(prose(chance, words) + insults, words + len(insults))
+
+
 def edited(chance: random.Random, words: Sequence[str], edits: int) -> list[str]:
     words = list(words)
     for place in chance.sample(range(len(words)), edits):

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import random
-from base64 import b64decode
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,11 +14,10 @@ from pyspark.sql import functions as F
 from stockwright.llm.arrays import Ragged
 from stockwright.llm.byte_pairs import Vocabulary, decode_tokens, encode_texts
 from stockwright.llm.pretokenizer import Pretokenizer
-from stockwright.llm.queries import RANK_FILE, corpus_vocabulary
-from tests.llm.corpus import ODD_TEXTS, documents, patchwork
+from stockwright.llm.queries import corpus_vocabulary
+from tests.llm.corpus import ODD_TEXTS, SPLIT_PATTERN, documents, patchwork
 from tests.support import assert_same_rows
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TRICKY = st.lists(st.text("'''strevmld  \n\t\x1c\x85 　S7½!é字🙂́", max_size=30), min_size=1, max_size=5)
 
 
@@ -36,18 +31,11 @@ def vocabulary(spark):
     return corpus_vocabulary(spark)
 
 
-@pytest.fixture(scope="module")
-def library():
-    lines = (Path(os.environ["TOKENIZER_DIR"]) / RANK_FILE).read_text().splitlines()
-    ranks = {b64decode(token): int(rank) for token, rank in map(str.split, lines)}
-    return tiktoken.Encoding("multilingual", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @settings(deadline=None, database=None, max_examples=1000)
 @given(_TRICKY)
 def test_pieces_are_the_matches_of_the_pattern(pretokenizer, texts):
     pieces = pretokenizer.split(Ragged.from_bytes(pa.array(texts))).to_binary().to_pylist()
-    assert pieces == [piece.encode() for text in texts for piece in regex.findall(PATTERN, text)]
+    assert pieces == [piece.encode() for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
 
 
 def test_every_character_is_encoded_as_the_library_does(vocabulary, library):
