@@ -12,8 +12,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.sources.files import ScratchFolder
+from stockwright.sources.sizes import scanned_bytes
 
 _SETTING = "spark.checkpoint.dir"
+_MERGES_SMALL_PARTITIONS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_READ_BYTES_PER_FILE = 8 << 20
 _MADE_IN_BLOCK: ContextVar[list[ScratchFolder]] = ContextVar("scratch folders of the innermost block")
 
 
@@ -77,10 +80,23 @@ def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    _in_few_files(rows).write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the result of a small input, where adaptive execution will not, so that it makes no mass of tiny files.
+
+    This is a shuffle of its own, so the step that computes the rows keeps all its tasks.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _MERGES_SMALL_PARTITIONS):
+        return rows
+    size, partitions = scanned_bytes(rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = partitions if size is None else max(spark.sparkContext.defaultParallelism, size // _READ_BYTES_PER_FILE)
+    return rows.repartition(files) if files < partitions else rows
+
+
 @cache
 def _local_stand_in() -> str:
     return tempfile.mkdtemp(prefix="stockwright-")
