@@ -85,9 +85,10 @@ class WarcStore:
             F.coalesce(column(html_col).cast("binary"), F.lit(b"")).alias("payload"),
         ).withColumn("payload_digest", F.sha1("payload"))
         large = payloads.where(F.length("payload") >= min_revisit_bytes)
-        copied = large.groupBy("payload_digest").agg(*named(response="max(page_id)", copies="count(*)"))
+        copied = large.groupBy("payload_digest").agg(*named(last="max(struct(page_id, url))", copies="count(*)"))
         joined = lookup_join(payloads, materialize(copied.where("copies > 1")), ["payload_digest"], spread_by="page_id")
-        planned = joined.selectExpr(*payloads.columns, "if(response <=> page_id, NULL, response) AS refers_to")
+        refers_to = "if(last.page_id <=> page_id, NULL, last.page_id) AS refers_to"
+        planned = joined.selectExpr(*payloads.columns, refers_to, "last.url AS refers_to_url")
 
         date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_archives, uri=self._archives(), date=date, archive_bytes=archive_bytes)
@@ -171,18 +172,27 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Type": page["record_type"],
         "WARC-Record-ID": f"<{uuid4().urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", safe=string.punctuation),
+        "WARC-Target-URI": _header_uri(page["url"]),
         "WARC-Payload-Digest": f"sha1:{b32encode(bytes.fromhex(page['payload_digest'])).decode()}",
-        "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "Page-ID": page["page_id"],
-        "Refers-To-Page-ID": page["refers_to"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
+    if is_revisit:
+        fields |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To-Target-URI": _header_uri(page["refers_to_url"]),
+            "WARC-Refers-To-Date": date,
+            "Refers-To-Page-ID": page["refers_to"],
+        }
     lines = ["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items() if value is not None]]
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
+def _header_uri(url: str | None) -> str:
+    return quote(url or "about:blank", safe=string.punctuation)
+
+
 def _read_records(
     given: Iterator[pa.RecordBatch], uri: str, gap_bytes: int, read_bytes: int
 ) -> Iterator[pa.RecordBatch]:
