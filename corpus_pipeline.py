@@ -57,9 +57,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``. A null or empty text has no tokens."""
-    encoded = encode_texts(docs, corpus_vocabulary(spark))
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, with a digest of the bytes that these decode to.
+
+    A null or empty text has no tokens.
+    """
+    encoded = encode_texts(docs, corpus_vocabulary(spark), round_trip=True)
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
