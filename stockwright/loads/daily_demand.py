@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import moment
+from stockwright.operators import id_sets
 from stockwright.operators.measures import keyed
 from stockwright.sources.partitions import by_month
 from stockwright.sources.store import Load, TableStore
@@ -20,8 +21,6 @@ log = logging.getLogger(__name__)
 
 _NEVER_SYNCED = datetime(1970, 1, 1)
 _MONTHS = by_month("sales_date")
-# A set of line ids is a row for each block of 64 consecutive ones, with a bit for each.
-_ID_BITS = {"block": "shiftright(id, 6)", "bit": "shiftleft(1L, int(id & 63))"}
 
 
 class DailyDemand:
@@ -46,12 +45,11 @@ class DailyDemand:
         False, and nothing changes, if no line is new and that period has had its load.
         """
         load = self.store.begin()
-        new_ids = materialize(self._new_ids(lines))
-        first_block, last_block = new_ids.selectExpr("min(block)", "max(block)").first()
+        merged_ids = self.store.read(self.MERGED_IDS, id_sets.SCHEMA)
+        new_ids = materialize(id_sets.difference(id_sets.ids_of(lines), merged_ids))
         position = max(load.position or "", synced_through.isoformat())
-        if first_block is not None:
-            in_range = lines.where(f"id BETWEEN {first_block << 6} AND {last_block << 6 | 63}")
-            self._add(load, in_range.select("*", *named(**_ID_BITS)).join(new_ids, "block").where("bits & bit <> 0"))
+        if (new_lines := id_sets.rows_in(lines, new_ids)) is not None:
+            self._add(load, new_lines)
             load.append(self.MERGED_IDS, new_ids)
         elif position == load.position:
             return False
@@ -63,11 +61,6 @@ class DailyDemand:
         """The table as of the last finished load."""
         return self.store.read(self.TABLE, self.SCHEMA)
 
-    def _new_ids(self, lines: DataFrame) -> DataFrame:
-        merged = self.store.read(self.MERGED_IDS, "block BIGINT, bits BIGINT")
-        both = lines.select(*named(**_ID_BITS)).unionByName(merged, allowMissingColumns=True)
-        return both.groupBy("block").agg(*named(bits="bit_or(bit) & ~coalesce(bit_or(bits), 0)")).where("bits <> 0")
-
     def _add(self, load: Load, lines: DataFrame) -> None:
         key = ("sales_date", "sku_no")
         loads = [f"{load.version} AS first_load", f"{load.version} AS last_load"]

@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 
 from stockwright import PlanParams, ReportOptions, Tables
+from stockwright.loads.order_buckets import with_bucketed_orders
 from stockwright.plans.cycle import planning_cycle
 from stockwright.plans.measures import sku_sales_velocity, sku_window_profit
 from stockwright.plans.replenishment import replenishment_summary, run_report, sku_replenishment
@@ -79,9 +80,9 @@ def test_a_measure_that_a_job_does_not_show_is_not_read(spark, sample):
 
 
 def test_bucketed_sales_and_profit_pair_without_a_shuffle(spark, sample):
-    for name in ("sales_info", "profit_info"):
-        writer = Tables.from_parquet(spark, sample).read(name).write
-        writer.bucketBy(8, "platform_order_no", "sku_no").saveAsTable(f"bucketed_{name}")
-    profit = sku_window_profit(spark, Tables.from_catalog(spark, "bucketed_"))
+    read = Tables.from_parquet(spark, sample).read
+    for source in (Tables(lambda name: read(name).where("id % 3 = 0")), sample, sample):
+        bucketed = with_bucketed_orders(spark, source, "bucketed_", buckets=8)
+    profit = sku_window_profit(spark, bucketed)
     assert shuffle_keys(profit) == ["sku_no"]
     assert_same_rows(profit.collect(), sku_window_profit(spark, sample).collect())
