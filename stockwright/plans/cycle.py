@@ -13,6 +13,7 @@ from stockwright.plans.audits import freshness
 from stockwright.plans.monthly import PLAN_NAME, build_plan, deliver
 from stockwright.plans.replenishment import ACTIONABLE_ROWS, write_report
 from stockwright.plans.run import PlanningRun
+from stockwright.session import side_by_side
 from stockwright.sources.sinks import write_parquet
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize, output_folder
@@ -41,12 +42,14 @@ def planning_cycle(
     run = PlanningRun(spark, tables, replace(params, as_of_date=params.as_of_date or sales.latest_date))
 
     assessed = materialize(run.assessed)
-    write_report(run, assessed, folder, options)
-
     actions = review.action_list(assessed)
-    write_parquet(review.exception_flags(assessed), folder, "exception_flags")
-    write_parquet(actions, folder, "action_list")
 
-    deliver(materialize(build_plan(run, assessed)), folder, PLAN_NAME, ledger_dir)
+    def write_reviews() -> None:
+        write_report(run, assessed, folder, options)
+        write_parquet(review.exception_flags(assessed), folder, "exception_flags")
+        write_parquet(actions, folder, "action_list")
+
+    _, plan = side_by_side(spark, write_reviews, lambda: materialize(build_plan(run, assessed)))
+    deliver(plan, folder, PLAN_NAME, ledger_dir)
     log.info("planning cycle for %s: %s", run.as_of, folder)
     return actions

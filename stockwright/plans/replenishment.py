@@ -14,6 +14,7 @@ from stockwright.operators import measures, policy, report
 from stockwright.params import DEFAULTS, PlanParams, ReportOptions, SkuTable
 from stockwright.plans.run import PlanningRun
 from stockwright.plans.summary_page import render_summary
+from stockwright.session import side_by_side
 from stockwright.sources.sinks import write_csv, write_parquet, write_text
 from stockwright.sources.tables import Source, open_tables
 from stockwright.sources.workspace import materialize, output_folder
@@ -55,8 +56,11 @@ def run_report(
 def write_report(run: PlanningRun, assessed: DataFrame, folder: str, options: ReportOptions) -> WrittenReport:
     """Write the report of ``assessed`` SKUs. The source tables are read once for all of its outputs."""
     rows = materialize(report.report_rows(assessed, run.tables.skus, run.params.lookback_days, options))
-    csv_path = write_csv(_in_report_order(rows), folder, REPORT_NAME)
-    summary, row_count = render_summary(rows, run, options)
+    csv_path, (summary, row_count) = side_by_side(
+        run.spark,
+        lambda: write_csv(_in_report_order(rows), folder, REPORT_NAME),
+        lambda: render_summary(rows, run, options),
+    )
     summary_path = write_text(run.spark, summary, folder, SUMMARY_NAME)
     log.info("report of %d rows: %s, summary: %s", row_count, csv_path, summary_path)
     return WrittenReport(csv_path, summary_path, row_count, rows)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -30,3 +32,10 @@ def another_session(spark: SparkSession) -> SparkSession:
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
     return session
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """The results of independent actions, run at the same time so that one's idle cores serve the other."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
