@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stockwright.llm.arrays import Ragged, batches, changes, run_bounds, run_heads, struct_lists
-from stockwright.llm.excerpts import BLOCK_BYTES, GROUP_SIZE, Excerpts, Spans, covered, cut_repeats, merged, without
+from stockwright.llm.excerpts import GROUP_SIZE, Excerpts, Spans, covered, cut_repeats, merged, without
 from stockwright.llm.run_length_index import RunLengthIndex
 from stockwright.llm.texts import Columns, continues_character
 
@@ -31,7 +31,7 @@ def remove_copied_bytes(
     text_col: str = "text",
     keep: Sequence[str] = (),
     group_size: int = GROUP_SIZE,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Cut out each string of ``min_bytes`` UTF-8 bytes that a document with a smaller id also holds.
 

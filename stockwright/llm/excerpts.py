@@ -9,7 +9,7 @@ of an anchor form an *excerpt*. Every window lies in exactly one.
 2. Each block counts its anchors, and learns their totals over the corpus. A window with an anchor
    that occurs only once cannot repeat, and stays where it is.
 3. Any other window takes its shortest anchor that is rare enough to make a small group. If it has
-   none, it is its own anchor, and its group holds nothing but copies of it.
+   none, it travels alone as its own anchor, to a group that holds nothing but copies of it.
 4. Each block sends its excerpts to their groups, at most three copies of each, however many it holds.
 5. A :class:`RepeatFinder` searches the groups, and the blocks cut out what it finds.
 
@@ -43,16 +43,20 @@ from stockwright.llm.arrays import (
     run_heads,
     slices,
 )
-from stockwright.llm.texts import Columns, carried, column
+from stockwright.llm.texts import Columns, carried, column, shingles
 
 GROUP_SIZE = 4096
-BLOCK_BYTES = 8 << 20
 
+# Every block writes to every address, so parcels stay full only if blocks grow with the root of the corpus.
+_TEXT_BYTES_PER_PARCEL = 4096
+_BLOCK_BYTES = (8 << 20, 128 << 20)
 _SMALLEST_BLOCK_BYTES = 1 << 18
 _SEARCH_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 _LOW_HALF = (1 << 32) - 1
+# The key of an excerpt none of whose anchors makes a small group.
+_CROWDED = -1
 
 _PARCEL = "address INT, sender INT"
 _COUNTS = f"{_PARCEL}, keys ARRAY<INT>, counts ARRAY<INT>"
@@ -113,12 +117,13 @@ def cut_repeats(
     text_col: str,
     keep: Sequence[str],
     group_size: int,
-    block_bytes: int,
+    block_bytes: int | None,
 ) -> DataFrame:
     """For each row its id, its ``keep`` columns and the finder's report.
 
     ``group_size`` and ``block_bytes`` decide how much a task holds, and never change the result. A task
-    needs some twenty times ``block_bytes`` of memory; larger blocks make fewer and fuller parcels.
+    needs some twenty times ``block_bytes`` of memory. By default that is 8 MB up to a corpus of 16 GB, and
+    grows to 128 MB at 4 TB.
     """
     kept, schema = carried(docs, list(dict.fromkeys([id_col, *keep])), finder.schema)
     doc_id, text = column(id_col).cast("long"), column(text_col).cast("string")
@@ -162,24 +167,50 @@ def _each_with_parcels(blocks: GroupedData, parcels: DataFrame, step: Callable,
     return blocks.cogroup(parcels.groupBy("address")).applyInArrow(lambda rows, own: step(rows, own), schema)
 
 
-def _block_count(rows: DataFrame, block_bytes: int) -> int:
+def _block_count(rows: DataFrame, block_bytes: int | None) -> int:
     total = rows.selectExpr("sum(octet_length(text))").first()[0] or 1
+    block_bytes = block_bytes or np.clip(math.sqrt(total * _TEXT_BYTES_PER_PARCEL), *_BLOCK_BYTES)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(math.ceil(total / block_bytes), min(partitions, math.ceil(total / _SMALLEST_BLOCK_BYTES)))
 
 
+class _Found(NamedTuple):
+    """Excerpts in a block. Each is searched for through the one that ``stand_ins`` names, which may be itself."""
+
+    spans: Spans
+    doc_ids: np.ndarray
+    anchors: np.ndarray
+    keys: np.ndarray
+    stand_ins: np.ndarray
+
+    @property
+    def distinct(self) -> np.ndarray:
+        return self.stand_ins == np.arange(len(self.stand_ins))
+
+    def spread(self, repeats: Spans) -> Spans:
+        """Hand the repeats of the stand-ins on to all their copies, counted from the first text's start."""
+        copies, starts, ends = _inherited(repeats, self.stand_ins)
+        return Spans(self.spans.owners[copies], self.spans.starts[copies] + starts, self.spans.starts[copies] + ends)
+
+
 class _Block(NamedTuple):
-    """A block's rows and excerpts. Those in ``sent`` travel; each excerpt shares the fate of ``sent[numbers]``."""
+    """A block's rows and excerpts, and the single ``windows`` into which those of crowded groups are split."""
 
     rows: pa.Table
     texts: Ragged
     symbols: Symbols
-    excerpts: Spans
-    doc_ids: np.ndarray
-    anchors: np.ndarray
-    keys: np.ndarray
-    sent: np.ndarray
-    numbers: np.ndarray
+    excerpts: _Found
+    windows: _Found
+
+    def outgoing(self) -> list[np.ndarray]:
+        """Key, start, end, document, anchor and number of what is sent, by key. Windows count from -1 down."""
+        sent = []
+        for found, numbered in ((self.excerpts, np.positive), (self.windows, np.invert)):
+            chosen = np.flatnonzero(found.distinct & (found.keys != _CROWDED))
+            fields = (found.keys, found.spans.starts, found.spans.ends, found.doc_ids, found.anchors)
+            sent.append(np.stack([*[values[chosen] for values in fields], numbered(chosen)]))
+        sent = np.hstack(sent)
+        return list(sent[:, np.argsort(sent[0], kind="stable")])
 
 
 @dataclass(frozen=True)
@@ -198,7 +229,7 @@ class _Steps:
             for length in self.finder.anchor_lengths:
                 anchors = self._anchors(hashes, length)[windows]
                 anchors = anchors[changes(anchors)]
-                keys.append(self._keys(hashes, anchors, length))
+                keys.append(self._keys(hashes.between(anchors, anchors + length)))
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         return _parcels(keys >> 32, rows["block"][0], keys=keys.astype(np.int32), counts=counts.astype(np.int32))
 
@@ -212,14 +243,14 @@ class _Steps:
 
     def send_excerpts(self, rows: pa.Table, totals: pa.Table) -> pa.Table:
         block = self._block(rows, totals)
-        sent, keys = block.sent, block.keys[block.sent]
-        starts, ends = block.symbols.byte_spans(block.excerpts.starts[sent], block.excerpts.ends[sent])
+        keys, starts, ends, doc_ids, anchors, _ = block.outgoing()
+        starts, ends = block.symbols.byte_spans(starts, ends)
         parcels = _parcels(
             keys >> 32,
             rows["block"][0],
             keys=keys.astype(np.int32),
-            doc_ids=block.doc_ids[sent],
-            anchors=block.anchors[sent].astype(np.int32),
+            doc_ids=doc_ids,
+            anchors=anchors.astype(np.int32),
             sizes=(ends - starts).astype(np.int32),
         )
         bounds = run_bounds(keys >> 32)
@@ -243,32 +274,30 @@ class _Steps:
         searched = searched[np.lexsort((doc_ids[searched], keys[searched]))]
         groups = run_bounds(keys[searched])
 
-        # All windows of an excerpt overlap in its anchor, so its repeats join up to one span.
-        starts, ends = np.full(len(texts), np.iinfo(np.int32).max), np.zeros(len(texts), np.int64)
+        found = [np.zeros((3, 0), np.int64)]
         for part in batches(np.add.reduceat(sizes.values[searched], groups[:-1]), _SEARCH_BYTES):
             some = searched[groups[part.start] : groups[part.stop]]
-            found = self.finder.search(Excerpts(texts.take(some), keys[some], doc_ids[some], anchors[some]))
-            np.minimum.at(starts, some[found.owners], found.starts)
-            np.maximum.at(ends, some[found.owners], found.ends)
+            spans = self.finder.search(Excerpts(texts.take(some), keys[some], doc_ids[some], anchors[some]))
+            found.append(np.stack([some[spans.owners], spans.starts, spans.ends]))
 
-        repeats = np.flatnonzero(ends[stand_ins])
+        repeats = _inherited(Spans(*np.hstack(found)), stand_ins)
         return _parcels(
-            np.repeat(parcels["sender"].to_numpy(), sizes.lengths)[repeats],
+            np.repeat(parcels["sender"].to_numpy(), sizes.lengths)[repeats.owners],
             parcels["address"][0],
-            numbers=ranges(parcels["first_number"].to_numpy(), sizes.lengths)[repeats].astype(np.int32),
-            starts=starts[stand_ins[repeats]].astype(np.int32),
-            ends=ends[stand_ins[repeats]].astype(np.int32),
+            numbers=ranges(parcels["first_number"].to_numpy(), sizes.lengths)[repeats.owners].astype(np.int32),
+            starts=repeats.starts.astype(np.int32),
+            ends=repeats.ends.astype(np.int32),
         )
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = self._block(rows, answers)
-        answer = np.full(len(block.sent), -1)
-        answered = _unpacked(answers, "numbers")
-        answer[answered] = np.arange(len(answered))
-        answer = answer[block.numbers]
-        owners, offsets, answer = (values[answer >= 0] for values in (*block.excerpts[:2], answer))
-        starts, ends = (offsets + _unpacked(answers, name)[answer] for name in ("starts", "ends"))
-        report = self.finder.report(block.symbols, merged(Spans(owners, starts, ends)))
+        numbers = block.outgoing()[-1][_unpacked(answers, "numbers")]
+        answered = np.stack([numbers, _unpacked(answers, "starts"), _unpacked(answers, "ends")])
+        windows, starts, ends = answered[:, numbers < 0]
+        split, starts, ends = block.windows.spread(Spans(~windows, starts, ends))
+        offsets = block.excerpts.spans.starts[split]
+        repeats = Spans(*np.hstack([answered[:, numbers >= 0], [split, starts - offsets, ends - offsets]]))
+        report = self.finder.report(block.symbols, merged(block.excerpts.spread(repeats)))
         kept = block.rows.drop_columns(["doc_id", "text", "block"]).columns
         return pa.table([*kept, *[report[name] for name in self.names[len(kept) :]]], self.names)
 
@@ -277,40 +306,45 @@ class _Steps:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = Ragged.from_bytes(rows["text"])
         symbols = self.finder.symbols(texts)
+        starts, ends, anchors, keys, fingerprints = np.hstack(
+            [np.zeros((5, 0), np.int64), *self._excerpts(symbols.sequences, totals)]
+        )
+        owners = symbols.sequences.owners_at(starts)
+        doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[owners]
+        excerpts = _Found(Spans(owners, starts, ends), doc_ids, anchors, keys, _stand_ins(fingerprints, doc_ids))
+        return _Block(rows, texts, symbols, excerpts, self._single_windows(symbols.sequences, excerpts))
+
+    def _excerpts(self, sequences: Ragged, totals: pa.Table) -> Iterator[np.ndarray]:
+        """Start, end, anchor, key and fingerprint of the excerpts that may hold a repeat."""
         low = Ragged.from_lists(totals["keys"])
         high = np.repeat(totals["sender"].to_numpy().astype(np.int64), low.lengths)
         repeated = pd.Index(high << 32 | low.values.view(np.uint32))
         counts = np.append(_unpacked(totals, "counts"), np.int32(1))
-
-        found = np.hstack([np.zeros((5, 0), np.int64), *self._excerpts(symbols.sequences, repeated, counts)])
-        starts, ends, anchors, keys, fingerprints = found
-        owners = symbols.sequences.owners_at(starts)
-        doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[owners]
-        stand_ins = _stand_ins(fingerprints, doc_ids)
-        sent = np.flatnonzero(stand_ins == np.arange(len(stand_ins)))
-        sent = sent[np.argsort(keys[sent], kind="stable")]
-        numbers = np.empty_like(stand_ins)
-        numbers[sent] = np.arange(len(sent))
-        excerpts = Spans(owners, starts, ends)
-        return _Block(rows, texts, symbols, excerpts, doc_ids, anchors, keys, sent, numbers[stand_ins])
-
-    def _excerpts(self, sequences: Ragged, repeated: pd.Index, counts: np.ndarray) -> Iterator[np.ndarray]:
-        """Start, end, anchor, key and fingerprint of the excerpts that may hold a repeat."""
-        window = self.finder.window
         for offset, hashes, windows in self._windows(sequences):
-            anchors, lengths = windows, np.full(len(windows), window)
+            anchors, keys = windows, np.full(len(windows), _CROWDED)
             for length in sorted(self.finder.anchor_lengths, reverse=True):
                 chosen = self._anchors(hashes, length)[windows]
                 runs = run_bounds(chosen)
-                total = counts[repeated.get_indexer(self._keys(hashes, chosen[runs[:-1]], length))]
+                own_keys = self._keys(hashes.between(chosen[runs[:-1]], chosen[runs[:-1]] + length))
+                total = counts[repeated.get_indexer(own_keys)]
                 sizes = np.diff(runs) * (total > 1)
                 left, fits = ranges(runs[:-1], sizes), np.repeat(total <= self.group_size, sizes)
-                windows = windows[left]
-                anchors, lengths = np.where(fits, chosen[left], anchors[left]), np.where(fits, length, lengths[left])
-            runs = run_bounds(anchors, lengths, windows - np.arange(len(windows)))
-            starts, ends, anchors = windows[runs[:-1]], windows[runs[1:] - 1] + window, anchors[runs[:-1]]
-            keys, fingerprints = self._keys(hashes, anchors, lengths[runs[:-1]]), hashes.between(starts, ends)
-            yield np.stack([starts + offset, ends + offset, anchors - starts, keys, fingerprints.view(np.int64)])
+                windows, keys = windows[left], np.where(fits, np.repeat(own_keys, sizes), keys[left])
+                anchors = np.where(fits | (keys == _CROWDED), chosen[left], anchors[left])
+            runs = run_bounds(anchors, keys, windows - np.arange(len(windows)))
+            starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + self.finder.window
+            fingerprints = hashes.between(starts, ends).view(np.int64)
+            yield np.stack([starts + offset, ends + offset, anchors[runs[:-1]] - starts, keys[runs[:-1]], fingerprints])
+
+    def _single_windows(self, sequences: Ragged, excerpts: _Found) -> _Found:
+        """Each window of the distinct crowded excerpts, as an excerpt of its own that belongs to the one it lies in."""
+        crowded, window = np.flatnonzero(excerpts.distinct & (excerpts.keys == _CROWDED)), self.finder.window
+        _, starts, ends = (values[crowded] for values in excerpts.spans)
+        hashed = shingles(slices(sequences.values, starts, ends), window)
+        owners, starts = crowded[hashed.owners], ranges(starts, hashed.lengths)
+        spans, doc_ids = Spans(owners, starts, starts + window), excerpts.doc_ids[owners]
+        stand_ins = _stand_ins(hashed.values, doc_ids)
+        return _Found(spans, doc_ids, np.zeros_like(starts), self._keys(hashed.values), stand_ins)
 
     def _windows(self, sequences: Ragged) -> Iterator[tuple[int, RollingHash, np.ndarray]]:
         """Overlapping parts of a block: their offset, their hashes and the windows that lie inside one text."""
@@ -331,8 +365,7 @@ class _Steps:
             smallest, seen = np.minimum(smallest[:-step], smallest[step:]), seen + step
         return (smallest & _PLACE_BITS).view(np.int64)
 
-    def _keys(self, hashes: RollingHash, anchors: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        hashed = hashes.between(anchors, anchors + lengths)
+    def _keys(self, hashed: np.ndarray) -> np.ndarray:
         return ((hashed >> 32) % self.blocks << 32 | hashed & _LOW_HALF).view(np.int64)
 
 
@@ -349,6 +382,15 @@ def _stand_ins(contents: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return stand_ins
 
 
+def _inherited(repeats: Spans, stand_ins: np.ndarray) -> Spans:
+    """One span for each excerpt whose stand-in has repeats. They all hold its anchor, so they join up."""
+    starts, ends = np.full(len(stand_ins), np.iinfo(np.int64).max), np.zeros(len(stand_ins), np.int64)
+    np.minimum.at(starts, repeats.owners, repeats.starts)
+    np.maximum.at(ends, repeats.owners, repeats.ends)
+    heirs = np.flatnonzero(ends[stand_ins])
+    return Spans(heirs, starts[stand_ins[heirs]], ends[stand_ins[heirs]])
+
+
 def _parcels(addresses: np.ndarray, sender: pa.Scalar, **columns: np.ndarray) -> pa.Table:
     """One row of lists for each run of records that have the same address."""
     bounds = run_bounds(addresses)

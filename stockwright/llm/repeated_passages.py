@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockwright.llm.arrays import Ragged, changes, common_prefixes, ranges, struct_lists
-from stockwright.llm.excerpts import BLOCK_BYTES, GROUP_SIZE, Excerpts, Spans, covered, cut_repeats, without
+from stockwright.llm.excerpts import GROUP_SIZE, Excerpts, Spans, covered, cut_repeats, without
 from stockwright.llm.texts import Columns, Words
 
 _SHORTEST_PREFIX = 4
@@ -36,7 +36,7 @@ def remove_repeated_passages(
     text_col: str = "text",
     keep: Sequence[str] = (),
     subtree_size: int = GROUP_SIZE,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Cut out every occurrence of each run of ``min_words`` words that occurs twice, even in one document.
 

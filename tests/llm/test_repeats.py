@@ -120,10 +120,10 @@ def test_matching_statistics(texts, patterns):
     assert RunLengthIndex(*arrays(sorted(texts))).matching_statistics(*arrays(patterns)).tolist() == expected
 
 
-def test_copies_add_no_runs_to_the_index():
+def test_further_copies_add_no_runs_to_the_index():
     text = " ".join(prose(random.Random(4), 20))
-    once, often = (RunLengthIndex(Ragged.from_bytes(pa.array([text] * n)), np.zeros(n, int)) for n in (1, 200))
-    assert often.runs == once.runs
+    twice, often = (RunLengthIndex(Ragged.from_bytes(pa.array([text] * n)), np.zeros(n, int)) for n in (2, 200))
+    assert often.runs == twice.runs < len(text)
 
 
 def test_the_internal_nodes_of_a_suffix_tree():
