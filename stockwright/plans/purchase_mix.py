@@ -79,7 +79,10 @@ def _approved_budget(run: PlanningRun) -> Decimal | None:
 
 
 def _with_start(orders: DataFrame) -> DataFrame:
-    """Add ``make_from``: the latest month in which a supplier can start on a month's orders and finish all in time."""
+    """Add ``make_from``, the latest month in which a supplier can start on a month's orders and finish in time.
+
+    What must be made ahead of a month is the most by which any run of months from there exceeds its capacity.
+    """
     onward = "OVER (PARTITION BY supplier_name ORDER BY period DESC)"
     starts = (
         keyed(orders, "capacity")
