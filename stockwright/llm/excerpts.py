@@ -20,7 +20,7 @@ a pure function of a shuffled group, so Spark can run any of them again.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Protocol
@@ -30,7 +30,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockwright.llm.arrays import (
     Ragged,
@@ -51,6 +50,8 @@ GROUP_SIZE = 4096
 _TEXT_BYTES_PER_PARCEL = 4096
 _BLOCK_BYTES = (8 << 20, 128 << 20)
 _SMALLEST_BLOCK_BYTES = 1 << 18
+# Each block gets a task of its own, up to this many or the number of shuffle partitions.
+_TASKS = 2000
 _SEARCH_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_BITS = np.uint64((1 << 24) - 1)
@@ -128,14 +129,21 @@ def cut_repeats(
     kept, schema = carried(docs, list(dict.fromkeys([id_col, *keep])), finder.schema)
     doc_id, text = column(id_col).cast("long"), column(text_col).cast("string")
     rows = docs.select(doc_id.alias("doc_id"), text.alias("text"), *kept)
-    steps = _Steps(finder, _block_count(rows, block_bytes), group_size, schema.names)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.blocks)).cast("int")
-    blocks = rows.withColumn("block", block).repartition("block").groupBy("block")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = _Steps(finder, _block_count(rows, block_bytes, partitions), group_size, schema.names)
 
-    totals = _each(_each(blocks, steps.count_anchors, _COUNTS).groupBy("address"), steps.add_up, _COUNTS)
-    excerpts = _each_with_parcels(blocks, totals, steps.send_excerpts, _EXCERPTS)
-    repeats = _each(excerpts.groupBy("address"), steps.search, _REPEATS)
-    return _each_with_parcels(blocks, totals.unionByName(repeats, allowMissingColumns=True), steps.cut, schema)
+    def dealt(frame: DataFrame, number: str = "address") -> GroupedData:
+        # The numbers are consecutive. Dealt in turn they fill the tasks evenly, which hashing would not.
+        return frame.repartitionById(min(steps.blocks, max(partitions, _TASKS)), number).groupBy(number)
+
+    blocks = dealt(rows.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {steps.blocks}))")), "block")
+    # Spark counts a function's parameters, and would count the ``self`` of a bare method among them.
+    counts = blocks.applyInArrow(lambda block: steps.count_anchors(block), _COUNTS)
+    totals = dealt(counts).applyInArrow(lambda mail: steps.add_up(mail), _COUNTS)
+    sent = blocks.cogroup(dealt(totals)).applyInArrow(lambda block, mail: steps.send_excerpts(block, mail), _EXCERPTS)
+    repeats = dealt(sent).applyInArrow(lambda mail: steps.search(mail), _REPEATS)
+    answers = dealt(totals.unionByName(repeats, allowMissingColumns=True))
+    return blocks.cogroup(answers).applyInArrow(lambda block, mail: steps.cut(block, mail), schema)
 
 
 def without(texts: Ragged, cuts: Spans) -> Ragged:
@@ -158,19 +166,9 @@ def merged(spans: Spans) -> Spans:
     return Spans(owners[is_first], starts[is_first], reach[np.roll(is_first, -1)])
 
 
-def _each(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
-    # Spark counts a function's parameters, and would count a method's ``self`` among them.
-    return groups.applyInArrow(lambda rows: step(rows), schema)
-
-
-def _each_with_parcels(blocks: GroupedData, parcels: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-    return blocks.cogroup(parcels.groupBy("address")).applyInArrow(lambda rows, own: step(rows, own), schema)
-
-
-def _block_count(rows: DataFrame, block_bytes: int | None) -> int:
+def _block_count(rows: DataFrame, block_bytes: int | None, partitions: int) -> int:
     total = rows.selectExpr("sum(octet_length(text))").first()[0] or 1
     block_bytes = block_bytes or np.clip(math.sqrt(total * _TEXT_BYTES_PER_PARCEL), *_BLOCK_BYTES)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(math.ceil(total / block_bytes), min(partitions, math.ceil(total / _SMALLEST_BLOCK_BYTES)))
 
 

@@ -93,9 +93,10 @@ def test_empty_tables_and_clashing_columns(spark, operator):
 
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_the_text_is_shuffled_once(spark, operator):
-    cleaned = operator(documents(spark, patchwork(1, 10)))
+    cleaned = operator(documents(spark, patchwork(1, 10)), block_bytes=5000)
     cleaned.collect()
     assert physical_plan(cleaned).partition("== Initial Plan ==")[0].count("Scan ExistingRDD") == 1
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(cleaned)
 
 
 @settings(deadline=None, database=None)
