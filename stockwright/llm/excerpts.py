@@ -221,7 +221,7 @@ class _Steps:
     names: Sequence[str]
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        sequences = self.finder.symbols(Ragged.from_bytes(rows["text"])).sequences
+        sequences = self.finder.symbols(Ragged.from_bytes(_in_fixed_order(rows)["text"])).sequences
         keys = [np.zeros(0, np.int64)]
         for _, hashes, windows in self._windows(sequences):
             for length in self.finder.anchor_lengths:
@@ -301,7 +301,7 @@ class _Steps:
 
     def _block(self, rows: pa.Table, totals: pa.Table) -> _Block:
         """The same result whenever it is asked for, in whatever order the shuffle brought the rows."""
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = _in_fixed_order(rows)
         texts = Ragged.from_bytes(rows["text"])
         symbols = self.finder.symbols(texts)
         starts, ends, anchors, keys, fingerprints = np.hstack(
@@ -367,6 +367,11 @@ class _Steps:
         return ((hashed >> 32) % self.blocks << 32 | hashed & _LOW_HALF).view(np.int64)
 
 
+def _in_fixed_order(rows: pa.Table) -> pa.Table:
+    """A task that runs again gets its rows in another order, and must still count and number exactly as before."""
+    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _stand_ins(contents: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For each excerpt, the copy that is searched in its place.
 

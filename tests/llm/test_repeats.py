@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import Ragged
-from stockwright.llm.copied_bytes import remove_copied_bytes
+from stockwright.llm.copied_bytes import _CopyFinder, remove_copied_bytes
+from stockwright.llm.excerpts import _Steps
 from stockwright.llm.repeated_passages import SuffixTree, remove_repeated_passages
 from stockwright.llm.run_length_index import RunLengthIndex, suffix_array
 from tests.llm.corpus import blank_words, copied_bytes, documents, patchwork, prose, repeated_words, runs
@@ -72,6 +73,13 @@ def test_a_repeat_at_the_end_of_a_very_long_text(spark):
     assert [copies[doc_id].n_removed for doc_id in (1, 2, 3)] == [0, len(tail.encode()), copies[3].n_bytes]
 
 
+def test_a_block_that_is_counted_again_in_another_order_gives_the_same_counts():
+    texts = [" ".join(prose(random.Random(seed), 500)) for seed in range(100)]
+    rows = pa.table({"doc_id": range(100), "text": texts, "block": np.zeros(100, np.int32)})
+    steps = _Steps(_CopyFinder(50, whole_characters=False), blocks=1, group_size=4096, names=[])
+    assert steps.count_anchors(rows).equals(steps.count_anchors(rows[::-1]))
+
+
 def test_kept_text_keeps_its_layout(spark):
     cleaned = by_key(remove_repeated_passages(documents(spark, [(1, " A\n\nb c d\tE "), (2, "b  c d")]), 3), "doc_id")
     assert (cleaned[1].kept_text, cleaned[2].kept_text) == (" A\n\nE ", "")
