@@ -75,14 +75,22 @@ class Ragged:
 
 
 class RollingHash:
-    """64-bit fingerprints of the short stretches of a sequence of unsigned numbers, each in constant time."""
-
-    def __init__(self, symbols: np.ndarray):
+    """64-bit fingerprints of the short stretches of a sequence of unsigned numbers, each in constant time.
+
+    The hash of a ``longer`` sequence, or of one as long, can lend its tables of powers.
+    """
+
+    def __init__(self, symbols: np.ndarray, longer: RollingHash | None = None):
+        if longer is None:
+            self._powers = np.full(len(symbols), _BASE, np.uint64).cumprod()
+            self._rewind = np.full(len(symbols), _INVERSE_BASE, np.uint64)
+            self._rewind[:1] = 1
+            np.cumprod(self._rewind, out=self._rewind)
+        else:
+            self._powers, self._rewind = longer._powers, longer._rewind
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(np.full(len(symbols), _BASE, np.uint64).cumprod() * symbols, out=self._sums[1:])
-        self._rewind = np.full(len(symbols), _INVERSE_BASE, np.uint64)
-        self._rewind[:1] = 1
-        np.cumprod(self._rewind, out=self._rewind)
+        np.multiply(self._powers[: len(symbols)], symbols, out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The fingerprints of the given stretches, none of them empty."""
@@ -91,8 +99,16 @@ class RollingHash:
 
     def sliding(self, length: int) -> np.ndarray:
         """The fingerprints of all stretches of one length, from left to right."""
+        return mix(self._polynomials(length) + length)
+
+    def draws(self, length: int) -> np.ndarray:
+        """32 bits for each stretch of one length: cheaper than fingerprints, and enough to put them in random order."""
+        return (self._polynomials(length) >> 32).astype(np.uint32)
+
+    def _polynomials(self, length: int) -> np.ndarray:
         sums = self._sums[length:] - self._sums[:-length]
-        return mix(sums * self._rewind[: len(sums)] + length)
+        sums *= self._rewind[: len(sums)]
+        return sums
 
 
 def mix(values: np.ndarray) -> np.ndarray:

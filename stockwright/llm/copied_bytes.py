@@ -79,7 +79,7 @@ class _CopyFinder:
             earlier, later = entries[~is_later[entries]], entries[is_later[entries]]
             index = RunLengthIndex(excerpts.texts.take(members[earlier]), sections[earlier] - part.start)
             patterns = excerpts.texts.take(members[later])
-            lengths = index.matching_statistics(patterns, sections[later] - part.start)
+            lengths = index.matching_statistics(patterns, sections[later] - part.start, least=self.window)
             # A match that is shorter than the one before it is only that one's tail.
             places = np.flatnonzero((lengths >= self.window) & (lengths >= np.roll(lengths, 1)))
             owners = patterns.owners_at(places)

@@ -54,7 +54,6 @@ _SMALLEST_BLOCK_BYTES = 1 << 18
 _TASKS = 2000
 _SEARCH_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
-_PLACE_BITS = np.uint64((1 << 24) - 1)
 _LOW_HALF = (1 << 32) - 1
 # The key of an excerpt none of whose anchors makes a small group.
 _CROWDED = -1
@@ -350,18 +349,22 @@ class _Steps:
         tails = np.minimum(sequences.lengths, window - 1)
         is_start = np.ones(len(sequences.values), bool)
         is_start[ranges(sequences.bounds[1:] - tails, tails)] = False
+        hashes = None
         for offset in range(0, len(is_start) - window + 1, _WINDOWS_AT_ONCE):
             end = offset + _WINDOWS_AT_ONCE
-            yield offset, RollingHash(sequences.values[offset : end + window - 1]), np.flatnonzero(is_start[offset:end])
+            hashes = RollingHash(sequences.values[offset : end + window - 1], longer=hashes)
+            yield offset, hashes, np.flatnonzero(is_start[offset:end])
 
     def _anchors(self, hashes: RollingHash, length: int) -> np.ndarray:
         """For each window, where its leftmost stretch of that length with the smallest hash starts."""
-        smallest = hashes.sliding(length) & ~_PLACE_BITS
-        smallest |= np.arange(len(smallest), dtype=np.uint64)
+        # The place takes the same bits in every part, or equal windows could break a tie differently.
+        place_bits = np.uint32((1 << (_WINDOWS_AT_ONCE + self.finder.window).bit_length()) - 1)
+        smallest = hashes.draws(length) & ~place_bits
+        smallest |= np.arange(len(smallest), dtype=np.uint32)
         seen, choices = 1, self.finder.window - length + 1
         while step := min(seen, choices - seen):
             smallest, seen = np.minimum(smallest[:-step], smallest[step:]), seen + step
-        return (smallest & _PLACE_BITS).view(np.int64)
+        return (smallest & place_bits).astype(np.int64)
 
     def _keys(self, hashed: np.ndarray) -> np.ndarray:
         return ((hashed >> 32) % self.blocks << 32 | hashed & _LOW_HALF).view(np.int64)

@@ -47,15 +47,18 @@ class RunLengthIndex:
         """The number of runs, which is the size of the index."""
         return len(self._keys)
 
-    def matching_statistics(self, patterns: Ragged, sections: np.ndarray) -> np.ndarray:
-        """For each byte of the patterns, the length of the longest match that starts there."""
+    def matching_statistics(self, patterns: Ragged, sections: np.ndarray, least: int = 0) -> np.ndarray:
+        """For each byte of the patterns, the length of the longest match that starts there.
+
+        Lengths below ``least`` may be given as 0: a pattern is read only while its match can still grow that long.
+        """
         statistics = np.zeros(len(patterns.values), np.int64)
         firsts, at = patterns.bounds[:-1], patterns.bounds[1:]
         bases = (sections.astype(np.int64) << _SYMBOL_BITS) + _FIRST_BYTE
         # The match so far: its row in the transform, its place in the text and its length.
         row, place, length = np.zeros((3, len(patterns)), np.int64)
         for _ in range(patterns.lengths.max(initial=0)):
-            if not (unread := at > firsts).all():
+            if not (unread := at - firsts >= np.maximum(least - length, 1)).all():
                 firsts, at, bases, row, place, length = (x[unread] for x in (firsts, at, bases, row, place, length))
             at = at - 1
             symbol = bases + patterns.values[at]

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockwright.llm.arrays import Ragged
+from stockwright.llm.arrays import Ragged, RollingHash
 from stockwright.llm.copied_bytes import _CopyFinder, remove_copied_bytes
 from stockwright.llm.excerpts import _Steps
 from stockwright.llm.repeated_passages import SuffixTree, remove_repeated_passages
@@ -116,8 +116,8 @@ def test_suffix_array(symbols):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(_SECTIONED, _SECTIONED)
-def test_matching_statistics(texts, patterns):
+@given(_SECTIONED, _SECTIONED, st.integers(1, 6))
+def test_matching_statistics(texts, patterns, least):
     def arrays(rows):
         return Ragged.from_bytes(pa.array([text for _, text in rows])), np.array([section for section, _ in rows])
 
@@ -126,7 +126,18 @@ def test_matching_statistics(texts, patterns):
         return max(size for size in range(len(rest) + 1) if any(rest[:size] in text for text in known))
 
     expected = [longest(own, text.encode()[at:]) for own, text in patterns for at in range(len(text.encode()))]
-    assert RunLengthIndex(*arrays(sorted(texts))).matching_statistics(*arrays(patterns)).tolist() == expected
+    index = RunLengthIndex(*arrays(sorted(texts)))
+    assert index.matching_statistics(*arrays(patterns)).tolist() == expected
+    for found, length in zip(index.matching_statistics(*arrays(patterns), least), expected, strict=True):
+        assert found == length or (found == 0 and length < least)
+
+
+def test_borrowed_powers_give_the_same_hashes():
+    symbols = np.random.default_rng(1).integers(256, size=500, dtype=np.uint8)
+    whole = RollingHash(symbols)
+    tail = RollingHash(symbols[200:], longer=whole)
+    assert tail.sliding(9).tolist() == whole.between(np.arange(200, 492), np.arange(209, 501)).tolist()
+    assert tail.draws(9).tolist() == whole.draws(9)[200:].tolist()
 
 
 def test_further_copies_add_no_runs_to_the_index():
