shared_forecast_history: bound the rows that a task writes to the ledger

Symptom: Storing a long forecast history spilled to disk.
Evidence: The write sorts its rows by batch, and its tasks were cut by the bytes of a very well compressed scratch table. On 0.034 GB of input, 5 tasks sorted 4.5 million rows, one of them held 470 MB, and all the spill arose there.
Fix: Stage the demand and the forecast rows so that a task reads at most 500,000 of them, in order of cycle to keep the ledger's files few. The number of tasks now grows with the rows; all rows are still stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 622 s, shuffle 0.23 -> 0.23 GB, spill 0.82 -> 0.00 GB, read 1.11 -> 1.15 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 2497 -> 2310 s, shuffle 2.55 -> 2.55 GB, spill 5.87 -> 0.00 GB, read 3.64 -> 2.89 GB, longest task 78 -> 13 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 669 -> 665 s, shuffle 0.22 -> 0.22 GB, spill 0.85 -> 0.00 GB, read 1.03 -> 1.06 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -23,6 +23,8 @@ from stockwright.sources.tables import Source
 from stockwright.sources.workspace import materialize
 
 _SHORTEST_MONTH = 28
+# A task that writes to the ledger sorts all its rows by batch. With their lineage, this many take about 200 MB.
+_ROWS_PER_TASK = 500_000
 
 
 def extend_forecast_history(run: PlanningRun, ledger: ForecastLedger, with_newest: bool = True) -> None:
@@ -40,9 +42,10 @@ def extend_forecast_history(run: PlanningRun, ledger: ForecastLedger, with_newes
         .selectExpr("*", "CAST(date_add(as_of, 1) AS TIMESTAMP_NTZ) AS ingested_at")
         .join(held, "ingested_at", "left_anti")
     )
-    forecasts = materialize(_forecasts(run, cycles).select(*FORECAST_COLUMNS, "ingested_at"))
+    demand = materialize(_demand(run, cycles), rows_per_task=_ROWS_PER_TASK)
     if not with_newest:
-        forecasts = forecasts.where(F.col("ingested_at") < forecasts.agg(F.max("ingested_at")).scalar())
+        demand = demand.where(F.col("ingested_at") < demand.agg(F.max("ingested_at")).scalar())
+    forecasts = materialize(_forecasts(demand, run.params), rows_per_task=_ROWS_PER_TASK)
     ledger.load_series(as_planner_sheet(forecasts), "ingested_at", FORECAST_NAME)
 
 
@@ -77,7 +80,7 @@ def shared_forecast_history(
     )
 
 
-def _forecasts(run: PlanningRun, cycles: DataFrame) -> DataFrame:
+def _demand(run: PlanningRun, cycles: DataFrame) -> DataFrame:
     lookback = run.params.lookback_days
     reached = f"explode(sequence(0, {-(-lookback // _SHORTEST_MONTH)})) AS later"
     earliest = cycles.select(F.date_sub(F.min("as_of"), lookback - 1)).scalar()
@@ -87,14 +90,21 @@ def _forecasts(run: PlanningRun, cycles: DataFrame) -> DataFrame:
         .selectExpr("*", reached)
         .selectExpr("*", "add_months(trunc(sales_date, 'month'), later) AS cycle")
     )
-    months = (
+    return (
         lookup_join(per_cycle, cycles, ["cycle"], "inner")
         .where(f"datediff(as_of, sales_date) < {lookback}")
         .groupBy("cycle", "ingested_at", *GROUP_KEY)
         .agg(*totals("sales_qty"))
         .where("sales_qty > 0")
         .join(sku_attributes(run.tables.skus, "sku_name", "category_name"), "sku_no", "left")
-        .selectExpr("*", f"explode(sequence(1, {run.params.months})) AS ahead")
+    )
+
+
+def _forecasts(demand: DataFrame, params: PlanParams) -> DataFrame:
+    """The forecast rows cycle by cycle, so that a run of them falls into few batches and makes few files."""
+    months = (
+        demand.sortWithinPartitions("cycle")
+        .selectExpr("*", f"explode(sequence(1, {params.months})) AS ahead")
         .selectExpr("*", "add_months(cycle, ahead) AS month")
     )
-    return monthly.at_flat_rate(months, lookback)
+    return monthly.at_flat_rate(months, params.lookback_days).select(*FORECAST_COLUMNS, "ingested_at")

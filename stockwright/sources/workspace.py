@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.session import another_session
 from stockwright.sources.files import ScratchFolder
 from stockwright.sources.sizes import scanned_bytes
 
@@ -45,13 +46,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that several steps read.
 
     A written table cuts the lineage as a checkpoint does. Unlike a checkpoint it is read column by
     column, and the planner learns its true size.
+
+    Spark cuts a table into tasks by its bytes on disk, so rows that compress well make tasks that are far
+    larger in memory. With ``rows_per_task``, no task that reads the table gets more rows than that.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    return _written(rows, folder) if rows_per_task is None else _written_in_pieces(rows, folder, rows_per_task)
 
 
 @contextmanager
@@ -84,6 +89,14 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def _written_in_pieces(rows: DataFrame, folder: str, rows_per_task: int) -> DataFrame:
+    _in_few_files(rows).write.option("maxRecordsPerFile", rows_per_task).parquet(f"{folder}/rows")
+    # A file that counts as a full partition gets a task to itself. The caller's session keeps its settings.
+    reader = another_session(rows.sparkSession)
+    reader.conf.set("spark.sql.files.openCostInBytes", reader.conf.get("spark.sql.files.maxPartitionBytes"))
+    return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _in_few_files(rows: DataFrame) -> DataFrame:
     """Gather the result of a small input, where adaptive execution will not, so that it makes no mass of tiny files.
 

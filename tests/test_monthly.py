@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from stockwright import PlanParams
+from stockwright.definitions import definition
 from stockwright.functions.dates import month_start
 from stockwright.labels import as_planner_sheet
 from stockwright.ledger import ForecastLedger
@@ -17,7 +18,7 @@ from stockwright.plans import monthly
 from stockwright.plans.cycle import planning_cycle
 from stockwright.plans.history import shared_forecast_history
 from stockwright.plans.replenishment import sku_replenishment
-from tests.support import assert_same_rows, by_key, files_under, read_csv
+from tests.support import assert_matches_sql, assert_same_rows, by_key, files_under, read_csv, sale
 
 
 def test_the_plan_equals_rolling_the_stock_forward_month_by_month(spark, messy):
@@ -99,3 +100,24 @@ def test_the_history_holds_each_months_forecast_and_a_rerun_changes_nothing(spar
     then = PlanParams(february[0]["入库时间"] - timedelta(days=1))
     forecast = as_planner_sheet(monthly.monthly_sales_forecast(spark, messy, params=then))
     assert_same_rows([row[5:] for row in february], forecast.collect())
+
+
+def test_a_large_forecast_reaches_the_ledger_in_tasks_of_bounded_size(spark, make_tables, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    tables = make_tables(sales_info=[sale(f"S{number}", 1) for number in range(10_000)])
+    shared_forecast_history(spark, tables, tmp_path, PlanParams(months=60))
+
+    # There is one batch, so each file is all that one task held.
+    files = ForecastLedger(spark, tmp_path).detail().groupBy("_metadata.file_path").count().collect()
+    assert sorted(file["count"] for file in files) == [100_000, 500_000]
+
+
+def test_the_history_of_odd_rows_is_whole_when_tasks_cut_through_its_batches(spark, make_tables, monkeypatch):
+    monkeypatch.setattr("stockwright.plans.history._ROWS_PER_TASK", 5)
+    repeated = 2 * [sale("A", 3, ago=40, id=1)]
+    odd = [sale(None, 5), sale("", 2, ago=70), sale("B", None), sale("C", -4), dict(sku_no="A", sales_qty=9), {}]
+    tables = make_tables(
+        sales_info=[*repeated, *odd, sale("B", 6, ago=70), sale("D", 1)],
+        sku_info=[dict(sku_no="A", sku_name="Lamp"), dict(sku_no="A"), dict(sku_name="Unnumbered")],
+    )
+    assert_matches_sql(shared_forecast_history(spark, tables), definition("shared_forecast_history"), tables)

@@ -73,6 +73,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in kept.inputFiles())
 
 
+def test_an_intermediate_result_can_bound_the_rows_of_the_tasks_that_read_it(spark, configure):
+    configure({"spark.sql.files.openCostInBytes": "0"})
+    settings = spark.conf.getAll
+    kept = materialize(spark.range(0, 995, numPartitions=1), rows_per_task=10)
+    tasks = kept.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sorted(task["count"] for task in tasks) == [5] + 99 * [10]
+    assert sorted(row.id for row in kept.collect()) == list(range(995))
+    assert spark.conf.getAll == settings
+
+
 def test_an_operator_removes_its_own_scratch_tables_and_no_others(spark):
     steps = []
 
