profit_by_market: count a market's orders in the task that sums it

Symptom: The job shuffled 111 MB for 0.045 GB of profit rows.
Evidence: The distinct count dealt the rows out by order, which merged almost none (1.44 million in, 1.40 million out, 81 MB with the sums they carried) and scattered each market over all tasks, so 24 MB of sums were shuffled again.
Fix: Shuffle the plain rows by SKU and market, and take the order count and the sums from one sort. SKUs too large for a task are set aside and keep the distinct count, which spreads them by order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 269 -> 296 s, shuffle 1.12 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 419 -> 168 MB; at 6 GB of input CPU 985 -> 883 s, shuffle 8.02 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 3.22 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 269 -> 248 s, shuffle 1.07 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.53 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 487 -> 168 MB.

@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a side
 that was just aggregated does not. So these joins look for hot keys themselves and salt only those.
+Jobs that gather all the rows of a key in one task can set the hot keys aside in the same way.
 """
 
 from __future__ import annotations
@@ -61,6 +62,18 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: s
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task can take whole, and those of the hot keys.
+
+    All the rows of a key, null included, are in the same part. If no key is hot, the optimizer knows
+    that the second part is empty and drops the work that hangs on it.
+    """
+    pieces = None if is_small(rows) else _hot_key_pieces(rows, keys)
+    if not pieces:
+        return rows, rows.limit(0)
+    return rows.where(f"{pieces} = 1"), rows.where(f"{pieces} > 1")
+
+
 def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """An expression for the number of pieces into which a row's key is cut; None if no key needs cutting.
 

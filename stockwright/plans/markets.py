@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.arithmetic import ceil_div, ratio, up_to_multiple
 from stockwright.functions.columns import named, totals
 from stockwright.functions.dates import day
+from stockwright.operators.joins import split_hot_keys
 from stockwright.operators.masters import with_sales_group
 from stockwright.operators.measures import PROFIT_AMOUNTS, keyed
 from stockwright.operators.monthly import share_out
@@ -53,14 +54,25 @@ def market_policy_purchase_plan(
 
 
 def profit_by_market(spark: SparkSession, source: Source) -> DataFrame:
-    """Profit and margin per SKU, marketplace and country, with each market's rank for its SKU."""
-    return (
-        keyed(open_tables(spark, source).profit, "sku_no")
-        .groupBy("sku_no", "marketplace", "country")
-        .agg(
-            *named(profit_rows="count(*)", order_count="count(DISTINCT platform_order_no)"),
-            *totals("sales_income_gmv", *PROFIT_AMOUNTS),
+    """Profit and margin per SKU, marketplace and country, with each market's rank for its SKU.
+
+    A distinct count deals the rows out by order and then shuffles their sums again, which pays only for best
+    sellers. The rows of any other SKU and market go to one task, where the rank of the last order is their count.
+    """
+    market = ("sku_no", "marketplace", "country")
+
+    def summed(rows: DataFrame, order_count: str) -> DataFrame:
+        return rows.groupBy(*market).agg(
+            *named(profit_rows="count(*)", order_count=order_count), *totals("sales_income_gmv", *PROFIT_AMOUNTS)
         )
+
+    ordinary, hot = split_hot_keys(keyed(open_tables(spark, source).profit, "sku_no"), ["sku_no"])
+    by_order = f"OVER (PARTITION BY {', '.join(market)} ORDER BY platform_order_no NULLS LAST)"
+    ranked = ordinary.selectExpr("*", f"bigint(dense_rank() {by_order}) AS order_rank")
+    # Spark aggregates by text over sorted rows, so after the window's sort this needs no hash table.
+    return (
+        summed(ranked, "coalesce(max_by(order_rank, platform_order_no), 0)")
+        .unionByName(summed(hot, "count(DISTINCT platform_order_no)"))
         .select(
             "*",
             *named(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockwright.operators import day_sets
 from stockwright.operators.components import connected_components
-from stockwright.operators.joins import lookup_join, pair_join
+from stockwright.operators.joins import lookup_join, pair_join, split_hot_keys
 from stockwright.operators.quantiles import with_quantiles
 from stockwright.operators.ranking import running_totals
 from stockwright.sources.sizes import scanned_bytes
@@ -49,6 +49,14 @@ def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how, size_is_k
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_are_set_aside_whole_and_no_row_is_lost(spark):
+    rows = skewed(spark, 6000)
+    ordinary, hot = split_hot_keys(rows, ["key"])
+    assert_same_rows(hot.collect(), rows.where("key = 0 OR key IS NULL").collect())
+    assert_same_rows(ordinary.collect(), rows.where("key > 0").collect())
+
+
 def test_a_lookup_that_will_be_broadcast_is_not_salted(spark):
     joined = lookup_join(skewed(spark, 10**12), spark.range(5).toDF("key"), ["key"])
     assert "BroadcastHashJoin" in physical_plan(joined) and "_salt" not in physical_plan(joined)

@@ -8,14 +8,16 @@ from uuid import uuid4
 import pytest
 
 from stockwright import PlanParams, ReportOptions, Tables
+from stockwright.definitions import definition
 from stockwright.loads.order_buckets import with_bucketed_orders
 from stockwright.plans.cycle import planning_cycle
+from stockwright.plans.markets import profit_by_market
 from stockwright.plans.measures import sku_sales_velocity, sku_window_profit
 from stockwright.plans.replenishment import replenishment_summary, run_report, sku_replenishment
 from stockwright.plans.review import moq_inflation
 from stockwright.plans.run import PlanningRun
 from stockwright.streaming.dedup import stream_sales_dedup
-from tests.support import assert_same_rows, physical_plan, sale
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, sale
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -86,3 +88,26 @@ def test_bucketed_sales_and_profit_pair_without_a_shuffle(spark, sample):
     profit = sku_window_profit(spark, bucketed)
     assert shuffle_keys(profit) == ["sku_no"]
     assert_same_rows(profit.collect(), sku_window_profit(spark, sample).collect())
+
+
+def test_the_profit_of_ordinary_skus_is_summed_over_one_sort_and_not_shuffled_by_order(spark, make_tables):
+    tables = make_tables(profit_info=[dict(sku_no=f"S{n % 100}", platform_order_no=f"O{n}") for n in range(400)])
+    profit = profit_by_market(spark, tables)
+    assert shuffle_keys(profit) == ["sku_no", "sku_no, marketplace, country"]
+    assert "HashAggregate" not in physical_plan(profit)
+
+
+def test_a_best_seller_is_spread_by_order_and_its_odd_rows_count_like_any_others(spark, make_tables):
+    odd = [
+        dict(id=1, sku_no=sku, marketplace=market, platform_order_no=order, marketplace_profit=amount)
+        for sku in ("best", "plain", "", None)
+        for market in ("Zelvo", None)
+        for order, amount in [("O1", 5), ("O1", 5), ("o1", -2), ("", None), (None, 1), (None, None)]
+    ]
+    unnumbered = [dict(sku_no=sku, country="DE") for sku in ("best", "plain")]
+    usual = [dict(sku_no=f"S{n}" if n % 5 else "best", platform_order_no=f"O{n % 70}") for n in range(1000)]
+    tables = make_tables(profit_info=[*odd, *unnumbered, *usual])
+
+    profit = profit_by_market(spark, tables)
+    assert "sku_no, marketplace, country, platform_order_no" in shuffle_keys(profit)
+    assert_matches_sql(profit, definition("profit_by_market"), tables)
