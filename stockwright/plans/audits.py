@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.arithmetic import ratio
 from stockwright.functions.columns import named, totals
 from stockwright.functions.text import normalised_code
+from stockwright.operators.joins import split_hot_keys
 from stockwright.operators.masters import STORE_KEY, known_skus, sku_spellings
 from stockwright.operators.measures import ORDER_LINE_KEY, WAREHOUSE_KEY, keyed, money_total
 from stockwright.params import DEFAULTS, PlanParams
@@ -110,7 +111,11 @@ def store_mapping_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_profit_alignment(spark: SparkSession, source: Source) -> DataFrame:
-    """Sales beside profit for each order, showing orders that one side lacks or lists differently."""
+    """Sales beside profit for each order, showing orders that one side lacks or lists differently.
+
+    The rows of an order go to one task, which compares its SKUs and sums it up without another shuffle.
+    Only an order too large for that, such as a placeholder number, is first summed per SKU across tasks.
+    """
     tables = open_tables(spark, source)
     sales = tables.sales.selectExpr(
         *ORDER_LINE_KEY, "1 AS sales_lines", "sales_date", "coalesce(sales_qty, 0) AS sales_qty"
@@ -130,16 +135,25 @@ def sales_profit_alignment(spark: SparkSession, source: Source) -> DataFrame:
         CASE
             WHEN profit_rows = 0 THEN 'sales_only'
             WHEN sales_lines = 0 THEN 'profit_only'
-            WHEN one_sided_sku THEN 'sku_mismatch'
+            WHEN one_sided_sku IS NOT NULL THEN 'sku_mismatch'
             WHEN sales_lines <> profit_rows THEN 'count_mismatch'
             ELSE 'aligned'
         END"""
+
+    def per_order(rows: DataFrame) -> DataFrame:
+        # Spark aggregates text over sorted rows, so after the window's sort this needs no hash table.
+        return rows.groupBy("platform_order_no").agg(*figures, *named(one_sided_sku="max(if(one_sided, sku_no, NULL))"))
+
+    both = keyed(sales.unionByName(profit, allowMissingColumns=True), "platform_order_no")
+    ordinary, hot = split_hot_keys(both, ["platform_order_no"])
+    of_item = f"OVER (PARTITION BY {', '.join(ORDER_LINE_KEY)})"
+    lines = ordinary.repartition("platform_order_no").selectExpr(
+        "*", f"0 IN (count(sales_lines) {of_item}, count(profit_rows) {of_item}) AS one_sided"
+    )
+    items = hot.groupBy(*ORDER_LINE_KEY).agg(*figures).selectExpr("*", "0 IN (sales_lines, profit_rows) AS one_sided")
     return (
-        keyed(sales.unionByName(profit, allowMissingColumns=True), "platform_order_no")
-        .groupBy(*ORDER_LINE_KEY)
-        .agg(*figures)
-        .groupBy("platform_order_no")
-        .agg(*figures, *named(one_sided_sku="bool_or(sku_no IS NOT NULL AND 0 IN (sales_lines, profit_rows))"))
+        per_order(lines)
+        .unionByName(per_order(items))
         .selectExpr("platform_order_no", f"{status} AS status", "* EXCEPT (platform_order_no, one_sided_sku)")
     )
 

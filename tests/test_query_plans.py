@@ -10,6 +10,7 @@ import pytest
 from stockwright import PlanParams, ReportOptions, Tables
 from stockwright.definitions import definition
 from stockwright.loads.order_buckets import with_bucketed_orders
+from stockwright.plans.audits import sales_profit_alignment
 from stockwright.plans.cycle import planning_cycle
 from stockwright.plans.markets import profit_by_market
 from stockwright.plans.measures import sku_sales_velocity, sku_window_profit
@@ -111,3 +112,33 @@ def test_a_best_seller_is_spread_by_order_and_its_odd_rows_count_like_any_others
     profit = profit_by_market(spark, tables)
     assert "sku_no, marketplace, country, platform_order_no" in shuffle_keys(profit)
     assert_matches_sql(profit, definition("profit_by_market"), tables)
+
+
+def test_ordinary_orders_are_aligned_with_one_shuffle_and_one_sort(spark, sample):
+    aligned = sales_profit_alignment(spark, sample)
+    assert shuffle_keys(aligned) == ["platform_order_no"]
+    assert re.findall(r"\(\d+\) (Sort|\w*HashAggregate)\b", physical_plan(aligned)) == ["Sort"]
+
+
+@pytest.mark.parametrize(
+    ("sold", "earned", "status"),
+    [
+        (["A", "A", None], [], "sales_only"),
+        ([], [None], "profit_only"),
+        (["A", "B", "D"], ["A", "C", "D"], "sku_mismatch"),
+        ([""], [None], "sku_mismatch"),
+        (["A", None], ["A"], "count_mismatch"),
+        (["A", "B", None], ["B", "A", "A"], "aligned"),
+    ],
+)
+def test_a_huge_order_is_spread_by_sku_and_aligned_like_a_small_one(spark, make_tables, sold, earned, status):
+    orders = ["small", "", None, *100 * ["huge"]]
+    usual = [dict(platform_order_no=f"O{n}", sku_no="A") for n in range(300)]
+    sales = [sale(sku, 2, ago, id=1, platform_order_no=order) for order in orders for ago, sku in enumerate(sold)]
+    profit = [dict(sku_no=sku, platform_order_no=order, marketplace_profit=-1.25) for order in orders for sku in earned]
+    tables = make_tables(sales_info=[*usual, *sales], profit_info=[*usual, *profit])
+
+    aligned = sales_profit_alignment(spark, tables)
+    assert "platform_order_no, sku_no" in shuffle_keys(aligned)
+    assert [row.status for row in aligned.collect() if row.platform_order_no in orders] == 3 * [status]
+    assert_matches_sql(aligned, definition("sales_profit_alignment"), tables)
